@@ -14,7 +14,7 @@ from platebook.analytics.time_measures import all_time_measures
 from platebook.functions.labels import fuel_family
 from platebook.functions.ratios import percent
 from platebook.operators.filters import Except, Filters, matches, split_filters
-from platebook.operators.frames import first_rows
+from platebook.operators.numbering import first_rows
 from platebook.operators.star import Star
 from platebook.schema import CALENDAR, STATE
 from platebook.settings import FOCUS_MAKER, FOCUS_MODEL, FUEL_FAMILIES, SALES_CHANNELS

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platebook.operators.cleaning import count_cleaned
 from platebook.operators.components import component_roots
 from platebook.operators.numbering import number_rows
+from platebook.runtime.scratch import materialise
 from platebook.settings import DEFAULT_YEARS, YearRange
 
 # Shorter names are one edit apart by chance too often.
@@ -24,7 +25,7 @@ def spelling_groups(
     other, and links chain. Names are ranked by volume, so a group's least rank is its proposal.
     """
     counts = count_cleaned(raw, ["maker"], years).toDF("maker", "registrations")
-    makers = number_rows(counts, [F.desc("registrations"), "maker"], "rank")
+    makers = number_rows(materialise(counts, "makers"), [F.desc("registrations"), "maker"], "rank")
     roots = component_roots(_one_edit_links(makers.where(F.length("maker") >= min_length)))
     grouped = makers.join(roots.toDF("rank", "root"), "rank", "left").withColumn(
         "root", F.coalesce("root", "rank")

@@ -1,11 +1,15 @@
 """The calendar and the label dimensions: built afresh, or extended without renumbering."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.dates import day_key, month_key
+from platebook.operators.frames import stack
 from platebook.operators.numbering import number_rows
-from platebook.schema import CALENDAR, Dimension
+from platebook.operators.summaries import sum_by_each
+from platebook.schema import CALENDAR, LABEL_DIMENSIONS, Dimension
 
 
 def build_calendar(days: DataFrame, first: str, last: str) -> DataFrame:
@@ -46,23 +50,39 @@ def extend_calendar(stored: DataFrame, days: DataFrame, first: str, last: str) -
     return stored.unionByName(added.withColumn(CALENDAR.key, key + offset))
 
 
-def build_dimension(cleaned: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct members in `cleaned`, keyed 1, 2, ... in code-point order of their labels."""
-    members = cleaned.select(*dimension.attributes).distinct()
-    return number_rows(members, dimension.attributes, dimension.key)
+def build_dimensions(
+    counts: DataFrame, dimensions: Sequence[Dimension] = LABEL_DIMENSIONS
+) -> dict[Dimension, DataFrame]:
+    """The members in cleaned `counts`, keyed 1, 2, ... in code-point order of their labels."""
+    return {
+        dimension: number_rows(members, dimension.attributes, dimension.key)
+        for dimension, members in _members(counts, dimensions).items()
+    }
 
 
-def new_members(
-    cleaned: DataFrame, dimension: Dimension, stored: DataFrame, fact: DataFrame
-) -> DataFrame:
-    """The members in `cleaned` that `stored` lacks, with consecutive keys in code-point order.
+def extend_dimensions(
+    counts: DataFrame, stored: Mapping[Dimension, DataFrame], fact: DataFrame
+) -> dict[Dimension, DataFrame]:
+    """The `stored` dimensions plus the members in cleaned `counts` that they lack.
 
-    The keys follow the greatest one in `stored` or in `fact`: reusing a key that an orphaned
-    fact row carries would hand that row's volume to an unrelated member.
+    New members get consecutive keys in code-point order. These follow the greatest key in the
+    dimension or in `fact`: reusing a key that an orphaned fact row carries would hand that row's
+    volume to an unrelated member.
     """
-    labels = list(dimension.attributes)
-    used = stored.select(dimension.key).union(fact.select(dimension.key))
-    greatest = used.agg(F.max(dimension.key)).first()[0] or 0
-    members = cleaned.select(*labels).distinct().join(stored, labels, "left")
-    absent = members.where(F.isnull(dimension.key)).select(*labels)
-    return number_rows(absent, labels, dimension.key, after=greatest)
+    keys = [dimension.key for dimension in stored]
+    used = stack([fact.select(*keys), *stored.values()])
+    greatest = used.agg(*(F.max(key).alias(key) for key in keys)).first()
+    extended = {}
+    for dimension, members in _members(counts, list(stored)).items():
+        labels, table = list(dimension.attributes), stored[dimension]
+        absent = members.join(table, labels, "left_anti")
+        added = number_rows(absent, labels, dimension.key, after=greatest[dimension.key] or 0)
+        extended[dimension] = table.unionByName(added)
+    return extended
+
+
+def _members(counts: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
+    found = sum_by_each(counts, [dimension.attributes for dimension in dimensions])
+    return {
+        dimension: found[dimension.attributes].drop("registration_count") for dimension in dimensions
+    }

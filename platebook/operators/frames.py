@@ -1,10 +1,9 @@
 """Small helpers that several operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,14 +12,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`; runs no job."""
+    """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`; runs no job.
+
+    The size is the planner's figure, which comes from the files that the frame reads.
+    """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def first_rows(
-    frame: DataFrame, order_by: Sequence[Column | str], limit: int, number: str = "position"
-) -> DataFrame:
-    """The first `limit` rows, numbered from 1. Each task passes on only its own first rows."""
-    leaders = frame.orderBy(*order_by).limit(limit)
-    return leaders.select(F.row_number().over(Window.orderBy(*order_by)).alias(number), "*")

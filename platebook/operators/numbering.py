@@ -1,4 +1,4 @@
-"""Gap-free row numbers without sorting everything in one task."""
+"""Gap-free row numbers without sorting a large table in one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,31 +6,29 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platebook.operators.frames import fits_broadcast
 from platebook.runtime.scratch import materialise
 
-# monotonically_increasing_id puts the partition number above this many bits of row position.
-_POSITION_BITS = 33
+Ordering = Sequence[Column | str]
 
+# A row's position in its partition: monotonically_increasing_id keeps it in the low 33 bits.
+_PLACE = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
 
-def number_rows(
-    frame: DataFrame, order_by: Sequence[Column | str], name: str, after: int = 0
-) -> DataFrame:
+
+def number_rows(frame: DataFrame, order_by: Ordering, name: str, after: int = 0) -> DataFrame:
     """Add a first column `name` that numbers the rows `after` + 1, + 2, ... along `order_by`.
 
-    The rows are cut into sorted slices of similar size, by all ordering columns, so a hot day or
-    maker spreads over many slices. A row's number is its place in its slice plus the sizes of
-    the slices before it. Slice borders come from a sample, so the slices are written out once:
-    sizes and places then describe the same cut, whichever tasks are retried later.
+    A frame too large for a broadcast is cut into sorted slices of similar size. The cut uses all
+    ordering columns, so a hot day or maker spreads over many slices. A row's number is its place
+    in its slice plus the sizes of the slices before it. Slice borders come from a sample, so the
+    slices are written out once: sizes and places then describe the same cut, whichever tasks are
+    retried later.
     """
+    if fits_broadcast(frame):
+        return _number_in_one_task(frame, order_by, name, after)
     ordered = frame.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    sliced = materialise(
-        ordered.selectExpr(
-            "*",
-            "spark_partition_id() AS _slice",
-            f"monotonically_increasing_id() & {(1 << _POSITION_BITS) - 1} AS _place",
-        ),
-        name,
-    )
+    placed = ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{_PLACE} AS _place")
+    sliced = materialise(placed, name)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     earlier_slices = range(max(sizes, default=0))
     starts = accumulate((sizes.get(index, 0) for index in earlier_slices), initial=after + 1)
@@ -38,6 +36,12 @@ def number_rows(
     return sliced.selectExpr(f"{start} + _place AS {name}", "* EXCEPT (_slice, _place)")
 
 
+def first_rows(frame: DataFrame, order_by: Ordering, limit: int) -> DataFrame:
+    """The first `limit` rows with their `position`. Each task passes on only its own first rows."""
+    leaders = _number_in_one_task(frame.orderBy(*order_by).limit(limit), order_by, "position")
+    return leaders.withColumn("position", F.col("position").cast("int"))
+
+
 def number_as_read(frame: DataFrame, blocks: Sequence[str], name: str) -> DataFrame:
     """Add a first column `name` that numbers the rows from 1 in the order they were read.
 
@@ -45,10 +49,15 @@ def number_as_read(frame: DataFrame, blocks: Sequence[str], name: str) -> DataFr
     shuffled since the scan. The rows of a split are then in order already, so none has to move:
     only one row per split is sorted and broadcast.
     """
-    placed = materialise(frame.withColumn("_place", F.monotonically_increasing_id()), name)
+    placed = materialise(frame.withColumn("_place", F.expr(_PLACE)), name)
     splits = placed.groupBy(*blocks).agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
     rows_so_far = F.sum("rows").over(Window.orderBy(*blocks))
     shifts = splits.select(*blocks, (rows_so_far - F.col("last")).alias("_shift"))
     return placed.join(F.broadcast(materialise(shifts, "splits")), list(blocks)).selectExpr(
         f"_place + _shift AS {name}", "* EXCEPT (_place, _shift)"
     )
+
+
+def _number_in_one_task(few: DataFrame, order_by: Ordering, name: str, after: int = 0) -> DataFrame:
+    ordered = few.coalesce(1).sortWithinPartitions(*order_by)
+    return ordered.selectExpr(f"{_PLACE} + {after + 1}L AS {name}", "*")

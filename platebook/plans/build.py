@@ -1,30 +1,20 @@
 """Raw registrations built into a star schema that has passed the quality gates."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.cleaning import clean, count_cleaned, summarise_files
-from platebook.operators.dimensions import build_calendar, build_dimension
+from platebook.operators.dimensions import build_calendar, build_dimensions
 from platebook.operators.fact import with_keys
-from platebook.operators.frames import first_rows, stack
-from platebook.operators.numbering import number_as_read, number_rows
+from platebook.operators.frames import stack
+from platebook.operators.numbering import first_rows, number_as_read, number_rows
 from platebook.operators.star import Star
 from platebook.quality.gates import require_sound_fact
-from platebook.runtime.concurrency import run_for_each, run_together
+from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
-from platebook.schema import (
-    CALENDAR,
-    DAILY_GRAIN,
-    DIMENSIONS,
-    FACT,
-    FACT_COLUMNS,
-    FACT_KEYS,
-    LABEL_DIMENSIONS,
-    Dimension,
-)
+from platebook.schema import CALENDAR, DAILY_GRAIN, DIMENSIONS, FACT, FACT_COLUMNS, FACT_KEYS
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 
 
@@ -43,31 +33,20 @@ class CleanedSource:
 
 @dataclass(frozen=True)
 class CheckedStar:
-    """A star that passed the gates, with the source it was built from.
-
-    Numbering a rolled-up fact is a sort of all its rows, which analyses and dry runs do not need.
-    So the fact of `star` may lack `registration_key` until `numbered` is asked for.
-    """
+    """A star that passed the gates, with the source it was built from and its fact's size."""
 
     source: CleanedSource
     star: Star
     fact_rows: int
 
-    def numbered(self) -> Star:
-        """The star as it is stored: fact rows numbered from 1 and clustered by date."""
-        fact = self.star.fact
-        if "registration_key" not in fact.columns:
-            fact = number_rows(fact, FACT_KEYS, "registration_key")
-        year = F.expr(f"CAST({CALENDAR.key} DIV 10000 AS INT)")
-        return self.star.with_table(FACT, fact.withColumn("year", year))
-
     def fact_preview(self, rows: int = 10) -> DataFrame:
         """The first fact rows, with the keys that a load gives them."""
         fact = self.star.fact
-        if "registration_key" in fact.columns:
-            return fact.orderBy("registration_key").limit(rows)
-        first = first_rows(fact, FACT_KEYS, rows, "registration_key")
-        return first.withColumn("registration_key", F.col("registration_key").cast("bigint"))
+        order = ["registration_key"] if "registration_key" in fact.columns else FACT_KEYS
+        first = first_rows(fact, order, rows)
+        return first.withColumn("registration_key", F.col("position").cast("bigint")).select(
+            *FACT_COLUMNS
+        )
 
     def top_makers(self, makers: int = 10) -> DataFrame:
         """The makers with the most cleaned registrations; ties go to the earlier name."""
@@ -122,27 +101,29 @@ def clean_source(
     return CleanedSource(rows, files, total)
 
 
-def build_dimensions(
-    cleaned: DataFrame, dimensions: tuple[Dimension, ...] = LABEL_DIMENSIONS
-) -> dict[Dimension, DataFrame]:
-    """Build label dimensions side by side. `cleaned` is read by each, so it should be stored."""
-    return run_for_each(cleaned.sparkSession, partial(build_dimension, cleaned), dimensions)
-
-
 def build_star(
-    raw: DataFrame, years: YearRange = DEFAULT_YEARS, grain: Grain = Grain.ROLLED_UP
+    raw: DataFrame,
+    years: YearRange = DEFAULT_YEARS,
+    grain: Grain = Grain.ROLLED_UP,
+    numbered: bool = True,
 ) -> CheckedStar:
     """Build the calendar, the four label dimensions and the fact from conformed rows.
 
+    Giving a rolled-up fact its `registration_key` is a sort of all its rows. Analyses and dry
+    runs do not need that key, and can switch `numbered` off.
+
     Raises `QualityGateError` if a key is unresolved or the counts do not reconcile.
     """
     source = clean_source(raw, years, grain)
     dimensions = build_dimensions(source.rows)
-    keyed = with_keys(source.rows, dimensions)
-    fact = keyed.select(*(name for name in FACT_COLUMNS if name in keyed.columns))
+    fact = with_keys(source.rows, dimensions).drop(*DAILY_GRAIN)
+    if numbered and grain is Grain.ROLLED_UP:
+        fact = number_rows(fact, FACT_KEYS, "registration_key")
     fact_rows = require_sound_fact(fact, source.total)
-    calendar = build_calendar(source.files, "first_day", "last_day")
-    return CheckedStar(source, Star.of(fact, {CALENDAR: calendar} | dimensions), fact_rows)
+    in_order = [name for name in FACT_COLUMNS if name in fact.columns]
+    by_year = fact.selectExpr(*in_order, f"CAST({CALENDAR.key} DIV 10000 AS INT) AS year")
+    calendar = build_calendar(source.files.coalesce(1), "first_day", "last_day")
+    return CheckedStar(source, Star.of(by_year, {CALENDAR: calendar} | dimensions), fact_rows)
 
 
 def _numbered_transactions(raw: DataFrame, years: YearRange) -> DataFrame:

@@ -51,13 +51,14 @@ def run_load(
     """
     if warehouse is None and not options.dry_run:
         raise ValueError("only a dry run can do without a warehouse")
-    built = build_star(read_source(source, options), options.years, options.grain)
+    raw = read_source(source, options)
+    built = build_star(raw, options.years, options.grain, numbered=not options.dry_run)
     for file in sorted(built.source.files.collect()):
         log.info("%s: %s rows, %s after cleaning", file.file_year, file.raw_rows, file.cleaned_rows)
     if not built.source.total and not options.allow_empty:
         raise NoDataError(f"no registration is dated in {options.years}")
     if not options.dry_run:
-        warehouse.replace(built.numbered())
+        warehouse.replace(built.star)
         _log_stored_tables(warehouse)
     return built
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platebook.errors import NoDataError
 from platebook.operators.cleaning import count_cleaned
-from platebook.operators.dimensions import extend_calendar, new_members
+from platebook.operators.dimensions import extend_calendar, extend_dimensions
 from platebook.operators.fact import UNDATED_YEAR
 from platebook.operators.lookup import attach_keys
 from platebook.operators.numbering import number_rows
@@ -13,9 +13,9 @@ from platebook.operators.star import Star
 from platebook.plans.build import clean_source
 from platebook.plans.load import LoadOptions, read_source
 from platebook.quality.gates import require_sound_fact, require_unique
-from platebook.runtime.concurrency import run_for_each, run_together
+from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
-from platebook.schema import CALENDAR, DIMENSIONS, FACT_KEYS, LABEL_DIMENSIONS, Dimension
+from platebook.schema import CALENDAR, FACT_KEYS, Dimension
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 from platebook.sources.releases import ReleaseFolder
 from platebook.sources.warehouse import Warehouse
@@ -46,19 +46,18 @@ def merge_years(
     if not new.total and not options.allow_empty:
         raise NoDataError(f"no registration is dated in {options.years}")
 
-    def extended(dimension: Dimension) -> DataFrame:
-        table = stored[dimension.table]
-        if dimension is CALENDAR:
-            return materialise(extend_calendar(table, new.files, "first_day", "last_day"), "days")
-        return table.unionByName(new_members(new.rows, dimension, table, kept))
-
-    dimensions = run_for_each(spark, extended, DIMENSIONS)
-    days = dimensions[CALENDAR].selectExpr("full_date AS date_reg", CALENDAR.key, "year")
-    labels = {dimension: dimensions[dimension] for dimension in LABEL_DIMENSIONS}
-    keyed = attach_keys(new.rows, labels).join(days, "date_reg", "left")
+    grown = extend_calendar(stored.calendar, new.files, "first_day", "last_day")
+    calendar, dimensions = run_together(
+        spark,
+        lambda: materialise(grown, "calendar"),
+        lambda: extend_dimensions(new.rows, stored.label_dimensions(), kept),
+    )
+    days = calendar.selectExpr("full_date AS date_reg", CALENDAR.key, "year")
+    keyed = attach_keys(new.rows, dimensions).join(F.broadcast(days), "date_reg", "left")
     rows = keyed.select(*FACT_KEYS, "registration_count", "year")
-    added = Star.of(number_rows(rows, FACT_KEYS, "registration_key", greatest_key), dimensions)
-    require_sound_fact(added.fact, new.total)
+    fact = number_rows(rows, FACT_KEYS, "registration_key", after=greatest_key)
+    require_sound_fact(fact, new.total)
+    added = Star.of(fact, {CALENDAR: calendar} | dimensions)
     if not options.dry_run:
         warehouse.replace(added, keep_years=kept_years)
     return added
@@ -78,8 +77,8 @@ def upsert_members(
     labels = list(dimension.attributes)
     with store.publish() as draft:
         before = draft.read(dimension.table)
-        added = new_members(count_cleaned(raw, labels, years), dimension, before, fact)
-        draft.write(dimension.table, before.unionByName(added))
+        extended = extend_dimensions(count_cleaned(raw, labels, years), {dimension: before}, fact)
+        draft.write(dimension.table, extended[dimension])
         after = draft.read(dimension.table)
         run_together(
             store.spark,

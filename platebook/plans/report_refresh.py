@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from platebook.analytics import reports
 from platebook.operators.frames import stack
 from platebook.operators.star import Star
+from platebook.operators.summaries import Grouping, sum_by_each
 from platebook.runtime.concurrency import run_for_each
-from platebook.runtime.scratch import materialise
-from platebook.schema import FACT, FACT_KEYS
+from platebook.schema import FACT
 from platebook.settings import FOCUS_MAKER, FOCUS_MODEL
 from platebook.sources.releases import ReleaseFolder
 
@@ -29,7 +29,7 @@ class Dataset:
 
     name: str
     page: str
-    summary: tuple[str, ...]
+    summary: Grouping
     compute: Callable[[Star], DataFrame]
 
 
@@ -70,11 +70,12 @@ def refresh_datasets(
     Returns one row per stored dataset with its page, rows and summed registrations.
     """
     datasets = report_datasets(maker, model)
-    summaries = _summarise(star, sorted({dataset.summary for dataset in datasets}))
+    summaries = sum_by_each(star.fact, sorted({dataset.summary for dataset in datasets}))
     with store.publish(maker=maker, model=model) as draft:
 
         def write(dataset: Dataset) -> None:
-            draft.write(dataset.name, dataset.compute(summaries[dataset.summary]))
+            summarised = star.with_table(FACT, summaries[dataset.summary])
+            draft.write(dataset.name, dataset.compute(summarised))
 
         run_for_each(store.spark, write, datasets)
     return stack(
@@ -86,23 +87,3 @@ def refresh_datasets(
         )
         for dataset in datasets
     )
-
-
-def _summarise(star: Star, key_sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], Star]:
-    """For each set of keys, the star with its fact summed to those keys."""
-    sets = star.fact.groupingSets([list(keys) for keys in key_sets], *FACT_KEYS)
-    kept = (F.when(F.grouping(key) == 0, key) for key in FACT_KEYS)
-    summed = materialise(
-        sets.agg(
-            F.concat_ws(",", *kept).alias("summary"),
-            F.sum("registration_count").alias("registration_count"),
-        ),
-        "report-summaries",
-    )
-    return {
-        keys: star.with_table(
-            FACT,
-            summed.where(F.col("summary") == ",".join(keys)).select(*keys, "registration_count"),
-        )
-        for keys in key_sets
-    }

@@ -16,21 +16,30 @@ def primary_key_report(star: Star, table_names: Mapping[str, str] | None = None)
     Parquet enforces no keys, so this stands in for constraints. `table_names` maps warehouse
     tables to the names to show.
     """
-
-    def check(table: str, key: str) -> DataFrame:
-        rows, present = F.col("count"), F.isnotnull(key)
-        per_key = star[table].groupBy(key).count()
-        return per_key.agg(
-            F.lit((table_names or {}).get(table, table)).alias("table_name"),
-            F.lit(key).alias("key_name"),
-            F.zeroifnull(F.sum(rows)).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(~present, rows))).alias("null_keys"),
-            F.count(key).alias("distinct_keys"),
-            F.count_if(present & (rows > 1)).alias("repeated_keys"),
+    names = [(table_names or {}).get(table, table) for table in PRIMARY_KEYS]
+    keys = [
+        star[table].selectExpr(f"{place} AS place", f"{key} AS key", "1 AS copies")
+        for place, (table, key) in enumerate(PRIMARY_KEYS.items())
+    ]
+    even_if_empty = star.fact.sparkSession.range(len(names), numPartitions=1).selectExpr(
+        "CAST(id AS INT) AS place", "0 AS copies"
+    )
+    copies, present = F.col("copies"), F.isnotnull("key")
+    return (
+        stack([*keys, even_if_empty])
+        .groupBy("place", "key")
+        .agg(F.sum(copies).alias("copies"))
+        .groupBy("place")
+        .agg(
+            F.get(F.lit(names), "place").alias("table_name"),
+            F.get(F.lit(list(PRIMARY_KEYS.values())), "place").alias("key_name"),
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(~present, copies)).alias("null_keys"),
+            F.count("key").alias("distinct_keys"),
+            F.count_if(present & (copies > 1)).alias("repeated_keys"),
         )
-
-    checks = stack(check(table, key) for table, key in PRIMARY_KEYS.items())
-    return checks.withColumn("passed", F.expr("null_keys = 0 AND repeated_keys = 0"))
+        .selectExpr("* EXCEPT (place)", "null_keys = 0 AND repeated_keys = 0 AS passed")
+    )
 
 
 def orphaned_keys(star: Star) -> DataFrame:

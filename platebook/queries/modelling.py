@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platebook.operators.cleaning import clean, count_by_labels, count_cleaned, keep_dated
-from platebook.operators.dimensions import build_calendar, build_dimension
+from platebook.operators.dimensions import build_calendar, build_dimensions
 from platebook.operators.fact import with_keys
 from platebook.operators.frames import stack
-from platebook.plans.build import build_dimensions, build_star
+from platebook.plans.build import build_star
 from platebook.quality.gates import reconcile_by_year, unresolved_keys
 from platebook.queries.sql_parts import CLEANED_SQL, DAILY_GRAIN_SQL, FACT_COLUMNS_SQL, rolled_up_sql
 from platebook.runtime.scratch import materialise
@@ -37,7 +37,8 @@ FROM days
 
 def dim_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maker and model dimension with dense surrogate keys."""
-    return build_dimension(count_cleaned(read_feed(spark, data_dir), MODEL.attributes), MODEL)
+    counts = count_cleaned(read_feed(spark, data_dir), MODEL.attributes)
+    return build_dimensions(counts, [MODEL])[MODEL]
 
 
 DIM_MODEL_SQL = f"""
@@ -49,7 +50,7 @@ FROM {CLEANED_SQL} GROUP BY maker, model
 def dim_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state, colour and fuel dimensions with dense surrogate keys, stacked."""
     counts = count_cleaned(read_feed(spark, data_dir), ["state", "colour", "fuel"])
-    dimensions = build_dimensions(materialise(counts, "labels"), (STATE, COLOUR, FUEL))
+    dimensions = build_dimensions(counts, [STATE, COLOUR, FUEL])
     return stack(
         table.toDF("member_key", "label").select(F.lit(dimension.name).alias("dimension"), "*")
         for dimension, table in dimensions.items()
@@ -65,7 +66,7 @@ GROUP BY dimension, label
 
 def fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolled-up fact: a dense surrogate key, five dimension keys and a count."""
-    return build_star(read_feed(spark, data_dir)).numbered().fact.select(*FACT_COLUMNS)
+    return build_star(read_feed(spark, data_dir)).star.fact.select(*FACT_COLUMNS)
 
 
 FACT_ROLLUP_SQL = f"SELECT {FACT_COLUMNS_SQL} FROM {rolled_up_sql(CLEANED_SQL)}"

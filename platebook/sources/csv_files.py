@@ -35,11 +35,14 @@ def read_csv(file: Location, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFr
     spark = file.spark
     lines = spark.read.text(file.uri)
     invisible = F.col("value").rlike(_INVISIBLE_FIELD)
-    torn, garbled, invisible_lines = lines.agg(
+    line_count, torn, garbled, invisible_lines = lines.agg(
+        F.count("*"),
         F.count_if(has_bad_quotes(F.col("value"))),
         F.count_if(~F.is_valid_utf8("value")),
         F.count_if(invisible),
     ).first()
+    if not line_count:
+        raise UnreadableFileError("the file is empty")
     if torn or garbled:
         raise UnreadableFileError(f"{torn} lines are badly quoted and {garbled} are not UTF-8")
 
