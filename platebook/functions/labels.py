@@ -11,22 +11,20 @@ from platebook.settings import FUEL_FAMILIES
 # Unicode White_Space plus the separators U+001C to U+001F; none lies above U+3000.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_WHITESPACE_SQL = "'" + "".join(rf"\u{ord(space):04x}" for space in WHITESPACE) + "'"
 _SEPARATOR_RUN = r"[\p{IsWhite_Space}\x1c-\x1f_-]+"
 _PLAIN_WORDS = r"\A[A-Za-z]++(?:[ _-][A-Za-z]++)*+\z"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _BEFORE_INNER_WORD = rf"[^ {_CASED}](?=[{_CASED}])"
 
-# Collapsed text holds no tab, so this can be put in and taken out again without a trace.
-_WORD_BREAK = "\t "
-
 
 def strip_whitespace(text: Column | str) -> Column:
     """`text` without outer whitespace; `trim` would leave tabs and Unicode spaces."""
     return F.btrim(text, F.lit(WHITESPACE))
 
 
-def normalise_label(raw: Column | str) -> Column:
-    """The label under which a raw spelling is counted.
+def normalise_label(raw: str) -> Column:
+    """The label under which the spelling in column `raw` is counted.
 
     Null becomes Unknown. Other text is stripped, each run of whitespace, underscores and hyphens
     becomes one space, and each run of cased letters is title-cased: `410d` gives `410D` and
@@ -34,13 +32,18 @@ def normalise_label(raw: Column | str) -> Column:
 
     Most labels are plain ASCII words, which take a branch that costs a third of the general one.
     """
-    space = F.lit(" ")
-    plain = F.initcap(F.replace(F.replace(raw, F.lit("_"), space), F.lit("-"), space))
-    general = _title_case(F.regexp_replace(strip_whitespace(raw), _SEPARATOR_RUN, " "))
-    return (
-        F.when(F.isnull(raw), UNKNOWN)
-        .when(F.rlike(raw, F.lit(_PLAIN_WORDS)), plain)
-        .otherwise(general)
+    collapsed = f"regexp_replace(btrim({raw}, {_WHITESPACE_SQL}), r'{_SEPARATOR_RUN}', ' ')"
+    # initcap starts words only after a space, so every other word start is lent one. A tab, which
+    # collapsed text cannot hold, marks the spaces to take out again.
+    spaced = rf"regexp_replace({collapsed}, r'{_BEFORE_INNER_WORD}', '$0\t ')"
+    return F.expr(
+        rf"""
+        CASE WHEN {raw} IS NULL THEN '{UNKNOWN}'
+             WHEN {raw} RLIKE r'{_PLAIN_WORDS}'
+               THEN initcap(replace(replace({raw}, '_', ' '), '-', ' '))
+             ELSE replace(initcap({spaced}), '\t ')
+        END
+        """
     )
 
 
@@ -48,9 +51,3 @@ def fuel_family(fuel: Column | str, families: Sequence[str] = FUEL_FAMILIES) ->
     """The first of `families` that the fuel's label starts with, else the label itself."""
     merged = (F.when(F.startswith(fuel, F.lit(family)), family) for family in families)
     return F.coalesce(*merged, fuel)
-
-
-def _title_case(collapsed: Column) -> Column:
-    """`initcap` starts words only after spaces, so one is lent to every other word start."""
-    spaced = F.regexp_replace(collapsed, _BEFORE_INNER_WORD, f"$0{_WORD_BREAK}")
-    return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))

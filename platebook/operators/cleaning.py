@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from platebook.functions.dates import parse_day
 from platebook.functions.labels import normalise_label
+from platebook.operators.summaries import sum_by
 from platebook.schema import LABELS
 from platebook.settings import DEFAULT_YEARS, YearRange
 
 
-def in_years(day: Column | str, years: YearRange) -> Column:
-    """Whether `day` lies in `years`. Unlike `between`, this evaluates `day` only once."""
-    return F.year(day).isin(list(years))
+def in_years(day: str, years: YearRange) -> Column:
+    """Whether column `day` lies in `years`. Unlike BETWEEN, this evaluates it only once."""
+    return F.expr(f"year({day}) IN ({', '.join(map(str, years))})")
 
 
 def keep_dated(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
@@ -43,11 +44,7 @@ def count_by_labels(dated: DataFrame, by: Sequence[str]) -> DataFrame:
     task before anything is shuffled.
     """
     spellings = dated.groupBy(*by).agg(F.count("*").alias("registration_count"))
-    return (
-        normalise_labels(spellings)
-        .groupBy(*by)
-        .agg(F.sum("registration_count").alias("registration_count"))
-    )
+    return sum_by(normalise_labels(spellings), by)
 
 
 def count_cleaned(raw: DataFrame, by: Sequence[str], years: YearRange = DEFAULT_YEARS) -> DataFrame:

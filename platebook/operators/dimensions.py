@@ -1,6 +1,6 @@
 """The calendar and the label dimensions: built afresh, or extended without renumbering."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from platebook.functions.dates import day_key, month_key
 from platebook.operators.frames import stack
 from platebook.operators.numbering import number_rows
-from platebook.operators.summaries import sum_by_each
-from platebook.schema import CALENDAR, LABEL_DIMENSIONS, Dimension
+from platebook.operators.spellings import Spellings
+from platebook.schema import CALENDAR, Dimension
 
 
 def build_calendar(days: DataFrame, first: str, last: str) -> DataFrame:
@@ -50,20 +50,18 @@ def extend_calendar(stored: DataFrame, days: DataFrame, first: str, last: str) -
     return stored.unionByName(added.withColumn(CALENDAR.key, key + offset))
 
 
-def build_dimensions(
-    counts: DataFrame, dimensions: Sequence[Dimension] = LABEL_DIMENSIONS
-) -> dict[Dimension, DataFrame]:
-    """The members in cleaned `counts`, keyed 1, 2, ... in code-point order of their labels."""
+def build_dimensions(spellings: Spellings) -> dict[Dimension, DataFrame]:
+    """The members that are spelled, keyed 1, 2, ... in code-point order of their labels."""
     return {
-        dimension: number_rows(members, dimension.attributes, dimension.key)
-        for dimension, members in _members(counts, dimensions).items()
+        dimension: number_rows(_members(spellings, dimension), dimension.attributes, dimension.key)
+        for dimension in spellings.dimensions
     }
 
 
 def extend_dimensions(
-    counts: DataFrame, stored: Mapping[Dimension, DataFrame], fact: DataFrame
+    spellings: Spellings, stored: Mapping[Dimension, DataFrame], fact: DataFrame
 ) -> dict[Dimension, DataFrame]:
-    """The `stored` dimensions plus the members in cleaned `counts` that they lack.
+    """The `stored` dimensions plus the spelled members that they lack.
 
     New members get consecutive keys in code-point order. These follow the greatest key in the
     dimension or in `fact`: reusing a key that an orphaned fact row carries would hand that row's
@@ -73,16 +71,13 @@ def extend_dimensions(
     used = stack([fact.select(*keys), *stored.values()])
     greatest = used.agg(*(F.max(key).alias(key) for key in keys)).first()
     extended = {}
-    for dimension, members in _members(counts, list(stored)).items():
-        labels, table = list(dimension.attributes), stored[dimension]
-        absent = members.join(table, labels, "left_anti")
+    for dimension, table in stored.items():
+        labels = list(dimension.attributes)
+        absent = _members(spellings, dimension).join(table, labels, "left_anti")
         added = number_rows(absent, labels, dimension.key, after=greatest[dimension.key] or 0)
         extended[dimension] = table.unionByName(added)
     return extended
 
 
-def _members(counts: DataFrame, dimensions: Sequence[Dimension]) -> dict[Dimension, DataFrame]:
-    found = sum_by_each(counts, [dimension.attributes for dimension in dimensions])
-    return {
-        dimension: found[dimension.attributes].drop("registration_count") for dimension in dimensions
-    }
+def _members(spellings: Spellings, dimension: Dimension) -> DataFrame:
+    return spellings.of(dimension).select(*dimension.attributes).distinct()

@@ -1,6 +1,6 @@
 """Surrogate keys looked up by label."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,31 +9,31 @@ from platebook.operators.frames import fits_broadcast
 from platebook.runtime.scratch import materialise
 from platebook.schema import Dimension
 
-# Members of an oversized dimension that are broadcast all the same. Any other member then holds
-# less than one in this many rows.
-BUSIEST_MEMBERS = 10_000
+# Entries of an oversized table that are broadcast all the same. Any other entry is then looked up
+# by less than one in this many rows.
+BUSIEST_ENTRIES = 10_000
 
 
-def attach_keys(rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """Add each dimension's key to `rows`, matching labels exactly; null where none matches."""
+def attach_keys(cleaned: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """Add each dimension's key to `cleaned`, matching labels exactly; null where none matches."""
     for dimension, table in dimensions.items():
-        labels = list(dimension.attributes)
-        if fits_broadcast(table):
-            rows = rows.join(F.broadcast(table), labels, "left")
-        else:
-            rows = _join_oversized(materialise(rows, "lookup"), table, labels)
-    return rows
+        cleaned = look_up(cleaned, table, dimension.attributes, small=fits_broadcast(table))
+    return cleaned
 
 
-def _join_oversized(rows: DataFrame, table: DataFrame, labels: list[str]) -> DataFrame:
-    """Left-join a dimension that is too large to broadcast.
+def look_up(rows: DataFrame, table: DataFrame, labels: Sequence[str], small: bool) -> DataFrame:
+    """Left-join `table` on `labels`; `small` says whether it was found to fit a broadcast.
 
-    Such a dimension consists mostly of one-off spellings, while a few members hold most rows.
-    Those are resolved in place by a broadcast of bounded size, and only the evenly spread
+    A table that does not fit consists mostly of one-off spellings, while a few entries serve most
+    rows. Those are resolved in place by a broadcast of bounded size, and only the evenly spread
     remainder is shuffled.
     """
-    by_rows = rows.groupBy(*labels).count().orderBy(F.desc("count")).limit(BUSIEST_MEMBERS)
-    busiest = materialise(by_rows.drop("count").join(table, labels, "left"), "busiest-members")
-    common = rows.join(F.broadcast(busiest), labels)
-    rare = rows.join(F.broadcast(busiest), labels, "left_anti").join(table, labels, "left")
+    on = list(labels)
+    if small:
+        return rows.join(F.broadcast(table), on, "left")
+    rows = materialise(rows, "lookup")
+    by_use = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(BUSIEST_ENTRIES)
+    busiest = materialise(by_use.drop("count").join(table, on, "left"), "busiest-entries")
+    common = rows.join(F.broadcast(busiest), on)
+    rare = rows.join(F.broadcast(busiest), on, "left_anti").join(table, on, "left")
     return common.unionByName(rare)

@@ -1,29 +1,41 @@
 """Several summaries of one table for the price of a single scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platebook.operators.frames import fits_broadcast
 from platebook.runtime.scratch import materialise
 
 Grouping = tuple[str, ...]
 
 
-def sum_by_each(rows: DataFrame, groupings: Sequence[Grouping]) -> dict[Grouping, DataFrame]:
-    """For each grouping, a stored table of its columns and their summed `registration_count`."""
+def sum_by(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """`registration_count` summed per group of `columns`."""
+    return rows.groupBy(*columns).agg(F.sum("registration_count").alias("registration_count"))
+
+
+def sum_by_each(
+    rows: DataFrame, groupings: Sequence[Grouping], derived: Mapping[str, Column] | None = None
+) -> dict[Grouping, DataFrame]:
+    """`sum_by` for every grouping, stored, with the `derived` columns computed once per group.
+
+    If the summaries fit a broadcast together, each is a single partition, so that later steps
+    need no shuffle. Otherwise each is stored apart, so that the small ones are known to be small.
+    """
+    derived = dict(derived or {})
     columns = list(dict.fromkeys(name for grouping in groupings for name in grouping))
-    sets = rows.groupingSets([list(grouping) for grouping in groupings], *columns)
-    summed = sets.agg(
+    summed = rows.groupingSets([list(grouping) for grouping in groupings], *columns).agg(
         F.grouping_id().alias("_set"), F.sum("registration_count").alias("registration_count")
     )
-    stored = materialise(summed, "summaries")
+    stored = materialise(summed.withColumns(derived), "summaries")
+    small = fits_broadcast(stored)
 
-    def set_id(grouping: Grouping) -> int:
-        """Spark's grouping id has one bit per column, set where the column is summed over."""
-        return int("".join("0" if name in grouping else "1" for name in columns), 2)
+    def summary(grouping: Grouping) -> DataFrame:
+        # A grouping id has one bit per column, set where the column is summed over.
+        set_id = int("".join("0" if name in grouping else "1" for name in columns), 2)
+        groups = stored.where(f"_set = {set_id}").select(*grouping, *derived, "registration_count")
+        return groups.coalesce(1) if small else materialise(groups, "summary")
 
-    return {
-        grouping: stored.where(f"_set = {set_id(grouping)}").select(*grouping, "registration_count")
-        for grouping in groupings
-    }
+    return {grouping: summary(grouping) for grouping in groupings}

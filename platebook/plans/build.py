@@ -5,28 +5,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.operators.cleaning import clean, count_cleaned, summarise_files
+from platebook.operators.cleaning import keep_dated, summarise_files
 from platebook.operators.dimensions import build_calendar, build_dimensions
-from platebook.operators.fact import with_keys
+from platebook.operators.fact import with_date_key
 from platebook.operators.frames import stack
 from platebook.operators.numbering import first_rows, number_as_read, number_rows
+from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
 from platebook.quality.gates import require_sound_fact
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
-from platebook.schema import CALENDAR, DAILY_GRAIN, DIMENSIONS, FACT, FACT_COLUMNS, FACT_KEYS
+from platebook.schema import CALENDAR, DAILY_GRAIN, DIMENSIONS, FACT, FACT_COLUMNS, FACT_KEYS, MODEL
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 
 
 @dataclass(frozen=True)
-class CleanedSource:
-    """A source after its one full scan.
+class ScannedSource:
+    """What a first look at the source has found.
 
-    `rows` holds a day, five labels and a `registration_count`. `files` is the independent summary
-    of `summarise_files`, and `total` the number of cleaned registrations that it found.
+    `files` is the summary of `summarise_files`, and `total` its number of cleaned registrations.
     """
 
-    rows: DataFrame
+    spellings: Spellings
     files: DataFrame
     total: int
 
@@ -35,7 +35,7 @@ class CleanedSource:
 class CheckedStar:
     """A star that passed the gates, with the source it was built from and its fact's size."""
 
-    source: CleanedSource
+    source: ScannedSource
     star: Star
     fact_rows: int
 
@@ -51,7 +51,7 @@ class CheckedStar:
     def top_makers(self, makers: int = 10) -> DataFrame:
         """The makers with the most cleaned registrations; ties go to the earlier name."""
         volume = F.sum("registration_count").alias("registrations")
-        volumes = self.source.rows.groupBy("maker").agg(volume)
+        volumes = self.source.spellings.of(MODEL).groupBy("maker").agg(volume)
         return first_rows(volumes, [F.desc("registrations"), "maker"], makers)
 
     def audit(self) -> DataFrame:
@@ -83,22 +83,21 @@ class CheckedStar:
         return stack([source, cleaning, *dimensions, fact])
 
 
-def clean_source(
+def scan_source(
     raw: DataFrame, years: YearRange = DEFAULT_YEARS, grain: Grain = Grain.ROLLED_UP
-) -> CleanedSource:
-    """Clean `raw` once, so that the dimensions and the fact need not read it again."""
+) -> ScannedSource:
+    """Find the spellings in `raw` and, independently of that, count and date its files."""
 
-    def cleaned_rows() -> DataFrame:
-        if grain is Grain.TRANSACTION:
-            return _numbered_transactions(raw, years)
-        return materialise(count_cleaned(raw, DAILY_GRAIN, years), "daily-counts")
+    def spellings() -> Spellings:
+        dated = keep_dated(raw, years)
+        return Spellings(_in_source_order(dated) if grain is Grain.TRANSACTION else dated)
 
     def summary() -> tuple[DataFrame, int]:
-        files = materialise(summarise_files(raw, years), "source-files")
+        files = materialise(summarise_files(raw, years), "source-files").coalesce(1)
         return files, sum(file.cleaned_rows for file in files.collect())
 
-    rows, (files, total) = run_together(raw.sparkSession, cleaned_rows, summary)
-    return CleanedSource(rows, files, total)
+    found, (files, total) = run_together(raw.sparkSession, spellings, summary)
+    return ScannedSource(found, files, total)
 
 
 def build_star(
@@ -114,22 +113,27 @@ def build_star(
 
     Raises `QualityGateError` if a key is unresolved or the counts do not reconcile.
     """
-    source = clean_source(raw, years, grain)
-    dimensions = build_dimensions(source.rows)
-    fact = with_keys(source.rows, dimensions).drop(*DAILY_GRAIN)
-    if numbered and grain is Grain.ROLLED_UP:
-        fact = number_rows(fact, FACT_KEYS, "registration_key")
+    source = scan_source(raw, years, grain)
+    dimensions = build_dimensions(source.spellings)
+    if grain is Grain.TRANSACTION:
+        fact = with_date_key(source.spellings.keyed_rows(dimensions)).select(*FACT_COLUMNS)
+    else:
+        counts = with_date_key(source.spellings.rolled_up(dimensions))
+        counts = counts.select(*FACT_KEYS, "registration_count")
+        if numbered:
+            fact = number_rows(counts, FACT_KEYS, "registration_key")
+        else:
+            fact = materialise(counts, "fact")
     fact_rows = require_sound_fact(fact, source.total)
-    in_order = [name for name in FACT_COLUMNS if name in fact.columns]
-    by_year = fact.selectExpr(*in_order, f"CAST({CALENDAR.key} DIV 10000 AS INT) AS year")
-    calendar = build_calendar(source.files.coalesce(1), "first_day", "last_day")
+
+    by_year = fact.withColumn("year", F.expr(f"int({CALENDAR.key} DIV 10000)"))
+    calendar = build_calendar(source.files, "first_day", "last_day")
     return CheckedStar(source, Star.of(by_year, {CALENDAR: calendar} | dimensions), fact_rows)
 
 
-def _numbered_transactions(raw: DataFrame, years: YearRange) -> DataFrame:
-    if "source_block" not in raw.columns:
-        raw = raw.withColumn("source_block", F.spark_partition_id())
+def _in_source_order(dated: DataFrame) -> DataFrame:
+    """The rows with a `registration_key` that follows the files' years and then their lines."""
+    if "source_block" not in dated.columns:
+        dated = dated.withColumn("source_block", F.spark_partition_id())
     blocks = ("file_year", "source_block")
-    cleaned = clean(raw.select(*blocks, *DAILY_GRAIN), years)
-    numbered = number_as_read(cleaned, blocks, "registration_key")
-    return numbered.drop(*blocks).withColumn("registration_count", F.lit(1).cast("bigint"))
+    return number_as_read(dated.select(*blocks, *DAILY_GRAIN), blocks, "registration_key")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.errors import NoDataError
-from platebook.operators.cleaning import count_cleaned
+from platebook.operators.cleaning import keep_dated
 from platebook.operators.dimensions import extend_calendar, extend_dimensions
 from platebook.operators.fact import UNDATED_YEAR
-from platebook.operators.lookup import attach_keys
 from platebook.operators.numbering import number_rows
+from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
-from platebook.plans.build import clean_source
+from platebook.plans.build import scan_source
 from platebook.plans.load import LoadOptions, read_source
 from platebook.quality.gates import require_sound_fact, require_unique
 from platebook.runtime.concurrency import run_together
@@ -40,7 +40,7 @@ def merge_years(
     kept = stored.fact.where(F.col("year").isin(kept_years))
     new, greatest_key = run_together(
         spark,
-        lambda: clean_source(read_source(source, options), options.years),
+        lambda: scan_source(read_source(source, options), options.years),
         lambda: kept.agg(F.max("registration_key")).first()[0] or 0,
     )
     if not new.total and not options.allow_empty:
@@ -50,10 +50,10 @@ def merge_years(
     calendar, dimensions = run_together(
         spark,
         lambda: materialise(grown, "calendar"),
-        lambda: extend_dimensions(new.rows, stored.label_dimensions(), kept),
+        lambda: extend_dimensions(new.spellings, stored.label_dimensions(), kept),
     )
     days = calendar.selectExpr("full_date AS date_reg", CALENDAR.key, "year")
-    keyed = attach_keys(new.rows, dimensions).join(F.broadcast(days), "date_reg", "left")
+    keyed = new.spellings.rolled_up(dimensions).join(F.broadcast(days), "date_reg", "left")
     rows = keyed.select(*FACT_KEYS, "registration_count", "year")
     fact = number_rows(rows, FACT_KEYS, "registration_key", after=greatest_key)
     require_sound_fact(fact, new.total)
@@ -74,16 +74,16 @@ def upsert_members(
 
     New keys also avoid those that `fact` uses. Returns the dimension as now stored, with `is_new`.
     """
-    labels = list(dimension.attributes)
+    spellings = Spellings(keep_dated(raw, years), [dimension])
     with store.publish() as draft:
         before = draft.read(dimension.table)
-        extended = extend_dimensions(count_cleaned(raw, labels, years), {dimension: before}, fact)
+        extended = extend_dimensions(spellings, {dimension: before}, fact)
         draft.write(dimension.table, extended[dimension])
         after = draft.read(dimension.table)
         run_together(
             store.spark,
             lambda: require_unique(after, [dimension.key]),
-            lambda: require_unique(after, labels),
+            lambda: require_unique(after, dimension.attributes),
         )
     known = before.select(dimension.key, F.lit(False).alias("is_new"))
     return after.join(known, dimension.key, "left").fillna(True, ["is_new"])

@@ -20,7 +20,8 @@ def restage_editions(editions: DataFrame, staging: Staging, years: Collection[in
     refresh leaves every year in either its old or its new edition, and can be run again.
     """
     newest = YearlyTables(newest_editions(editions))
-    return staging.stage(newest, sorted({*years, *newest.years}), refresh=newest.years)
+    reissued = newest.years()
+    return staging.stage(newest, sorted({*years, *reissued}), refresh=reissued)
 
 
 def monthly_revisions(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from platebook.errors import QualityGateError
 from platebook.operators.frames import stack
-from platebook.schema import FACT_KEYS
+from platebook.operators.spellings import Spellings
+from platebook.schema import FACT_KEYS, Dimension
 
 
 def require_sound_fact(keyed: DataFrame, source_rows: int) -> int:
@@ -15,7 +16,8 @@ def require_sound_fact(keyed: DataFrame, source_rows: int) -> int:
 
     `source_rows` must be counted before any join, so that a lookup that doubles rows is caught.
     """
-    totals = keyed.agg(*_unresolved(), _volume().alias("volume"), F.count("*").alias("rows")).first()
+    lacking = (_volume(F.isnull(key)).alias(key) for key in FACT_KEYS)
+    totals = keyed.agg(*lacking, _volume().alias("volume"), F.count("*").alias("rows")).first()
     unresolved = {key: totals[key] for key in FACT_KEYS if totals[key]}
     if unresolved:
         raise QualityGateError(f"registrations without a dimension member, by key: {unresolved}")
@@ -38,10 +40,22 @@ def require_unique(frame: DataFrame, columns: Sequence[str]) -> None:
         raise QualityGateError(f"{list(columns)} is not unique, for example {repeated.asDict()}")
 
 
-def unresolved_keys(keyed: DataFrame) -> DataFrame:
-    """For each of the five keys, the registrations that lack it and whether there are none."""
-    counts = keyed.agg(*_unresolved()).unpivot([], list(FACT_KEYS), "key_name", "unresolved_rows")
-    return counts.withColumn("passed", F.col("unresolved_rows") == 0)
+def unresolved_keys(spellings: Spellings, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """For each key, the registrations that `dimensions` cannot resolve, and whether there are none.
+
+    Each key is judged on its own, so the counted spellings suffice and no row is looked up. The
+    date key is computed and always resolves.
+    """
+    lacking = stack(
+        spellings.of(dimension)
+        .join(table, list(dimension.attributes), "left_anti")
+        .select(F.lit(dimension.key).alias("key_name"), "registration_count")
+        for dimension, table in dimensions.items()
+    )
+    counts = lacking.agg(*(_volume(F.col("key_name") == key).alias(key) for key in FACT_KEYS))
+    return counts.unpivot([], list(FACT_KEYS), "key_name", "unresolved_rows").withColumn(
+        "passed", F.col("unresolved_rows") == 0
+    )
 
 
 def reconcile_by_year(dated: DataFrame, keyed_by_basis: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,10 +82,6 @@ def reconcile_by_year(dated: DataFrame, keyed_by_basis: Mapping[str, DataFrame])
     )
 
 
-def _unresolved() -> list[Column]:
-    return [_volume(F.isnull(key)).alias(key) for key in FACT_KEYS]
-
-
 def _volume(condition: Column | None = None) -> Column:
     count = F.col("registration_count")
     return F.zeroifnull(F.sum(count if condition is None else F.when(condition, count)))

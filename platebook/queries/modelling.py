@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platebook.operators.cleaning import clean, count_by_labels, count_cleaned, keep_dated
+from platebook.operators.cleaning import clean, keep_dated
 from platebook.operators.dimensions import build_calendar, build_dimensions
-from platebook.operators.fact import with_keys
+from platebook.operators.fact import with_date_key
 from platebook.operators.frames import stack
+from platebook.operators.lookup import attach_keys
+from platebook.operators.spellings import Spellings
 from platebook.plans.build import build_star
 from platebook.quality.gates import reconcile_by_year, unresolved_keys
-from platebook.queries.sql_parts import CLEANED_SQL, DAILY_GRAIN_SQL, FACT_COLUMNS_SQL, rolled_up_sql
-from platebook.runtime.scratch import materialise
-from platebook.schema import COLOUR, DAILY_GRAIN, FACT_COLUMNS, FACT_KEYS, FACT_LABELS, FUEL, MODEL, STATE
+from platebook.queries.sql_parts import (
+    CLEANED_SQL,
+    DAILY_GRAIN_SQL,
+    FACT_COLUMNS_SQL,
+    rolled_up_sql,
+)
+from platebook.schema import COLOUR, FACT_COLUMNS, FACT_KEYS, FACT_LABELS, FUEL, MODEL, STATE
 from platebook.sources.tables import read_feed, read_star
 
 
@@ -37,8 +43,8 @@ FROM days
 
 def dim_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maker and model dimension with dense surrogate keys."""
-    counts = count_cleaned(read_feed(spark, data_dir), MODEL.attributes)
-    return build_dimensions(counts, [MODEL])[MODEL]
+    spellings = Spellings(keep_dated(read_feed(spark, data_dir)), [MODEL])
+    return build_dimensions(spellings)[MODEL]
 
 
 DIM_MODEL_SQL = f"""
@@ -49,11 +55,10 @@ FROM {CLEANED_SQL} GROUP BY maker, model
 
 def dim_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state, colour and fuel dimensions with dense surrogate keys, stacked."""
-    counts = count_cleaned(read_feed(spark, data_dir), ["state", "colour", "fuel"])
-    dimensions = build_dimensions(counts, [STATE, COLOUR, FUEL])
+    spellings = Spellings(keep_dated(read_feed(spark, data_dir)), [STATE, COLOUR, FUEL])
     return stack(
         table.toDF("member_key", "label").select(F.lit(dimension.name).alias("dimension"), "*")
-        for dimension, table in dimensions.items()
+        for dimension, table in build_dimensions(spellings).items()
     )
 
 
@@ -75,7 +80,8 @@ FACT_ROLLUP_SQL = f"SELECT {FACT_COLUMNS_SQL} FROM {rolled_up_sql(CLEANED_SQL)}"
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new registration with its keys in the stored dimensions, null where it has none."""
     dimensions = read_star(spark, data_dir).label_dimensions()
-    return with_keys(clean(read_feed(spark, data_dir)), dimensions).select(*FACT_LABELS, *FACT_KEYS)
+    keyed = attach_keys(clean(read_feed(spark, data_dir)), dimensions)
+    return with_date_key(keyed).select(*FACT_LABELS, *FACT_KEYS)
 
 
 _LOOKED_UP_SQL = f"""{CLEANED_SQL}
@@ -91,10 +97,8 @@ FROM {_LOOKED_UP_SQL}
 
 def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the new registrations that the stored dimensions cannot resolve."""
-    # The date key is computed, so one day can stand for its year and the counts stay few.
-    dated = keep_dated(read_feed(spark, data_dir)).withColumn("date_reg", F.trunc("date_reg", "year"))
-    dimensions = read_star(spark, data_dir).label_dimensions()
-    return unresolved_keys(with_keys(count_by_labels(dated, DAILY_GRAIN), dimensions))
+    spellings = Spellings(keep_dated(read_feed(spark, data_dir)))
+    return unresolved_keys(spellings, read_star(spark, data_dir).label_dimensions())
 
 
 NULL_KEY_CHECK_SQL = f"""
@@ -107,12 +111,13 @@ FROM missing UNPIVOT (unresolved_rows FOR key_name IN (COLUMNS(*)))
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, whether the fact keeps every registration, with fresh and stored dimensions."""
     dated = keep_dated(read_feed(spark, data_dir))
-    counts = materialise(count_by_labels(dated, DAILY_GRAIN), "daily-counts")
+    spellings = Spellings(dated)
     bases = {
-        "fresh": with_keys(counts, build_dimensions(counts)),
-        "stored": with_keys(counts, read_star(spark, data_dir).label_dimensions()),
+        "fresh": build_dimensions(spellings),
+        "stored": read_star(spark, data_dir).label_dimensions(),
     }
-    return reconcile_by_year(dated, bases)
+    facts = {basis: with_date_key(spellings.rolled_up(tables)) for basis, tables in bases.items()}
+    return reconcile_by_year(dated, facts)
 
 
 RECONCILE_COUNTS_SQL = f"""

@@ -32,8 +32,9 @@ def refresh_staged_years(spark: SparkSession, data_dir: str, target: str | None
     """Stage the feed, exchange the reissued years, and show how monthly volumes were revised."""
     staging = Staging(spark, target or scratch_folder(spark, "staging"))
     first_editions = YearlyTables(read_feed(spark, data_dir))
-    before = staging.stage(first_editions, first_editions.years)
-    after = restage_editions(read_editions(spark, data_dir), staging, first_editions.years)
+    years = first_editions.years()
+    before = staging.stage(first_editions, years)
+    after = restage_editions(read_editions(spark, data_dir), staging, years)
     return monthly_revisions(before.rows(), after.rows())
 
 

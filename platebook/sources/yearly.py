@@ -18,6 +18,7 @@ from platebook.operators.conform import stack_layouts
 from platebook.operators.frames import stack
 from platebook.runtime.concurrency import run_for_each
 from platebook.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
+from platebook.settings import YearRange
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +88,10 @@ class YearlySource(ABC):
         """Open the best readable file of every year."""
         return Delivery(self.spark, list(run_for_each(self.spark, self.take, years).values()))
 
+    def rows(self, years: YearRange) -> DataFrame:
+        """The stacked rows of `years`, each with its `file_year`."""
+        return self.read(years).require_a_year().rows()
+
     def take(
         self, year: int, keep: Callable[[DataFrame, str], DataFrame] | None = None
     ) -> YearOutcome:
@@ -100,17 +105,16 @@ class YearlySource(ABC):
             try:
                 with _blaming_the_file():
                     rows = self.open(year, file_format)
-                    if rows is not None and keep is not None:
-                        return YearOutcome(
-                            year, "staged", file_format, keep(rows, file_format), problems
-                        )
+                    if rows is None:
+                        problems.append(f"no {file_format} file")
+                    elif keep is None:
+                        return YearOutcome(year, "read", file_format, rows, problems)
+                    else:
+                        kept = keep(rows, file_format)
+                        return YearOutcome(year, "staged", file_format, kept, problems)
             except UnreadableFileError as damage:
                 problems.append(f"{file_format} file unusable: {damage}")
                 log.warning("%s: %s", year, problems[-1])
-                continue
-            if rows is not None:
-                return YearOutcome(year, "read", file_format, rows, problems)
-            problems.append(f"no {file_format} file")
         log.warning("%s skipped: %s", year, "; ".join(problems))
         return YearOutcome(year, problems=problems)
 
@@ -123,16 +127,19 @@ class YearlyTables(YearlySource):
     def __init__(self, *tables: DataFrame) -> None:
         self.spark = tables[0].sparkSession
         self._rows = stack_layouts(tables)
-        self.years = sorted(year for (year,) in self._rows.select("file_year").distinct().collect())
+
+    def years(self) -> list[int]:
+        """The years that have any rows."""
+        return sorted(year for (year,) in self._rows.select("file_year").distinct().collect())
+
+    def rows(self, years: YearRange) -> DataFrame:
+        """There is no file to choose, so all years come from one scan."""
+        return self._rows.where(F.col("file_year").between(years.first, years.last))
 
     def open(self, year: int, file_format: str) -> DataFrame | None:
-        if year not in self.years:
-            return None
-        block = F.struct(
-            F.lit("").alias("part"), F.spark_partition_id().cast("bigint").alias("start")
-        )
         rows = self._rows.where(F.col("file_year") == year)
-        return rows.select(*SOURCE_COLUMNS, block.alias("source_block"))
+        block = "struct('' AS part, bigint(spark_partition_id()) AS start) AS source_block"
+        return None if rows.isEmpty() else rows.selectExpr(*SOURCE_COLUMNS, block)
 
 
 def with_source_block(scan: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def test_both_grains_hold_the_same_counts(spark, small_market):
 def test_a_failed_gate_writes_nothing(spark, tmp_path, monkeypatch, spoil, message):
     sound = build.build_dimensions
 
-    def spoiled(counts):
-        dimensions = sound(counts)
+    def spoiled(spellings):
+        dimensions = sound(spellings)
         return dimensions | {MODEL: spoil(dimensions[MODEL])}
 
     monkeypatch.setattr(build, "build_dimensions", spoiled)

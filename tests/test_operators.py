@@ -14,6 +14,7 @@ from platebook.operators.conform import conform, rewrite_dates
 from platebook.operators.dimensions import build_calendar, extend_calendar, extend_dimensions
 from platebook.operators.fact import cluster_by_year
 from platebook.operators.numbering import first_rows, number_rows
+from platebook.operators.spellings import Spellings
 from platebook.operators.summaries import sum_by_each
 from platebook.schema import DAILY_GRAIN, STATE
 from tests.small_market import SMALL_MARKET
@@ -96,7 +97,7 @@ def test_first_rows_break_ties_and_stop_early(spark):
 
 
 def test_oversized_lookup_neither_loses_nor_doubles_rows(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(lookup, "BUSIEST_MEMBERS", 3)
+    monkeypatch.setattr(lookup, "BUSIEST_ENTRIES", 3)
     states = ["hot"] * 300 + ["hot but absent"] * 200 + [f"rare {n}" for n in range(40)] * 2
     keys = {"hot": 1} | {f"rare {n}": n + 2 for n in range(30)}
     table = frame(spark, keys.items(), "state STRING, state_key BIGINT")
@@ -115,9 +116,9 @@ def test_summaries_keep_null_values_apart_from_summed_columns(spark):
 def test_new_members_avoid_the_keys_of_orphaned_fact_rows(spark):
     stored = frame(spark, [(4, "Old"), (2, "Idle")], "state_key BIGINT, state STRING")
     fact = frame(spark, [(9,)], "state_key BIGINT")
-    counts = frame(spark, [("Old", 1), ("b", 1), ("A", 1)], "state STRING, registration_count INT")
-    extended = extend_dimensions(counts, {STATE: stored}, fact)[STATE]
-    assert rows(extended) == [(2, "Idle"), (4, "Old"), (10, "A"), (11, "b")]
+    spellings = Spellings(frame(spark, zip(["OLD", "b", "a", " A"]), "state STRING"), [STATE])
+    extended = extend_dimensions(spellings, {STATE: stored}, fact)[STATE]
+    assert rows(extended) == [(2, "Idle"), (4, "Old"), (10, "A"), (11, "B")]
 
 
 def test_calendar_grows_in_both_directions_without_gaps(spark):
