@@ -1 +1 @@
-"""Car registration files turned into a checked star schema, and the market analyses on top of it."""
+"""Car registration files turned into a checked star schema, with market analyses on top."""

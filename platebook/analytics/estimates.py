@@ -30,9 +30,10 @@ def load_size(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
         F.year("date_reg").alias("year"),
         *(F.xxhash64(*columns).alias(name) for name, columns in counted.items()),
     )
+    sketches = {name: F.hll_sketch_agg(name, SKETCH_BITS) for name in counted}
     return hashed.groupBy("year").agg(
         F.count("*").alias("registrations"),
-        *(F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias(name) for name in counted),
+        *(F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()),
     )
 
 
@@ -75,9 +76,9 @@ def sampled_maker_shares(
 def daily_volume_quantiles(star: Star, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """Per year and state, quantiles of what one model registers on a day on which it has volume."""
     model_days = star.volume(["year", "full_date", "state", *MODEL.attributes])
+    values = F.percentile_approx("registrations", list(quantiles.values()), QUANTILE_ACCURACY)
     sketched = model_days.groupBy("year", "state").agg(
-        F.count("*").alias("model_days"),
-        F.percentile_approx("registrations", list(quantiles.values()), QUANTILE_ACCURACY).alias("at"),
+        F.count("*").alias("model_days"), values.alias("at")
     )
     picked = (F.col("at")[place].alias(name) for place, name in enumerate(quantiles))
     return sketched.select("year", "state", "model_days", *picked)

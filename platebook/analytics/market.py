@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from platebook.analytics.reports import without_channels
 from platebook.analytics.share_measures import model_share
+from platebook.analytics.time_measures import prior_year
+from platebook.functions.dates import month_key
 from platebook.functions.labels import fuel_family
 from platebook.functions.ratios import percent
 from platebook.operators.star import Star
+from platebook.operators.summaries import with_percentage
 from platebook.settings import FOCUS_MAKER, SALES_CHANNELS
 
 SLICERS = ("year", "state", "colour", "fuel")
@@ -103,15 +106,11 @@ def share_shifts(star: Star, focus_maker: str = FOCUS_MAKER) -> DataFrame:
         )
         .where(F.isnotnull("member"))
         .groupBy("subject", "year", "member")
-        .agg(F.sum("registrations").alias("volume"))
+        .agg(F.sum("registrations").alias("registrations"))
     )
-    rivals = Window.partitionBy("subject", "year")
-    standings = members.withColumns(
-        {
-            "whole": F.sum("volume").over(rivals),
-            "rank": F.rank().over(rivals.orderBy(F.desc("volume"))),
-        }
-    ).withColumn("pct", percent("volume", "whole"))
+    rivals = ["subject", "year"]
+    rank = F.rank().over(Window.partitionBy(*rivals).orderBy(F.desc("registrations")))
+    standings = with_percentage(members, "pct", within=rivals).withColumn("rank", rank)
     return standings.groupBy("subject", "member").agg(
         *(
             F.max(F.when(F.col("year") == year, F.col(figure))).alias(f"{end}_{figure}")
@@ -119,3 +118,57 @@ def share_shifts(star: Star, focus_maker: str = FOCUS_MAKER) -> DataFrame:
             for end, year in (("first", first_year), ("last", last_year))
         )
     )
+
+
+def channel_shares(star: Star, channels: Sequence[str] = SALES_CHANNELS) -> DataFrame:
+    """How much of each maker's yearly volume went through a sales channel.
+
+    That part is missing from every figure by state, and it need not be the same for all makers.
+    """
+    count = F.col("registration_count")
+    through_channel = F.when(F.col("state").isin(list(channels)), count).otherwise(0)
+    return (
+        star.labelled(["year", "maker", "state"])
+        .groupBy("year", "maker")
+        .agg(
+            F.sum(count).alias("registrations"),
+            F.sum(through_channel).alias("channel_registrations"),
+        )
+        .withColumn("channel_pct", percent("channel_registrations", "registrations"))
+    )
+
+
+def growth_by_maker(star: Star) -> DataFrame:
+    """The market's year-over-year growth split into each maker's `contribution`.
+
+    A year's contributions sum to the market's growth. `share_change` is the market share that
+    the maker won or lost. Years without a prior period are left out.
+    """
+    now, before = F.zeroifnull("registrations"), F.zeroifnull("prior_registrations")
+    year = Window.partitionBy("year")
+    market_now, market_before = F.sum(now).over(year), F.sum(before).over(year)
+    figures = {
+        "contribution": F.try_divide(now - before, market_before),
+        "share_change": F.try_divide(now, market_now) - F.try_divide(before, market_before),
+    }
+    volumes = prior_year(star, ["year", "maker"])
+    return volumes.withColumns(figures).where(F.isnotnull("contribution"))
+
+
+def rolling_shares(star: Star, months: int = 12) -> DataFrame:
+    """Each maker's volume and market share over the `months` that end with each month.
+
+    Twelve months even out the season, which a single month or a young year to date cannot. A
+    month is reported once the calendar reaches back far enough for it.
+    """
+    first, last = (F.trunc(F.lit(day).cast("date"), "month") for day in star.calendar_span())
+    start = F.make_date("year", "month_number", F.lit(1))
+    rolling = (
+        star.volume(["year", "month_number", "maker"])
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .withColumn("month", F.add_months(start, "later"))
+        .where(F.col("month").between(F.add_months(first, months - 1), last))
+        .groupBy(month_key("month").alias("month_year_sort"), "maker")
+        .agg(F.sum("registrations").alias("registrations"))
+    )
+    return with_percentage(rolling, "market_share_pct", within=["month_year_sort"])

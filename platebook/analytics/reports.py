@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from platebook.analytics.share_measures import focus_share
 from platebook.analytics.time_measures import all_time_measures
 from platebook.functions.labels import fuel_family
-from platebook.functions.ratios import percent
 from platebook.operators.filters import Except, Filters, matches, split_filters
 from platebook.operators.numbering import first_rows
 from platebook.operators.star import Star
+from platebook.operators.summaries import with_percentage
 from platebook.schema import CALENDAR, STATE
 from platebook.settings import FOCUS_MAKER, FOCUS_MODEL, FUEL_FAMILIES, SALES_CHANNELS
 
@@ -24,7 +24,8 @@ MONTH = ("month_year_sort", "month_year")
 
 def without_channels(star: Star, channels: Sequence[str] = SALES_CHANNELS) -> Star:
     """The star with only real states in its state dimension."""
-    return star.with_table(STATE.table, star[STATE.table].where(matches({"state": Except(channels)})))
+    places = star[STATE.table].where(matches({"state": Except(channels)}))
+    return star.with_table(STATE.table, places)
 
 
 def kpi_cards(star: Star, filters: Filters | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def kpi_cards(star: Star, filters: Filters | None = None) -> DataFrame:
     """
     date_filters, _ = split_filters(filters, CALENDAR.attributes)
     days = star.calendar.where(matches(date_filters))
-    latest = days.select("year", F.col("full_date").alias("as_of")).orderBy(F.desc("as_of")).limit(1)
+    latest = days.selectExpr("year", "full_date AS as_of").orderBy(F.desc("as_of")).limit(1)
     years = [day.year for day in latest.collect()]
     measures = all_time_measures(star, ["year"], {**(filters or {}), "year": years})
     return latest.join(measures, "year", "left")
@@ -60,11 +61,7 @@ def fuel_trend(
         .groupBy("year", fuel_family("fuel", families).alias("fuel_family"))
         .agg(F.sum("registration_count").alias("registrations"))
     )
-    return (
-        volumes.withColumn("market", F.sum("registrations").over(Window.partitionBy("year")))
-        .withColumn("pct_of_year", percent("registrations", "market"))
-        .drop("market")
-    )
+    return with_percentage(volumes, "pct_of_year", within=["year"])
 
 
 def state_volumes(

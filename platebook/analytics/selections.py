@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from platebook.functions.dates import prior_period_end, year_earlier
 from platebook.functions.ratios import growth
 from platebook.operators.star import Star
+from platebook.operators.summaries import sum_by
 from platebook.runtime.scratch import materialise
-from platebook.schema import FACT_LABELS
+from platebook.schema import FACT, FACT_KEYS, FACT_LABELS
 from platebook.settings import FOCUS_MAKER
 
 _FILTER_COLUMNS = ("date_from", "date_to", *FACT_LABELS)
@@ -99,20 +100,23 @@ def _daily_volumes(star: Star, label_sets: DataFrame) -> DataFrame:
 
     Wildcards rule out a plain equi-join. So each label set is filed under its most selective
     label, a fact row looks under each of its own five labels and under "none", and only the sets
-    found there have their other labels compared.
+    found there have their other labels compared. Rows with equal keys are summed beforehand.
     """
-    anchors = [F.struct(F.lit(place), name) for place, name in enumerate(_BY_SELECTIVITY)]
-    anchors = [anchor.cast("struct<place INT, label STRING>") for anchor in anchors]
+    anchors = {
+        name: F.expr(f"struct({place} AS place, {name} AS label)")
+        for place, name in enumerate(_BY_SELECTIVITY)
+    }
     unrestricted = F.expr("struct(-1 AS place, '' AS label)")
-    restricted = (F.when(F.isnotnull(name), anchor) for name, anchor in zip(_BY_SELECTIVITY, anchors))
+    restricted = (F.when(F.isnotnull(name), anchor) for name, anchor in anchors.items())
     filed = label_sets.select(
         "label_set",
         F.inline(F.array(F.coalesce(*restricted, unrestricted))),
         *(F.col(name).alias(f"wanted_{name}") for name in FACT_LABELS),
     )
-    rows = star.labelled(["full_date", *FACT_LABELS])
+    cells = star.with_table(FACT, sum_by(star.fact, FACT_KEYS))
+    rows = cells.labelled(["full_date", *FACT_LABELS])
     return (
-        rows.select("*", F.inline(F.array(*anchors, unrestricted)))
+        rows.select("*", F.inline(F.array(*anchors.values(), unrestricted)))
         .join(filed, ["place", "label"])
         .where(" AND ".join(f"(wanted_{name} = {name}) IS NOT FALSE" for name in FACT_LABELS))
         .groupBy("label_set", "full_date")

@@ -100,9 +100,10 @@ def _with_idle_makers(
     """Repeat the focus maker's row, without its own volume, for named makers that have none."""
     maker = F.col("maker")
     active = F.collect_set(F.when(maker.isin(makers), maker))
-    idle = F.when(maker == focus_maker, F.array_except(F.lit(makers), "active")).otherwise(F.array())
+    with_idle = F.array_prepend(F.array_except(F.lit(makers), "active"), maker)
+    stands_for = F.when(maker == focus_maker, with_idle).otherwise(F.array(maker))
     shown = sums.withColumn("active", active.over(Window.partitionBy(*_without_maker(by))))
-    shown = shown.withColumn("shown", F.explode(F.array_prepend(idle, maker)))
+    shown = shown.withColumn("shown", F.explode(stands_for))
     own = F.when(F.col("shown") == maker, F.col("registrations"))
     return shown.withColumns({"registrations": own, "maker": F.col("shown")}).join(
         star[MODEL.table], [name for name in MODEL.attributes if name in by], "left_semi"

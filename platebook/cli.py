@@ -163,7 +163,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable[..., None], required: str, optional: str = "") -> ArgumentParser:
+    def add(name: str, run: Callable, required: str, optional: str = "") -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in required.split():
             command.add_argument(option, required=True, **_OPTIONS[option])

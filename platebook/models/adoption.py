@@ -53,7 +53,8 @@ def _fit_state(months: pd.DataFrame) -> pd.DataFrame:
     if _overlap(time[electric > 0], time[electric < cars]):
         intercept, slope = _fit_logistic(time, cars, electric)
         start_share, odds_ratio = _sigmoid(intercept), np.exp(slope)
-    return pd.DataFrame([(months["state"].iat[0], cars.sum(), electric.sum(), start_share, odds_ratio)])
+    state = months["state"].iat[0]
+    return pd.DataFrame([(state, cars.sum(), electric.sum(), start_share, odds_ratio)])
 
 
 def _overlap(one: np.ndarray, other: np.ndarray) -> bool:

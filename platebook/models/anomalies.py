@@ -11,7 +11,6 @@ from datetime import date
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platebook.operators.frames import stack
 from platebook.operators.star import Star
@@ -46,8 +45,8 @@ def unusual_days(star: Star, threshold: float = THRESHOLD) -> DataFrame:
     """
     _, last_day = star.calendar_span()
     series = stack(
-        star.volume([subject, "full_date"]).select(
-            F.lit(subject).alias("subject"), F.col(subject).alias("member"), "full_date", "registrations"
+        star.volume([subject, "full_date"]).selectExpr(
+            f"'{subject}' AS subject", f"{subject} AS member", "full_date", "registrations"
         )
         for subject in SUBJECTS
     )
@@ -96,7 +95,9 @@ def _seasons(days: np.ndarray) -> list[np.ndarray]:
     return [days.astype(int) % 7, months.astype(int) % 12, closing.astype(int)]
 
 
-def _expected_volume(volume: np.ndarray, seasons: list[np.ndarray], ordinary: np.ndarray) -> np.ndarray:
+def _expected_volume(
+    volume: np.ndarray, seasons: list[np.ndarray], ordinary: np.ndarray
+) -> np.ndarray:
     counted = volume * ordinary
     pattern = np.ones(len(volume))
     level = _moving_level(counted, pattern * ordinary)

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platebook.functions.sql_text import double_array
+from platebook.operators.frames import no_rows
 from platebook.operators.star import Star
 from platebook.runtime.scratch import materialise
 
@@ -28,12 +30,15 @@ TRUSTED_VOLUME = 20
 # Pulls a month's seasonal effect towards none, as that fraction of one more year would.
 SEASON_DAMPING = 0.25
 
+# A month is learned from only if the market's volume is within these multiples of its neighbours'.
+PLAUSIBLE = (0.5, 2.5)
+
 _SCHEMA = "maker STRING, month_year_sort INT, actual BIGINT, forecast DOUBLE"
 
 
 @dataclass(frozen=True)
 class _Market:
-    """What all makers share. The weights turn training volumes into a level at `centre` and a slope."""
+    """What all makers share. The weights turn monthly volumes into a line through `centre`."""
 
     season: np.ndarray
     centre: float
@@ -59,13 +64,11 @@ def _forecast(star: Star, held_back: int, horizon: int) -> DataFrame:
     first_day, last_day = star.calendar_span()
     months = pd.period_range(first_day, last_day, freq="M")[:-held_back] if first_day else []
     if len(months) == 0:
-        return star.fact.sparkSession.createDataFrame([], _SCHEMA)
+        return no_rows(star.fact.sparkSession, _SCHEMA)
 
     index = (F.col("year") - first_day.year) * 12 + F.col("month_number") - first_day.month
-    volumes = materialise(
-        star.volume(["year", "month_number", "month_year_sort", "maker"]).withColumn("month", index),
-        "maker-months",
-    )
+    monthly = star.volume(["year", "month_number", "month_year_sort", "maker"])
+    volumes = materialise(monthly.withColumn("month", index), "maker-months")
     training = volumes.where(F.col("month") < len(months))
     totals = dict(training.groupBy("month").agg(F.sum("registrations")).collect())
     market = _fit_market(np.array([totals.get(month, 0) for month in range(len(months))], float))
@@ -74,13 +77,14 @@ def _forecast(star: Star, held_back: int, horizon: int) -> DataFrame:
         _weighted_volume(market.level_weights).alias("level"),
         _weighted_volume(market.slope_weights).alias("slope"),
     )
+    coming = pd.period_range(months[-1] + 1, periods=horizon)
     targets = [
         F.struct(
             F.lit(period.year * 100 + period.month).alias("month_year_sort"),
             F.lit(float(month - market.centre)).alias("distance"),
             F.lit(float(market.season[month % 12])).alias("season"),
         )
-        for month, period in enumerate(pd.period_range(months[-1] + 1, periods=horizon), len(months))
+        for month, period in enumerate(coming, len(months))
     ]
     level = F.col("level")
     trust = level / (level + TRUSTED_VOLUME)
@@ -99,15 +103,15 @@ def _forecast(star: Star, held_back: int, horizon: int) -> DataFrame:
 
 
 def _weighted_volume(weights: np.ndarray) -> Column:
-    by_month = ", ".join(f"{weight!r}D" for weight in weights.tolist())
-    return F.expr(f"sum(registrations * array({by_month})[month])")
+    return F.expr(f"sum(registrations * {double_array(weights)}[month])")
 
 
 def _fit_market(totals: np.ndarray) -> _Market:
-    """Fit the market's monthly totals. Nearly empty months are lost deliveries and get no weight."""
+    """Fit the market's monthly totals, leaving out months whose delivery was plainly faulty."""
     month = np.arange(len(totals))
-    typical = pd.Series(totals).rolling(13, center=True, min_periods=1).median().to_numpy()
-    delivered = totals > typical / 2
+    active = pd.Series(totals).replace(0, np.nan)
+    typical = active.rolling(13, center=True, min_periods=1).median().to_numpy()
+    delivered = (totals > PLAUSIBLE[0] * typical) & (totals < PLAUSIBLE[1] * typical)
     if not delivered.any():
         return _Market(np.ones(12), 0.0, np.zeros(len(totals)), np.zeros(len(totals)), 0.0)
 

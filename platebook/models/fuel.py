@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.cleaning import count_by_labels, keep_dated
+from platebook.operators.summaries import with_percentage
 from platebook.runtime.scratch import materialise
 from platebook.schema import UNKNOWN
 from platebook.settings import DEFAULT_YEARS, YearRange
@@ -26,37 +27,57 @@ def predict_fuels(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame
     The last of `years` is held out: `test_rows` are its rows with a known fuel, and `test_hits`
     those among them that have the predicted one.
     """
-    dated = keep_dated(raw, years).withColumn("year", F.year("date_reg"))
-    counts = materialise(count_by_labels(dated, [*CAR, "fuel", "year"]), "fuel-counts")
-    known, held_out = ~F.col("fuel").isin(UNKNOWN, ""), F.col("year") == years.last
-    training = counts.where(known & ~held_out).withColumn(
-        "weight", F.col("registration_count") * _recency(years.last - 1 - F.col("year"))
+    counts = _yearly_counts(raw, years)
+    tested = _is_known() & (F.col("year") == years.last)
+    return (
+        _with_prediction(counts, last_training_year=years.last - 1)
+        .groupBy(*CAR, "predicted_fuel")
+        .agg(
+            _rows_where(~_is_known()).alias("unknown_rows"),
+            _rows_where(tested).alias("test_rows"),
+            _rows_where(tested & (F.col("fuel") == F.col("predicted_fuel"))).alias("test_hits"),
+        )
+        .select(*CAR, "unknown_rows", "test_rows", "predicted_fuel", "test_hits")
     )
 
-    cars = counts.groupBy(*CAR).agg(
-        _rows_where(~known).alias("unknown_rows"), _rows_where(known & held_out).alias("test_rows")
+
+def fill_fuel_mix(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """The yearly fuel mix with every unknown fuel replaced by the one learned from all years."""
+    predicted = _with_prediction(_yearly_counts(raw, years), last_training_year=years.last)
+    inferred = ~_is_known() & F.isnotnull("predicted_fuel")
+    filled = predicted.withColumns(
+        {
+            "inferred": inferred,
+            "fuel": F.when(inferred, F.col("predicted_fuel")).otherwise(F.col("fuel")),
+        }
     )
-    guesses = []
-    for level, (group, min_rows) in enumerate(EVIDENCE):
-        guesses.append(f"guess_{level}")
-        answers = _commonest_fuel(training, group, min_rows).toDF(*group, guesses[-1])
-        cars = cars.join(answers, list(group), "left")
-    predicted = F.coalesce(*guesses, _commonest_fuel(training, (), 1).scalar())
-
-    outcomes = counts.where(held_out).select(
-        *CAR, F.col("fuel").alias("predicted_fuel"), "registration_count"
+    mix = filled.groupBy("year", "fuel").agg(
+        F.sum("registration_count").alias("registrations"),
+        _rows_where(F.col("inferred")).alias("inferred_registrations"),
     )
-    return (
-        cars.select(*CAR, "unknown_rows", "test_rows", predicted.alias("predicted_fuel"))
-        .join(outcomes, [*CAR, "predicted_fuel"], "left")
-        .select(
-            *CAR,
-            "unknown_rows",
-            "test_rows",
-            "predicted_fuel",
-            F.zeroifnull("registration_count").alias("test_hits"),
-        )
+    return with_percentage(mix, "pct_of_year", within=["year"])
+
+
+def _yearly_counts(raw: DataFrame, years: YearRange) -> DataFrame:
+    dated = keep_dated(raw, years).withColumn("year", F.year("date_reg"))
+    return materialise(count_by_labels(dated, [*CAR, "fuel", "year"]), "fuel-counts")
+
+
+def _with_prediction(counts: DataFrame, last_training_year: int) -> DataFrame:
+    age = last_training_year - F.col("year")
+    training = counts.where(_is_known() & (age >= 0)).withColumn(
+        "weight", F.col("registration_count") * _recency(age)
     )
+    guesses = [f"guess_{level}" for level in range(len(EVIDENCE))]
+    for guess, (group, min_rows) in zip(guesses, EVIDENCE):
+        answers = _commonest_fuel(training, group, min_rows).toDF(*group, guess)
+        counts = counts.join(answers.dropna(), list(group), "left")
+    overall = _commonest_fuel(training, (), 1).scalar()
+    return counts.withColumn("predicted_fuel", F.coalesce(*guesses, overall)).drop(*guesses)
+
+
+def _is_known() -> Column:
+    return ~F.col("fuel").isin(UNKNOWN, "")
 
 
 def _recency(age: Column) -> Column:

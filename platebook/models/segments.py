@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.analytics.reports import without_channels
+from platebook.functions.sql_text import double_array
 from platebook.operators.star import Star
 from platebook.runtime.scratch import materialise
 from platebook.schema import STATE
@@ -42,7 +43,7 @@ def regional_segments(
     kmeans = KMeans(
         k=segments, weightCol="registrations", tol=SETTLED, maxIter=_MAX_KMEANS_STEPS, seed=seed
     )
-    fitted = kmeans.fit(profiles.select(array_to_vector("profile").alias("features"), "registrations"))
+    fitted = kmeans.fit(profiles.withColumn("features", array_to_vector("profile")))
     assigned, centres, volumes = _settle(profiles, np.array(fitted.clusterCenters()), segments)
     numbers = np.argsort(np.argsort(-volumes, kind="stable")) + 1
     return assigned.select(
@@ -55,13 +56,11 @@ def regional_segments(
 def _profiles(star: Star) -> DataFrame:
     """One row per model with its `registrations` and an array of its fraction in every state."""
     states = F.lit(sorted(state for (state,) in star[STATE.table].select("state").collect()))
+    by_state = F.map_from_entries(F.collect_list(F.struct("state", "registrations")))
     by_model = (
         star.volume(["maker", "model", "state"])
         .groupBy("maker", "model")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("state", "registrations"))).alias("by_state"),
-            F.sum("registrations").alias("registrations"),
-        )
+        .agg(by_state.alias("by_state"), F.sum("registrations").alias("registrations"))
     )
     fractions = F.transform(
         states.cast("array<string>"),
@@ -78,8 +77,8 @@ def _settle(
     MLlib may stop early or leave a cluster without members. Usually the first step only confirms
     its result. Returns the profiles with their `nearest` centre, the centres and their volumes.
     """
-    weighted = (F.col("profile")[state] * F.col("registrations") for state in range(centres.shape[1]))
-    mean = F.array(*(F.sum(volume) / F.sum("registrations") for volume in weighted))
+    weighted = "sum(profile[{}] * registrations) / sum(registrations)"
+    mean = F.array(*(F.expr(weighted.format(state)) for state in range(centres.shape[1])))
     while True:
         assigned = profiles.withColumn("distances", _distances(centres)).withColumns(
             {
@@ -92,11 +91,10 @@ def _settle(
         )
         used = sorted(groups.collect())
         means = np.array([group.mean for group in used])
-        settled = len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() < SETTLED
         if len(means) < segments and max(group.gap for group in used) > _SAME_PROFILE:
             outlier = assigned.orderBy(F.desc("gap"), "maker", "model").first().profile
             centres = np.vstack([means, outlier])
-        elif settled:
+        elif len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() < SETTLED:
             return assigned, means, np.array([group.volume for group in used])
         else:
             centres = means
@@ -104,7 +102,7 @@ def _settle(
 
 def _distances(centres: np.ndarray) -> Column:
     """The Euclidean distance from a row's profile to each of the centres."""
-    points = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres.tolist())
+    points = ", ".join(map(double_array, centres))
     squares = "zip_with(profile, centre, (x, y) -> (x - y) * (x - y))"
     return F.expr(
         f"transform(array({points}), centre -> sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)))"

@@ -22,7 +22,9 @@ def in_years(day: str, years: YearRange) -> Column:
 
 def keep_dated(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     """Rows whose own date is valid and in `years`, whichever file holds them, with it parsed."""
-    return raw.withColumn("date_reg", parse_day("date_reg")).where(in_years("date_reg", years))
+    kept = raw.withColumn("_day", parse_day("date_reg")).where(in_years("_day", years)).drop("_day")
+    # Spark would repeat the whole check in the projection, where a bare cast is enough.
+    return kept.withColumn("date_reg", F.expr("try_cast(date_reg AS DATE)"))
 
 
 def normalise_labels(frame: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -11,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit lets the planner see that, so no Python worker is started."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`; runs no job.
 

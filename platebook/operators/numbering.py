@@ -46,14 +46,14 @@ def number_as_read(frame: DataFrame, blocks: Sequence[str], name: str) -> DataFr
     """Add a first column `name` that numbers the rows from 1 in the order they were read.
 
     The columns `blocks` identify and order the input splits, and `frame` must not have been
-    shuffled since the scan. The rows of a split are then in order already, so none has to move:
-    only one row per split is sorted and broadcast.
+    shuffled since the scan. The rows of a split are then in order already, so only one row per
+    split has to be sorted.
     """
     placed = materialise(frame.withColumn("_place", F.expr(_PLACE)), name)
     splits = placed.groupBy(*blocks).agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
     rows_so_far = F.sum("rows").over(Window.orderBy(*blocks))
     shifts = splits.select(*blocks, (rows_so_far - F.col("last")).alias("_shift"))
-    return placed.join(F.broadcast(materialise(shifts, "splits")), list(blocks)).selectExpr(
+    return placed.join(materialise(shifts, "splits"), list(blocks)).selectExpr(
         f"_place + _shift AS {name}", "* EXCEPT (_place, _shift)"
     )
 

@@ -45,13 +45,14 @@ class Spellings:
         Spellings that fit a broadcast become keys inside the scan, so only integers are shuffled.
         For the others, the rows are counted first and looked up afterwards.
         """
-        late = {dim: table for dim, table in dimensions.items() if not self._are_few(dim)}
-        early = {dim: table for dim, table in dimensions.items() if dim not in late}
-        rows = self._add_keys(self._rows, early)
-        if late:
-            unresolved = [name for dimension in late for name in _raw(dimension)]
-            counted = sum_by(rows, ["date_reg", *(dimension.key for dimension in early), *unresolved])
-            rows = self._add_keys(counted, late)
+        small, oversized = {}, {}
+        for dimension, table in dimensions.items():
+            (small if self._are_few(dimension) else oversized)[dimension] = table
+        rows = self._add_keys(self._rows, small)
+        if oversized:
+            resolved = [dimension.key for dimension in small]
+            unresolved = [name for dimension in oversized for name in _raw(dimension)]
+            rows = self._add_keys(sum_by(rows, ["date_reg", *resolved, *unresolved]), oversized)
         return sum_by(rows, ["date_reg", *(dimension.key for dimension in dimensions)])
 
     def _add_keys(self, rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Several summaries of one table for the price of a single scan."""
+"""Sums of registration counts, and shares of those sums."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platebook.functions.ratios import percent
 from platebook.operators.frames import fits_broadcast
 from platebook.runtime.scratch import materialise
 
@@ -19,7 +20,7 @@ def sum_by(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
 def sum_by_each(
     rows: DataFrame, groupings: Sequence[Grouping], derived: Mapping[str, Column] | None = None
 ) -> dict[Grouping, DataFrame]:
-    """`sum_by` for every grouping, stored, with the `derived` columns computed once per group.
+    """`sum_by` for every grouping from one scan, with `derived` columns computed per group.
 
     If the summaries fit a broadcast together, each is a single partition, so that later steps
     need no shuffle. Otherwise each is stored apart, so that the small ones are known to be small.
@@ -39,3 +40,10 @@ def sum_by_each(
         return groups.coalesce(1) if small else materialise(groups, "summary")
 
     return {grouping: summary(grouping) for grouping in groupings}
+
+
+def with_percentage(sums: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+    """Add each row's `registrations` as a percentage of all rows that agree in `within`."""
+    whole = F.sum("registrations").over(Window.partitionBy(*within))
+    with_whole = sums.withColumn("_whole", whole)
+    return with_whole.withColumn(name, percent("registrations", "_whole")).drop("_whole")

@@ -1,4 +1,4 @@
-"""All datasets of the three report pages, computed from one scan of the fact and stored together."""
+"""The datasets of all three report pages, computed from one scan of the fact."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +22,26 @@ _DAY_AND_FUEL = ("date_key", "fuel_key")
 _DAY_AND_MODEL = ("date_key", "model_key")
 _UNDATED = ("model_key", "state_key", "colour_key")
 
+_PAGES = {
+    "overview": [
+        ("report_kpis", _DAY_AND_FUEL, reports.kpi_cards),
+        ("report_monthly_trend", _DAY_AND_FUEL, reports.monthly_trend),
+        ("report_top_makers", _UNDATED, reports.top_makers),
+        ("report_fuel_trend", _DAY_AND_FUEL, reports.fuel_trend),
+        ("report_states", _UNDATED, reports.state_volumes),
+    ],
+    "focus": [
+        ("report_focus_share_trend", _DAY_AND_MODEL, reports.focus_share_trend),
+        ("report_model_mix", _DAY_AND_MODEL, reports.model_mix),
+        ("report_focus_states", _UNDATED, reports.focus_states),
+        ("report_colours", _UNDATED, reports.colour_mix),
+    ],
+    "model": [
+        ("report_model_trend", _DAY_AND_MODEL, reports.model_trend),
+        ("report_model_states", _UNDATED, reports.model_states),
+    ],
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -35,29 +55,14 @@ class Dataset:
 
 def report_datasets(maker: str = FOCUS_MAKER, model: str = FOCUS_MODEL) -> list[Dataset]:
     """The eleven datasets of a report on `maker` that drills through to `model`."""
-    focus, drill = {"maker": maker}, {"maker": maker, "model": model}
-    pages = {
-        "overview": [
-            ("report_kpis", _DAY_AND_FUEL, reports.kpi_cards),
-            ("report_monthly_trend", _DAY_AND_FUEL, reports.monthly_trend),
-            ("report_top_makers", _UNDATED, reports.top_makers),
-            ("report_fuel_trend", _DAY_AND_FUEL, reports.fuel_trend),
-            ("report_states", _UNDATED, reports.state_volumes),
-        ],
-        "focus": [
-            ("report_focus_share_trend", _DAY_AND_MODEL, partial(reports.focus_share_trend, **focus)),
-            ("report_model_mix", _DAY_AND_MODEL, partial(reports.model_mix, **focus)),
-            ("report_focus_states", _UNDATED, partial(reports.focus_states, **focus)),
-            ("report_colours", _UNDATED, partial(reports.colour_mix, **focus)),
-        ],
-        "model": [
-            ("report_model_trend", _DAY_AND_MODEL, partial(reports.model_trend, **drill)),
-            ("report_model_states", _UNDATED, partial(reports.model_states, **drill)),
-        ],
+    arguments = {
+        "overview": {},
+        "focus": {"maker": maker},
+        "model": {"maker": maker, "model": model},
     }
     return [
-        Dataset(name, page, summary, compute)
-        for page, charts in pages.items()
+        Dataset(name, page, summary, partial(compute, **arguments[page]))
+        for page, charts in _PAGES.items()
         for name, summary, compute in charts
     ]
 

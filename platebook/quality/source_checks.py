@@ -76,7 +76,7 @@ def year_outcomes(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame
 def header_verdicts(files: DataFrame) -> DataFrame:
     """For each listed CSV file, its conformed column names and whether a load would accept them."""
     raw_names = F.when(_has_header(), F.split("header_line", ",")).otherwise(F.array())
-    listed = _csv_only(files).select("file_year", F.transform(raw_names, _plain_name).alias("names"))
+    listed = _csv_only(files).withColumn("names", F.transform(raw_names, _plain_name))
     renamed = F.array_contains("names", DATE_ALIAS) & ~F.array_contains("names", "date_reg")
     names = F.transform(
         "names", lambda name: F.when(renamed & (name == DATE_ALIAS), "date_reg").otherwise(name)

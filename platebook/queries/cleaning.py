@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from platebook.operators.cleaning import clean
 from platebook.operators.conform import stack_layouts
 from platebook.quality import source_checks
-from platebook.queries.sql_parts import CLEANED_SQL, SOURCE_COLUMNS_SQL, day_sql, label_sql, strip_sql
+from platebook.queries.sql_parts import (
+    CLEANED_SQL,
+    SOURCE_COLUMNS_SQL,
+    day_sql,
+    label_sql,
+    strip_sql,
+)
 from platebook.schema import SOURCE_COLUMNS
 from platebook.sources.tables import read_feed, read_layouts, read_table
 
@@ -26,7 +32,7 @@ WITH split AS (
 ), renamed AS (
   SELECT file_year,
          'date' IN given AND 'date_reg' NOT IN given AS date_renamed,
-         [if(name = 'date' AND 'date_reg' NOT IN given, 'date_reg', name) FOR name IN given] AS names
+         [if(name = 'date' AND date_renamed, 'date_reg', name) FOR name IN given] AS names
   FROM split
 ), absent AS (
   SELECT *,
@@ -123,7 +129,7 @@ SELECT file_year, row_year,
             WHEN row_year BETWEEN 2019 AND 2026 THEN 'kept'
             ELSE 'out_of_window' END AS outcome,
        row_year BETWEEN 1 AND file_year - 1 AS is_late, count(*) AS row_count
-FROM (SELECT file_year, coalesce(year({day_sql("date_reg")}), 0)::INT AS row_year FROM registrations)
+FROM (SELECT *, coalesce(year({day_sql("date_reg")}), 0)::INT AS row_year FROM registrations)
 GROUP BY file_year, row_year
 """
 

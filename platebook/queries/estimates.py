@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from platebook.analytics import estimates
 from platebook.models.adoption import adoption_curves
 from platebook.models.anomalies import unusual_days
-from platebook.models.forecast import backtest_forecasts
-from platebook.models.fuel import predict_fuels
+from platebook.models.forecast import backtest_forecasts, forecast_ahead
+from platebook.models.fuel import fill_fuel_mix, predict_fuels
 from platebook.models.segments import regional_segments
 from platebook.models.spelling import spelling_groups
 from platebook.models.weekdays import weekday_adjusted_volumes
@@ -53,11 +53,21 @@ def forecast_maker_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_forecasts(read_star(spark, data_dir))
 
 
+def forecast_next_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maker's forecast for the unfinished last month and the eleven after it."""
+    return forecast_ahead(read_star(spark, data_dir))
+
+
 def infer_unknown_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely fuel of every maker, model and type, tested on the last year."""
     return predict_fuels(read_feed(spark, data_dir))
 
 
+def filled_fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's yearly fuel mix after its unknown fuels have been inferred."""
+    return fill_fuel_mix(read_feed(spark, data_dir))
+
+
 def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models in five segments by where they are registered."""
     return regional_segments(read_star(spark, data_dir))

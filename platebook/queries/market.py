@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platebook.analytics import market
+from platebook.queries.measures import MEASURE_YOY_SQL
 from platebook.queries.sql_parts import (
     FOCUS_VOLUME_SQL,
     VOLUME_SQL,
@@ -96,3 +97,55 @@ FROM (FROM standings WHERE year = (SELECT min(year) FROM wh_date)) AS early
 FULL JOIN (FROM standings WHERE year = (SELECT max(year) FROM wh_date)) AS late
   USING (subject, member)
 """
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each maker's yearly volume that the figures by state leave out."""
+    return market.channel_shares(read_star(spark, data_dir))
+
+
+CHANNEL_MIX_SQL = f"""
+SELECT *, {percent_sql("channel_registrations", "registrations")} AS channel_pct
+FROM (
+  SELECT year, maker, {VOLUME_SQL} AS registrations,
+         sum(if(state = 'Dealer Portal', registration_count, 0))::BIGINT AS channel_registrations
+  FROM {stored_sql("date", "model", "state")} GROUP BY ALL
+)
+"""
+
+
+def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which makers the market's year-over-year growth comes from."""
+    return market.growth_by_maker(read_star(spark, data_dir))
+
+
+GROWTH_CONTRIBUTIONS_SQL = f"""
+WITH makers AS ({MEASURE_YOY_SQL}), market AS (
+  SELECT year, sum(registrations) AS now, sum(prior_registrations) AS was FROM makers GROUP BY year
+)
+SELECT year, maker, registrations, prior_registrations,
+       (coalesce(registrations, 0) - coalesce(prior_registrations, 0)) / was AS contribution,
+       coalesce(registrations, 0) / now - coalesce(prior_registrations, 0) / was AS share_change
+FROM makers JOIN market USING (year) WHERE was > 0
+"""
+
+
+def rolling_year_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each maker's market share over the twelve months that end with each month."""
+    return market.rolling_shares(read_star(spark, data_dir))
+
+
+ROLLING_YEAR_SHARE_SQL = f"""
+WITH ends AS (
+  SELECT DISTINCT month_year_sort AS last_month FROM wh_date ORDER BY 1 OFFSET 11
+), rolling AS (
+  SELECT last_month AS month_year_sort, maker, {VOLUME_SQL} AS registrations
+  FROM {stored_sql("date", "model")}
+  JOIN ends ON month_year_sort > last_month - 100 AND month_year_sort <= last_month
+  GROUP BY last_month, maker
+)
+SELECT *,
+       {percent_sql("registrations", "sum(registrations) OVER (PARTITION BY month_year_sort)")}
+         AS market_share_pct
+FROM rolling
+"""

@@ -18,7 +18,9 @@ from platebook.queries.sql_parts import (
 from platebook.sources.tables import read_star, read_table
 
 # The slicer selections that the measures are shown under by default.
-PALE_COMBUSTION_CARS = MappingProxyType({"fuel": ("Petrol", "Diesel"), "colour": ("White", "Silver")})
+PALE_COMBUSTION_CARS = MappingProxyType(
+    {"fuel": ("Petrol", "Diesel"), "colour": ("White", "Silver")}
+)
 PETROL_RIVALS = MappingProxyType({"maker": ("Okkaro", "Hesko Varn"), "fuel": "Petrol"})
 LEADING_MODELS = MappingProxyType({"model": ("Quillo", "Dovrin")})
 
@@ -77,7 +79,8 @@ def measure_focus_share(
 
 MEASURE_FOCUS_SHARE_SQL = f"""
 SELECT year, state,
-       (sum(registration_count) FILTER (maker = 'Tavrino' AND model IN ('Quillo', 'Dovrin')))::BIGINT
+       (sum(registration_count)
+          FILTER (maker = 'Tavrino' AND model IN ('Quillo', 'Dovrin')))::BIGINT
          AS focus_registrations,
        {VOLUME_SQL} AS market_registrations,
        focus_registrations / nullif(market_registrations, 0) AS focus_share

@@ -9,6 +9,7 @@ from platebook.plans.daily_counts import apply_editions, store_counts
 from platebook.plans.load import LoadOptions
 from platebook.plans.merge import merge_years, upsert_members
 from platebook.plans.restage import monthly_revisions, restage_editions
+from platebook.quality.deliveries import edition_history
 from platebook.queries.cleaning import UNION_YEARS_SQL
 from platebook.queries.sql_parts import (
     CLEANED_SQL,
@@ -28,7 +29,9 @@ from platebook.sources.warehouse import Warehouse
 from platebook.sources.yearly import YearlyTables
 
 
-def refresh_staged_years(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_staged_years(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Stage the feed, exchange the reissued years, and show how monthly volumes were revised."""
     staging = Staging(spark, target or scratch_folder(spark, "staging"))
     first_editions = YearlyTables(read_feed(spark, data_dir))
@@ -51,7 +54,9 @@ FROM {_BEFORE_AND_AFTER_SQL} GROUP BY ALL
 """
 
 
-def upsert_reissued_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_reissued_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the feed's daily counts, apply the newest editions, and list the changes."""
     store = ReleaseFolder(spark, target or scratch_folder(spark, "counts"))
     store_counts(read_feed(spark, data_dir), store)
@@ -59,7 +64,8 @@ def upsert_reissued_counts(spark: SparkSession, data_dir: str, target: str | Non
 
 
 UPSERT_REISSUED_COUNTS_SQL = f"""
-SELECT *, CASE 0 WHEN old_count THEN 'insert' WHEN new_count THEN 'delete' ELSE 'update' END AS change
+SELECT *,
+       CASE 0 WHEN old_count THEN 'insert' WHEN new_count THEN 'delete' ELSE 'update' END AS change
 FROM (
   SELECT {DAILY_GRAIN_SQL},
          count(*) FILTER (NOT revised) AS old_count, count(*) FILTER (revised) AS new_count
@@ -69,6 +75,30 @@ WHERE old_count <> new_count
 """
 
 
+def edition_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reissued edition withdrew from and added to the edition before it."""
+    return edition_history(read_feed(spark, data_dir), conform(read_editions(spark, data_dir)))
+
+
+EDITION_REVISIONS_SQL = f"""
+WITH issues AS (
+  SELECT file_year, issued_on AS edition,
+         lag(issued_on) OVER (PARTITION BY file_year ORDER BY issued_on) AS earlier
+  FROM reissued_registrations GROUP BY file_year, issued_on
+), counts AS (
+  SELECT file_year, edition, count(*) FILTER (issued_on IS NOT DISTINCT FROM earlier) AS was,
+         count(*) FILTER (issued_on = edition) AS now
+  FROM {cleaned_sql("(FROM registrations UNION ALL BY NAME FROM reissued_registrations)")}
+  JOIN issues USING (file_year)
+  GROUP BY file_year, edition, {DAILY_GRAIN_SQL}
+)
+SELECT file_year, edition AS issued_on,
+       sum(was)::BIGINT AS registrations_before, sum(now)::BIGINT AS registrations_after,
+       sum(was - least(was, now))::BIGINT AS withdrawn, sum(now - least(was, now))::BIGINT AS added
+FROM counts WHERE was + now > 0 GROUP BY ALL
+"""
+
+
 def upsert_dim_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the feed's new makers and models to a copy of the stored model dimension."""
     star = read_star(spark, data_dir)

@@ -65,7 +65,8 @@ def _kpis_sql(dated: str, with_makers: str) -> str:
         FROM periods
       )
       SELECT *, focus / market AS focus_share, {growth_sql("total", "prior_year")} AS yoy_growth
-    ) UNPIVOT INCLUDE NULLS (figure FOR kpi IN (total, focus, focus_share, prior_year, yoy_growth))"""
+    ) UNPIVOT INCLUDE NULLS
+      (figure FOR kpi IN (total, focus, focus_share, prior_year, yoy_growth))"""
 
 
 KPI_RECONCILIATION_SQL = f"""

@@ -1,5 +1,7 @@
 """Building blocks of the DuckDB statements that describe the queries' results."""
 
+from platebook.schema import LABELS
+
 FACT_KEYS_SQL = "date_key, model_key, state_key, colour_key, fuel_key"
 FACT_COLUMNS_SQL = f"registration_key, {FACT_KEYS_SQL}, registration_count"
 SOURCE_COLUMNS_SQL = "date_reg, type, maker, model, colour, fuel, state"
@@ -9,6 +11,7 @@ VOLUME_SQL = "sum(registration_count)::BIGINT"
 FOCUS_VOLUME_SQL = "(sum(registration_count) FILTER (maker = 'Tavrino'))::BIGINT"
 
 _SPACE = r"[\pZ\t-\r\x1c-\x1f\x85]"
+_CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
 
 def strip_sql(text: str) -> str:
@@ -19,7 +22,7 @@ def label_sql(raw: str) -> str:
     """The normalised label of the text `raw`."""
     stripped = strip_sql(f"coalesce({raw}, 'Unknown')")
     spaced = f"regexp_replace(translate({stripped}, '_-', '  '), '{_SPACE}+', ' ', 'g')"
-    runs = rf"regexp_extract_all({spaced}, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+')"
+    runs = f"regexp_extract_all({spaced}, '[{_CASED}]+|[^{_CASED}]+')"
     return f"coalesce(array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], ''), '')"
 
 
@@ -48,7 +51,7 @@ def prior_period_sql(first: str, last: str) -> str:
 
 def cleaned_sql(source: str = "registrations", first: int = 2019, last: int = 2026) -> str:
     """The cleaned rows of `source`, as a subquery."""
-    labels = ", ".join(f"{label_sql(name)} AS {name}" for name in SOURCE_COLUMNS_SQL.split(", ")[1:])
+    labels = ", ".join(f"{label_sql(name)} AS {name}" for name in LABELS)
     return f"""(
         SELECT * REPLACE ({labels})
         FROM (SELECT * REPLACE ({day_sql("date_reg")} AS date_reg) FROM {source})

@@ -83,7 +83,9 @@ def fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 FUEL_MIX_SQL = f"""
 SELECT *,
        {percent_sql("registrations", "sum(registrations) OVER (PARTITION BY year)")} AS pct_of_year
-FROM (SELECT year, fuel, {VOLUME_SQL} AS registrations FROM {stored_sql("date", "fuel")} GROUP BY ALL)
+FROM (
+  SELECT year, fuel, {VOLUME_SQL} AS registrations FROM {stored_sql("date", "fuel")} GROUP BY ALL
+)
 """
 
 

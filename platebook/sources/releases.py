@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platebook.errors import NoDataError
+from platebook.operators.frames import no_rows
 from platebook.runtime.location import Location, OwnFolder
 
 
@@ -58,7 +59,7 @@ class Release:
         spark, schema = self.root.spark, self.schema(table)
         folders = [folder.uri for folder in self.folders(table)]
         if not folders:
-            return spark.createDataFrame([], schema).limit(0)
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", (self.root / table).uri)
         return reader.parquet(*folders).drop("release")
 
@@ -107,6 +108,7 @@ class ReleaseFolder:
         self.root = Location(spark, folder)
         self._index = self.root / "releases"
         self._written: list[OwnFolder] = []
+        self._last_seen = 0
 
     def current(self) -> Release:
         """The latest release; one without tables if nothing has been published."""
@@ -127,7 +129,7 @@ class ReleaseFolder:
                 folder.remove()
             raise
         entry = json.dumps({"number": draft.number, "tables": draft.tables, "notes": draft.notes})
-        (self._index / f"{draft.number:010}.json").create(entry)
+        self._entry(draft.number).create(entry)
         self._written += draft.written
 
     def unused_folders(self, keep_releases: int = 2) -> list[str]:
@@ -151,5 +153,14 @@ class ReleaseFolder:
                 self._written.remove(folder)
 
     def _latest(self, count: int) -> list[Release]:
-        entries = self._index.children()[-count:]
+        """The index is listed only once, since a stream adds an entry with every batch."""
+        if not self._last_seen:
+            names = (entry.name.removesuffix(".json") for entry in self._index.children())
+            self._last_seen = max(map(int, names), default=0)
+        while self._entry(self._last_seen + 1).exists():
+            self._last_seen += 1
+        entries = map(self._entry, range(self._last_seen, 0, -1)[:count])
         return [Release(self.root, **json.loads(entry.first_line())) for entry in entries]
+
+    def _entry(self, number: int) -> Location:
+        return self._index / f"{number:010}.json"

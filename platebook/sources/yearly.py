@@ -10,12 +10,12 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platebook.errors import NoDataError, UnreadableFileError
 from platebook.operators.conform import stack_layouts
-from platebook.operators.frames import stack
+from platebook.operators.frames import no_rows, stack
 from platebook.runtime.concurrency import run_for_each
 from platebook.schema import SOURCE_COLUMNS, SOURCE_SCHEMA
 from platebook.settings import YearRange
@@ -37,6 +37,13 @@ class YearOutcome:
     rows: DataFrame | None = None
     problems: list[str] = field(default_factory=list)
 
+    def columns(self) -> list[Column]:
+        return [
+            F.lit(self.year).alias("file_year"),
+            F.lit(self.file_format).cast("string").alias("file_format"),
+            F.lit(self.action).alias("action"),
+        ]
+
 
 @dataclass
 class Delivery:
@@ -59,16 +66,21 @@ class Delivery:
         """The years stacked, each row with its `file_year`, `file_format` and `action`."""
         if not self.taken:
             schema = f"file_year INT, file_format STRING, action STRING, {SOURCE_SCHEMA}"
-            return self.spark.createDataFrame([], schema).limit(0)
-        return stack(
-            outcome.rows.select(
-                F.lit(outcome.year).alias("file_year"),
-                F.lit(outcome.file_format).alias("file_format"),
-                F.lit(outcome.action).alias("action"),
-                "*",
+            return no_rows(self.spark, schema)
+        return stack(outcome.rows.select(*outcome.columns(), "*") for outcome in self.taken)
+
+    def report(self) -> DataFrame:
+        """One row per year: what was done, with which file and how many rows, and any problems."""
+
+        def describe(outcome: YearOutcome) -> DataFrame:
+            rows = no_rows(self.spark, SOURCE_SCHEMA) if outcome.rows is None else outcome.rows
+            return rows.agg(
+                *outcome.columns(),
+                F.count("*").alias("row_count"),
+                F.lit("; ".join(outcome.problems)).alias("problems"),
             )
-            for outcome in self.taken
-        )
+
+        return stack(map(describe, self.outcomes))
 
 
 class YearlySource(ABC):

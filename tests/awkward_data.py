@@ -139,7 +139,8 @@ def _landing_tables(chance: random.Random) -> dict[str, list[tuple]]:
 def _calendar_row(key: int, day: date) -> tuple:
     quarter = (day.month + 2) // 3
     month = (day.month, f"{day:%b}", f"{day:%b %Y}", day.year * 100 + day.month)
-    return (key, day, day.year, quarter, f"Q{quarter}", *month, day.day, f"{day:%a}", day.weekday() > 4)
+    weekday = (f"{day:%a}", day.weekday() > 4)
+    return (key, day, day.year, quarter, f"Q{quarter}", *month, day.day, *weekday)
 
 
 def _warehouse_tables(chance: random.Random) -> dict[str, list[tuple]]:

@@ -23,7 +23,8 @@ def test_load_merge_check_and_report(spark, tmp_path, capsys):
     assert main(["load", *files, "--years", "2019", "2019", "--database", "cli_test"]) == 0
     day_first = ["--date-format", "dd/MM/yyyy", "--database", "cli_test"]
     assert main(["merge", *files, "--years", "2020", "2020", *day_first]) == 0
-    assert rows(spark.table("cli_test.vw_fuel_mix"), "year", "registrations") == [(2019, 1), (2020, 2)]
+    fuel_mix = spark.table("cli_test.vw_fuel_mix")
+    assert rows(fuel_mix, "year", "registrations") == [(2019, 1), (2020, 2)]
     assert main(["check", *warehouse]) == 0
 
     assert main(["report", *warehouse, "--output", str(tmp_path / "report")]) == 0

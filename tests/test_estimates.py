@@ -52,7 +52,9 @@ def test_quantiles_have_the_right_rank(spark, data_dir):
 def test_the_sample_draws_identical_rows_separately(spark, data_dir):
     sample = estimates.sampled_market_share(spark, data_dir).collect()
     drawn = {(row.year, row.maker): row.sampled_rows for row in sample}
-    exact = sql_rows(data_dir, f"SELECT year(date_reg), maker, count(*) FROM {CLEANED_SQL} GROUP BY ALL")
+    exact = sql_rows(
+        data_dir, f"SELECT year(date_reg), maker, count(*) FROM {CLEANED_SQL} GROUP BY ALL"
+    )
     assert set(drawn) <= {(year, maker) for year, maker, _ in exact}
     for year, maker, cars in exact:
         assert abs(drawn.get((year, maker), 0) - cars / 10) <= 3 + 1.1 * math.sqrt(cars)

@@ -16,6 +16,8 @@ from platebook.functions.ratios import growth, percent
 from platebook.functions.sql_text import string_literal
 from tests.support import frame
 
+ALPHABET = "abXY09'.-_ éÉßİıǅªⅧ型𐐀\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}"
+
 in_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
@@ -51,7 +53,7 @@ def test_labels_are_normalised(spark):
 
 
 @in_batches
-@given(st.lists(st.text("abXY09'.-_ éÉßİıǅªⅧ型𐐀́​" + WHITESPACE), min_size=60))
+@given(st.lists(st.text(ALPHABET + WHITESPACE), min_size=60))
 def test_labels_agree_with_python(spark, texts):
     expected = {text: re.sub(r"[\s_-]+", " ", text.strip()).title() for text in texts}
     assert applied(spark, normalise_label("text"), expected) == expected
@@ -60,7 +62,8 @@ def test_labels_agree_with_python(spark, texts):
 def test_only_whole_iso_days_are_read(spark):
     day = date(2024, 2, 29)
     read = ["2024-02-29", "  2024-02-29 ", "2024-02-29 25:61", "2024-02-29T", "2024-02-29T23:00-09"]
-    dropped = [None, "", "pending", "2023-02-29", "2024-05", "2024-2-29", "29/02/2024", "0000-01-01"]
+    dropped = [None, "", "pending", "2023-02-29", "2024-05", "2024-2-29", "29/02/2024"]
+    dropped += ["0000-01-01", "2024-13-01", "2024-01-1 ", "20240229"]
     dropped += ["\t2024-02-29", "2024-02-29\n", "2024-02-29t1", "+2024-02-29", "２０２４-02-29"]
     expected = dict.fromkeys(read, day) | dict.fromkeys(dropped)
     expected |= {"0001-01-01": date.min, "1582-10-10": date(1582, 10, 10), "9999-12-31": date.max}
@@ -79,7 +82,8 @@ def test_a_period_that_closes_february_covers_the_leap_day(spark):
 
 
 def test_percentages_round_halves_away_from_zero(spark):
-    expected = {(23, 160): 14.38, (201, 20_000): 1.01, (-1, 32): -3.13, (1, 0): None, (1, None): None}
+    expected = {(23, 160): 14.38, (201, 20_000): 1.01, (1, 32): 3.13, (-1, 32): -3.13}
+    expected |= {(1, 0): None, (1, None): None}
     assert applied(spark, percent("a", "b"), expected, "a BIGINT, b BIGINT") == expected
 
 

@@ -67,6 +67,17 @@ def test_parquet_is_preferred_and_csv_is_the_fallback(folder, landing, caplog):
     assert "2025 skipped: no parquet file; no csv file" in caplog.text
 
 
+def test_the_delivery_report_has_a_row_for_every_year(folder, landing):
+    deliver(folder, 2019, "parquet", "a", copies=2)
+    deliver(folder, 2020, "csv", "a", copies=3)
+    (folder / "cars_2020.parquet").write_bytes(b"PAR1 cut short")
+    assert rows(landing.read([2019, 2020, 2021]).report()) == [
+        (2019, "parquet", "read", 2, ""),
+        (2020, "csv", "read", 3, "parquet file unusable: CANNOT_READ_FILE_FOOTER"),
+        (2021, None, "skipped", 0, "no parquet file; no csv file"),
+    ]
+
+
 def test_no_readable_year_is_an_error(landing):
     with pytest.raises(NoDataError, match="no csv file"):
         landing.read([2019]).require_a_year()
@@ -123,7 +134,8 @@ def test_staged_years_are_reused_until_refreshed(folder, landing, staging, tmp_p
     deliver(folder, 2020, "parquet", "new")
     (folder / "cars_2021.csv").write_text('date,maker\n"cut sh')
 
-    assert {row[2:] for row in taken(staging.stage(landing, range(2019, 2023)))} == {("reused", "old")}
+    second_run = taken(staging.stage(landing, range(2019, 2023)))
+    assert second_run == [(year, "csv", "reused", "old") for year in (2019, 2020, 2021)]
     assert set((tmp_path / "staging").rglob("*")) == staged_files
     assert taken(staging.stage(landing, range(2019, 2023), refresh=[2020, 2021])) == [
         (2019, "csv", "reused", "old"),
@@ -135,7 +147,8 @@ def test_staged_years_are_reused_until_refreshed(folder, landing, staging, tmp_p
 def test_files_of_a_killed_run_do_not_count_as_staged(folder, landing, staging, tmp_path):
     deliver(folder, 2019, "csv", "half-written")
     staging.stage(landing, [2019])
-    shutil.copytree(tmp_path / "staging/2019/registrations", tmp_path / "staging/2020/registrations")
+    staged = tmp_path / "staging"
+    shutil.copytree(staged / "2019/registrations", staged / "2020/registrations")
     deliver(folder, 2020, "csv", "whole")
     assert taken(staging.stage(landing, [2020])) == [(2020, "csv", "staged", "whole")]
 

@@ -72,7 +72,7 @@ def test_both_grains_hold_the_same_counts(spark, small_market):
     ("spoil", "message"),
     [
         (lambda models: models.where("model != 'Quillo'"), r"by key: \{'model_key': 4\}"),
-        (lambda models: models.union(models), "has 13 cleaned registrations but the counts sum to 26"),
+        (lambda models: models.union(models), "has 13 cleaned registrations but .* sum to 26"),
     ],
     ids=["lost member", "doubled member"],
 )
@@ -90,7 +90,8 @@ def test_a_failed_gate_writes_nothing(spark, tmp_path, monkeypatch, spoil, messa
 
 
 def test_a_dry_run_previews_the_load_and_writes_nothing(spark, small_market, tmp_path):
-    built = run_load(feed(spark, SMALL_MARKET), Warehouse(spark, tmp_path), LoadOptions(dry_run=True))
+    dry_run = LoadOptions(dry_run=True)
+    built = run_load(feed(spark, SMALL_MARKET), Warehouse(spark, tmp_path), dry_run)
     assert rows(built.fact_preview()) == rows(small_market.star.fact.drop("year"))[:10]
     assert rows(built.top_makers(2)) == [(1, "Tavrino", 9), (2, "Hesko Varn", 2)]
     assert not any(tmp_path.iterdir())
@@ -120,7 +121,8 @@ def test_a_stopped_load_keeps_the_old_warehouse_until_it_is_rerun(spark, warehou
 
 
 def test_merge_replaces_its_years_and_copies_no_others(spark, warehouse):
-    folders, models = warehouse.releases.current().partitions(FACT), rows(warehouse.star()["dim_model"])
+    folders = warehouse.releases.current().partitions(FACT)
+    models = rows(warehouse.star()["dim_model"])
     new = feed(spark, [car("2021-03-01"), car("2023-01-01", maker="AAA"), car("2020-05-05", 2021)])
     options = LoadOptions(YearRange(2021, 2023))
     merge_years(new, warehouse, options)
@@ -153,7 +155,7 @@ def test_upserting_members_twice_adds_nothing_and_checks_uniqueness(spark, small
 def test_editions_become_inserts_updates_and_deletes(spark, tmp_path):
     untouched = [car("2019-01-01"), car("2020-01-01"), car("2021-01-01", 2019)]
     first = [car("2021-01-01"), car("2021-01-02"), car("2022-01-01", 2021), car("2020-01-01", 2021)]
-    second = [car("2021-01-01"), car("2021-01-01"), car("2021-01-03"), car("2021-01-02", maker="TAVRINO")]
+    second = [car("2021-01-01")] * 2 + [car("2021-01-03"), car("2021-01-02", maker="TAVRINO")]
     store = ReleaseFolder(spark, tmp_path)
     store_counts(feed(spark, untouched + first), store)
     folder_of_2019 = store.current().partitions(DAILY_COUNTS)[2019].uri

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from platebook.models.adoption import adoption_curves
 from platebook.models.anomalies import unusual_days
 from platebook.models.forecast import backtest_forecasts, forecast_ahead
-from platebook.models.fuel import predict_fuels
+from platebook.models.fuel import fill_fuel_mix, predict_fuels
 from platebook.models.segments import regional_segments
 from platebook.models.spelling import spelling_groups
 from platebook.models.weekdays import weekday_adjusted_volumes
@@ -38,7 +38,8 @@ def test_spelling_groups_equal_comparing_all_pairs(spark):
     chance = random.Random(5)
     # Made-up names that cleaning leaves as they are: random ones, a long chain and very long ones.
     names = ["".join(chance.choices("01型😀", k=chance.randint(4, 7))) for _ in range(300)]
-    names += ["7" * length for length in range(3, 90)] + ["8" * 999 + end for end in ("", "1", "22")]
+    names += ["7" * length for length in range(3, 90)]
+    names += ["8" * 999 + end for end in ("", "1", "22")]
     volumes = Counter(names + chance.choices(names, k=200))
 
     group = {name: {name} for name in volumes}
@@ -94,7 +95,10 @@ def test_adoption_curves_solve_the_likelihood_equations(spark, data_dir):
 
 
 def test_a_barely_overlapping_state_has_a_steep_but_exact_curve(spark):
-    fuels = {"2019-01-15": ["petrol"] * 500 + ["electric"], "2019-02-15": [None] + ["ELECTRIC"] * 500}
+    fuels = {
+        "2019-01-15": ["petrol"] * 500 + ["electric"],
+        "2019-02-15": [None] + ["ELECTRIC"] * 500,
+    }
     cars = [car(day, fuel=fuel) for day, listed in fuels.items() for fuel in listed]
     separated = [car("2019-01-15", state=""), car("2020-01-15", state="", fuel="electric")]
     no_fit, steep = rows(adoption_curves(feed(spark, cars + separated)))
@@ -133,9 +137,11 @@ def test_later_months_do_not_influence_forecasts(spark, data_dir):
     assert [row[2] for row in again] == [100 * row[2] for row in forecasts]
 
 
-def test_forecasts_keep_the_season_and_ignore_a_lost_month(spark):
+def test_forecasts_keep_the_season_and_ignore_faulty_months(spark):
     months = [date(year, month, 1) for year in range(2012, 2018) for month in range(1, 13)]
-    planted = [(day, 2_000 if day.month == 12 else 1_000, {}) for day in months if day != months[-3]]
+    planted = [(day, 2_000 if day.month == 12 else 1_000, {}) for day in months]
+    planted[-3] = (months[-3], 0, {})
+    planted[-5] = (months[-5], 50_000, {})
     ahead = rows(forecast_ahead(star_of(spark, planted), horizon=2))
     assert [row[:2] for row in ahead] == [("Tavrino", 201712), ("Tavrino", 201801)]
     assert [row[2] for row in ahead] == pytest.approx([2_000, 1_000], rel=0.05)
@@ -146,7 +152,8 @@ def test_fuel_predictions_back_off_and_never_see_the_last_year(spark):
     cars = [car("2024-01-01")] * 70 + [car("2024-01-01", type="van", fuel="diesel")] * 30
     cars += [car("2024-01-01", type="coupe", fuel="diesel"), car("2024-01-01", fuel=None)]
     cars += [car("2025-01-01", maker="OKKARO", fuel="electric")] * 5
-    cars += [car("2026-01-01", maker="OKKARO", model="NEW", fuel=fuel) for fuel in ("electric", " ")]
+    cars += [car("2026-01-01", maker="OKKARO", model="NEW", fuel="electric")]
+    cars += [car("2026-01-01", maker="OKKARO", model="NEW", fuel=" ")]
     cars += [car("2026-01-01", maker="NEW", fuel="hydrogen")] * 200
     assert rows(predict_fuels(feed(spark, cars))) == [
         ("New", "Quillo", "Saloon", 0, 200, "Petrol", 0),
@@ -160,6 +167,19 @@ def test_fuel_predictions_back_off_and_never_see_the_last_year(spark):
     assert rows(untrained) == [("New", "Quillo", "Saloon", 0, 1, None, 0)]
 
 
+def test_filling_moves_only_unknown_fuels_and_keeps_the_total(spark):
+    cars = [car("2025-01-01"), car("2025-01-01", fuel="diesel"), car("2025-01-01", fuel="diesel")]
+    cars += [car("2025-01-01", fuel=" "), car("2025-01-01", model="NEW", fuel=None)]
+    cars += [car("2026-01-01", model="NEW", fuel="electric")]
+    assert rows(fill_fuel_mix(feed(spark, cars))) == [
+        (2025, "Diesel", 3, 1, 60.0),
+        (2025, "Electric", 1, 1, 20.0),
+        (2025, "Petrol", 1, 0, 20.0),
+        (2026, "Electric", 1, 0, 100.0),
+    ]
+    assert rows(fill_fuel_mix(feed(spark, cars[4:5]))) == [(2025, "Unknown", 1, 0, 100.0)]
+
+
 def test_fuel_predictions_match_the_commonest_fuel_on_the_held_out_year(spark, data_root):
     folder = str(data_root / "sf0.01")
     ((tested, yardstick),) = sql_rows(
@@ -218,7 +238,8 @@ def test_faulty_deliveries_are_flagged_and_ordinary_days_are_not(spark):
         return (WEEKDAY_PATTERN[day.weekday()] + 0.5) * season * (day.year - 2010) / 5
 
     planted = [(day, chance.poisson(200 * ordinary(day)) * faults.get(day, 1), {}) for day in days]
-    planted += [(day, chance.poisson(ordinary(day) / 9), {"maker": "", "state": ""}) for day in days]
+    sparse = {"maker": "", "state": ""}
+    planted += [(day, chance.poisson(ordinary(day) / 9), sparse) for day in days]
     planted += [(days[-1], 1, {"maker": "Once", "state": ""})]
     flagged = unusual_days(star_of(spark, planted))
 

@@ -58,7 +58,8 @@ def test_timestamps_become_text_without_a_zone_shift(spark, session_settings):
 
 
 def test_further_date_formats_are_read_only_on_request(spark):
-    raw = feed(spark, [car(text, 2024) for text in ("05/01/2024", "2024-03-04", "31/02/2024", None)])
+    texts = ("05/01/2024", "2024-03-04", "31/02/2024", None)
+    raw = feed(spark, [car(text, 2024) for text in texts])
     assert rows(clean(raw), "date_reg") == [(date(2024, 3, 4),)]
     day_first = clean(rewrite_dates(raw, ["dd/MM/yyyy"]))
     assert rows(day_first, "date_reg") == [(date(2024, 1, 5),), (date(2024, 3, 4),)]

@@ -44,4 +44,5 @@ def test_the_fact_is_scanned_once_and_never_cross_joined(spark, sample_dir, quer
 
 
 def test_the_calendar_reads_only_the_date_column(spark, sample_dir):
-    assert "ReadSchema: struct<date_reg:string>" in final_plan(modelling.dim_date(spark, sample_dir))
+    plan = final_plan(modelling.dim_date(spark, sample_dir))
+    assert "ReadSchema: struct<date_reg:string>" in plan

@@ -7,6 +7,7 @@ from importlib import import_module
 import pytest
 
 import platebook.queries
+from tests.awkward_data import write_empty_tables
 from tests.support import assert_matches_sql
 
 
@@ -24,3 +25,15 @@ def stated_queries() -> list:
 @pytest.mark.parametrize(("query", "statement"), stated_queries())
 def test_query_matches_its_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize(("query", "statement"), stated_queries())
+def test_query_accepts_empty_tables(spark, empty_dir, query, statement):
+    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)

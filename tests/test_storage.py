@@ -118,7 +118,8 @@ def test_export_keeps_text_whole_and_survives_a_refused_key(spark, small_market,
     database = Database(spark, embedded_url(spark, "export_test"))
     first = rows(export_star(star, database))
     assert rows(export_star(star, database)) == first
-    assert {table for table, _, _, has_key, _ in first if has_key} == set(PRIMARY_KEYS) - {MODEL.table}
+    with_key = {table for table, _, _, has_key, _ in first if has_key}
+    assert with_key == set(PRIMARY_KEYS) - {MODEL.table}
     assert "primary key of dim_model refused" in caplog.text
     assert "index on" not in caplog.text
     assert rows(database.query("SELECT * FROM dim_model")) == rows(models)

@@ -90,7 +90,8 @@ def test_daily_counts_survive_a_crash(spark, inbox, store, monkeypatch, owner, m
 
 def test_a_late_row_moves_the_year_to_date_of_later_months(inbox, store, monkeypatch):
     job = partial(keep_focus_share, store=store)
-    inbox.deliver([car("2020-03-01"), car("2020-03-09", maker="OKKARO"), car("2026-01-01", maker="")])
+    march = [car("2020-03-01"), car("2020-03-09", maker="OKKARO")]
+    inbox.deliver([*march, car("2026-01-01", maker="")])
     crash_once(monkeypatch, ReleaseFolder, "discard_own_unused", inbox, job)
     assert rows(store.read(FOCUS_SHARE))[0] == (202003, "Caldrith", 2, 1, 50.0, 1)
     inbox.deliver([car("2020-01-31", 2026)])
