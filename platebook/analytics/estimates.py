@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.cleaning import clean, count_by_labels, count_cleaned, keep_dated
@@ -64,12 +64,13 @@ def sampled_maker_shares(
     sample = keep_dated(raw.select("date_reg", "maker").sample(fraction, seed), years)
     counts = count_by_labels(sample.withColumn("year", F.year("date_reg")), ["year", "maker"])
     sampled = F.col("registration_count")
-    return counts.select(
+    yearly = counts.groupBy("year").agg(F.sum(sampled).alias("in_year"))
+    return counts.join(F.broadcast(yearly), "year").select(
         "year",
         "maker",
         sampled.alias("sampled_rows"),
         F.round(sampled / fraction).cast("bigint").alias("estimated_registrations"),
-        (sampled / F.sum(sampled).over(Window.partitionBy("year"))).alias("estimated_share"),
+        (sampled / F.col("in_year")).alias("estimated_share"),
     )
 
 

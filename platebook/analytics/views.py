@@ -24,7 +24,8 @@ JOIN {dim_model} USING (model_key)
 """
 
 # The model dimension grows with every mistyped name. Summing per model key before joining it
-# keeps a best-selling model from becoming a hot key once it no longer fits a broadcast.
+# keeps a best-selling model from becoming a hot key once it no longer fits a broadcast. For the
+# same reason the monthly totals are joined back: a window would put a month's makers in one task.
 _MAKER_MONTHLY = f"""
 WITH by_model AS (
   SELECT days.year, month_number, month_year, month_year_sort, model_key,
@@ -35,11 +36,12 @@ WITH by_model AS (
   SELECT year, month_number, month_year, month_year_sort, maker, sum(volume) AS registrations
   FROM by_model JOIN {{dim_model}} USING (model_key)
   GROUP BY ALL
-), with_market AS (
-  SELECT *, sum(registrations) OVER (PARTITION BY month_year_sort) AS market FROM by_maker
+), by_month AS (
+  SELECT month_year_sort AS month, sum(registrations) AS market FROM by_maker GROUP BY ALL
 )
-SELECT * EXCEPT (market), {percent_sql("registrations", "market")} AS market_share_pct
-FROM with_market
+SELECT /*+ BROADCAST(by_month) */
+       by_maker.*, {percent_sql("registrations", "market")} AS market_share_pct
+FROM by_maker JOIN by_month ON month = month_year_sort
 """
 
 _FOCUS_MODEL_YOY = f"""

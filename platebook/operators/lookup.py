@@ -17,19 +17,19 @@ BUSIEST_ENTRIES = 10_000
 def attach_keys(cleaned: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add each dimension's key to `cleaned`, matching labels exactly; null where none matches."""
     for dimension, table in dimensions.items():
-        cleaned = look_up(cleaned, table, dimension.attributes, small=fits_broadcast(table))
+        cleaned = look_up(cleaned, table, dimension.attributes)
     return cleaned
 
 
-def look_up(rows: DataFrame, table: DataFrame, labels: Sequence[str], small: bool) -> DataFrame:
-    """Left-join `table` on `labels`; `small` says whether it was found to fit a broadcast.
+def look_up(rows: DataFrame, table: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Left-join `table` on `labels`, by broadcast if it fits one.
 
     A table that does not fit consists mostly of one-off spellings, while a few entries serve most
     rows. Those are resolved in place by a broadcast of bounded size, and only the evenly spread
     remainder is shuffled.
     """
     on = list(labels)
-    if small:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, "left")
     rows = materialise(rows, "lookup")
     by_use = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(BUSIEST_ENTRIES)

@@ -4,7 +4,8 @@ Cleaning text costs far more than a hash lookup, and a source repeats the same f
 and over. So a load cleans only those, and gives each row its keys by its raw spelling.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,47 @@ from platebook.functions.labels import normalise_label
 from platebook.operators.frames import fits_broadcast
 from platebook.operators.lookup import look_up
 from platebook.operators.summaries import sum_by, sum_by_each
+from platebook.runtime.concurrency import run_for_each
+from platebook.runtime.scratch import materialise
 from platebook.schema import LABEL_DIMENSIONS, UNKNOWN, Dimension
 
 
+@dataclass(frozen=True)
+class KeyedSpellings:
+    """Uncleaned `rows`, and per dimension a table of spelling, key and `registration_count`.
+
+    The key is null where the dimension has no member for the spelling.
+    """
+
+    rows: DataFrame
+    keys: Mapping[Dimension, DataFrame]
+
+    def keyed_rows(self) -> DataFrame:
+        """Every row with its keys in place of its labels."""
+        return self._add_keys(self.rows, self.keys)
+
+    def rolled_up(self) -> DataFrame:
+        """`keyed_rows` counted per `date_reg` and keys.
+
+        Spellings that fit a broadcast become keys inside the scan, so only integers are shuffled.
+        For the others, the rows are counted first and looked up afterwards.
+        """
+        small = [dimension for dimension, table in self.keys.items() if fits_broadcast(table)]
+        oversized = [dimension for dimension in self.keys if dimension not in small]
+        rows = self._add_keys(self.rows, small)
+        if oversized:
+            resolved = [dimension.key for dimension in small]
+            unresolved = [name for dimension in oversized for name in _raw(dimension)]
+            rows = self._add_keys(sum_by(rows, ["date_reg", *resolved, *unresolved]), oversized)
+        return sum_by(rows, ["date_reg", *(dimension.key for dimension in self.keys)])
+
+    def _add_keys(self, rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+        for dimension in dimensions:
+            raw = _raw(dimension)
+            rows = look_up(rows, self.keys[dimension].drop("registration_count"), raw).drop(*raw)
+        return rows
+
+
 class Spellings:
     """The spellings that the uncleaned rows `dated` use for `dimensions`, found in one scan."""
 
@@ -32,39 +71,18 @@ class Spellings:
         self._found = sum_by_each(self._rows, list(map(_raw, dimensions)), cleaned)
 
     def of(self, dimension: Dimension) -> DataFrame:
-        """One row per spelling: the member that it stands for and its `registration_count`."""
-        return self._found[_raw(dimension)].select(*dimension.attributes, "registration_count")
-
-    def keyed_rows(self, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-        """The source's rows with their keys in `dimensions`, null where no member matches."""
-        return self._add_keys(self._rows, dimensions)
+        """One row per spelling, with the member that it stands for and its `registration_count`."""
+        raw = _raw(dimension)
+        return self._found[raw].select(*raw, *dimension.attributes, "registration_count")
 
-    def rolled_up(self, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-        """`keyed_rows` counted per `date_reg` and keys.
+    def keyed(self, dimensions: Mapping[Dimension, DataFrame]) -> KeyedSpellings:
+        """Look every spelling's member up in the tables `dimensions`."""
 
-        Spellings that fit a broadcast become keys inside the scan, so only integers are shuffled.
-        For the others, the rows are counted first and looked up afterwards.
-        """
-        small, oversized = {}, {}
-        for dimension, table in dimensions.items():
-            (small if self._are_few(dimension) else oversized)[dimension] = table
-        rows = self._add_keys(self._rows, small)
-        if oversized:
-            resolved = [dimension.key for dimension in small]
-            unresolved = [name for dimension in oversized for name in _raw(dimension)]
-            rows = self._add_keys(sum_by(rows, ["date_reg", *resolved, *unresolved]), oversized)
-        return sum_by(rows, ["date_reg", *(dimension.key for dimension in dimensions)])
-
-    def _add_keys(self, rows: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-        for dimension, table in dimensions.items():
-            raw = _raw(dimension)
-            keys = self._found[raw].join(table, list(dimension.attributes), "left")
-            keys = keys.select(*raw, dimension.key)
-            rows = look_up(rows, keys, raw, small=self._are_few(dimension)).drop(*raw)
-        return rows
+        def keys(dimension: Dimension) -> DataFrame:
+            found = self.of(dimension).join(dimensions[dimension], [*dimension.attributes], "left")
+            return materialise(found.drop(*dimension.attributes), dimension.key)
 
-    def _are_few(self, dimension: Dimension) -> bool:
-        return fits_broadcast(self._found[_raw(dimension)])
+        return KeyedSpellings(self._rows, run_for_each(self._rows.sparkSession, keys, dimensions))
 
 
 def _raw(dimension: Dimension) -> tuple[str, ...]:

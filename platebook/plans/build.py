@@ -12,10 +12,18 @@ from platebook.operators.frames import stack
 from platebook.operators.numbering import first_rows, number_as_read, number_rows
 from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
-from platebook.quality.gates import require_sound_fact
+from platebook.quality.gates import require_reconciled, require_resolved
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
-from platebook.schema import CALENDAR, DAILY_GRAIN, DIMENSIONS, FACT, FACT_COLUMNS, FACT_KEYS, MODEL
+from platebook.schema import (
+    CALENDAR,
+    DAILY_GRAIN,
+    FACT,
+    FACT_COLUMNS,
+    FACT_KEYS,
+    MODEL,
+    PRIMARY_KEYS,
+)
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 
 
@@ -33,11 +41,10 @@ class ScannedSource:
 
 @dataclass(frozen=True)
 class CheckedStar:
-    """A star that passed the gates, with the source it was built from and its fact's size."""
+    """A star that passed the gates, with the source that it was built from."""
 
     source: ScannedSource
     star: Star
-    fact_rows: int
 
     def fact_preview(self, rows: int = 10) -> DataFrame:
         """The first fact rows, with the keys that a load gives them."""
@@ -68,19 +75,16 @@ class CheckedStar:
             F.zeroifnull(F.sum("raw_rows")).alias("before"),
             F.zeroifnull(F.sum("cleaned_rows")).alias("after"),
         ).unpivot("stage", ["before", "after"], "item", "row_count")
-        dimensions = [
-            self.star[dimension.table].selectExpr(
-                "'table' AS stage", f"'{dimension.table}' AS item", "count(*) AS row_count"
+        tables = (
+            self.star[table].selectExpr(
+                "'table' AS stage", f"'{table}' AS item", "count(*) AS row_count"
             )
-            for dimension in DIMENSIONS
-        ]
-        fact = files.selectExpr(
-            "'table' AS stage",
-            f"'{FACT}' AS item",
-            f"{self.fact_rows}L AS row_count",
-            f"try_divide(100D * {self.fact_rows}L, sum(cleaned_rows)) AS pct_of_cleaned",
+            for table in PRIMARY_KEYS
+        )
+        shrunk_to = F.try_divide(100.0 * F.col("row_count"), F.lit(self.source.total))
+        return stack([source, cleaning, *tables]).withColumn(
+            "pct_of_cleaned", F.when(F.col("item") == FACT, shrunk_to)
         )
-        return stack([source, cleaning, *dimensions, fact])
 
 
 def scan_source(
@@ -115,20 +119,22 @@ def build_star(
     """
     source = scan_source(raw, years, grain)
     dimensions = build_dimensions(source.spellings)
+    keyed = source.spellings.keyed(dimensions)
+    require_resolved(keyed)
+
     if grain is Grain.TRANSACTION:
-        fact = with_date_key(source.spellings.keyed_rows(dimensions)).select(*FACT_COLUMNS)
+        fact = with_date_key(keyed.keyed_rows()).select(*FACT_COLUMNS)
     else:
-        counts = with_date_key(source.spellings.rolled_up(dimensions))
-        counts = counts.select(*FACT_KEYS, "registration_count")
+        counts = with_date_key(keyed.rolled_up()).select(*FACT_KEYS, "registration_count")
         if numbered:
             fact = number_rows(counts, FACT_KEYS, "registration_key")
         else:
             fact = materialise(counts, "fact")
-    fact_rows = require_sound_fact(fact, source.total)
+    require_reconciled(fact, source.total)
 
     by_year = fact.withColumn("year", F.expr(f"int({CALENDAR.key} DIV 10000)"))
     calendar = build_calendar(source.files, "first_day", "last_day")
-    return CheckedStar(source, Star.of(by_year, {CALENDAR: calendar} | dimensions), fact_rows)
+    return CheckedStar(source, Star.of(by_year, {CALENDAR: calendar} | dimensions))
 
 
 def _in_source_order(dated: DataFrame) -> DataFrame:

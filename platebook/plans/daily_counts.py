@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.cleaning import count_cleaned, summarise_files
-from platebook.quality.gates import require_equal_totals
+from platebook.operators.summaries import sum_by
+from platebook.quality.gates import require_reconciled
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
 from platebook.schema import DAILY_GRAIN
@@ -29,9 +30,7 @@ def add_counts(draft: Draft, changes: DataFrame, touched_years: Collection[int])
     rows = changes.select(*DAILY_GRAIN, "registration_count", F.year("date_reg").alias("year"))
     if DAILY_COUNTS in draft:
         rows = rows.unionByName(draft.read(DAILY_COUNTS).where(F.col("year").isin(*touched_years)))
-    summed = rows.groupBy(*DAILY_GRAIN, "year").agg(
-        F.sum("registration_count").alias("registration_count")
-    )
+    summed = sum_by(rows, [*DAILY_GRAIN, "year"])
     untouched = set(draft.partitions(DAILY_COUNTS)) - set(touched_years)
     draft.write_partitions(DAILY_COUNTS, summed.where("registration_count != 0"), "year", untouched)
 
@@ -40,9 +39,8 @@ def store_counts(raw: DataFrame, store: ReleaseFolder, years: YearRange = DEFAUL
     """Count all files in `raw` from scratch, replacing whatever `store` held."""
     with store.publish(cleaned_rows={}) as draft:
         _replace_files(draft, raw, years, keep_files=())
-        counts = draft.read(FILE_COUNTS).groupBy(*DAILY_GRAIN, F.year("date_reg").alias("year"))
-        volume = F.sum("registration_count").alias("registration_count")
-        draft.write_partitions(DAILY_COUNTS, counts.agg(volume), "year")
+        counts = sum_by(draft.read(FILE_COUNTS), [*DAILY_GRAIN, F.year("date_reg").alias("year")])
+        draft.write_partitions(DAILY_COUNTS, counts, "year")
         _reconcile(draft)
 
 
@@ -61,11 +59,7 @@ def apply_editions(
         withdrawn = draft.read(FILE_COUNTS).where(reissued)
         _replace_files(draft, raw, years, keep_files=set(draft.partitions(FILE_COUNTS)) - files)
         signed = withdrawn.withColumn("registration_count", -F.col("registration_count"))
-        net = (
-            signed.unionByName(draft.read(FILE_COUNTS).where(reissued))
-            .groupBy(*DAILY_GRAIN)
-            .agg(F.sum("registration_count").alias("registration_count"))
-        )
+        net = sum_by(signed.unionByName(draft.read(FILE_COUNTS).where(reissued)), DAILY_GRAIN)
         changes = materialise(net.where("registration_count != 0"), "count-changes")
         touched = [year for (year,) in changes.select(F.year("date_reg")).distinct().collect()]
         add_counts(draft, changes, touched)
@@ -87,8 +81,7 @@ def _replace_files(
 
 
 def _reconcile(draft: Draft) -> None:
-    (volume,) = draft.read(DAILY_COUNTS).agg(F.sum("registration_count")).first()
-    require_equal_totals(sum(draft.notes["cleaned_rows"].values()), volume or 0)
+    require_reconciled(draft.read(DAILY_COUNTS), sum(draft.notes["cleaned_rows"].values()))
 
 
 def _describe(changes: DataFrame, before: DataFrame) -> DataFrame:

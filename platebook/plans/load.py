@@ -68,10 +68,9 @@ def read_source(source: YearlySource | DataFrame, options: LoadOptions) -> DataF
     if isinstance(source, DataFrame):
         return conform(source)
     if options.staging is None:
-        delivery = source.read(options.years)
-    else:
-        delivery = options.staging.stage(source, options.years, options.refresh_years)
-    return delivery.require_a_year().rows()
+        return source.rows(options.years)
+    staged = options.staging.stage(source, options.years, options.refresh_years)
+    return staged.require_a_year().rows()
 
 
 def _log_stored_tables(warehouse: Warehouse) -> None:

@@ -12,7 +12,7 @@ from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
 from platebook.plans.build import scan_source
 from platebook.plans.load import LoadOptions, read_source
-from platebook.quality.gates import require_sound_fact, require_unique
+from platebook.quality.gates import require_reconciled, require_resolved, require_unique
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
 from platebook.schema import CALENDAR, FACT_KEYS, Dimension
@@ -52,11 +52,14 @@ def merge_years(
         lambda: materialise(grown, "calendar"),
         lambda: extend_dimensions(new.spellings, stored.label_dimensions(), kept),
     )
+    keyed = new.spellings.keyed(dimensions)
+    require_resolved(keyed)
+
     days = calendar.selectExpr("full_date AS date_reg", CALENDAR.key, "year")
-    keyed = new.spellings.rolled_up(dimensions).join(F.broadcast(days), "date_reg", "left")
-    rows = keyed.select(*FACT_KEYS, "registration_count", "year")
+    dated = keyed.rolled_up().join(F.broadcast(days), "date_reg")
+    rows = dated.select(*FACT_KEYS, "registration_count", "year")
     fact = number_rows(rows, FACT_KEYS, "registration_key", after=greatest_key)
-    require_sound_fact(fact, new.total)
+    require_reconciled(fact, new.total)
     added = Star.of(fact, {CALENDAR: calendar} | dimensions)
     if not options.dry_run:
         warehouse.replace(added, keep_years=kept_years)

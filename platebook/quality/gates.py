@@ -7,27 +7,24 @@ from pyspark.sql import functions as F
 
 from platebook.errors import QualityGateError
 from platebook.operators.frames import stack
-from platebook.operators.spellings import Spellings
-from platebook.schema import FACT_KEYS, Dimension
+from platebook.operators.spellings import KeyedSpellings
+from platebook.schema import FACT_KEYS
 
 
-def require_sound_fact(keyed: DataFrame, source_rows: int) -> int:
-    """Stop unless all keys are resolved and the counts sum to `source_rows`; return the rows.
+def require_resolved(spellings: KeyedSpellings) -> None:
+    """Stop, with the count per key, if any registration finds no member in a dimension."""
+    failed = unresolved_keys(spellings).where("NOT passed").drop("passed").collect()
+    if failed:
+        raise QualityGateError(f"registrations without a dimension member, by key: {dict(failed)}")
+
+
+def require_reconciled(counts: DataFrame, source_rows: int) -> None:
+    """Stop unless the `registration_count`s sum to `source_rows`.
 
     `source_rows` must be counted before any join, so that a lookup that doubles rows is caught.
     """
-    lacking = (_volume(F.isnull(key)).alias(key) for key in FACT_KEYS)
-    totals = keyed.agg(*lacking, _volume().alias("volume"), F.count("*").alias("rows")).first()
-    unresolved = {key: totals[key] for key in FACT_KEYS if totals[key]}
-    if unresolved:
-        raise QualityGateError(f"registrations without a dimension member, by key: {unresolved}")
-    require_equal_totals(source_rows, totals["volume"])
-    return totals["rows"]
-
-
-def require_equal_totals(source_rows: int, volume: int) -> None:
-    """Stop if registrations were lost or doubled on the way from the source."""
-    if source_rows != volume:
+    (volume,) = counts.agg(_volume()).first()
+    if volume != source_rows:
         raise QualityGateError(
             f"the source has {source_rows} cleaned registrations but the counts sum to {volume}"
         )
@@ -40,19 +37,17 @@ def require_unique(frame: DataFrame, columns: Sequence[str]) -> None:
         raise QualityGateError(f"{list(columns)} is not unique, for example {repeated.asDict()}")
 
 
-def unresolved_keys(spellings: Spellings, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """For each key, the registrations that `dimensions` cannot resolve, and whether there are none.
+def unresolved_keys(spellings: KeyedSpellings) -> DataFrame:
+    """For each of the five keys, the registrations that lack it, and whether there are none.
 
     Each key is judged on its own, so the counted spellings suffice and no row is looked up. The
     date key is computed and always resolves.
     """
     lacking = stack(
-        spellings.of(dimension)
-        .join(table, list(dimension.attributes), "left_anti")
-        .select(F.lit(dimension.key).alias("key_name"), "registration_count")
-        for dimension, table in dimensions.items()
+        table.where(F.isnull(dimension.key)).withColumn("key_name", F.lit(dimension.key))
+        for dimension, table in spellings.keys.items()
     )
-    counts = lacking.agg(*(_volume(F.col("key_name") == key).alias(key) for key in FACT_KEYS))
+    counts = lacking.agg(*(_volume(f"key_name = '{key}'").alias(key) for key in FACT_KEYS))
     return counts.unpivot([], list(FACT_KEYS), "key_name", "unresolved_rows").withColumn(
         "passed", F.col("unresolved_rows") == 0
     )
@@ -64,7 +59,7 @@ def reconcile_by_year(dated: DataFrame, keyed_by_basis: Mapping[str, DataFrame])
     A rolled-up row is kept only if all of its keys are resolved.
     """
     year = F.year("date_reg").alias("year")
-    resolved = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in FACT_KEYS))
+    resolved = " AND ".join(f"{key} IS NOT NULL" for key in FACT_KEYS)
     kept = stack(
         keyed.groupBy(year).agg(
             F.lit(basis).alias("basis"),
@@ -82,6 +77,5 @@ def reconcile_by_year(dated: DataFrame, keyed_by_basis: Mapping[str, DataFrame])
     )
 
 
-def _volume(condition: Column | None = None) -> Column:
-    count = F.col("registration_count")
-    return F.zeroifnull(F.sum(count if condition is None else F.when(condition, count)))
+def _volume(condition: str = "true") -> Column:
+    return F.expr(f"coalesce(sum(IF({condition}, registration_count, 0)), 0)")

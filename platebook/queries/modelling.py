@@ -98,7 +98,7 @@ FROM {_LOOKED_UP_SQL}
 def null_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the new registrations that the stored dimensions cannot resolve."""
     spellings = Spellings(keep_dated(read_feed(spark, data_dir)))
-    return unresolved_keys(spellings, read_star(spark, data_dir).label_dimensions())
+    return unresolved_keys(spellings.keyed(read_star(spark, data_dir).label_dimensions()))
 
 
 NULL_KEY_CHECK_SQL = f"""
@@ -116,7 +116,10 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "fresh": build_dimensions(spellings),
         "stored": read_star(spark, data_dir).label_dimensions(),
     }
-    facts = {basis: with_date_key(spellings.rolled_up(tables)) for basis, tables in bases.items()}
+    facts = {
+        basis: with_date_key(spellings.keyed(dimensions).rolled_up())
+        for basis, dimensions in bases.items()
+    }
     return reconcile_by_year(dated, facts)
 
 

@@ -26,6 +26,10 @@ class Location:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    def absolute(self) -> Location:
+        """The same place with its scheme, and independent of the working directory."""
+        return Location(self.spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

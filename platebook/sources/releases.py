@@ -105,7 +105,7 @@ class ReleaseFolder:
 
     def __init__(self, spark: SparkSession, folder: object) -> None:
         self.spark = spark
-        self.root = Location(spark, folder)
+        self.root = Location(spark, folder).absolute()
         self._index = self.root / "releases"
         self._written: list[OwnFolder] = []
         self._last_seen = 0

@@ -8,7 +8,7 @@ from platebook.functions.labels import normalise_label
 from platebook.operators.cleaning import keep_dated
 from platebook.operators.frames import stack
 from platebook.operators.star import Star
-from platebook.schema import LABEL_DIMENSIONS, MODEL, Dimension
+from platebook.schema import DAILY_GRAIN, FACT_LABELS, LABEL_DIMENSIONS, MODEL, Dimension
 from platebook.settings import DEFAULT_YEARS, YearRange
 from platebook.sources.releases import Draft, ReleaseFolder
 from platebook.streaming.batches import publish_each_batch
@@ -29,22 +29,16 @@ def watch_unknown_members(
     known = stack(
         star[dimension.table].select(*_member(dimension)) for dimension in LABEL_DIMENSIONS
     )
-    members = F.array(*(F.struct(*_member(dimension)) for dimension in LABEL_DIMENSIONS))
     cleaned = {"maker": normalise_label("maker"), "label": normalise_label("label")}
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        sightings = batch.select(
-            F.inline(members),
-            F.lit(1).alias("registrations"),
-            F.col("date_reg").alias("first_day"),
-            F.col("date_reg").alias("last_day"),
-        )
-        unknown = _combine(sightings).withColumns(cleaned).join(known, _MEMBER, "left_anti")
+        unknown = _raw_sightings(batch).withColumns(cleaned).join(known, _MEMBER, "left_anti")
         if UNKNOWN_MEMBERS in draft:
             unknown = unknown.unionByName(draft.read(UNKNOWN_MEMBERS))
         draft.write(UNKNOWN_MEMBERS, _combine(unknown))
 
-    return publish_each_batch(keep_dated(arrivals, years).writeStream, store, update, every)
+    dated = keep_dated(arrivals, years).select(*DAILY_GRAIN)
+    return publish_each_batch(dated.writeStream, store, update, every)
 
 
 def _member(dimension: Dimension) -> list[Column]:
@@ -54,6 +48,22 @@ def _member(dimension: Dimension) -> list[Column]:
     return [part.alias(name) for part, name in zip(parts, _MEMBER)]
 
 
+def _raw_sightings(batch: DataFrame) -> DataFrame:
+    """One row per raw spelling of any dimension, from a single pass over the batch."""
+    sets = [list(dimension.attributes) for dimension in LABEL_DIMENSIONS]
+    members = (
+        F.when(F.grouping(dimension.attributes[-1]) == 0, F.struct(*_member(dimension)))
+        for dimension in LABEL_DIMENSIONS
+    )
+    sightings = batch.groupingSets(sets, *FACT_LABELS).agg(
+        F.coalesce(*members).alias("member"),
+        F.count("*").alias("registrations"),
+        F.min("date_reg").alias("first_day"),
+        F.max("date_reg").alias("last_day"),
+    )
+    return sightings.select("member.*", "registrations", "first_day", "last_day")
+
+
 def _combine(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_MEMBER).agg(
         F.sum("registrations").alias("registrations"),

@@ -51,7 +51,7 @@ def test_star_of_the_small_market(small_market):
     ]
     assert rows(star["dim_colour"]) == list(enumerate(["Black", "Red", "Unknown", "White"], 1))
     fact = rows(star.fact)
-    assert (small_market.source.total, small_market.fact_rows, len(fact)) == (13, 11, 11)
+    assert (small_market.source.total, len(fact)) == (13, 11)
     assert fact[0] == (1, 20190115, 6, 2, 4, 3, 2, 2019)
     assert fact[-1] == (11, 20210228, 3, 2, 4, 1, 1, 2021)
 

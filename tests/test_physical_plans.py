@@ -2,7 +2,7 @@
 
 import pytest
 
-from platebook.queries import cleaning, market, measures, modelling, sign_off, views
+from platebook.queries import cleaning, estimates, market, measures, modelling, sign_off, views
 from tests.support import final_plan
 
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
@@ -43,6 +43,11 @@ def test_the_fact_is_scanned_once_and_never_cross_joined(spark, sample_dir, quer
     assert not any(name in plan for name in SLOW_OPERATORS)
 
 
+def test_a_sample_and_its_totals_come_from_the_same_scan(spark, sample_dir):
+    plan = final_plan(estimates.sampled_market_share(spark, sample_dir))
+    assert plan.count("registrations.parquet") == 1
+
+
 def test_the_calendar_reads_only_the_date_column(spark, sample_dir):
     plan = final_plan(modelling.dim_date(spark, sample_dir))
     assert "ReadSchema: struct<date_reg:string>" in plan
