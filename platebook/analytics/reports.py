@@ -13,7 +13,7 @@ from platebook.analytics.share_measures import focus_share
 from platebook.analytics.time_measures import all_time_measures
 from platebook.functions.labels import fuel_family
 from platebook.operators.filters import Except, Filters, matches, split_filters
-from platebook.operators.numbering import first_rows
+from platebook.operators.numbering import first_rows, with_position
 from platebook.operators.star import Star
 from platebook.operators.summaries import with_percentage
 from platebook.schema import CALENDAR, STATE
@@ -43,8 +43,8 @@ def kpi_cards(star: Star, filters: Filters | None = None) -> DataFrame:
 
 def monthly_trend(star: Star, filters: Filters | None = None) -> DataFrame:
     """Volume per month, with the month's chronological `position`."""
-    position = F.row_number().over(Window.orderBy("month_year_sort")).alias("position")
-    return star.volume(MONTH, filters).select(*MONTH, position, "registrations")
+    months = with_position(star.volume(MONTH, filters), ["month_year_sort"])
+    return months.select(*MONTH, "position", "registrations")
 
 
 def top_makers(star: Star, filters: Filters | None = None, makers: int = 10) -> DataFrame:
@@ -103,9 +103,9 @@ def focus_states(
 
 def colour_mix(star: Star, filters: Filters | None = None, maker: str = FOCUS_MAKER) -> DataFrame:
     """The maker's volume and share per colour."""
-    share = F.try_divide("registrations", F.sum("registrations").over(Window.partitionBy()))
-    volumes = star.volume(["colour"], {**(filters or {}), "maker": maker})
-    return volumes.withColumn("colour_share", share)
+    share = F.try_divide("registrations", F.sum("registrations").over(Window.partitionBy("maker")))
+    volumes = star.volume(["maker", "colour"], {**(filters or {}), "maker": maker})
+    return volumes.withColumn("colour_share", share).drop("maker")
 
 
 def model_trend(

@@ -1,7 +1,7 @@
 """The jobs as commands: load, merge, check, report, export and stream."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +100,7 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
     """Keep a table current while Parquet files arrive."""
     schema = EDITION_SCHEMA if given.job == "editions" else FEED_SCHEMA
     arrivals, store = read_arrivals(spark, given.inbox, schema), ReleaseFolder(spark, given.output)
-    common = {"years": YearRange(*given.years), "every": given.every}
+    common = {"years": given.years, "every": given.every}
     match given.job:
         case "cleaned":
             query = append_cleaned(arrivals, given.output, **common)
@@ -124,7 +124,7 @@ def _landing(spark: SparkSession, given: Namespace) -> LandingFolder:
 
 def _load_options(spark: SparkSession, given: Namespace) -> LoadOptions:
     return LoadOptions(
-        years=YearRange(*given.years),
+        years=given.years,
         grain=Grain(given.grain),
         dry_run=given.dry_run,
         staging=Staging(spark, given.staging) if given.staging else None,
@@ -137,7 +137,15 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
-_YEAR_RANGE = {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST")}
+class _StoreYearRange(Action):
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        try:
+            setattr(namespace, self.dest, YearRange(*values))
+        except ValueError as reason:
+            parser.error(str(reason))
+
+
+_YEAR_RANGE = {"action": _StoreYearRange, "nargs": 2, "type": int, "metavar": ("FIRST", "LAST")}
 _REPEATABLE = {"action": "append", "default": []}
 
 _OPTIONS = {
@@ -147,7 +155,7 @@ _OPTIONS = {
     "--staging": {"help": "folder in which parsed years are kept for later loads"},
     "--refresh-year": {**_REPEATABLE, "type": int, "help": "stage this year again"},
     "--date-format": {**_REPEATABLE, "help": "also read dates of this form, such as dd/MM/yyyy"},
-    "--years": {**_YEAR_RANGE, "default": (DEFAULT_YEARS.first, DEFAULT_YEARS.last)},
+    "--years": {**_YEAR_RANGE, "default": DEFAULT_YEARS, "help": "files to read and days to keep"},
     "--grain": {"choices": [grain.value for grain in Grain], "help": "what a fact row stands for"},
     "--dry-run": {"action": "store_true", "help": "build and check, but write no warehouse table"},
     "--maker": {"default": FOCUS_MAKER, "help": "the focus maker, spelled as stored"},

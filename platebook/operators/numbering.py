@@ -38,8 +38,13 @@ def number_rows(frame: DataFrame, order_by: Ordering, name: str, after: int = 0)
 
 def first_rows(frame: DataFrame, order_by: Ordering, limit: int) -> DataFrame:
     """The first `limit` rows with their `position`. Each task passes on only its own first rows."""
-    leaders = _number_in_one_task(frame.orderBy(*order_by).limit(limit), order_by, "position")
-    return leaders.withColumn("position", F.col("position").cast("int"))
+    return with_position(frame.orderBy(*order_by).limit(limit), order_by)
+
+
+def with_position(few: DataFrame, order_by: Ordering) -> DataFrame:
+    """Add a first column `position` to a frame that is known to have few rows."""
+    numbered = _number_in_one_task(few, order_by, "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def number_as_read(frame: DataFrame, blocks: Sequence[str], name: str) -> DataFrame:

@@ -26,13 +26,18 @@ WITH cut_off AS (
   FROM {flat}
   GROUP BY year
 ), with_prior AS (
-  SELECT year, total, focus, lag(comparable) OVER (ORDER BY year) AS prior_year
-  FROM (SELECT DISTINCT year FROM {calendar}) LEFT JOIN yearly USING (year)
+  SELECT year, max(total) AS total, max(focus) AS focus, max(prior_year) AS prior_year
+  FROM (
+    SELECT stack(2, year, total, focus, NULL, year + 1, NULL, NULL, comparable)
+             AS (year, total, focus, prior_year)
+    FROM yearly
+  )
+  GROUP BY year
 )
 SELECT *,
        try_divide(focus, total) AS focus_share,
        try_divide(zeroifnull(total) - prior_year, prior_year) AS yoy_growth
-FROM with_prior
+FROM (SELECT DISTINCT year FROM {calendar}) LEFT JOIN with_prior USING (year)
 """
 
 

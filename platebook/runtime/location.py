@@ -49,6 +49,13 @@ class Location:
         with closing(self._java("java.io.BufferedReader")(text)) as reader:
             return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
 
+    def ends_with(self, suffix: bytes) -> bool:
+        """Whether these are the file's last bytes."""
+        size = self._file_system.getFileStatus(self._path).getLen()
+        with closing(self._file_system.open(self._path)) as stream:
+            stream.seek(max(size - len(suffix), 0))
+            return stream.readAllBytes() == suffix
+
     def create(self, text: str) -> None:
         """Make a small new file that appears whole or not at all."""
         unfinished = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{uuid4().hex}")

@@ -3,10 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from platebook.errors import UnreadableFileError
+from platebook.errors import RejectedHeaderError, UnreadableFileError
 from platebook.functions.csv_text import has_bad_quotes
 from platebook.operators.conform import Header
 from platebook.runtime.location import Location
@@ -16,45 +17,58 @@ from platebook.sources.yearly import with_source_block
 # Spellings of a missing value, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-# Lines of only tabs or other control characters: Spark's CSV reader drops them as blank.
-_INVISIBLE_FIELD = r"\A *+[\x00-\x20]++\z"
 
-
-def parse_header(line: str | None) -> Header:
-    """The conformed names of a header line. Names may be quoted but hold no commas."""
-    names = line.split(",") if line else []
-    return Header.of(re.sub(r'\A"(.*)"\Z', r"\1", name.strip()) for name in names)
+def header_names(line: str | None) -> list[str]:
+    """The names in a header line. They may be quoted, but hold no commas."""
+    return [re.sub(r'\A\s*"(.*)"\s*\Z', r"\1", name) for name in line.split(",")] if line else []
 
 
 def read_csv(file: Location, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """The source columns of a CSV file, or of a folder of parts with one header, as text.
+    """The source columns of a CSV file, or of a folder of parts with equal headers, as text.
 
-    Values stay untrimmed, missing trailing fields are null and surplus ones are dropped. The
-    lines are checked first, because Spark would parse a torn line into plausible nonsense.
+    Values stay untrimmed, missing trailing fields are null and surplus ones are dropped.
     """
-    spark = file.spark
-    lines = spark.read.text(file.uri)
-    invisible = F.col("value").rlike(_INVISIBLE_FIELD)
-    line_count, torn, garbled, invisible_lines = lines.agg(
-        F.count("*"),
-        F.count_if(has_bad_quotes(F.col("value"))),
-        F.count_if(~F.is_valid_utf8("value")),
-        F.count_if(invisible),
-    ).first()
-    if not line_count:
+    first_lines = (part.first_line() for part in file.children() or [file])
+    header_line = next(filter(None, first_lines), "")
+    lines = with_source_block(file.spark.read.text(file.uri))
+    parts = _inspect_parts(lines, header_line)
+    _require_undamaged(parts)
+    names = header_names(header_line)
+    header = Header.of(names)
+    header.require_usable(file)
+    if strays := [part.part for part in parts if not part.has_header]:
+        raise RejectedHeaderError(f"the parts {strays} of {file} have another header")
+
+    schema = StructType([StructField(name, StringType()) for name in names])
+    scan = file.spark.read.csv(file.uri, schema, header=True, escape='"')
+    fields = with_source_block(scan).toDF(*header.names, "source_block")
+    if any(part.invisible for part in parts):
+        dropped = lines.where(_is_invisible_field()).toDF(header.names[0], "source_block")
+        fields = fields.unionByName(dropped, allowMissingColumns=True)
+    wanted = [name for name in header.names if name in SOURCE_COLUMNS]
+    return fields.select(*wanted, "source_block").replace(["", *null_tokens], None)
+
+
+def _inspect_parts(lines: DataFrame, header_line: str) -> list[Row]:
+    line = F.col("value")
+    findings = lines.groupBy("source_block.part").agg(
+        F.count_if(has_bad_quotes(line)).alias("torn"),
+        F.count_if(~F.is_valid_utf8(line)).alias("garbled"),
+        F.bool_or(_is_invisible_field()).alias("invisible"),
+        F.bool_or(line == header_line).alias("has_header"),
+    )
+    return findings.collect()
+
+
+def _require_undamaged(parts: list[Row]) -> None:
+    """Spark would parse a torn line into plausible nonsense, so one condemns the whole file."""
+    if not parts:
         raise UnreadableFileError("the file is empty")
+    torn, garbled = sum(part.torn for part in parts), sum(part.garbled for part in parts)
     if torn or garbled:
         raise UnreadableFileError(f"{torn} lines are badly quoted and {garbled} are not UTF-8")
 
-    first_lines = (part.first_line() for part in file.children() or [file])
-    header = parse_header(next(filter(None, first_lines), None))
-    header.require_usable(file)
-    schema = ", ".join(f"field_{place} STRING" for place in range(len(header.names)))
-    fields = with_source_block(spark.read.csv(file.uri, schema, header=True, escape='"'))
-    if invisible_lines:
-        dropped = with_source_block(lines).where(invisible).withColumnRenamed("value", "field_0")
-        fields = fields.unionByName(dropped, allowMissingColumns=True)
 
-    bound = {f"field_{place}": name for place, name in enumerate(header.names)}
-    wanted = [f"{field} AS {name}" for field, name in bound.items() if name in SOURCE_COLUMNS]
-    return fields.selectExpr(*wanted, "source_block").replace(["", *null_tokens], None)
+def _is_invisible_field() -> Column:
+    """A line of tabs or other control characters is a row, but Spark's CSV reader drops it."""
+    return F.col("value").rlike(r"\A *+[\x00-\x20]++\z")

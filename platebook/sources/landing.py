@@ -13,6 +13,9 @@ from platebook.sources.yearly import YearlySource, with_source_block
 
 _FILE_PREFIX = "cars_"
 
+# The last bytes of a plain and of an encrypted Parquet file.
+_PARQUET_END_MARKS = (b"PAR1", b"PARE")
+
 
 def file_name(year: int, file_format: str) -> str:
     return f"{_FILE_PREFIX}{year}.{file_format}"
@@ -20,6 +23,8 @@ def file_name(year: int, file_format: str) -> str:
 
 def read_parquet(file: Location) -> DataFrame:
     """A Parquet file or folder with its own schema. Every part's footer has to be readable."""
+    if not file.is_folder() and not any(map(file.ends_with, _PARQUET_END_MARKS)):
+        raise UnreadableFileError("the file is cut short")
     return with_source_block(file.spark.read.parquet(file.uri, mergeSchema=True))
 
 

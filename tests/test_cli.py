@@ -1,6 +1,7 @@
 """The commands, run in the order in which a team would use them."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from platebook.cli import main
 from platebook.schema import FACT, FEED_SCHEMA
@@ -32,6 +33,12 @@ def test_load_merge_check_and_report(spark, tmp_path, capsys):
     assert rows(makers) == [(1, "Tavrino", 2), (2, "Okkaro", 1)]
 
 
+def test_a_reversed_year_range_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main(["load", "--landing", "in", "--warehouse", "out", "--years", "2026", "2019"])
+    assert "2026-2019 is not a range" in capsys.readouterr().err
+
+
 def test_check_fails_on_repeated_keys(spark, small_market, tmp_path, capsys):
     fact = small_market.star.fact
     Warehouse(spark, tmp_path).replace(small_market.star.with_table(FACT, fact.union(fact)))

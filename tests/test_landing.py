@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from platebook.errors import NoDataError, RejectedHeaderError
+from platebook.operators.conform import Header
 from platebook.plans.build import build_star
 from platebook.quality.source_checks import header_verdicts
 from platebook.schema import SOURCE_COLUMNS
 from platebook.settings import Grain
-from platebook.sources.csv_files import parse_header
+from platebook.sources.csv_files import header_names
 from platebook.sources.landing import LandingFolder
 from platebook.sources.staging import Staging
 from tests.awkward_data import HEADERS
@@ -73,7 +74,7 @@ def test_the_delivery_report_has_a_row_for_every_year(folder, landing):
     (folder / "cars_2020.parquet").write_bytes(b"PAR1 cut short")
     assert rows(landing.read([2019, 2020, 2021]).report()) == [
         (2019, "parquet", "read", 2, ""),
-        (2020, "csv", "read", 3, "parquet file unusable: CANNOT_READ_FILE_FOOTER"),
+        (2020, "csv", "read", 3, "parquet file unusable: the file is cut short"),
         (2021, None, "skipped", 0, "no parquet file; no csv file"),
     ]
 
@@ -109,6 +110,18 @@ def test_csv_fields_are_bound_by_name_and_left_untouched(folder, landing):
     ]
 
 
+def test_one_bad_part_spoils_a_folder(folder, landing):
+    parquet, csv = folder / "cars_2019.parquet", folder / "cars_2019.csv"
+    for parts, file_format in ((parquet, "parquet"), (csv, "csv")):
+        parts.mkdir()
+        deliver(parts, 2019, file_format, f"from {file_format}")
+    (parquet / "more.parquet").write_bytes(b"PAR1 cut short")
+    assert taken(landing.read([2019])) == [(2019, "csv", "read", "from csv")]
+    (csv / "more.csv").write_text("state,model,maker,date_reg\ns,m,a,2019-01-01\n")
+    with pytest.raises(RejectedHeaderError, match="more.csv"):
+        landing.read([2019])
+
+
 def test_nanosecond_timestamps_from_pandas_are_read(folder, landing):
     moments = pd.to_datetime(["2019-03-04 23:59:59.999999999", None])
     cars = pd.DataFrame({"date": moments, "maker": "a", "model": "m", "state": "s"})
@@ -120,7 +133,7 @@ def test_header_report_agrees_with_the_reader(spark):
     files = [(year, "csv", header) for year, header in HEADERS.items()]
     listed = frame(spark, files, "file_year INT, file_format STRING, header_line STRING")
     for verdict in header_verdicts(listed).collect():
-        header = parse_header(HEADERS[verdict.file_year])
+        header = Header.of(header_names(HEADERS[verdict.file_year]))
         assert verdict.column_names == ",".join(header.names)
         assert verdict.accepted == (not header.missing and not header.repeated)
 
