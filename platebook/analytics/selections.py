@@ -1,4 +1,4 @@
-"""The measures for many saved report selections in one pass over the fact.
+"""The measures for any number of saved report selections in two passes over the fact.
 
 A selection has a `filter_id`, an inclusive range from `date_from` to `date_to`, and one allowed
 maker, model, state, colour and fuel. Null means no restriction.
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from platebook.functions.dates import prior_period_end, year_earlier
 from platebook.functions.ratios import growth
+from platebook.operators.frames import fits_broadcast
 from platebook.operators.star import Star
 from platebook.operators.summaries import sum_by
 from platebook.runtime.scratch import materialise
-from platebook.schema import FACT, FACT_KEYS, FACT_LABELS
+from platebook.schema import CALENDAR, FACT_KEYS, FACT_LABELS, LABEL_DIMENSIONS
 from platebook.settings import FOCUS_MAKER
 
 _FILTER_COLUMNS = ("date_from", "date_to", *FACT_LABELS)
+_LABEL_KEYS = [dimension.key for dimension in LABEL_DIMENSIONS]
 
 # Labels from the one that usually rules out most fact rows to the one that rules out fewest.
 _BY_SELECTIVITY = ("model", "state", "colour", "maker", "fuel")
@@ -98,9 +100,26 @@ def _volumes(
 def _daily_volumes(star: Star, label_sets: DataFrame) -> DataFrame:
     """`volume` per label set and day.
 
+    Labels are compared once per combination of members in the fact, not once per row. If those
+    combinations are too many to broadcast, the fact is summed first, so that none of them is hot.
+    """
+    matches = materialise(_match_combinations(star, label_sets), "matches")
+    rows = star.fact if fits_broadcast(matches) else sum_by(star.fact, FACT_KEYS)
+    return (
+        rows.join(matches, _LABEL_KEYS)
+        .select(F.explode("label_sets").alias("label_set"), CALENDAR.key, "registration_count")
+        .groupBy("label_set", CALENDAR.key)
+        .agg(F.sum("registration_count").alias("volume"))
+        .join(F.broadcast(star.calendar.select(CALENDAR.key, "full_date")), CALENDAR.key)
+    )
+
+
+def _match_combinations(star: Star, label_sets: DataFrame) -> DataFrame:
+    """For each combination of the four label keys in the fact, the `label_sets` that allow it.
+
     Wildcards rule out a plain equi-join. So each label set is filed under its most selective
-    label, a fact row looks under each of its own five labels and under "none", and only the sets
-    found there have their other labels compared. Rows with equal keys are summed beforehand.
+    label, a combination looks under each of its own five labels and under "none", and only the
+    sets found there have their other labels compared.
     """
     anchors = {
         name: F.expr(f"struct({place} AS place, {name} AS label)")
@@ -110,15 +129,16 @@ def _daily_volumes(star: Star, label_sets: DataFrame) -> DataFrame:
     restricted = (F.when(F.isnotnull(name), anchor) for name, anchor in anchors.items())
     filed = label_sets.select(
         "label_set",
-        F.inline(F.array(F.coalesce(*restricted, unrestricted))),
+        F.coalesce(*restricted, unrestricted).alias("anchor"),
         *(F.col(name).alias(f"wanted_{name}") for name in FACT_LABELS),
     )
-    cells = star.with_table(FACT, sum_by(star.fact, FACT_KEYS))
-    rows = cells.labelled(["full_date", *FACT_LABELS])
+    combinations = star.fact.select(_LABEL_KEYS).distinct()
+    for dimension, table in star.label_dimensions().items():
+        combinations = combinations.join(table, dimension.key)
     return (
-        rows.select("*", F.inline(F.array(*anchors.values(), unrestricted)))
-        .join(filed, ["place", "label"])
+        combinations.withColumn("anchor", F.explode(F.array(*anchors.values(), unrestricted)))
+        .join(filed, "anchor")
         .where(" AND ".join(f"(wanted_{name} = {name}) IS NOT FALSE" for name in FACT_LABELS))
-        .groupBy("label_set", "full_date")
-        .agg(F.sum("registration_count").alias("volume"))
+        .groupBy(_LABEL_KEYS)
+        .agg(F.collect_list("label_set").alias("label_sets"))
     )

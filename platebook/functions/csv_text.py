@@ -24,5 +24,16 @@ def field_count(line: Column) -> Column:
     return F.octet_length(rest) - F.octet_length(F.replace(rest, F.lit(","))) + 1
 
 
+def split_fields(line: Column) -> Column:
+    """The values of a soundly quoted line."""
+    texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_FIELD}|[^,]*+),"))
+    return F.transform(texts, _unquoted)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _without_quoted_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)

@@ -30,6 +30,9 @@ TRUSTED_VOLUME = 20
 # Pulls a month's seasonal effect towards none, as that fraction of one more year would.
 SEASON_DAMPING = 0.25
 
+# Added to the variance of the months, which flattens the slope of a history too short to show one.
+SLOPE_DAMPING = 12
+
 # A month is learned from only if the market's volume is within these multiples of its neighbours'.
 PLAUSIBLE = (0.5, 2.5)
 
@@ -119,8 +122,7 @@ def _fit_market(totals: np.ndarray) -> _Market:
     weights = delivered * 0.5 ** ((month[delivered].max() - month).clip(0) / HALF_LIFE)
     weights /= weights.sum()
     centre = weights @ month
-    # The added month squared flattens the slope of a history too short to show one.
-    spread = weights @ (month - centre) ** 2 + HORIZON
+    spread = weights @ (month - centre) ** 2 + SLOPE_DAMPING
     level_weights = weights / season[month % 12]
     slope_weights = level_weights * (month - centre) / spread
     growth = float(slope_weights @ totals / (level_weights @ totals))

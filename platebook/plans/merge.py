@@ -15,7 +15,7 @@ from platebook.plans.load import LoadOptions, read_source
 from platebook.quality.gates import require_reconciled, require_resolved, require_unique
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
-from platebook.schema import CALENDAR, FACT_KEYS, Dimension
+from platebook.schema import CALENDAR, FACT, FACT_KEYS, Dimension
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 from platebook.sources.releases import ReleaseFolder
 from platebook.sources.warehouse import Warehouse
@@ -35,8 +35,9 @@ def merge_years(
     """
     if options.grain is not Grain.ROLLED_UP:
         raise ValueError("years are merged at the rolled-up grain")
-    spark, stored = warehouse.spark, warehouse.star()
-    kept_years = sorted(set(warehouse.years()) - {UNDATED_YEAR, *options.years})
+    spark, release = warehouse.spark, warehouse.releases.current()
+    stored = Star(release.read)
+    kept_years = sorted(set(release.partitions(FACT)) - {UNDATED_YEAR, *options.years})
     kept = stored.fact.where(F.col("year").isin(kept_years))
     new, greatest_key = run_together(
         spark,
@@ -62,7 +63,7 @@ def merge_years(
     require_reconciled(fact, new.total)
     added = Star.of(fact, {CALENDAR: calendar} | dimensions)
     if not options.dry_run:
-        warehouse.replace(added, keep_years=kept_years)
+        warehouse.replace(added, based_on=release, keep_years=kept_years)
     return added
 
 

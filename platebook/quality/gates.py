@@ -63,7 +63,7 @@ def reconcile_by_year(dated: DataFrame, keyed_by_basis: Mapping[str, DataFrame])
     kept = stack(
         keyed.groupBy(year).agg(
             F.lit(basis).alias("basis"),
-            F.count_if(resolved).alias("fact_rows"),
+            F.count_if(F.expr(resolved)).alias("fact_rows"),
             _volume(resolved).alias("fact_total"),
         )
         for basis, keyed in keyed_by_basis.items()

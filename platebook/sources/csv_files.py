@@ -3,12 +3,12 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from platebook.errors import RejectedHeaderError, UnreadableFileError
-from platebook.functions.csv_text import has_bad_quotes
+from platebook.functions.csv_text import has_bad_quotes, is_blank, split_fields
 from platebook.operators.conform import Header
 from platebook.runtime.location import Location
 from platebook.schema import SOURCE_COLUMNS
@@ -17,6 +17,9 @@ from platebook.sources.yearly import with_source_block
 # Spellings of a missing value, besides the empty field.
 NULL_TOKENS = ("NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
+# Spark's CSV reader loses NUL characters, and drops a line of tabs as if it were blank.
+_ALTERED_BY_SPARK = r"\A(?:[^\x00]*+\x00| *+[\x00-\x20]++\z)"
+
 
 def header_names(line: str | None) -> list[str]:
     """The names in a header line. They may be quoted, but hold no commas."""
@@ -39,12 +42,12 @@ def read_csv(file: Location, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFr
     if strays := [part.part for part in parts if not part.has_header]:
         raise RejectedHeaderError(f"the parts {strays} of {file} have another header")
 
-    schema = StructType([StructField(name, StringType()) for name in names])
-    scan = file.spark.read.csv(file.uri, schema, header=True, escape='"')
-    fields = with_source_block(scan).toDF(*header.names, "source_block")
-    if any(part.invisible for part in parts):
-        dropped = lines.where(_is_invisible_field()).toDF(header.names[0], "source_block")
-        fields = fields.unionByName(dropped, allowMissingColumns=True)
+    if any(part.needs_exact_split for part in parts):
+        split = _split_exactly(lines, header_line, len(names))
+    else:
+        schema = StructType([StructField(name, StringType()) for name in names])
+        split = with_source_block(file.spark.read.csv(file.uri, schema, header=True, escape='"'))
+    fields = split.toDF(*header.names, "source_block")
     wanted = [name for name in header.names if name in SOURCE_COLUMNS]
     return fields.select(*wanted, "source_block").replace(["", *null_tokens], None)
 
@@ -54,7 +57,7 @@ def _inspect_parts(lines: DataFrame, header_line: str) -> list[Row]:
     findings = lines.groupBy("source_block.part").agg(
         F.count_if(has_bad_quotes(line)).alias("torn"),
         F.count_if(~F.is_valid_utf8(line)).alias("garbled"),
-        F.bool_or(_is_invisible_field()).alias("invisible"),
+        F.bool_or(line.rlike(_ALTERED_BY_SPARK)).alias("needs_exact_split"),
         F.bool_or(line == header_line).alias("has_header"),
     )
     return findings.collect()
@@ -69,6 +72,13 @@ def _require_undamaged(parts: list[Row]) -> None:
         raise UnreadableFileError(f"{torn} lines are badly quoted and {garbled} are not UTF-8")
 
 
-def _is_invisible_field() -> Column:
-    """A line of tabs or other control characters is a row, but Spark's CSV reader drops it."""
-    return F.col("value").rlike(r"\A *+[\x00-\x20]++\z")
+def _split_exactly(lines: DataFrame, header_line: str, width: int) -> DataFrame:
+    """The slower way to the fields, for a file with lines that Spark's reader would alter."""
+    line = F.col("value")
+    copy = F.row_number().over(Window.partitionBy("source_block").orderBy(line))
+    like_header = lines.where(line == header_line).withColumn("copy", copy)
+    repeats = like_header.where("copy > 1 OR source_block.start > 0").drop("copy")
+    body = lines.where((line != header_line) & ~is_blank(line)).union(repeats)
+    return body.withColumn("fields", split_fields(line)).select(
+        *(F.get("fields", place) for place in range(width)), "source_block"
+    )

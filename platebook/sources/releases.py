@@ -6,8 +6,6 @@ names the folders that are now current:
 
     <folder>/<table>/release=<id>/[year=2024/]part-...parquet
     <folder>/releases/0000000007.json
-
-One job at a time may write to a folder; a second one fails when it tries to publish.
 """
 
 from __future__ import annotations
@@ -118,10 +116,14 @@ class ReleaseFolder:
         return self.current().read(table)
 
     @contextmanager
-    def publish(self, **notes: object) -> Iterator[Draft]:
-        """Write tables in a `with` block; readers see them only when it ends without an error."""
-        current = self.current()
-        draft = Draft(self.root, current.number + 1, current.tables, current.notes | notes)
+    def publish(self, based_on: Release | None = None, **notes: object) -> Iterator[Draft]:
+        """Write tables in a `with` block; readers see them only when it ends without an error.
+
+        Raises `FileExistsError` if another job has published since the block began, or since the
+        release `based_on` from which the new tables were derived.
+        """
+        base = based_on or self.current()
+        draft = Draft(self.root, base.number + 1, dict(base.tables), base.notes | notes)
         try:
             yield draft
         except Exception:

@@ -7,12 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from platebook.functions.dates import month_key
 from platebook.functions.ratios import percent
 from platebook.operators.cleaning import clean
+from platebook.runtime.session import sql_settings
 from platebook.settings import DEFAULT_YEARS, FOCUS_MAKER, YearRange
 from platebook.sources.releases import Draft, ReleaseFolder
 from platebook.streaming.batches import publish_each_batch
 
 FOCUS_SHARE = "focus_share"
 
+# Every state partition writes files in every batch, and a stream keeps the number that it first
+# started with. A large cluster's default would be far too many for a few thousand counters.
+STATE_PARTITIONS = 8
+
 
 def keep_focus_share(
     arrivals: DataFrame,
@@ -44,4 +49,6 @@ def keep_focus_share(
     def update(current: DataFrame, draft: Draft) -> None:
         draft.write(FOCUS_SHARE, current.withColumns(figures))
 
-    return publish_each_batch(counts.writeStream.outputMode("complete"), store, update, every)
+    few_partitions = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+    with sql_settings(arrivals.sparkSession, few_partitions):
+        return publish_each_batch(counts.writeStream.outputMode("complete"), store, update, every)

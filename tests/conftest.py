@@ -1,12 +1,13 @@
 """One local session for all tests, and the tables that several of them share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from platebook.plans.build import build_star
-from platebook.runtime.session import build_session
+from platebook.runtime.session import build_session, sql_settings
 from tests.awkward_data import write_awkward_tables
 from tests.small_market import SMALL_MARKET, SMALL_MARKET_YEARS
 from tests.support import feed
@@ -15,6 +16,8 @@ from tests.support import feed
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # Four cores, and a second attempt for a task that fails.
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -52,16 +55,8 @@ def small_market(spark):
 @pytest.fixture
 def session_settings(spark):
     """Changes SQL settings for one test."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(sql_settings(spark, settings))
 
 
 @pytest.fixture

@@ -1,6 +1,10 @@
 """Reading and staging yearly files. The damaged files are made up for these tests."""
 
+import csv
+import random
 import shutil
+from collections import Counter
+from contextlib import suppress
 
 import pandas as pd
 import pytest
@@ -16,7 +20,7 @@ from platebook.sources.csv_files import header_names
 from platebook.sources.landing import LandingFolder
 from platebook.sources.staging import Staging
 from tests.awkward_data import HEADERS
-from tests.support import frame, rows
+from tests.support import counted, frame, rows
 
 
 @pytest.fixture
@@ -110,14 +114,28 @@ def test_csv_fields_are_bound_by_name_and_left_untouched(folder, landing):
     ]
 
 
+@pytest.mark.parametrize("controls", ["", "\t\0"], ids=["printable", "control characters"])
+def test_random_sound_lines_are_split_as_by_a_strict_reader(folder, landing, controls):
+    chance, lines, expected = random.Random(4), ["date,maker,model,state"], Counter()
+    for _ in range(20_000):
+        line = "".join(chance.choices('a ,,""\\#\'é' + controls, k=chance.randint(1, 12)))
+        with suppress(csv.Error):
+            fields = [field or None for field in next(csv.reader([line], strict=True))]
+            lines.append(line)
+            expected[tuple(fields + [None] * 3)[:4]] += bool(line.strip(" "))
+    (folder / "cars_2019.csv").write_text("\n".join(lines))
+    read = landing.read([2019]).rows()
+    assert counted(read, "date_reg", "maker", "model", "state") == expected
+
+
 def test_one_bad_part_spoils_a_folder(folder, landing):
-    parquet, csv = folder / "cars_2019.parquet", folder / "cars_2019.csv"
-    for parts, file_format in ((parquet, "parquet"), (csv, "csv")):
+    for file_format in ("parquet", "csv"):
+        parts = folder / f"cars_2019.{file_format}"
         parts.mkdir()
         deliver(parts, 2019, file_format, f"from {file_format}")
-    (parquet / "more.parquet").write_bytes(b"PAR1 cut short")
+    (folder / "cars_2019.parquet/more.parquet").write_bytes(b"PAR1 cut short")
     assert taken(landing.read([2019])) == [(2019, "csv", "read", "from csv")]
-    (csv / "more.csv").write_text("state,model,maker,date_reg\ns,m,a,2019-01-01\n")
+    (folder / "cars_2019.csv/more.csv").write_text("state,model,maker,date_reg\ns,m,a,2019-01-01\n")
     with pytest.raises(RejectedHeaderError, match="more.csv"):
         landing.read([2019])
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from platebook.errors import NoDataError, QualityGateError, RejectedHeaderError
@@ -61,6 +62,17 @@ def test_large_inputs_in_any_order_give_the_same_star(spark, small_market, as_if
     assert contents(build.build_star(raw, SMALL_MARKET_YEARS).star) == contents(small_market.star)
 
 
+def test_retried_tasks_neither_lose_nor_double_rows(spark, small_market):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made to fail by this test")
+
+    raw = feed(spark, SMALL_MARKET)
+    flaky = raw.mapInArrow(fail_after_first_attempt, raw.schema)
+    assert contents(build.build_star(flaky, SMALL_MARKET_YEARS).star) == contents(small_market.star)
+
+
 def test_both_grains_hold_the_same_counts(spark, small_market):
     built = build.build_star(feed(spark, SMALL_MARKET), SMALL_MARKET_YEARS, Grain.TRANSACTION)
     rolled_up = rows(small_market.star.fact, *FACT_KEYS, "registration_count")
@@ -138,6 +150,20 @@ def test_merge_replaces_its_years_and_copies_no_others(spark, warehouse):
     assert contents(warehouse.star()) == contents(merged)
 
 
+def test_a_merge_is_refused_if_a_load_has_renumbered_the_keys_meanwhile(spark, warehouse):
+    reloaded = build.build_star(feed(spark, [car("2019-01-01")])).star
+
+    class OvertakenSource(YearlyTables):
+        def rows(self, years):
+            warehouse.replace(reloaded)
+            return super().rows(years)
+
+    source = OvertakenSource(feed(spark, [car("2021-01-01")]))
+    with pytest.raises(FileExistsError):
+        merge_years(source, warehouse, LoadOptions(YearRange(2021, 2021)))
+    assert contents(warehouse.star()) == contents(reloaded)
+
+
 def test_upserting_members_twice_adds_nothing_and_checks_uniqueness(spark, small_market, tmp_path):
     store, star = ReleaseFolder(spark, tmp_path), small_market.star
     new = feed(spark, [car("2022-01-01", model="PELLIX")])

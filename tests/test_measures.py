@@ -9,10 +9,11 @@ import pytest
 from platebook.analytics import reports, share_measures, time_measures
 from platebook.analytics.views import run_view
 from platebook.operators.filters import Between, Except
+from platebook.queries import measures
 from platebook.queries.sql_parts import WHOLE_STAR_SQL
 from platebook.schema import CALENDAR, FACT, FACT_COLUMNS
 from platebook.sources.tables import read_star
-from tests.support import rows, run_sql
+from tests.support import assert_matches_sql, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +131,11 @@ def test_oversized_dimensions_give_the_same_volumes(star, flat, as_if_large):
     assert rows(share_measures.total(star, by, filters)) == expected
 
 
+def test_saved_selections_need_no_broadcast(spark, awkward_dir, as_if_large):
+    result = measures.filtered_share_measures(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, measures.FILTERED_SHARE_MEASURES_SQL)
+
+
 def test_a_misspelled_attribute_is_refused(star):
     with pytest.raises(ValueError, match="color"):
         share_measures.total(star, ["year"], {"color": "White"})

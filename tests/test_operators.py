@@ -12,11 +12,12 @@ from platebook.operators.cleaning import clean, count_cleaned
 from platebook.operators.components import component_roots
 from platebook.operators.conform import conform, rewrite_dates
 from platebook.operators.dimensions import build_calendar, extend_calendar, extend_dimensions
+from platebook.operators.editions import supersede
 from platebook.operators.fact import cluster_by_year
 from platebook.operators.numbering import first_rows, number_rows
 from platebook.operators.spellings import Spellings
 from platebook.operators.summaries import sum_by_each
-from platebook.schema import DAILY_GRAIN, STATE
+from platebook.schema import DAILY_GRAIN, EDITION_SCHEMA, STATE
 from tests.small_market import SMALL_MARKET
 from tests.support import car, counted, feed, frame, rows
 
@@ -71,6 +72,13 @@ def test_counting_spellings_first_equals_cleaning_first(spark):
     assert counts == counted(clean(raw), *DAILY_GRAIN)
 
 
+def test_the_newest_edition_supersedes_only_its_own_year(spark):
+    issued = [(2020, date(2021, month, 1), *car(f"2020-0{month}-01")[1:]) for month in (5, 3)]
+    first = feed(spark, [car("2019-01-01"), car("2020-01-01")])
+    current = supersede(first, frame(spark, issued, EDITION_SCHEMA))
+    assert rows(current, "date_reg") == [("2019-01-01",), ("2020-05-01",)]
+
+
 def test_numbers_are_dense_although_one_day_holds_most_rows(spark, as_if_large):
     pairs = [(5 if item % 4 else item, item) for item in range(4_000)]
     shuffled = frame(spark, pairs, "day INT, item INT").repartition(7)

@@ -28,8 +28,6 @@ def test_row_by_row_jobs_shuffle_nothing(spark, sample_dir, query):
         views.dq_checks,
         measures.measure_focus,
         measures.daily_time_measures,
-        measures.filtered_share_measures,
-        measures.filtered_time_measures,
         market.slicer_totals,
         market.share_shift_findings,
         sign_off.orphan_keys,
@@ -43,6 +41,16 @@ def test_the_fact_is_scanned_once_and_never_cross_joined(spark, sample_dir, quer
     assert not any(name in plan for name in SLOW_OPERATORS)
 
 
+@pytest.mark.parametrize(
+    "query", [measures.filtered_share_measures, measures.filtered_time_measures]
+)
+def test_saved_selections_meet_the_fact_in_a_broadcast_join(spark, sample_dir, query):
+    plan = final_plan(query(spark, sample_dir))
+    assert plan.count("wh_fact.parquet") == 1
+    assert "BroadcastHashJoin [model_key" in plan
+    assert not any(name in plan for name in ("registration_key", *SLOW_OPERATORS))
+
+
 def test_a_sample_and_its_totals_come_from_the_same_scan(spark, sample_dir):
     plan = final_plan(estimates.sampled_market_share(spark, sample_dir))
     assert plan.count("registrations.parquet") == 1
