@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from platebook.operators.cleaning import clean, count_by_labels, count_cleaned, keep_dated
 from platebook.operators.star import Star
+from platebook.operators.summaries import sum_by
 from platebook.runtime.scratch import materialise
-from platebook.schema import DAILY_GRAIN, MODEL
+from platebook.schema import CALENDAR, DAILY_GRAIN, FACT, MODEL, STATE
 from platebook.settings import DEFAULT_YEARS, YearRange
 
 # 2^14 registers give a relative standard error of about 0.8%.
@@ -76,8 +77,9 @@ def sampled_maker_shares(
 
 def daily_volume_quantiles(star: Star, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """Per year and state, quantiles of what one model registers on a day on which it has volume."""
-    model_days = star.volume(["year", "full_date", "state", *MODEL.attributes])
-    values = F.percentile_approx("registrations", list(quantiles.values()), QUANTILE_ACCURACY)
+    daily = sum_by(star.fact, [CALENDAR.key, STATE.key, MODEL.key])
+    model_days = star.with_table(FACT, daily).labelled(["year", "state", "model"])
+    values = F.percentile_approx("registration_count", list(quantiles.values()), QUANTILE_ACCURACY)
     sketched = model_days.groupBy("year", "state").agg(
         F.count("*").alias("model_days"), values.alias("at")
     )

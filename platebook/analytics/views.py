@@ -62,17 +62,15 @@ FROM with_prior
 """
 
 _STATE_PENETRATION = f"""
-WITH makers AS (
-  SELECT model_key, maker = {{focus_maker}} AS is_focus FROM {{dim_model}}
+WITH by_model AS (
+  SELECT days.year, state_key, model_key, sum(registration_count) AS volume
+  FROM {{fact_registration}} JOIN {{dim_date}} AS days USING (date_key)
+  GROUP BY ALL
 ), by_state AS (
-  SELECT days.year, state,
-         sum(registration_count) AS total_registrations,
-         zeroifnull(sum(registration_count) FILTER (WHERE is_focus)) AS focus_registrations
-  FROM {{fact_registration}}
-  JOIN {{dim_date}} AS days USING (date_key)
-  JOIN {{dim_state}} USING (state_key)
-  JOIN makers USING (model_key)
-  GROUP BY days.year, state
+  SELECT year, state, sum(volume) AS total_registrations,
+         zeroifnull(sum(volume) FILTER (WHERE maker = {{focus_maker}})) AS focus_registrations
+  FROM by_model JOIN {{dim_state}} USING (state_key) JOIN {{dim_model}} USING (model_key)
+  GROUP BY year, state
 )
 SELECT *, {percent_sql("focus_registrations", "total_registrations")} AS focus_share_pct
 FROM by_state

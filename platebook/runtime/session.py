@@ -14,6 +14,14 @@ SQL_DEFAULTS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
+LOCAL_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # On small data, compiling generated code is a tenth of the time; these let steps share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -27,8 +35,7 @@ def build_session(
     if local_cores is not None:
         conf.setMaster(f"local[{local_cores}]")
         conf.set("spark.sql.shuffle.partitions", str(local_cores))
-        conf.set("spark.ui.enabled", "false")
-        conf.set("spark.ui.showConsoleProgress", "false")
+        conf.setAll(list(LOCAL_DEFAULTS.items()))
     conf.setAll(list((settings or {}).items()))
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
