@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platebook.operators.filters import Filters, matches, split_filters
 from platebook.operators.frames import fits_broadcast
+from platebook.operators.summaries import sum_by
 from platebook.schema import (
     CALENDAR,
     DIMENSIONS,
@@ -30,6 +31,7 @@ class Star:
 
     @classmethod
     def of(cls, fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> Star:
+        """A star of frames that are already at hand."""
         tables = {dimension.table: table for dimension, table in dimensions.items()}
         return cls((tables | {FACT: fact}).__getitem__)
 
@@ -45,6 +47,7 @@ class Star:
         return self[CALENDAR.table]
 
     def label_dimensions(self) -> dict[Dimension, DataFrame]:
+        """The model, state, colour and fuel tables."""
         return {dimension: self[dimension.table] for dimension in LABEL_DIMENSIONS}
 
     def with_table(self, table: str, frame: DataFrame) -> Star:
@@ -82,9 +85,7 @@ class Star:
                 rows = rows.join(F.broadcast(table), _join_columns(rows, dimension))
         if oversized:
             carried = [name for name in attributes if name in rows.columns]
-            rows = rows.groupBy(*carried, *(dimension.key for dimension in oversized)).agg(
-                F.sum("registration_count").alias("registration_count")
-            )
+            rows = sum_by(rows, [*carried, *(dimension.key for dimension in oversized)])
         for dimension in oversized:
             rows = rows.join(tables[dimension], _join_columns(rows, dimension))
         return rows.select(*attributes, "registration_count")

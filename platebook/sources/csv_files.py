@@ -55,7 +55,7 @@ def read_csv(file: Location, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFr
 def _inspect_parts(lines: DataFrame, header_line: str) -> list[Row]:
     line = F.col("value")
     findings = lines.groupBy("source_block.part").agg(
-        F.count_if(has_bad_quotes(line)).alias("torn"),
+        F.count_if((line != header_line) & has_bad_quotes(line)).alias("torn"),
         F.count_if(~F.is_valid_utf8(line)).alias("garbled"),
         F.bool_or(line.rlike(_ALTERED_BY_SPARK)).alias("needs_exact_split"),
         F.bool_or(line == header_line).alias("has_header"),

@@ -54,6 +54,7 @@ class Release:
         return any(folder.uri.startswith(written.uri) for folder in in_use)
 
     def read(self, table: str) -> DataFrame:
+        """The table as this release has it; later releases do not change the result."""
         spark, schema = self.root.spark, self.schema(table)
         folders = [folder.uri for folder in self.folders(table)]
         if not folders:
@@ -113,6 +114,7 @@ class ReleaseFolder:
         return next(iter(self._latest(1)), Release(self.root))
 
     def read(self, table: str) -> DataFrame:
+        """The table as it was last published."""
         return self.current().read(table)
 
     @contextmanager
@@ -135,7 +137,10 @@ class ReleaseFolder:
         self._written += draft.written
 
     def unused_folders(self, keep_releases: int = 2) -> list[str]:
-        """The folders that none of the latest releases needs, for a retention job to remove."""
+        """The folders that none of the latest releases needs, for a retention job to remove.
+
+        Ask only while no job is writing, because an unfinished release's folders are listed too.
+        """
         releases = self._latest(keep_releases)
         tables = (child for child in self.root.children() if child.name != self._index.name)
         written = (folder for table in tables for folder in table.children())

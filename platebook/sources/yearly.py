@@ -38,6 +38,7 @@ class YearOutcome:
     problems: list[str] = field(default_factory=list)
 
     def columns(self) -> list[Column]:
+        """The year, format and action as constant columns."""
         return [
             F.lit(self.year).alias("file_year"),
             F.lit(self.file_format).cast("string").alias("file_format"),
@@ -57,6 +58,7 @@ class Delivery:
         return [outcome for outcome in self.outcomes if outcome.rows is not None]
 
     def require_a_year(self) -> Delivery:
+        """Raise, with every year's problems, if all years were skipped."""
         if not self.taken:
             reasons = {outcome.year: outcome.problems for outcome in self.outcomes}
             raise NoDataError(f"no year could be read: {reasons}")

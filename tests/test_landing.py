@@ -99,7 +99,7 @@ def test_only_a_taken_file_can_fail_for_its_header(spark, folder, landing):
 
 def test_csv_fields_are_bound_by_name_and_left_untouched(folder, landing):
     lines = [
-        '\N{BYTE ORDER MARK}"STATE", Maker ,office,model,Date',
+        '\N{BYTE ORDER MARK}"STATE", "Maker" ,"office" ,model,Date',
         ' s ,"a, ""b""",x,17" m\\,2019-01-02,surplus',
         "",
         "   ",
