@@ -1,4 +1,4 @@
-"""Days on which a maker's or a state's volume departs from its own learned pattern.
+"""Days on which a maker's, a state's or the market's volume departs from its learned pattern.
 
 A day's expected volume is a slowly moving level times factors for its weekday, its month and the
 rush at a month's end. Registrations come in batches, so a day is judged against a negative
@@ -11,11 +11,12 @@ from datetime import date
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platebook.operators.frames import stack
 from platebook.operators.star import Star
-
-SUBJECTS = ("maker", "state")
+from platebook.operators.summaries import sum_by_each
+from platebook.schema import CALENDAR, FACT, MODEL, STATE
 
 # Scores read like standard deviations; a healthy day passes this one about once in a million.
 THRESHOLD = 5.0
@@ -28,7 +29,7 @@ ORDINARY_VARIATION = 0.05
 
 # Each factor is pulled towards 1 with the weight of this many registrations.
 _FACTOR_PRIOR = 10.0
-_LEARNING_PASSES = 4
+_MAX_LEARNING_PASSES = 10
 
 _SCHEMA = (
     "subject STRING, member STRING, full_date DATE, registrations BIGINT, "
@@ -37,24 +38,41 @@ _SCHEMA = (
 
 
 def unusual_days(star: Star, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per flagged maker or state and day, with its volume, `expected` volume and `score`.
+    """One row per flagged series and day, with its volume, `expected` volume and `score`.
 
     `finding` is `spike` (such as a file delivered twice), `dip` (a partial delivery) or `silent`
     (a missing one). Days without any volume are scored together with the whole run they are part
     of, so that a gap shows in a small series too.
     """
     _, last_day = star.calendar_span()
-    series = stack(
-        star.volume([subject, "full_date"]).selectExpr(
-            f"'{subject}' AS subject", f"{subject} AS member", "full_date", "registrations"
-        )
-        for subject in SUBJECTS
-    )
 
     def flag(observed: pd.DataFrame) -> pd.DataFrame:
         return _flag_series(observed, last_day, threshold)
 
-    return series.groupBy("subject", "member").applyInPandas(flag, _SCHEMA)
+    return _daily_series(star).groupBy("subject", "member").applyInPandas(flag, _SCHEMA)
+
+
+def _daily_series(star: Star) -> DataFrame:
+    """Daily volumes of every maker, every state and the market, from one scan of the fact.
+
+    A fault that hits all makers and states alike may be too weak in each, but shows in the market.
+    """
+    groupings = [(CALENDAR.key, MODEL.key), (CALENDAR.key, STATE.key)]
+    by_model, by_state = (
+        star.with_table(FACT, sums) for sums in sum_by_each(star.fact, groupings).values()
+    )
+    volumes = {
+        "maker": by_model.volume(["maker", "full_date"]),
+        "state": by_state.volume(["state", "full_date"]),
+        "market": by_state.volume(["full_date"]).withColumn("market", F.lit("All")),
+    }
+    series = stack(
+        days.withColumnRenamed(subject, "member").withColumn("subject", F.lit(subject))
+        for subject, days in volumes.items()
+    )
+    # The series are few bytes but much work, so they are spread over all cores explicitly.
+    cores = star.fact.sparkSession.sparkContext.defaultParallelism
+    return series.repartition(cores, "subject", "member")
 
 
 def _flag_series(observed: pd.DataFrame, last_day: date, threshold: float) -> pd.DataFrame:
@@ -66,13 +84,16 @@ def _flag_series(observed: pd.DataFrame, last_day: date, threshold: float) -> pd
 
     seasons = _seasons(days)
     ordinary = np.ones(len(days), bool)
-    for _ in range(_LEARNING_PASSES):
+    for _ in range(_MAX_LEARNING_PASSES):
         expected = _expected_volume(volume, seasons, ordinary)
         score = _score(volume, expected, ordinary)
         flagged = np.abs(score) >= threshold
-        if (flagged != ordinary).all() or not volume[~flagged].any():
+        # A spike makes the days around it look too quiet, so it goes before those are judged.
+        spikes = ordinary & (score >= threshold)
+        kept = ordinary & ~spikes if spikes.any() else ~flagged
+        if (kept == ordinary).all() or not volume[kept].any():
             break
-        ordinary = ~flagged
+        ordinary = kept
 
     finding = np.select([volume == 0, score > 0], ["silent", "spike"], "dip")
     return pd.DataFrame(

@@ -74,5 +74,5 @@ def segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a maker's or a state's volume departs from its learned pattern."""
+    """Days on which a maker, a state or the market departs from its learned pattern."""
     return unusual_days(read_star(spark, data_dir))

@@ -243,9 +243,29 @@ def test_faulty_deliveries_are_flagged_and_ordinary_days_are_not(spark):
     planted += [(days[-1], 1, {"maker": "Once", "state": ""})]
     flagged = unusual_days(star_of(spark, planted))
 
-    findings = {3.0: "spike", 0.2: "dip", 0.0: "silent"}
-    assert rows(flagged, "subject", "member", "full_date", "finding") == [
-        (subject, member, day, findings[factor])
-        for subject, member in (("maker", "Tavrino"), ("state", "Caldrith"))
-        for day, factor in sorted(faults.items())
-    ]
+    findings = {day: {3.0: "spike", 0.2: "dip", 0.0: "silent"}[by] for day, by in faults.items()}
+    partly_lost = {day: "dip" for day, volume, _ in planted if volume and day in lost}
+    expected = {
+        ("maker", "Tavrino"): findings,
+        ("market", "All"): findings | partly_lost,
+        ("state", "Caldrith"): findings,
+    }
+    assert rows(flagged, "subject", "member", "full_date", "finding") == sorted(
+        (*series, *finding) for series, found in expected.items() for finding in found.items()
+    )
+
+
+def test_a_day_delivered_twice_shows_in_the_market(spark, data_root):
+    star = read_star(spark, str(data_root / "sf0.1"))
+    day = date(2017, 10, 11)
+    again = star.fact.join(star.calendar.where(F.col("full_date") == day), "date_key", "left_semi")
+    flagged = unusual_days(star.with_table(FACT, star.fact.unionByName(again)))
+    assert rows(flagged.where("subject = 'market' AND score > 0"), "full_date") == [(day,)]
+
+
+def test_a_huge_spike_does_not_turn_quiet_days_into_an_outage(spark):
+    days = days_between(date(2015, 1, 1), date(2017, 12, 31))
+    volumes = np.random.default_rng(3).poisson(0.05, len(days))
+    volumes[500] = 150_000
+    flagged = unusual_days(star_of(spark, [(*planted, {}) for planted in zip(days, volumes)]))
+    assert set(rows(flagged, "full_date", "finding")) == {(days[500], "spike")}
