@@ -1,8 +1,4 @@
-"""Analyses of the whole market at once, so that a report only has to look its figures up.
-
-Windows here run over volumes that are already summed per member and period, so their size
-follows the dimensions and not the fact.
-"""
+"""Analyses of the whole market at once, so that a report only has to look its figures up."""
 
 from collections.abc import Sequence
 
@@ -15,8 +11,8 @@ from platebook.analytics.time_measures import prior_year
 from platebook.functions.dates import month_key
 from platebook.functions.labels import fuel_family
 from platebook.functions.ratios import percent
+from platebook.operators.standings import with_percentage, with_rank, with_total
 from platebook.operators.star import Star
-from platebook.operators.summaries import with_percentage
 from platebook.settings import FOCUS_MAKER, SALES_CHANNELS
 
 SLICERS = ("year", "state", "colour", "fuel")
@@ -57,15 +53,13 @@ def model_growth(star: Star) -> DataFrame:
     year-over-year measure, this skips gap years and sets an unfinished year against a whole one.
     """
     history = Window.partitionBy("maker", "model").orderBy("year")
-    largest = F.desc("registrations")
-    volumes = star.volume(["year", "maker", "model"])
-    return volumes.withColumn("prior_year", F.lag("registrations").over(history)).withColumns(
-        {
-            "yoy_growth_pct": percent("registrations - prior_year", "prior_year"),
-            "rank_in_maker": F.rank().over(Window.partitionBy("year", "maker").orderBy(largest)),
-            "rank_in_market": F.rank().over(Window.partitionBy("year").orderBy(largest)),
-        }
+    growth = (
+        star.volume(["year", "maker", "model"])
+        .withColumn("prior_year", F.lag("registrations").over(history))
+        .withColumn("yoy_growth_pct", percent("registrations - prior_year", "prior_year"))
     )
+    in_maker = with_rank(growth, "rank_in_maker", ["year", "maker"], star.few_models)
+    return with_rank(in_maker, "rank_in_market", ["year"], star.few_models)
 
 
 def slicer_cube(
@@ -108,9 +102,8 @@ def share_shifts(star: Star, focus_maker: str = FOCUS_MAKER) -> DataFrame:
         .groupBy("subject", "year", "member")
         .agg(F.sum("registrations").alias("registrations"))
     )
-    rivals = ["subject", "year"]
-    rank = F.rank().over(Window.partitionBy(*rivals).orderBy(F.desc("registrations")))
-    standings = with_percentage(members, "pct", within=rivals).withColumn("rank", rank)
+    rivals, few = ["subject", "year"], star.few_models
+    standings = with_rank(with_percentage(members, "pct", rivals, few), "rank", rivals, few)
     return standings.groupBy("subject", "member").agg(
         *(
             F.max(F.when(F.col("year") == year, F.col(figure))).alias(f"{end}_{figure}")
@@ -144,15 +137,15 @@ def growth_by_maker(star: Star) -> DataFrame:
     A year's contributions sum to the market's growth. `share_change` is the market share that
     the maker won or lost. Years without a prior period are left out.
     """
+    volumes, few = prior_year(star, ["year", "maker"]), star.few_models
+    sums = with_total(volumes, "market", ["year"], few)
+    sums = with_total(sums, "prior_market", ["year"], few, of="prior_registrations")
     now, before = F.zeroifnull("registrations"), F.zeroifnull("prior_registrations")
-    year = Window.partitionBy("year")
-    market_now, market_before = F.sum(now).over(year), F.sum(before).over(year)
-    figures = {
-        "contribution": F.try_divide(now - before, market_before),
-        "share_change": F.try_divide(now, market_now) - F.try_divide(before, market_before),
-    }
-    volumes = prior_year(star, ["year", "maker"])
-    return volumes.withColumns(figures).where(F.isnotnull("contribution"))
+    return sums.where("prior_market > 0").select(
+        *volumes.columns,
+        F.try_divide(now - before, "prior_market").alias("contribution"),
+        (F.try_divide(now, "market") - F.try_divide(before, "prior_market")).alias("share_change"),
+    )
 
 
 def rolling_shares(star: Star, months: int = 12) -> DataFrame:
@@ -171,4 +164,4 @@ def rolling_shares(star: Star, months: int = 12) -> DataFrame:
         .groupBy(month_key("month").alias("month_year_sort"), "maker")
         .agg(F.sum("registrations").alias("registrations"))
     )
-    return with_percentage(rolling, "market_share_pct", within=["month_year_sort"])
+    return with_percentage(rolling, "market_share_pct", ["month_year_sort"], star.few_models)

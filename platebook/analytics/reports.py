@@ -14,8 +14,8 @@ from platebook.analytics.time_measures import all_time_measures
 from platebook.functions.labels import fuel_family
 from platebook.operators.filters import Except, Filters, matches, split_filters
 from platebook.operators.numbering import first_rows, with_position
+from platebook.operators.standings import with_percentage, with_rank, with_total
 from platebook.operators.star import Star
-from platebook.operators.summaries import with_percentage
 from platebook.schema import CALENDAR, STATE
 from platebook.settings import FOCUS_MAKER, FOCUS_MODEL, FUEL_FAMILIES, SALES_CHANNELS
 
@@ -61,7 +61,7 @@ def fuel_trend(
         .groupBy("year", fuel_family("fuel", families).alias("fuel_family"))
         .agg(F.sum("registration_count").alias("registrations"))
     )
-    return with_percentage(volumes, "pct_of_year", within=["year"])
+    return with_percentage(volumes, "pct_of_year", within=["year"], few=True)
 
 
 def state_volumes(
@@ -81,13 +81,11 @@ def focus_share_trend(
 
 def model_mix(star: Star, filters: Filters | None = None, maker: str = FOCUS_MAKER) -> DataFrame:
     """Each of the maker's models with its yearly share and rank within the maker."""
-    year = Window.partitionBy("year")
-    return star.volume(["year", "model"], {**(filters or {}), "maker": maker}).withColumns(
-        {
-            "share_of_maker": F.try_divide("registrations", F.sum("registrations").over(year)),
-            "rank_in_year": F.rank().over(year.orderBy(F.desc("registrations"))),
-        }
+    volumes = star.volume(["year", "model"], {**(filters or {}), "maker": maker})
+    shares = with_total(volumes, "whole", ["year"], star.few_models).select(
+        *volumes.columns, F.try_divide("registrations", "whole").alias("share_of_maker")
     )
+    return with_rank(shares, "rank_in_year", ["year"], star.few_models)
 
 
 def focus_states(

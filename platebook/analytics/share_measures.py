@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platebook.operators.filters import Filters, listed_values, matches, split_filters
+from platebook.operators.standings import with_total
 from platebook.operators.star import Star
 from platebook.schema import MODEL
 from platebook.settings import FOCUS_MAKER
@@ -85,13 +86,10 @@ def _conditional_sums(
         )
     )
     coarser = {"market_registrations": market_by, "focus_registrations": _without_maker(by)}
-    return sums.withColumns(
-        {
-            measure: F.sum(measure).over(Window.partitionBy(*group))
-            for measure, group in coarser.items()
-            if len(group) < len(by)
-        }
-    )
+    for measure, group in coarser.items():
+        if len(group) < len(by):
+            sums = with_total(sums, measure, group, star.few_models, of=measure)
+    return sums
 
 
 def _with_idle_makers(
@@ -99,10 +97,10 @@ def _with_idle_makers(
 ) -> DataFrame:
     """Repeat the focus maker's row, without its own volume, for named makers that have none."""
     maker = F.col("maker")
-    active = F.collect_set(F.when(maker.isin(makers), maker))
+    active = F.collect_set(maker).over(Window.partitionBy(*_without_maker(by)))
     with_idle = F.array_prepend(F.array_except(F.lit(makers), "active"), maker)
     stands_for = F.when(maker == focus_maker, with_idle).otherwise(F.array(maker))
-    shown = sums.withColumn("active", active.over(Window.partitionBy(*_without_maker(by))))
+    shown = sums.where(maker.isin(focus_maker, *makers)).withColumn("active", active)
     shown = shown.withColumn("shown", F.explode(stands_for))
     own = F.when(F.col("shown") == maker, F.col("registrations"))
     return shown.withColumns({"registrations": own, "maker": F.col("shown")}).join(

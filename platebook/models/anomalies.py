@@ -18,7 +18,7 @@ from platebook.operators.star import Star
 from platebook.operators.summaries import sum_by_each
 from platebook.schema import CALENDAR, FACT, MODEL, STATE
 
-# Scores read like standard deviations; a healthy day passes this one about once in a million.
+# Scores read like standard deviations. A fleet order can pass this too, if its maker is small.
 THRESHOLD = 5.0
 
 LEVEL_WINDOW_DAYS = 181

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.cleaning import count_by_labels, keep_dated
-from platebook.operators.summaries import with_percentage
+from platebook.operators.standings import with_percentage
 from platebook.runtime.scratch import materialise
 from platebook.schema import UNKNOWN
 from platebook.settings import DEFAULT_YEARS, YearRange
@@ -55,7 +55,7 @@ def fill_fuel_mix(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame
         F.sum("registration_count").alias("registrations"),
         _rows_where(F.col("inferred")).alias("inferred_registrations"),
     )
-    return with_percentage(mix, "pct_of_year", within=["year"])
+    return with_percentage(mix, "pct_of_year", within=["year"], few=True)
 
 
 def _yearly_counts(raw: DataFrame, years: YearRange) -> DataFrame:

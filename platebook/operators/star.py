@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ class Star:
     def calendar(self) -> DataFrame:
         return self[CALENDAR.table]
 
+    @cached_property
+    def few_models(self) -> bool:
+        """Whether the model dimension, the one that grows with the feed, fits a broadcast."""
+        return fits_broadcast(self[MODEL.table])
+
     def label_dimensions(self) -> dict[Dimension, DataFrame]:
         """The model, state, colour and fuel tables."""
         return {dimension: self[dimension.table] for dimension in LABEL_DIMENSIONS}

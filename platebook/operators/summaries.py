@@ -1,11 +1,10 @@
-"""Sums of registration counts, and shares of those sums."""
+"""Sums of registration counts, by one grouping or by several at once."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platebook.functions.ratios import percent
 from platebook.operators.frames import fits_broadcast
 from platebook.runtime.scratch import materialise
 
@@ -40,10 +39,3 @@ def sum_by_each(
         return groups.coalesce(1) if small else materialise(groups, "summary")
 
     return {grouping: summary(grouping) for grouping in groupings}
-
-
-def with_percentage(sums: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
-    """Add each row's `registrations` as a percentage of all rows that agree in `within`."""
-    whole = F.sum("registrations").over(Window.partitionBy(*within))
-    with_whole = sums.withColumn("_whole", whole)
-    return with_whole.withColumn(name, percent("registrations", "_whole")).drop("_whole")

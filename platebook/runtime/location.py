@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
@@ -36,12 +37,19 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._path)
 
-    def children(self) -> list[Location]:
-        """The folder's entries by name, without the hidden ones that Spark ignores too."""
+    def entries(self) -> Iterator[Location]:
+        """The folder's entries one by one, without the hidden ones that Spark ignores too."""
         if not self.is_folder():
-            return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
-        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
+            return
+        listing = self._file_system.listStatusIterator(self._path)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield self / name
+
+    def children(self) -> list[Location]:
+        """All of `entries`, by name."""
+        return sorted(self.entries(), key=lambda entry: entry.name)
 
     def first_line(self) -> str:
         """The first line of a UTF-8 text file, without a byte order mark."""

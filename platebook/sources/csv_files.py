@@ -31,7 +31,7 @@ def read_csv(file: Location, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFr
 
     Values stay untrimmed, missing trailing fields are null and surplus ones are dropped.
     """
-    first_lines = (part.first_line() for part in file.children() or [file])
+    first_lines = (part.first_line() for part in (file.entries() if file.is_folder() else [file]))
     header_line = next(filter(None, first_lines), "")
     lines = with_source_block(file.spark.read.text(file.uri))
     parts = _inspect_parts(lines, header_line)
@@ -39,8 +39,9 @@ def read_csv(file: Location, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFr
     names = header_names(header_line)
     header = Header.of(names)
     header.require_usable(file)
-    if strays := [part.part for part in parts if not part.has_header]:
-        raise RejectedHeaderError(f"the parts {strays} of {file} have another header")
+    if not all(part.has_header for part in parts):
+        one_of_each = sorted({part.has_header: part.part for part in parts}.values())
+        raise RejectedHeaderError(f"parts of {file} differ in their headers: {one_of_each}")
 
     if any(part.needs_exact_split for part in parts):
         split = _split_exactly(lines, header_line, len(names))

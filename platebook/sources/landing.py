@@ -65,7 +65,7 @@ class LandingFolder(YearlySource):
         file = self.folder / file_name(year, file_format)
         if not file.exists():
             return None
-        if file.is_folder() and not file.children():
+        if file.is_folder() and not any(file.entries()):
             raise UnreadableFileError("the folder holds no parts")
         try:
             conformed = conform(_READERS[file_format](file), origin=file)

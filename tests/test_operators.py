@@ -16,6 +16,7 @@ from platebook.operators.editions import supersede
 from platebook.operators.fact import cluster_by_year
 from platebook.operators.numbering import first_rows, number_rows
 from platebook.operators.spellings import Spellings
+from platebook.operators.standings import with_percentage, with_rank
 from platebook.operators.summaries import sum_by_each
 from platebook.schema import DAILY_GRAIN, EDITION_SCHEMA, STATE
 from tests.small_market import SMALL_MARKET
@@ -122,6 +123,19 @@ def test_summaries_keep_null_values_apart_from_summed_columns(spark):
     assert rows(sums["a", "b"]) == rows(table)
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_standings_are_the_same_by_window_and_by_join(spark, few):
+    volumes = [("a", 1, 3), ("b", 1, 3), ("c", 1, 1), ("a", 2, 1)]
+    sums = frame(spark, volumes, "maker STRING, year INT, registrations BIGINT")
+    standings = with_percentage(with_rank(sums, "rank", ["year"], few), "pct", [], few)
+    assert rows(standings) == [
+        ("a", 1, 3, 1, 37.5),
+        ("a", 2, 1, 1, 12.5),
+        ("b", 1, 3, 1, 37.5),
+        ("c", 1, 1, 3, 12.5),
+    ]
+
+
 def test_new_members_avoid_the_keys_of_orphaned_fact_rows(spark):
     stored = frame(spark, [(4, "Old"), (2, "Idle")], "state_key BIGINT, state STRING")
     fact = frame(spark, [(9,)], "state_key BIGINT")

@@ -10,6 +10,19 @@ import platebook.queries
 from tests.awkward_data import write_empty_tables
 from tests.support import assert_matches_sql
 
+# Queries that go another way once a table no longer fits a broadcast.
+SIZE_DEPENDENT = {
+    "all_maker_model_yoy",
+    "filtered_share_measures",
+    "growth_contributions",
+    "lookup_keys",
+    "measure_focus",
+    "measure_model_share",
+    "report_model_mix",
+    "share_shift_findings",
+    "upsert_dim_model",
+}
+
 
 def stated_queries() -> list:
     found = []
@@ -27,6 +40,13 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"), [case for case in stated_queries() if case.id in SIZE_DEPENDENT]
+)
+def test_query_needs_no_broadcast(spark, awkward_dir, as_if_large, query, statement):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

@@ -13,6 +13,7 @@ from platebook.operators.cleaning import clean, count_cleaned
 from platebook.plans.daily_counts import DAILY_COUNTS
 from platebook.schema import DAILY_GRAIN, EDITION_SCHEMA, FEED_SCHEMA, SOURCE_COLUMNS
 from platebook.sources.releases import Draft, ReleaseFolder
+from platebook.streaming import batches
 from platebook.streaming.batches import read_arrivals
 from platebook.streaming.editions import EDITION_VOLUMES, follow_latest_editions
 from platebook.streaming.focus_share import FOCUS_SHARE, keep_focus_share
@@ -30,8 +31,8 @@ class Inbox:
         self._clock = count(1_700_000_000)
         folder.mkdir()
 
-    def deliver(self, *batches):
-        for batch, moment in zip(batches, self._clock):
+    def deliver(self, *deliveries):
+        for batch, moment in zip(deliveries, self._clock):
             file = self.folder / f"{moment}.parquet"
             pq.write_table(arrow_table(batch, self.schema), file)
             os.utime(file, (moment, moment))
@@ -88,6 +89,20 @@ def test_daily_counts_survive_a_crash(spark, inbox, store, monkeypatch, owner, m
     assert rows(store.read(DAILY_COUNTS).drop("year")) == rows(expected)
 
 
+def test_a_running_stream_discards_only_what_it_has_superseded(spark, inbox, store, monkeypatch):
+    monkeypatch.setattr(batches, "RELEASES_KEPT", 1)
+    inbox.deliver([car("2019-01-01"), car("2020-01-01")], *[[car("2020-01-01")]] * 3)
+    arrivals = read_arrivals(spark, inbox.folder, files_per_batch=1)
+    query = keep_daily_counts(arrivals, store, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(store.read(DAILY_COUNTS), "year", "registration_count") == [(2019, 1), (2020, 4)]
+    assert store.current().number == 4
+    assert len((store.root / DAILY_COUNTS).children()) == 2
+
+
 def test_a_late_row_moves_the_year_to_date_of_later_months(inbox, store, monkeypatch):
     job = partial(keep_focus_share, store=store)
     march = [car("2020-03-01"), car("2020-03-09", maker="OKKARO")]
