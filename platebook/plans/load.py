@@ -28,7 +28,7 @@ class LoadOptions:
         dry_run: Build and check the star, but write no warehouse table.
         staging: Where parsed years are kept for later loads; None reads the source each time.
         refresh_years: Staged years to read from the source again, such as the running one.
-        allow_empty: Accept a source of which no row survives cleaning.
+        allow_empty: Go on even if that empties the warehouse or, in a merge, one of its years.
     """
 
     years: YearRange = DEFAULT_YEARS

@@ -1,5 +1,7 @@
 """Incremental loads, which keep the keys and the history that are already stored."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from platebook.sources.releases import ReleaseFolder
 from platebook.sources.warehouse import Warehouse
 from platebook.sources.yearly import YearlySource
 
+log = logging.getLogger(__name__)
+
 
 def merge_years(
     source: YearlySource | DataFrame, warehouse: Warehouse, options: LoadOptions
@@ -29,7 +33,8 @@ def merge_years(
 
     Members and days that are new are added to the dimensions. Fact rows of other years stay where
     they are, without being read in full or copied; rows that have no calendar day are dropped.
-    Everything is published at once, so a stopped merge is simply run again.
+    Everything is published at once, so a stopped merge is simply run again. A stored year that
+    has no usable file stops the merge, unless `options.allow_empty` lets it be dropped.
 
     Returns the merged dimensions with the fact rows that were added.
     """
@@ -44,8 +49,8 @@ def merge_years(
         lambda: scan_source(read_source(source, options), options.years),
         lambda: kept.agg(F.max("registration_key")).first()[0] or 0,
     )
-    if not new.total and not options.allow_empty:
-        raise NoDataError(f"no registration is dated in {options.years}")
+    if not options.allow_empty:
+        _require_replacements(new.files, set(release.partitions(FACT)) & set(options.years))
 
     grown = extend_calendar(stored.calendar, new.files, "first_day", "last_day")
     calendar, dimensions = run_together(
@@ -64,6 +69,7 @@ def merge_years(
     added = Star.of(fact, {CALENDAR: calendar} | dimensions)
     if not options.dry_run:
         warehouse.replace(added, based_on=release, keep_years=kept_years)
+        log.info("%s: %s registrations merged; kept %s", options.years, new.total, kept_years)
     return added
 
 
@@ -91,3 +97,9 @@ def upsert_members(
         )
     known = before.select(dimension.key, F.lit(False).alias("is_new"))
     return after.join(known, dimension.key, "left").fillna(True, ["is_new"])
+
+
+def _require_replacements(files: DataFrame, replaced_years: set[int]) -> None:
+    delivered = {file.file_year for file in files.where("cleaned_rows > 0").collect()}
+    if lost := sorted(replaced_years - delivered):
+        raise NoDataError(f"the stored years {lost} would be lost, since no file replaces them")

@@ -150,6 +150,13 @@ def test_merge_replaces_its_years_and_copies_no_others(spark, warehouse):
     assert contents(warehouse.star()) == contents(merged)
 
 
+def test_a_merge_stops_rather_than_lose_a_year_without_a_file(spark, warehouse):
+    only_2021 = YearlyTables(feed(spark, [car("2021-01-01"), car("2020-12-31", 2021)]))
+    with pytest.raises(NoDataError, match=r"\[2020\] would be lost"):
+        merge_years(only_2021, warehouse, LoadOptions(YearRange(2020, 2022)))
+    assert warehouse.releases.current().number == 1
+
+
 def test_a_merge_is_refused_if_a_load_has_renumbered_the_keys_meanwhile(spark, warehouse):
     reloaded = build.build_star(feed(spark, [car("2019-01-01")])).star
 
