@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from platebook.models.adoption import adoption_curves
@@ -227,6 +228,17 @@ def test_equal_profiles_share_a_segment_when_there_are_too_few(spark):
     assert [row[2] for row in found] == pytest.approx([0] * 4, abs=1e-12)
 
 
+def test_segments_that_k_means_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.array([9.0, 9.0])] * 5)
+    planted = [
+        (date(2020, 1, 1), volume, {"model": str(north), "state": state})
+        for north in range(5)
+        for state, volume in (("North", north), ("South", 10**north))
+    ]
+    found = rows(regional_segments(star_of(spark, planted)), "model", "segment")
+    assert found == [(str(north), 5 - north) for north in range(5)]
+
+
 def test_faulty_deliveries_are_flagged_and_ordinary_days_are_not(spark):
     chance = np.random.default_rng(2)
     days = days_between(date(2015, 1, 1), date(2017, 12, 20))
