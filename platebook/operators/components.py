@@ -8,7 +8,8 @@ a logarithmic number of passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.runtime.scratch import materialise
+from platebook.operators.skew import join_spread
+from platebook.runtime.scratch import discard, materialise
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -22,14 +23,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     edges = materialise(edges.distinct(), "links")
     while not _is_star_forest(edges):
-        edges = materialise(_small_star(_large_star(edges)), "links")
+        earlier, edges = edges, materialise(_small_star(_large_star(edges)), "links")
+        discard(earlier)
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    moved = edges.join(least, "root", "left")
+    moved = join_spread(edges, least, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 

@@ -64,11 +64,11 @@ class Location:
             stream.seek(max(size - len(suffix), 0))
             return stream.readAllBytes() == suffix
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make a small new file that appears whole or not at all."""
         unfinished = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{uuid4().hex}")
         with closing(self._file_system.create(unfinished._path, False)) as stream:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         unfinished.move_to(self)
 
     def move_to(self, target: Location) -> None:

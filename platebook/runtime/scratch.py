@@ -2,7 +2,7 @@
 
 import tempfile
 from threading import Lock
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,19 +11,13 @@ from platebook.runtime.location import Location, OwnFolder
 from platebook.runtime.session import runs_locally
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _lock = Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach and that lasts as long as the application."""
-    with _lock:
-        shared = _shared_folder(spark)
-        key = (spark.sparkContext.applicationId, shared)
-        if key not in _application_folders:
-            folder = OwnFolder(Location(spark, shared), "platebook-")
-            folder.remove_at_exit()
-            _application_folders[key] = folder.uri
-        return f"{_application_folders[key]}/{purpose}-{uuid4().hex[:12]}"
+    return _new_folder(spark, purpose).uri
 
 
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
@@ -33,9 +27,28 @@ def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     read single columns, and gives the planner a measured size to choose joins by.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = _new_folder(spark, purpose)
+    frame.write.parquet(folder.uri)
+    table = spark.read.schema(frame.schema).parquet(folder.uri)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of `materialise` that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    with _lock:
+        shared = _shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _application_folders:
+            folder = OwnFolder(Location(spark, shared), "platebook-")
+            folder.remove_at_exit()
+            _application_folders[key] = folder.uri
+        return OwnFolder(Location(spark, _application_folders[key]), f"{purpose}-")
 
 
 def _shared_folder(spark: SparkSession) -> str:
