@@ -56,7 +56,8 @@ def hamming_links(
 
 
 def _in_gray_order(fingerprints: DataFrame, turns: list[int]) -> DataFrame:
-    turned = fingerprints.select("fingerprint").distinct().withColumn("turn", F.explode(F.lit(turns)))
+    distinct = fingerprints.select("fingerprint").distinct()
+    turned = distinct.withColumn("turn", F.explode(F.lit(turns)))
     code = "shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn)"
     ranked = turned.selectExpr("turn", f"{code} AS code", f"{code} AS rank")
     for shift in (1, 2, 4, 8, 16, 32):

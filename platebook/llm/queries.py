@@ -7,14 +7,22 @@ files are taken from the folder that TOKENIZER_DIR names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platebook.llm.embeddings import near_duplicate_vectors
+from platebook.llm.language_model import fit_language_model, score_documents
+from platebook.llm.main_text import extract_main_text
 from platebook.llm.mixing import levelled_weights, schedule_sources
 from platebook.llm.packing import pack_documents
 from platebook.llm.passages import repeated_passages
 from platebook.llm.quality import judge_quality
 from platebook.llm.simhash import near_duplicate_groups
+from platebook.llm.token_counts import count_tokens
+from platebook.llm.toxicity import fit_toxicity, score_toxicity
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -22,6 +30,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near-duplicates with the same label, and its group."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of fifty words or more that a document shares with an earlier one."""
     return repeated_passages(read_corpus_table(spark, data_dir))
@@ -49,11 +62,38 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity with its evidence. A quarter of the labels is held out."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    texts = _texts(spark, data_dir)
+    model = fit_toxicity(texts, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(texts, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it is over the context limit."""
+    counted = count_tokens(_texts(spark, data_dir), COUNTING_TOKENIZER).drop("text")
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near-duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a masked language model trained on all of them."""
+    texts = _texts(spark, data_dir)
+    return score_documents(texts, fit_language_model(texts)).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")
