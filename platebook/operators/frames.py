@@ -2,9 +2,17 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+# Files this many times smaller than the limit are taken to fit without being opened.
+_SURELY_SMALL = 128
+_FIELD_BYTES = 8
+
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,9 +26,23 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within `spark.sql.autoBroadcastJoinThreshold`; runs no job.
+    """Whether the frame's rows take no more than `spark.sql.autoBroadcastJoinThreshold`.
 
-    The size is the planner's figure, which comes from the files that the frame reads.
+    The planner's figure comes from compressed files, in which long and repetitive labels take a
+    small part of their size. So a frame that passes by that figure has its rows and text measured.
     """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate > limit or estimate * _SURELY_SMALL <= limit:
+        return estimate <= limit
+    if frame not in _measured:
+        _measured[frame] = _unpacked_bytes(frame)
+    return _measured[frame] <= limit
+
+
+def _unpacked_bytes(small: DataFrame) -> int:
+    fields = small.schema.fields
+    texts = [small[at] for at, f in enumerate(fields) if not isinstance(f.dataType, NumericType)]
+    text_bytes = (F.zeroifnull(F.octet_length(text.cast("string"))) for text in texts)
+    row_bytes = sum(text_bytes, F.lit(_FIELD_BYTES * (len(fields) + 1)))
+    return small.coalesce(1).agg(F.sum(row_bytes)).collect()[0][0] or 0

@@ -48,5 +48,8 @@ def with_rank(sums: DataFrame, name: str, within: Sequence[str], few: bool) -> D
 
 
 def _joined_back(rows: DataFrame, figures: DataFrame, on: Sequence[str], name: str) -> DataFrame:
-    joined = rows.join(figures.toDF(*on, "_figure"), list(on)).select(*rows.columns, "_figure")
-    return joined.withColumn(name, F.col("_figure")).drop("_figure")
+    """Join by a struct, in which null equals null as it does in a window's partitions."""
+    group = F.struct(*on).alias("_group")
+    named = figures.toDF(*on, "_figure").select(group, "_figure")
+    joined = rows.select("*", group).join(named, "_group")
+    return joined.withColumn(name, F.col("_figure")).drop("_group", "_figure")
