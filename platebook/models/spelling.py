@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platebook.operators.cleaning import count_cleaned
 from platebook.operators.components import component_roots
 from platebook.operators.numbering import number_rows
+from platebook.operators.skew import join_spread
 from platebook.runtime.scratch import materialise
 from platebook.settings import DEFAULT_YEARS, YearRange
 
@@ -27,15 +28,14 @@ def spelling_groups(
     counts = count_cleaned(raw, ["maker"], years).toDF("maker", "registrations")
     makers = number_rows(materialise(counts, "makers"), [F.desc("registrations"), "maker"], "rank")
     roots = component_roots(_one_edit_links(makers.where(F.length("maker") >= min_length)))
-    grouped = makers.join(roots.toDF("rank", "root"), "rank", "left").withColumn(
-        "root", F.coalesce("root", "rank")
-    )
+    rooted = makers.join(roots.toDF("rank", "root"), "rank", "left")
+    grouped = materialise(rooted.withColumn("root", F.coalesce("root", "rank")), "spelling-groups")
     groups = grouped.groupBy("root").agg(
         F.max(F.when(F.col("rank") == F.col("root"), F.col("maker"))).alias("proposed_maker"),
         F.count("*").alias("group_size"),
         F.sum("registrations").alias("group_registrations"),
     )
-    return grouped.join(groups, "root").drop("root", "rank")
+    return join_spread(grouped, groups, ["root"]).drop("root", "rank")
 
 
 def _one_edit_links(makers: DataFrame) -> DataFrame:

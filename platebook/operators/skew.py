@@ -6,35 +6,47 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is dealt over several tasks.
-ROWS_PER_TASK = 200_000
-# At most so many keys are, so that any other holds less than this share of the rows.
+# A key is hot if it has more rows than an average shuffle partition, and more than this.
+LEAST_HOT_ROWS = 500
+# At most so many keys are split, so that any other holds less than this share of the rows.
 HOT_KEYS = 500
-_SAMPLED_ROWS_PER_TASK = 200
+# The sample is as thin as still leaves this many rows of a key that is just hot.
+SAMPLED_ROWS_PER_TASK = 200
 
 
 def join_spread(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """The inner or left join of `rows` with `table`, with the hot keys of `rows` salted.
 
     The rows of a hot key are dealt out by a hash of their columns, and its rows in `table` are
-    repeated once per share. Hot keys are found at once, in a sample of `rows`, which should
-    therefore be cheap to read. The sample only steers the plan and cannot change the result.
+    repeated once per share.
     """
-    key = F.xxhash64(*on)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("count") > fraction * rows_per_task).orderBy(F.desc("count"))
-    shares = {value: ceil(count / fraction / rows_per_task) for value, count in hot.take(HOT_KEYS)}
-    if not shares:
+    shares = shares_sql(rows, on)
+    if shares is None:
         return rows.join(table, list(on), how)
-    share_of = F.expr(f"map({', '.join(f'{value}L, {n}' for value, n in shares.items())})")
-    ways = F.when(key.isin(*shares), share_of[key]).otherwise(1)
-    dealt = rows.withColumn("_share", F.pmod(F.hash("*"), ways))
-    repeated = table.withColumn("_share", F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt = rows.withColumn("_share", F.expr(f"pmod(hash(*), {shares})"))
+    repeated = table.withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
     return dealt.join(repeated, [*on, "_share"], how).drop("_share")
+
+
+def shares_sql(rows: DataFrame, on: Sequence[str]) -> str | None:
+    """An expression for the number of tasks that a key needs, or None if no key is hot.
+
+    Hot keys are found at once, in a sample of `rows`, which should therefore be a stored table.
+    The sample only steers a join's plan and cannot change its result.
+    """
+    total = rows.count()
+    if total <= LEAST_HOT_ROWS:
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = SAMPLED_ROWS_PER_TASK / max(total / partitions, LEAST_HOT_ROWS)
+    # As text, so that both sides agree even if their keys differ in width.
+    key = f"xxhash64({', '.join(f'string({name})' for name in on)})"
+    counts = rows.select(*on).sample(fraction, seed=0).groupBy(F.expr(key)).count()
+    hot = counts.where(F.col("count") > SAMPLED_ROWS_PER_TASK).orderBy(F.desc("count"))
+    shares = {f"{value}L": ceil(n / SAMPLED_ROWS_PER_TASK) for value, n in hot.take(HOT_KEYS)}
+    if not shares:
+        return None
+    entries = ", ".join(f"{value}, {n}" for value, n in shares.items())
+    return f"IF({key} IN ({', '.join(shares)}), map({entries})[{key}], 1)"

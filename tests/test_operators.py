@@ -14,10 +14,13 @@ from platebook.operators.conform import conform, rewrite_dates
 from platebook.operators.dimensions import build_calendar, extend_calendar, extend_dimensions
 from platebook.operators.editions import supersede
 from platebook.operators.fact import cluster_by_year
+from platebook.operators.frames import fits_broadcast
 from platebook.operators.numbering import first_rows, number_rows
+from platebook.operators.skew import join_spread
 from platebook.operators.spellings import Spellings
 from platebook.operators.standings import with_percentage, with_rank
 from platebook.operators.summaries import sum_by_each
+from platebook.runtime.scratch import discard, materialise
 from platebook.schema import DAILY_GRAIN, EDITION_SCHEMA, STATE
 from tests.small_market import SMALL_MARKET
 from tests.support import car, counted, feed, frame, rows
@@ -115,6 +118,24 @@ def test_oversized_lookup_neither_loses_nor_doubles_rows(spark, as_if_large, mon
     assert rows(keyed) == sorted((state, keys.get(state)) for state in states)
 
 
+def test_long_compressible_labels_do_not_fit_a_broadcast(spark, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    for repeats, fits in ((1, True), (400, False)):
+        labels = spark.range(5_000).selectExpr("id", f"repeat('model', {repeats}) || id AS model")
+        table = materialise(labels, "labels")
+        assert fits_broadcast(table) == fits
+        discard(table)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_join_key_is_spread_without_changing_the_result(spark, as_if_large, how):
+    many = spark.range(20_000).selectExpr("id", "IF(id % 4 > 0, 7, nullif(id, 8)) AS key")
+    table = spark.range(100).selectExpr("int(id) AS key", "-id AS value")
+    joined = join_spread(many, table, ["key"], how)
+    assert rows(joined) == rows(many.join(table, "key", how))
+    assert len(counted(joined.where("key = 7").select(F.spark_partition_id()))) > 1
+
+
 def test_summaries_keep_null_values_apart_from_summed_columns(spark):
     table = frame(spark, [(1, None, 2), (1, 5, 3)], "a INT, b INT, registration_count BIGINT")
     sums = sum_by_each(table, [("a",), ("b",), ("a", "b")])
@@ -125,12 +146,12 @@ def test_summaries_keep_null_values_apart_from_summed_columns(spark):
 
 @pytest.mark.parametrize("few", [True, False])
 def test_standings_are_the_same_by_window_and_by_join(spark, few):
-    volumes = [("a", 1, 3), ("b", 1, 3), ("c", 1, 1), ("a", 2, 1)]
+    volumes = [("a", 1, 3), ("b", 1, 3), ("c", 1, 1), ("a", None, 1)]
     sums = frame(spark, volumes, "maker STRING, year INT, registrations BIGINT")
     standings = with_percentage(with_rank(sums, "rank", ["year"], few), "pct", [], few)
     assert rows(standings) == [
+        ("a", None, 1, 1, 12.5),
         ("a", 1, 3, 1, 37.5),
-        ("a", 2, 1, 1, 12.5),
         ("b", 1, 3, 1, 37.5),
         ("c", 1, 1, 3, 12.5),
     ]
