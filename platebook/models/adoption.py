@@ -13,6 +13,8 @@ from platebook.settings import DEFAULT_YEARS, SALES_CHANNELS, YearRange
 ELECTRIC = "Electric"
 
 _TOLERANCE = 1e-12
+# Newton's method doubles the correct digits with each step, so this leaves no error that shows.
+_LAST_STEP = 1e-9
 _MAX_STEPS = 200
 
 _SCHEMA = (
@@ -82,6 +84,6 @@ def _fit_logistic(time: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.
         while loss(weights + step) > loss(weights) * (1 + _TOLERANCE):
             step /= 2
         weights += step
-        if np.abs(step).max() <= _TOLERANCE * max(1.0, np.abs(weights).max()):
-            break
-    return weights
+        if np.abs(step).max() <= _LAST_STEP * max(1.0, np.abs(weights).max()):
+            return weights
+    raise ArithmeticError(f"the adoption curve has not settled after {_MAX_STEPS} steps")

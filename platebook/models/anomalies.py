@@ -33,7 +33,7 @@ _MAX_LEARNING_PASSES = 10
 
 _SCHEMA = (
     "subject STRING, member STRING, full_date DATE, registrations BIGINT, "
-    "expected DOUBLE, score DOUBLE, finding STRING"
+    "expected DOUBLE, score DOUBLE, finding STRING, settled BOOLEAN"
 )
 
 
@@ -42,7 +42,8 @@ def unusual_days(star: Star, threshold: float = THRESHOLD) -> DataFrame:
 
     `finding` is `spike` (such as a file delivered twice), `dip` (a partial delivery) or `silent`
     (a missing one). Days without any volume are scored together with the whole run they are part
-    of, so that a gap shows in a small series too.
+    of, so that a gap shows in a small series too. `settled` is false for a series whose flags were
+    still changing in the last learning pass, which happens when days lie right at the threshold.
     """
     _, last_day = star.calendar_span()
 
@@ -91,7 +92,8 @@ def _flag_series(observed: pd.DataFrame, last_day: date, threshold: float) -> pd
         # A spike makes the days around it look too quiet, so it goes before those are judged.
         spikes = ordinary & (score >= threshold)
         kept = ordinary & ~spikes if spikes.any() else ~flagged
-        if (kept == ordinary).all() or not volume[kept].any():
+        settled = (kept == ordinary).all()
+        if settled or not volume[kept].any():
             break
         ordinary = kept
 
@@ -105,6 +107,7 @@ def _flag_series(observed: pd.DataFrame, last_day: date, threshold: float) -> pd
             "expected": expected[flagged],
             "score": score[flagged],
             "finding": finding[flagged],
+            "settled": settled,
         }
     )
 

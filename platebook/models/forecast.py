@@ -59,13 +59,16 @@ def backtest_forecasts(star: Star, horizon: int = HORIZON) -> DataFrame:
 
 
 def forecast_ahead(star: Star, horizon: int = HORIZON) -> DataFrame:
-    """`forecast` for `horizon` months, starting with the calendar's last, unfinished month."""
-    return _forecast(star, held_back=1, horizon=horizon).drop("actual")
+    """`forecast` for `horizon` months, from the first that the calendar does not finish."""
+    _, last_day = star.calendar_span()
+    finished = last_day is not None and pd.Timestamp(last_day).is_month_end
+    return _forecast(star, held_back=0 if finished else 1, horizon=horizon).drop("actual")
 
 
 def _forecast(star: Star, held_back: int, horizon: int) -> DataFrame:
     first_day, last_day = star.calendar_span()
-    months = pd.period_range(first_day, last_day, freq="M")[:-held_back] if first_day else []
+    months = pd.period_range(first_day, last_day, freq="M") if first_day else []
+    months = months[: max(len(months) - held_back, 0)]
     if len(months) == 0:
         return no_rows(star.fact.sparkSession, _SCHEMA)
 

@@ -79,7 +79,7 @@ def _settle(
     """
     weighted = "sum(profile[{}] * registrations) / sum(registrations)"
     mean = F.array(*(F.expr(weighted.format(state)) for state in range(centres.shape[1])))
-    while True:
+    for _ in range(_MAX_KMEANS_STEPS):
         assigned = profiles.withColumn("distances", _distances(centres)).withColumns(
             {
                 "gap": F.array_min("distances"),
@@ -98,6 +98,7 @@ def _settle(
             return assigned, means, np.array([group.volume for group in used])
         else:
             centres = means
+    raise ArithmeticError(f"the segments have not settled after {_MAX_KMEANS_STEPS} steps")
 
 
 def _distances(centres: np.ndarray) -> Column:

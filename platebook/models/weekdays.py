@@ -9,6 +9,8 @@ from platebook.operators.star import Star
 
 _TOLERANCE = 1e-13
 _MAX_STEPS = 10_000
+# Where a factor tends to zero, the steps shrink too slowly ever to meet the tolerance.
+_TOLERANCE_AT_LAST_STEP = 1e-6
 
 _SCHEMA = "state STRING, month_year_sort INT, registrations BIGINT, adjusted_registrations DOUBLE"
 
@@ -52,8 +54,9 @@ def _fit_levels(volumes: np.ndarray, days: np.ndarray) -> np.ndarray:
         fitted = np.divide(by_weekday, exposure, out=np.zeros(7), where=exposure > 0)
         # A weekday that the calendar does not contain is taken to be an average one.
         fitted = np.where(exposure > 0, fitted / fitted[exposure > 0].mean(), 1.0)
-        settled = np.abs(fitted - factors).max() < _TOLERANCE
-        factors = fitted
-        if settled:
+        change, factors = np.abs(fitted - factors).max(), fitted
+        if change < _TOLERANCE:
             break
+    if change > _TOLERANCE_AT_LAST_STEP:
+        raise ArithmeticError(f"weekday factors have not settled after {_MAX_STEPS} steps")
     return by_month / (days @ factors)

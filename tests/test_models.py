@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
+from platebook.models import adoption, weekdays
 from platebook.models.adoption import adoption_curves
 from platebook.models.anomalies import unusual_days
 from platebook.models.forecast import backtest_forecasts, forecast_ahead
@@ -149,6 +150,19 @@ def test_forecasts_keep_the_season_and_ignore_faulty_months(spark):
     assert rows(backtest_forecasts(star_of(spark, planted[:13]))) == []
 
 
+def test_a_finished_last_month_is_not_forecast(small_market):
+    assert set(rows(forecast_ahead(small_market.star, horizon=1), "month_year_sort")) == {(202103,)}
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    for module in (adoption, weekdays):
+        monkeypatch.setattr(module, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        adoption._fit_logistic(np.arange(3.0), np.full(3, 100), np.array([1, 20, 90]))
+    with pytest.raises(ArithmeticError, match="not settled"):
+        weekdays._fit_levels(np.arange(14.0).reshape(2, 7), np.full((2, 7), 4))
+
+
 def test_fuel_predictions_back_off_and_never_see_the_last_year(spark):
     cars = [car("2024-01-01")] * 70 + [car("2024-01-01", type="van", fuel="diesel")] * 30
     cars += [car("2024-01-01", type="coupe", fuel="diesel"), car("2024-01-01", fuel=None)]
