@@ -8,15 +8,18 @@ inside the sums of a single pass. A volume without fact rows is null, not 0.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.operators.filters import Filters, listed_values, matches, split_filters
+from platebook.operators.filters import Filters, matches, split_filters
 from platebook.operators.standings import with_total
 from platebook.operators.star import Star
 from platebook.schema import MODEL
 from platebook.settings import FOCUS_MAKER
 
+# Makers are paired with the focus maker's groups in so many lots, so that no task lists them all.
+_MAKER_LOTS = 64
+
 
 def total(star: Star, by: Sequence[str] = (), filters: Filters | None = None) -> DataFrame:
     """`registrations` of every group that has volume under the filters."""
@@ -31,13 +34,13 @@ def focus_volume(
 ) -> DataFrame:
     """`registrations` beside `focus_registrations`, wherever either exists.
 
-    Grouped by maker, every row shows the focus maker's volume, and a maker that the filter names
-    is listed beside it even where it has no volume of its own.
+    Grouped by maker, every row shows the focus maker's volume, and each maker that the filters
+    select in the model dimension is listed beside it, even where it has no volume of its own.
     """
-    sums = _conditional_sums(star, by, filters, focus_maker)
-    named_makers = listed_values((filters or {}).get("maker"))
-    if "maker" in by and named_makers:
-        sums = _with_idle_makers(star, sums, by, named_makers, focus_maker)
+    if "maker" in by:
+        sums = _beside_every_maker(star, by, filters, focus_maker)
+    else:
+        sums = _conditional_sums(star, by, filters, focus_maker)
     measures = ["registrations", "focus_registrations"]
     return _selected_groups(sums, by, filters).select(*by, *measures).dropna("all", subset=measures)
 
@@ -69,15 +72,15 @@ def model_share(star: Star, by: Sequence[str] = (), filters: Filters | None = No
     )
 
 
-def _conditional_sums(
+def _group_sums(
     star: Star, by: Sequence[str], filters: Filters | None, focus_maker: str
 ) -> DataFrame:
+    """What each group's own rows add to the three volumes."""
     product, others = split_filters(filters, MODEL.attributes)
-    market_by = [name for name in by if name not in MODEL.attributes]
     count = F.col("registration_count")
     is_focus = matches({**product, "maker": focus_maker})
-    sums = (
-        star.labelled([*market_by, *MODEL.attributes], others)
+    return (
+        star.labelled([*_without_product(by), *MODEL.attributes], others)
         .groupBy(*by)
         .agg(
             F.sum(F.when(matches(product), count)).alias("registrations"),
@@ -85,26 +88,45 @@ def _conditional_sums(
             F.sum(count).alias("market_registrations"),
         )
     )
-    coarser = {"market_registrations": market_by, "focus_registrations": _without_maker(by)}
+
+
+def _conditional_sums(
+    star: Star, by: Sequence[str], filters: Filters | None, focus_maker: str
+) -> DataFrame:
+    sums = _group_sums(star, by, filters, focus_maker)
+    coarser = {
+        "market_registrations": _without_product(by),
+        "focus_registrations": _without_maker(by),
+    }
     for measure, group in coarser.items():
         if len(group) < len(by):
             sums = with_total(sums, measure, group, star.few_models, of=measure)
     return sums
 
 
-def _with_idle_makers(
-    star: Star, sums: DataFrame, by: Sequence[str], makers: list[object], focus_maker: str
+def _beside_every_maker(
+    star: Star, by: Sequence[str], filters: Filters | None, focus_maker: str
 ) -> DataFrame:
-    """Repeat the focus maker's row, without its own volume, for named makers that have none."""
-    maker = F.col("maker")
-    active = F.collect_set(maker).over(Window.partitionBy(*_without_maker(by)))
-    with_idle = F.array_prepend(F.array_except(F.lit(makers), "active"), maker)
-    stands_for = F.when(maker == focus_maker, with_idle).otherwise(F.array(maker))
-    shown = sums.where(maker.isin(focus_maker, *makers)).withColumn("active", active)
-    shown = shown.withColumn("shown", F.explode(stands_for))
-    own = F.when(F.col("shown") == maker, F.col("registrations"))
-    return shown.withColumns({"registrations": own, "maker": F.col("shown")}).join(
-        star[MODEL.table], [name for name in MODEL.attributes if name in by], "left_semi"
+    """The groups' own volumes, and each focus volume once for every selected maker."""
+    product, _ = split_filters(filters, MODEL.attributes)
+    members = [name for name in MODEL.attributes if name in by]
+    selected = star[MODEL.table].where(matches(product)).select(*members).distinct()
+    lots = selected.withColumn("lot", F.pmod(F.hash("maker"), _MAKER_LOTS))
+
+    # Lot -1 matches no maker and carries the row's own volume.
+    last_lot = F.when(F.isnull("focus_registrations"), -1).otherwise(_MAKER_LOTS - 1)
+    own = F.col("lot") == -1
+    return (
+        _group_sums(star, by, filters, focus_maker)
+        .withColumn("lot", F.explode(F.sequence(F.lit(-1), last_lot)))
+        .join(lots.withColumnRenamed("maker", "shown"), ["lot", *_without_maker(members)], "left")
+        .where(own | F.isnotnull("shown"))
+        .withColumn("maker", F.coalesce("shown", "maker"))
+        .groupBy(*by)
+        .agg(
+            F.sum(F.when(own, F.col("registrations"))).alias("registrations"),
+            F.sum(F.when(~own, F.col("focus_registrations"))).alias("focus_registrations"),
+        )
     )
 
 
@@ -115,3 +137,7 @@ def _selected_groups(sums: DataFrame, by: Sequence[str], filters: Filters | None
 
 def _without_maker(by: Sequence[str]) -> list[str]:
     return [name for name in by if name != "maker"]
+
+
+def _without_product(by: Sequence[str]) -> list[str]:
+    return [name for name in by if name not in MODEL.attributes]

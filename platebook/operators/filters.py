@@ -24,27 +24,31 @@ class Except:
     values: Collection[object]
 
 
-# Attribute name to one value, a list of values, `Between` or `Except`. Labels compare exactly.
+# Attribute name to one value, a list of values, `Between`, `Except`, or None for no filter. Labels
+# compare exactly.
 Filters = Mapping[str, object]
 
 
 def matches(filters: Filters) -> Column:
     """Whether a row passes all of the filters."""
-    conditions = [_allows(F.col(name), selected) for name, selected in filters.items()]
+    conditions = [_allows(F.col(name), value) for name, value in active_filters(filters).items()]
     return reduce(and_, conditions) if conditions else F.lit(True)
 
 
 def split_filters(filters: Filters | None, attributes: Collection[str]) -> tuple[Filters, Filters]:
     """The filters on `attributes`, and the others."""
-    chosen = {name: value for name, value in (filters or {}).items() if name in attributes}
-    others = {name: value for name, value in (filters or {}).items() if name not in attributes}
+    active = active_filters(filters)
+    chosen = {name: value for name, value in active.items() if name in attributes}
+    others = {name: value for name, value in active.items() if name not in attributes}
     return chosen, others
 
 
-def listed_values(selected: object) -> list[object]:
-    """The values that a filter names one by one; none for a range or an exclusion."""
-    if selected is None or isinstance(selected, (Between, Except)):
-        return []
+def active_filters(filters: Filters | None) -> Filters:
+    """The filters that restrict anything."""
+    return {name: selected for name, selected in (filters or {}).items() if selected is not None}
+
+
+def _listed(selected: object) -> list[object]:
     if isinstance(selected, Collection) and not isinstance(selected, str):
         return list(dict.fromkeys(selected))
     return [selected]
@@ -56,5 +60,5 @@ def _allows(column: Column, selected: object) -> Column:
         below = F.lit(True) if selected.high is None else column <= selected.high
         return above & below
     if isinstance(selected, Except):
-        return ~column.isin(listed_values(selected.values))
-    return column.isin(listed_values(selected))
+        return ~column.isin(_listed(selected.values))
+    return column.isin(_listed(selected))

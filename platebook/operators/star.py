@@ -9,8 +9,9 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.operators.filters import Filters, matches, split_filters
+from platebook.operators.filters import Filters, active_filters, matches, split_filters
 from platebook.operators.frames import fits_broadcast
+from platebook.operators.skew import join_spread
 from platebook.operators.summaries import sum_by
 from platebook.schema import (
     CALENDAR,
@@ -64,10 +65,18 @@ class Star:
         return tuple(self.calendar.coalesce(1).agg(F.min("full_date"), F.max("full_date")).first())
 
     def flattened(self, how: str = "inner") -> DataFrame:
-        """Every fact row with all columns of its five dimensions; the largest is joined last."""
-        rows = self.fact
-        for dimension in sorted(DIMENSIONS, key=lambda dimension: dimension is MODEL):
-            rows = rows.join(self[dimension.table], _join_columns(rows, dimension), how)
+        """Every fact row with all columns of its five dimensions.
+
+        If the models do not fit a broadcast, the rows of best-selling ones are split over tasks.
+        """
+        rows, models = self.fact, self[MODEL.table]
+        if self.few_models:
+            rows = rows.join(F.broadcast(models), MODEL.key, how)
+        else:
+            rows = join_spread(rows, models, [MODEL.key], how)
+        for dimension in DIMENSIONS:
+            if dimension is not MODEL:
+                rows = rows.join(self[dimension.table], join_columns(rows, dimension), how)
         return rows
 
     def labelled(self, attributes: Sequence[str], filters: Filters | None = None) -> DataFrame:
@@ -78,7 +87,7 @@ class Star:
         broadcast are joined in the scan. Before a larger one is joined the rows are summed per
         key, which leaves no hot member to shuffle.
         """
-        tables = self._filtered_dimensions(attributes, filters or {})
+        tables = self._filtered_dimensions(attributes, active_filters(filters))
         oversized = [
             dimension
             for dimension in tables
@@ -87,12 +96,12 @@ class Star:
         rows = self.fact
         for dimension, table in tables.items():
             if dimension not in oversized:
-                rows = rows.join(F.broadcast(table), _join_columns(rows, dimension))
+                rows = rows.join(F.broadcast(table), join_columns(rows, dimension))
         if oversized:
             carried = [name for name in attributes if name in rows.columns]
             rows = sum_by(rows, [*carried, *(dimension.key for dimension in oversized)])
         for dimension in oversized:
-            rows = rows.join(tables[dimension], _join_columns(rows, dimension))
+            rows = rows.join(tables[dimension], join_columns(rows, dimension))
         return rows.select(*attributes, "registration_count")
 
     def volume(self, by: Sequence[str], filters: Filters | None = None) -> DataFrame:
@@ -117,7 +126,7 @@ class Star:
         return tables
 
 
-def _join_columns(rows: DataFrame, dimension: Dimension) -> list[str]:
+def join_columns(rows: DataFrame, dimension: Dimension) -> list[str]:
     """A fact stored by year joins the calendar on it too, so that date filters skip folders."""
     by_year = dimension is CALENDAR and "year" in rows.columns
     return [dimension.key, "year"] if by_year else [dimension.key]

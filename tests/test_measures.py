@@ -144,6 +144,22 @@ def test_a_named_rival_is_listed_even_without_volume(small_market):
     ]
 
 
+@pytest.mark.parametrize("by", [["year", "maker"], ["maker", "model"]])
+@pytest.mark.parametrize("makers", [["Okkaro", ""], Except(["Tavrino"]), None])
+def test_focus_volume_lists_the_selected_makers_however_they_are_named(star, flat, by, makers):
+    filters = {"colour": ["White"]} | ({"maker": makers} if makers else {})
+    members = [row.asDict() for row in star["dim_model"].collect() if passes(row.asDict(), filters)]
+    years = {row["year"] for row in flat}
+    expected = set()
+    for group in groups([member | {"year": year} for member in members for year in years], by):
+        context = filters | fixed(by, group)
+        volumes = (volume(flat, context), volume(flat, context | {"maker": ["Tavrino"]}))
+        if any(volumes):
+            expected.add((*group, *volumes))
+    actual = rows(share_measures.focus_volume(star, by, filters | {"maker": makers, "fuel": None}))
+    assert (set(actual), len(actual)) == (expected, len(expected))
+
+
 def test_an_unfinished_year_meets_the_same_stretch(small_market):
     assert rows(time_measures.all_time_measures(small_market.star, ["year"])) == [
         (2019, 4, 4, None, None),
