@@ -1,4 +1,4 @@
-"""The measures for any number of saved report selections in two passes over the fact.
+"""The measures for any number of saved report selections in one pass over the fact.
 
 A selection has a `filter_id`, an inclusive range from `date_from` to `date_to`, and one allowed
 maker, model, state, colour and fuel. Null means no restriction.
@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from platebook.functions.dates import prior_period_end, year_earlier
 from platebook.functions.ratios import growth
-from platebook.operators.frames import fits_broadcast
 from platebook.operators.star import Star
 from platebook.operators.summaries import sum_by
 from platebook.runtime.scratch import materialise
-from platebook.schema import CALENDAR, FACT_KEYS, FACT_LABELS, LABEL_DIMENSIONS
+from platebook.schema import FACT_LABELS, MODEL
 from platebook.settings import FOCUS_MAKER
 
 _FILTER_COLUMNS = ("date_from", "date_to", *FACT_LABELS)
-_LABEL_KEYS = [dimension.key for dimension in LABEL_DIMENSIONS]
 
 # Labels from the one that usually rules out most fact rows to the one that rules out fewest.
 _BY_SELECTIVITY = ("model", "state", "colour", "maker", "fuel")
@@ -69,7 +67,7 @@ def _volumes(
 ) -> DataFrame:
     """One column per entry of `overrides`: the selection's volume with those filters exchanged.
 
-    Requests that differ only in their dates share a label set. The fact is summed per label set
+    Requests that differ only in their dates share a label set. Volumes are summed per label set
     and day, and the date ranges are applied to those few rows.
     """
     variants = [
@@ -98,28 +96,49 @@ def _volumes(
 
 
 def _daily_volumes(star: Star, label_sets: DataFrame) -> DataFrame:
-    """`volume` per label set and day.
-
-    Labels are compared once per combination of members in the fact, not once per row. If those
-    combinations are too many to broadcast, the fact is summed first, so that none of them is hot.
-    """
-    matches = materialise(_match_combinations(star, label_sets), "matches")
-    rows = star.fact if fits_broadcast(matches) else sum_by(star.fact, FACT_KEYS)
+    """`volume` per label set and day. Labels are compared once per cell, not once per day."""
+    summaries = materialise(_summaries(star, label_sets), "selection-summaries")
+    matches = _match_cells(summaries.select("cell").distinct(), label_sets)
     return (
-        rows.join(matches, _LABEL_KEYS)
-        .select(F.explode("label_sets").alias("label_set"), CALENDAR.key, "registration_count")
-        .groupBy("label_set", CALENDAR.key)
+        summaries.join(materialise(matches, "matches"), "cell")
+        .groupBy("label_set", "full_date")
         .agg(F.sum("registration_count").alias("volume"))
-        .join(F.broadcast(star.calendar.select(CALENDAR.key, "full_date")), CALENDAR.key)
     )
 
 
-def _match_combinations(star: Star, label_sets: DataFrame) -> DataFrame:
-    """For each combination of the four label keys in the fact, the `label_sets` that allow it.
+def _summaries(star: Star, label_sets: DataFrame) -> DataFrame:
+    """Daily counts per `cell`: a state, colour and fuel, for the market, a maker or a model.
+
+    A cell's `detail` is 0, 1 or 2 for these three. Makers and models that no label set names are
+    summed together, so the size depends on the calendar and the selections, but not on the fact.
+    """
+    models = star[MODEL.table]
+    for name in MODEL.attributes:
+        named = label_sets.select(F.col(name).alias("named")).distinct()
+        models = models.join(named, F.col(name) == F.col("named"), "left")
+        models = models.withColumn(name, F.col("named")).drop("named")
+    coarse = star.with_table(MODEL.table, materialise(models, "named-models"))
+    market = ["full_date", *(name for name in FACT_LABELS if name not in MODEL.attributes)]
+    finest = [*market, *MODEL.attributes]
+    sums = (
+        sum_by(coarse.labelled(finest), finest)
+        .groupingSets([market, [*market, "maker"], finest], *finest)
+        .agg(
+            (2 - F.grouping("maker") - F.grouping("model")).alias("detail"),
+            F.sum("registration_count").alias("registration_count"),
+        )
+    )
+    wanted = sums.where("detail = 0 OR IF(detail = 1, maker, model) IS NOT NULL")
+    cell = F.struct("detail", *FACT_LABELS).alias("cell")
+    return wanted.select(cell, "full_date", "registration_count")
+
+
+def _match_cells(cells: DataFrame, label_sets: DataFrame) -> DataFrame:
+    """Each `label_set` with every `cell` that it allows, in the least detail that it needs.
 
     Wildcards rule out a plain equi-join. So each label set is filed under its most selective
-    label, a combination looks under each of its own five labels and under "none", and only the
-    sets found there have their other labels compared.
+    label, a cell looks under each of its own five labels and under "none", and only the sets found
+    there have their other labels compared.
     """
     anchors = {
         name: F.expr(f"struct({place} AS place, {name} AS label)")
@@ -129,16 +148,14 @@ def _match_combinations(star: Star, label_sets: DataFrame) -> DataFrame:
     restricted = (F.when(F.isnotnull(name), anchor) for name, anchor in anchors.items())
     filed = label_sets.select(
         "label_set",
+        F.expr("IF(model IS NULL, int(maker IS NOT NULL), 2) AS detail"),
         F.coalesce(*restricted, unrestricted).alias("anchor"),
         *(F.col(name).alias(f"wanted_{name}") for name in FACT_LABELS),
     )
-    combinations = star.fact.select(_LABEL_KEYS).distinct()
-    for dimension, table in star.label_dimensions().items():
-        combinations = combinations.join(table, dimension.key)
     return (
-        combinations.withColumn("anchor", F.explode(F.array(*anchors.values(), unrestricted)))
-        .join(filed, "anchor")
-        .where(" AND ".join(f"(wanted_{name} = {name}) IS NOT FALSE" for name in FACT_LABELS))
-        .groupBy(_LABEL_KEYS)
-        .agg(F.collect_list("label_set").alias("label_sets"))
+        cells.select("cell", "cell.*")
+        .withColumn("anchor", F.explode(F.array(*anchors.values(), unrestricted)))
+        .join(filed, ["detail", "anchor"])
+        .where(" AND ".join(f"coalesce(wanted_{name}, {name}) <=> {name}" for name in FACT_LABELS))
+        .select("cell", "label_set")
     )
