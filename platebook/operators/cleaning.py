@@ -54,16 +54,20 @@ def count_cleaned(raw: DataFrame, by: Sequence[str], years: YearRange = DEFAULT_
     return count_by_labels(keep_dated(raw, years), by)
 
 
-def summarise_files(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+def with_kept_day(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
+    """All rows, with `date_reg` parsed where `keep_dated` would keep them and null elsewhere."""
+    parsed = raw.withColumn("date_reg", parse_day("date_reg"))
+    return parsed.withColumn("date_reg", F.when(in_years("date_reg", years), F.col("date_reg")))
+
+
+def summarise_files(counts: DataFrame) -> DataFrame:
     """Per `file_year`: `raw_rows`, `cleaned_rows`, and the `first_day` and `last_day` kept.
 
-    It reads only the dates, which makes it a cheap and independent baseline for reconciliation.
+    `counts` are the rows of `with_kept_day`, each with a `registration_count`.
     """
-    days = raw.select("file_year", parse_day("date_reg").alias("day"))
-    kept = F.when(in_years("day", years), F.col("day"))
-    return days.groupBy("file_year").agg(
-        F.count("*").alias("raw_rows"),
-        F.count(kept).alias("cleaned_rows"),
-        F.min(kept).alias("first_day"),
-        F.max(kept).alias("last_day"),
+    return counts.groupBy("file_year").agg(
+        F.sum("registration_count").alias("raw_rows"),
+        F.expr("sum(IF(date_reg IS NULL, 0, registration_count))").alias("cleaned_rows"),
+        F.min("date_reg").alias("first_day"),
+        F.max("date_reg").alias("last_day"),
     )

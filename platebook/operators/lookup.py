@@ -21,19 +21,26 @@ def attach_keys(cleaned: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -
     return cleaned
 
 
-def look_up(rows: DataFrame, table: DataFrame, labels: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, labels: Sequence[str], use: str | None = None
+) -> DataFrame:
     """Left-join `table` on `labels`, by broadcast if it fits one.
 
     A table that does not fit consists mostly of one-off spellings, while a few entries serve most
     rows. Those are resolved in place by a broadcast of bounded size, and only the evenly spread
-    remainder is shuffled.
+    remainder is shuffled. If the table's column `use` tells how many rows each entry serves, the
+    rows need not be stored and counted to find them.
     """
-    on = list(labels)
+    on, entries = list(labels), table.drop(use) if use else table
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), on, "left")
-    rows = materialise(rows, "lookup")
-    by_use = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(BUSIEST_ENTRIES)
-    busiest = materialise(by_use.drop("count").join(table, on, "left"), "busiest-entries")
+        return rows.join(F.broadcast(entries), on, "left")
+    if use:
+        by_use = table.orderBy(F.desc(use))
+    else:
+        rows = materialise(rows, "lookup")
+        by_use = rows.groupBy(*on).count().orderBy(F.desc("count"))
+    most_used = by_use.limit(BUSIEST_ENTRIES).select(*on).distinct()
+    busiest = materialise(most_used.join(entries.hint("merge"), on, "left"), "busiest-entries")
     common = rows.join(F.broadcast(busiest), on)
-    rare = rows.join(F.broadcast(busiest), on, "left_anti").join(table, on, "left")
+    rare = rows.join(F.broadcast(busiest), on, "left_anti").join(entries.hint("merge"), on, "left")
     return common.unionByName(rare)

@@ -47,20 +47,23 @@ def with_position(few: DataFrame, order_by: Ordering) -> DataFrame:
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 
-def number_as_read(frame: DataFrame, blocks: Sequence[str], name: str) -> DataFrame:
+def with_read_order(scan: DataFrame, name: str) -> DataFrame:
+    """Add a column `name` that rises with the position of each row within its input split."""
+    return scan.withColumn(name, F.monotonically_increasing_id())
+
+
+def number_as_read(frame: DataFrame, blocks: Sequence[str], place: str, name: str) -> DataFrame:
     """Add a first column `name` that numbers the rows from 1 in the order they were read.
 
-    The columns `blocks` identify and order the input splits, and `frame` must not have been
-    shuffled since the scan. The rows of a split are then in order already, so only one row per
-    split has to be sorted.
+    The columns `blocks` identify and order the input splits, with numbers inside file names
+    compared by value. `place` is the column of `with_read_order`. One split's rows may lie anywhere
+    among those of others.
     """
-    placed = materialise(frame.withColumn("_place", F.expr(_PLACE)), name)
-    splits = placed.groupBy(*blocks).agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.orderBy(*blocks))
-    shifts = splits.select(*blocks, (rows_so_far - F.col("last")).alias("_shift"))
-    return placed.join(materialise(shifts, "splits"), list(blocks)).selectExpr(
-        f"_place + _shift AS {name}", "* EXCEPT (_place, _shift)"
-    )
+    padded = F.regexp_replace(F.struct(*blocks).cast("string"), r"\d+", f"{'0' * 20}$0")
+    natural = F.regexp_replace(padded, r"0*(\d{20,})", "$1")
+    splits = materialise(frame.select(*blocks).distinct().withColumn("_name", natural), "splits")
+    ranked = number_rows(splits, ["_name", *blocks], "_split").drop("_name")
+    return number_rows(frame.join(ranked, list(blocks)), ["_split", place], name).drop("_split")
 
 
 def _number_in_one_task(few: DataFrame, order_by: Ordering, name: str, after: int = 0) -> DataFrame:

@@ -4,7 +4,7 @@ Cleaning text costs far more than a hash lookup, and a source repeats the same f
 and over. So a load cleans only those, and gives each row its keys by its raw spelling.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,42 +30,36 @@ class KeyedSpellings:
 
     def keyed_rows(self) -> DataFrame:
         """Every row with its keys in place of its labels."""
-        return self._add_keys(self.rows, self.keys)
+        rows, branched = self.rows, False
+        for dimension in sorted(self.keys, key=lambda each: not fits_broadcast(self.keys[each])):
+            raw, table = _raw(dimension), self.keys[dimension]
+            # The lookup in an oversized table reads its rows twice, which must not multiply.
+            rows = materialise(rows, "lookup") if branched else rows
+            rows = look_up(rows, table, raw, use="registration_count").drop(*raw)
+            branched = not fits_broadcast(table)
+        return rows
 
     def rolled_up(self) -> DataFrame:
-        """`keyed_rows` counted per `date_reg` and keys.
-
-        Spellings that fit a broadcast become keys inside the scan, so only integers are shuffled.
-        For the others, the rows are counted first and looked up afterwards.
-        """
-        small = [dimension for dimension, table in self.keys.items() if fits_broadcast(table)]
-        oversized = [dimension for dimension in self.keys if dimension not in small]
-        rows = self._add_keys(self.rows, small)
-        if oversized:
-            resolved = [dimension.key for dimension in small]
-            unresolved = [name for dimension in oversized for name in _raw(dimension)]
-            rows = self._add_keys(sum_by(rows, ["date_reg", *resolved, *unresolved]), oversized)
-        return sum_by(rows, ["date_reg", *(dimension.key for dimension in self.keys)])
-
-    def _add_keys(self, rows: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
-        for dimension in dimensions:
-            raw = _raw(dimension)
-            rows = look_up(rows, self.keys[dimension].drop("registration_count"), raw).drop(*raw)
-        return rows
+        """`keyed_rows` counted per `date_reg` and keys, so that only integers are shuffled."""
+        return sum_by(self.keyed_rows(), ["date_reg", *(dimension.key for dimension in self.keys)])
 
 
 class Spellings:
-    """The spellings that the uncleaned rows `dated` use for `dimensions`, found in one scan."""
+    """The spellings that the uncleaned rows `dated` use for `dimensions`, found in one scan.
+
+    A row stands for one registration, or for its `registration_count` if it has one.
+    """
 
     def __init__(
         self, dated: DataFrame, dimensions: Sequence[Dimension] = LABEL_DIMENSIONS
     ) -> None:
         self.dimensions = dimensions
         labels = [name for dimension in dimensions for name in dimension.attributes]
+        if "registration_count" not in dated.columns:
+            dated = dated.selectExpr("*", "1L AS registration_count")
         self._rows = dated.selectExpr(
             *(f"coalesce({name}, '{UNKNOWN}') AS raw_{name}" for name in labels),
             f"* EXCEPT ({', '.join(labels)})",
-            "1L AS registration_count",
         )
         cleaned = {name: normalise_label(f"raw_{name}") for name in labels}
         self._found = sum_by_each(self._rows, list(map(_raw, dimensions)), cleaned)

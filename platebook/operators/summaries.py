@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.frames import fits_broadcast
-from platebook.runtime.scratch import materialise
+from platebook.runtime.concurrency import run_for_each
+from platebook.runtime.location import Location
+from platebook.runtime.scratch import scratch_folder
 
 Grouping = tuple[str, ...]
 
@@ -21,21 +23,25 @@ def sum_by_each(
 ) -> dict[Grouping, DataFrame]:
     """`sum_by` for every grouping from one scan, with `derived` columns computed per group.
 
-    If the summaries fit a broadcast together, each is a single partition, so that later steps
-    need no shuffle. Otherwise each is stored apart, so that the small ones are known to be small.
+    Each summary is stored in a folder of its own. One that fits a broadcast is a single partition,
+    so that later steps need no shuffle.
     """
     derived = dict(derived or {})
     columns = list(dict.fromkeys(name for grouping in groupings for name in grouping))
     summed = rows.groupingSets([list(grouping) for grouping in groupings], *columns).agg(
-        F.grouping_id().alias("_set"), F.sum("registration_count").alias("registration_count")
+        F.grouping_id().alias("summary"), F.sum("registration_count").alias("registration_count")
     )
-    stored = materialise(summed.withColumns(derived), "summaries")
-    small = fits_broadcast(stored)
+    stored, spark = summed.withColumns(derived), rows.sparkSession
+    folder = Location(spark, scratch_folder(spark, "summaries"))
+    stored.write.parquet(folder.uri, partitionBy="summary")
 
     def summary(grouping: Grouping) -> DataFrame:
         # A grouping id has one bit per column, set where the column is summed over.
         set_id = int("".join("0" if name in grouping else "1" for name in columns), 2)
-        groups = stored.where(f"_set = {set_id}").select(*grouping, *derived, "registration_count")
-        return groups.coalesce(1) if small else materialise(groups, "summary")
+        part = folder / f"summary={set_id}"
+        part.make_folder()
+        schema = stored.select(*grouping, *derived, "registration_count").schema
+        groups = spark.read.schema(schema).parquet(part.uri)
+        return groups.coalesce(1) if fits_broadcast(groups) else groups
 
-    return {grouping: summary(grouping) for grouping in groupings}
+    return run_for_each(spark, summary, groupings)

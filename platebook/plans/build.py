@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.operators.cleaning import keep_dated, summarise_files
+from platebook.operators.cleaning import summarise_files, with_kept_day
 from platebook.operators.dimensions import build_calendar, build_dimensions
 from platebook.operators.fact import with_date_key
 from platebook.operators.frames import stack
-from platebook.operators.numbering import first_rows, number_as_read, number_rows
+from platebook.operators.numbering import first_rows, number_as_read, number_rows, with_read_order
 from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
-from platebook.quality.gates import require_reconciled, require_resolved
+from platebook.operators.summaries import sum_by
+from platebook.quality.gates import require_resolved, require_sound_fact
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
 from platebook.schema import (
@@ -26,6 +27,9 @@ from platebook.schema import (
 )
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 
+# Transactions are numbered by their files' years, and then by their places in the files.
+_SOURCE_BLOCKS = ("file_year", "source_block")
+
 
 @dataclass(frozen=True)
 class ScannedSource:
@@ -90,17 +94,25 @@ class CheckedStar:
 def scan_source(
     raw: DataFrame, years: YearRange = DEFAULT_YEARS, grain: Grain = Grain.ROLLED_UP
 ) -> ScannedSource:
-    """Find the spellings in `raw` and, independently of that, count and date its files."""
+    """Read `raw` once, into a stored table from which everything else is derived.
 
-    def spellings() -> Spellings:
-        dated = keep_dated(raw, years)
-        return Spellings(_in_source_order(dated) if grain is Grain.TRANSACTION else dated)
+    That table has a count per file, day and raw spelling, or at transaction grain every row. It is
+    made before any join, so its total is the baseline that the fact is reconciled with.
+    """
+    days = with_kept_day(raw, years).withColumn("registration_count", F.lit(1).cast("long"))
+    if grain is Grain.TRANSACTION:
+        counts = materialise(_with_source_position(days), "transactions")
+        dated = counts.where("date_reg IS NOT NULL")
+        dated = number_as_read(dated, _SOURCE_BLOCKS, "place", "registration_key")
+    else:
+        counts = materialise(sum_by(days, ["file_year", *DAILY_GRAIN]), "source-counts")
+        dated = counts.where("date_reg IS NOT NULL")
 
     def summary() -> tuple[DataFrame, int]:
-        files = materialise(summarise_files(raw, years), "source-files").coalesce(1)
+        files = materialise(summarise_files(counts), "source-files").coalesce(1)
         return files, sum(file.cleaned_rows for file in files.collect())
 
-    found, (files, total) = run_together(raw.sparkSession, spellings, summary)
+    found, (files, total) = run_together(raw.sparkSession, lambda: Spellings(dated), summary)
     return ScannedSource(found, files, total)
 
 
@@ -115,7 +127,7 @@ def build_star(
     Giving a rolled-up fact its `registration_key` is a sort of all its rows. Analyses and dry
     runs do not need that key, and can switch `numbered` off.
 
-    Raises `QualityGateError` if a key is unresolved or the counts do not reconcile.
+    Raises `QualityGateError` if a key is unresolved or repeated, or the counts do not reconcile.
     """
     source = scan_source(raw, years, grain)
     dimensions = build_dimensions(source.spellings)
@@ -130,16 +142,15 @@ def build_star(
             fact = number_rows(counts, FACT_KEYS, "registration_key")
         else:
             fact = materialise(counts, "fact")
-    require_reconciled(fact, source.total)
+    require_sound_fact(fact, source.total)
 
     by_year = fact.withColumn("year", F.expr(f"int({CALENDAR.key} DIV 10000)"))
     calendar = build_calendar(source.files, "first_day", "last_day")
     return CheckedStar(source, Star.of(by_year, {CALENDAR: calendar} | dimensions))
 
 
-def _in_source_order(dated: DataFrame) -> DataFrame:
-    """The rows with a `registration_key` that follows the files' years and then their lines."""
-    if "source_block" not in dated.columns:
-        dated = dated.withColumn("source_block", F.spark_partition_id())
-    blocks = ("file_year", "source_block")
-    return number_as_read(dated.select(*blocks, *DAILY_GRAIN), blocks, "registration_key")
+def _with_source_position(days: DataFrame) -> DataFrame:
+    if "source_block" not in days.columns:
+        days = days.withColumn("source_block", F.spark_partition_id())
+    needed = days.select(*_SOURCE_BLOCKS, *DAILY_GRAIN, "registration_count")
+    return with_read_order(needed, "place")

@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.operators.cleaning import count_cleaned, summarise_files
+from platebook.functions.dates import month_key
+from platebook.operators.cleaning import count_cleaned, with_kept_day
 from platebook.operators.summaries import sum_by
 from platebook.quality.gates import require_reconciled
 from platebook.runtime.concurrency import run_together
@@ -21,26 +22,28 @@ DAILY_COUNTS = "daily_counts"
 FILE_COUNTS = "file_counts"
 
 
-def add_counts(draft: Draft, changes: DataFrame, touched_years: Collection[int]) -> None:
+def add_counts(draft: Draft, changes: DataFrame, touched_months: Collection[int]) -> None:
     """Add signed `registration_count`s to the stored table; rows that reach 0 leave it.
 
-    The table has a folder per year, and only `touched_years`, which must hold all the changes,
+    The table has a folder per `month`, and only `touched_months`, which must hold all the changes,
     are read and rewritten.
     """
-    rows = changes.select(*DAILY_GRAIN, "registration_count", F.year("date_reg").alias("year"))
+    rows = changes.select(*DAILY_GRAIN, "registration_count")
     if DAILY_COUNTS in draft:
-        rows = rows.unionByName(draft.read(DAILY_COUNTS).where(F.col("year").isin(*touched_years)))
-    summed = sum_by(rows, [*DAILY_GRAIN, "year"])
-    untouched = set(draft.partitions(DAILY_COUNTS)) - set(touched_years)
-    draft.write_partitions(DAILY_COUNTS, summed.where("registration_count != 0"), "year", untouched)
+        rows = rows.unionByName(draft.read(DAILY_COUNTS, touched_months).drop("month"))
+    _write_months(draft, rows, set(draft.partitions(DAILY_COUNTS)) - set(touched_months))
+
+
+def months_of(dated: DataFrame) -> list[int]:
+    """The months of `date_reg`, as the stored table names them."""
+    return [month for (month,) in dated.select(month_key("date_reg")).distinct().collect()]
 
 
 def store_counts(raw: DataFrame, store: ReleaseFolder, years: YearRange = DEFAULT_YEARS) -> None:
     """Count all files in `raw` from scratch, replacing whatever `store` held."""
     with store.publish(cleaned_rows={}) as draft:
         _replace_files(draft, raw, years, keep_files=())
-        counts = sum_by(draft.read(FILE_COUNTS), [*DAILY_GRAIN, F.year("date_reg").alias("year")])
-        draft.write_partitions(DAILY_COUNTS, counts, "year")
+        _write_months(draft, draft.read(FILE_COUNTS), keep_months=())
         _reconcile(draft)
 
 
@@ -55,16 +58,23 @@ def apply_editions(
     files = {file_year for (file_year,) in raw.select("file_year").distinct().collect()}
     reissued = F.col("file_year").isin(*files)
     with store.publish() as draft:
-        before = draft.read(DAILY_COUNTS)
         withdrawn = draft.read(FILE_COUNTS).where(reissued)
         _replace_files(draft, raw, years, keep_files=set(draft.partitions(FILE_COUNTS)) - files)
         signed = withdrawn.withColumn("registration_count", -F.col("registration_count"))
         net = sum_by(signed.unionByName(draft.read(FILE_COUNTS).where(reissued)), DAILY_GRAIN)
         changes = materialise(net.where("registration_count != 0"), "count-changes")
-        touched = [year for (year,) in changes.select(F.year("date_reg")).distinct().collect()]
+        touched = months_of(changes)
+        before = draft.read(DAILY_COUNTS, touched)
         add_counts(draft, changes, touched)
         _reconcile(draft)
-    return _describe(changes, before.where(F.col("year").isin(touched)))
+    return _describe(changes, before)
+
+
+def _write_months(draft: Draft, counts: DataFrame, keep_months: Collection[int]) -> None:
+    summed = sum_by(counts, DAILY_GRAIN).where("registration_count != 0")
+    # Rebalancing gives a month few files, and still splits a large one over many tasks.
+    by_month = summed.withColumn("month", month_key("date_reg")).hint("rebalance", "month")
+    draft.write_partitions(DAILY_COUNTS, by_month, "month", keep_months)
 
 
 def _replace_files(
@@ -75,7 +85,7 @@ def _replace_files(
     _, files = run_together(
         raw.sparkSession,
         lambda: draft.write_partitions(FILE_COUNTS, counts, "file_year", keep_files),
-        summarise_files(raw, years).select("file_year", "cleaned_rows").collect,
+        with_kept_day(raw, years).groupBy("file_year").agg(F.count("date_reg")).collect,
     )
     draft.notes["cleaned_rows"] |= {str(file_year): rows for file_year, rows in files}
 

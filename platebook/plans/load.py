@@ -10,6 +10,8 @@ from platebook.errors import NoDataError
 from platebook.operators.conform import conform
 from platebook.plans.build import CheckedStar, build_star
 from platebook.quality.warehouse_checks import primary_key_report
+from platebook.runtime.concurrency import run_together
+from platebook.schema import FACT
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 from platebook.sources.staging import Staging
 from platebook.sources.warehouse import Warehouse
@@ -74,7 +76,12 @@ def read_source(source: YearlySource | DataFrame, options: LoadOptions) -> DataF
 
 
 def _log_stored_tables(warehouse: Warehouse) -> None:
-    for table in primary_key_report(warehouse.star()).collect():
-        log.info("%s: %s rows stored", table.table_name, table.row_count)
+    """The fact's key has passed its gate already, so its rows are only counted."""
+    star = warehouse.star()
+    dimensions = primary_key_report(star.with_table(FACT, star.fact.limit(0)))
+    tables, fact_rows = run_together(warehouse.spark, dimensions.collect, star.fact.count)
+    for table in tables:
+        rows = fact_rows if table.table_name == FACT else table.row_count
+        log.info("%s: %s rows stored", table.table_name, rows)
         if not table.passed:
             log.warning("primary key violated: %s", table.asDict())

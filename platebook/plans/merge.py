@@ -14,7 +14,7 @@ from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
 from platebook.plans.build import scan_source
 from platebook.plans.load import LoadOptions, read_source
-from platebook.quality.gates import require_reconciled, require_resolved, require_unique
+from platebook.quality.gates import require_resolved, require_sound_fact, require_unique
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
 from platebook.schema import CALENDAR, FACT, FACT_KEYS, Dimension
@@ -65,7 +65,7 @@ def merge_years(
     dated = keyed.rolled_up().join(F.broadcast(days), "date_reg")
     rows = dated.select(*FACT_KEYS, "registration_count", "year")
     fact = number_rows(rows, FACT_KEYS, "registration_key", after=greatest_key)
-    require_reconciled(fact, new.total)
+    require_sound_fact(fact, new.total)
     added = Star.of(fact, {CALENDAR: calendar} | dimensions)
     if not options.dry_run:
         warehouse.replace(added, based_on=release, keep_years=kept_years)

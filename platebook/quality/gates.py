@@ -23,11 +23,26 @@ def require_reconciled(counts: DataFrame, source_rows: int) -> None:
 
     `source_rows` must be counted before any join, so that a lookup that doubles rows is caught.
     """
-    (volume,) = counts.agg(_volume()).first()
-    if volume != source_rows:
-        raise QualityGateError(
-            f"the source has {source_rows} cleaned registrations but the counts sum to {volume}"
-        )
+    _require_volume(counts.agg(_volume()).first()[0], source_rows)
+
+
+def require_sound_fact(fact: DataFrame, source_rows: int) -> None:
+    """`require_reconciled`; and if the fact has a `registration_key`, stop unless it is gap-free.
+
+    The keys need no shuffle. With each key k standing for hash(k - 1) XOR hash(k), a run of
+    consecutive keys cancels out to its two ends, and any repeat or gap leaves other hashes behind.
+    """
+    if "registration_key" not in fact.columns:
+        require_reconciled(fact, source_rows)
+        return
+    key = F.col("registration_key")
+    steps = F.bit_xor(F.xxhash64(key - 1).bitwiseXOR(F.xxhash64(key)))
+    ends = F.xxhash64(F.min(key) - 1).bitwiseXOR(F.xxhash64(F.max(key)))
+    dense = (F.count("*") == F.max(key) - F.min(key) + 1) & (steps == ends)
+    volume, sound = fact.agg(_volume(), dense | (F.count("*") == 0)).first()
+    _require_volume(volume, source_rows)
+    if not sound:
+        raise QualityGateError("registration_key is missing, repeated or has gaps")
 
 
 def require_unique(frame: DataFrame, columns: Sequence[str]) -> None:
@@ -77,5 +92,12 @@ def reconcile_by_year(dated: DataFrame, keyed_by_basis: Mapping[str, DataFrame])
     )
 
 
+def _require_volume(volume: int, source_rows: int) -> None:
+    if volume != source_rows:
+        raise QualityGateError(
+            f"the source has {source_rows} cleaned registrations but the counts sum to {volume}"
+        )
+
+
 def _volume(condition: str = "true") -> Column:
     return F.expr(f"coalesce(sum(IF({condition}, registration_count, 0)), 0)")

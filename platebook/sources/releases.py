@@ -11,7 +11,7 @@ names the folders that are now current:
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -53,10 +53,13 @@ class Release:
         in_use = (folder for table in self.tables for folder in self.folders(table))
         return any(folder.uri.startswith(written.uri) for folder in in_use)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as this release has it; later releases do not change the result."""
+    def read(self, table: str, only: Collection[int] | None = None) -> DataFrame:
+        """The table, or `only` some of its partitions; later releases do not change the result."""
         spark, schema = self.root.spark, self.schema(table)
-        folders = [folder.uri for folder in self.folders(table)]
+        if only is None:
+            folders = [folder.uri for folder in self.folders(table)]
+        else:
+            folders = [at.uri for value, at in self.partitions(table).items() if value in only]
         if not folders:
             return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", (self.root / table).uri)

@@ -6,17 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platebook.functions.dates import month_key
 from platebook.functions.ratios import percent
-from platebook.operators.cleaning import clean
-from platebook.runtime.session import sql_settings
+from platebook.operators.cleaning import count_by_labels, keep_dated
 from platebook.settings import DEFAULT_YEARS, FOCUS_MAKER, YearRange
 from platebook.sources.releases import Draft, ReleaseFolder
 from platebook.streaming.batches import publish_each_batch
 
 FOCUS_SHARE = "focus_share"
 
-# Every state partition writes files in every batch, and a stream keeps the number that it first
-# started with. A large cluster's default would be far too many for a few thousand counters.
-STATE_PARTITIONS = 8
+_GROUP = ("month_year_sort", "state")
+_COUNTS = ("total_registrations", "focus_registrations")
 
 
 def keep_focus_share(
@@ -28,27 +26,26 @@ def keep_focus_share(
 ) -> StreamingQuery:
     """Publish the table `focus_share` in `store` after every batch.
 
-    The year window bounds the months, so the counts per month and state stay in Spark's state
-    store. A late row changes the year to date of all later months; hence all are published anew.
+    The year window bounds its rows, and the published counts are all the state that the job needs.
+    A late row changes the year to date of all later months; hence all are published anew.
     """
-    counts = (
-        clean(arrivals, years)
-        .groupBy(month_key("date_reg").alias("month_year_sort"), "state")
-        .agg(
-            F.count("*").alias("total_registrations"),
-            F.count_if(F.col("maker") == focus_maker).alias("focus_registrations"),
-        )
-    )
     year = F.expr("month_year_sort DIV 100")
     so_far = Window.partitionBy("state", year).orderBy("month_year_sort")
     figures = {
         "focus_share_pct": percent("focus_registrations", "total_registrations"),
         "focus_ytd": F.sum("focus_registrations").over(so_far),
     }
-
-    def update(current: DataFrame, draft: Draft) -> None:
-        draft.write(FOCUS_SHARE, current.withColumns(figures))
-
-    few_partitions = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
-    with sql_settings(arrivals.sparkSession, few_partitions):
-        return publish_each_batch(counts.writeStream.outputMode("complete"), store, update, every)
+    count = F.col("registration_count")
+    of_focus_maker = F.when(F.col("maker") == focus_maker, count).otherwise(0)
+
+    def update(batch: DataFrame, draft: Draft) -> None:
+        dated = keep_dated(batch, years).withColumn("month_year_sort", month_key("date_reg"))
+        by_maker = count_by_labels(dated, [*_GROUP, "maker"])
+        counts = by_maker.select(*_GROUP, count, of_focus_maker).toDF(*_GROUP, *_COUNTS)
+        if FOCUS_SHARE in draft:
+            counts = counts.union(draft.read(FOCUS_SHARE).select(*counts.columns))
+        summed = counts.groupBy(*_GROUP).sum(*_COUNTS).toDF(*counts.columns)
+        draft.write(FOCUS_SHARE, summed.withColumns(figures))
+
+    needed = arrivals.select("date_reg", "maker", "state")
+    return publish_each_batch(needed.writeStream, store, update, every)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platebook.operators.cleaning import clean, count_by_labels, keep_dated
-from platebook.plans.daily_counts import add_counts
+from platebook.plans.daily_counts import add_counts, months_of
 from platebook.schema import DAILY_GRAIN, LABELS, SOURCE_COLUMNS
 from platebook.settings import DEFAULT_YEARS, YearRange
 from platebook.sources.releases import Draft, ReleaseFolder
@@ -37,12 +37,11 @@ def keep_daily_counts(
     """Add each batch to the table `daily_counts` in `store`.
 
     Without a watermark a streaming aggregation would hold a second copy of the whole table as
-    state for ever. The stored table is the state instead, and a batch rewrites only its years.
+    state for ever. The stored table is the state instead, and a batch rewrites only its months.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
         dated = keep_dated(batch, years)
-        touched = [year for (year,) in dated.select(F.year("date_reg")).distinct().collect()]
-        add_counts(draft, count_by_labels(dated, DAILY_GRAIN), touched)
+        add_counts(draft, count_by_labels(dated, DAILY_GRAIN), months_of(dated))
 
     return publish_each_batch(arrivals.select(*DAILY_GRAIN).writeStream, store, update, every)

@@ -1,5 +1,7 @@
 """A list of the models, states, colours and fuels that arrive but are not in the warehouse."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,11 @@ def watch_unknown_members(
     years: YearRange = DEFAULT_YEARS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `unknown_members` in `store`: each with its volume, first and last day."""
+    """Keep in `store` what `read_unknown_members` lists.
+
+    The list grows with the feed, so a batch does not rewrite it. Sightings lie in tiers, of which
+    tier n holds those of 2^n batches, and a batch merges only the tiers below the first free one.
+    """
     known = stack(
         star[dimension.table].select(*_member(dimension)) for dimension in LABEL_DIMENSIONS
     )
@@ -33,14 +39,22 @@ def watch_unknown_members(
 
     def update(batch: DataFrame, draft: Draft) -> None:
         unknown = _raw_sightings(batch).withColumns(cleaned).join(known, _MEMBER, "left_anti")
-        if UNKNOWN_MEMBERS in draft:
-            unknown = unknown.unionByName(draft.read(UNKNOWN_MEMBERS))
-        draft.write(UNKNOWN_MEMBERS, _combine(unknown))
+        stored = set(draft.partitions(UNKNOWN_MEMBERS))
+        tier = next(tier for tier in count() if tier not in stored)
+        if tier:
+            unknown = unknown.unionByName(draft.read(UNKNOWN_MEMBERS, range(tier)).drop("tier"))
+        merged = _combine(unknown).withColumn("tier", F.lit(tier))
+        draft.write_partitions(UNKNOWN_MEMBERS, merged, "tier", stored - set(range(tier)))
 
     dated = keep_dated(arrivals, years).select(*DAILY_GRAIN)
     return publish_each_batch(dated.writeStream, store, update, every)
 
 
+def read_unknown_members(store: ReleaseFolder) -> DataFrame:
+    """The list as last published: each missing member with its volume, first and last day."""
+    return _combine(store.read(UNKNOWN_MEMBERS))
+
+
 def _member(dimension: Dimension) -> list[Column]:
     """The three columns that name a member of any dimension; only a model has a maker."""
     maker = F.col("maker") if dimension is MODEL else F.lit("")

@@ -13,6 +13,7 @@ from platebook.plans.daily_counts import DAILY_COUNTS, apply_editions, store_cou
 from platebook.plans.load import LoadOptions, run_load
 from platebook.plans.merge import merge_years, upsert_members
 from platebook.plans.restage import restage_editions
+from platebook.quality.gates import require_sound_fact
 from platebook.quality.warehouse_checks import primary_key_report, replacement_report
 from platebook.schema import DAILY_GRAIN, EDITION_SCHEMA, FACT, FACT_KEYS, MODEL, PRIMARY_KEYS
 from platebook.settings import Grain, YearRange
@@ -80,6 +81,34 @@ def test_both_grains_hold_the_same_counts(spark, small_market):
     assert rows(built.fact_preview(3)) == rows(built.star.fact.drop("year"))[:3]
 
 
+@pytest.mark.parametrize("grain", Grain)
+def test_the_source_is_read_once(spark, grain):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = feed(spark, SMALL_MARKET)
+    contents(build.build_star(raw.mapInArrow(count_rows, raw.schema), grain=grain).star)
+    assert rows_read.value == len(SMALL_MARKET)
+
+
+def test_transactions_of_interleaved_years_are_numbered_in_source_order(spark):
+    days = [f"{year}-01-{day:02}" for day in range(28, 0, -1) for year in (2021, 2019, 2020)]
+    built = build.build_star(feed(spark, map(car, days)), grain=Grain.TRANSACTION)
+    expected = (int(day.replace("-", "")) for day in sorted(days, key=lambda day: day[:4]))
+    assert rows(built.star.fact, "registration_key", "date_key") == list(enumerate(expected, 1))
+
+
+@pytest.mark.parametrize("keys", [(1, 2, 2, 4), (1, 1, 4, 4), (1, 2, 3, 5), (1, None, 3, 4)])
+def test_repeated_or_missing_fact_keys_fail_their_gate(spark, keys):
+    schema = "registration_key BIGINT, registration_count BIGINT"
+    with pytest.raises(QualityGateError, match="registration_key"):
+        require_sound_fact(frame(spark, [(key, 1) for key in keys], schema), 4)
+
+
 @pytest.mark.parametrize(
     ("spoil", "message"),
     [
@@ -191,7 +220,7 @@ def test_editions_become_inserts_updates_and_deletes(spark, tmp_path):
     second = [car("2021-01-01")] * 2 + [car("2021-01-03"), car("2021-01-02", maker="TAVRINO")]
     store = ReleaseFolder(spark, tmp_path)
     store_counts(feed(spark, untouched + first), store)
-    folder_of_2019 = store.current().partitions(DAILY_COUNTS)[2019].uri
+    folder_of_2019 = store.current().partitions(DAILY_COUNTS)[201901].uri
 
     changes = apply_editions(feed(spark, second), store)
     assert rows(changes, "date_reg", "old_count", "new_count", "change") == [
@@ -202,8 +231,8 @@ def test_editions_become_inserts_updates_and_deletes(spark, tmp_path):
     ]
     assert rows(apply_editions(feed(spark, second), store)) == []
     recount = count_cleaned(feed(spark, untouched + second), DAILY_GRAIN)
-    assert rows(store.read(DAILY_COUNTS).drop("year")) == rows(recount)
-    assert store.current().partitions(DAILY_COUNTS)[2019].uri == folder_of_2019
+    assert rows(store.read(DAILY_COUNTS).drop("month")) == rows(recount)
+    assert store.current().partitions(DAILY_COUNTS)[201901].uri == folder_of_2019
 
 
 def test_restaging_checks_columns_and_takes_only_the_newest_edition(spark, tmp_path):

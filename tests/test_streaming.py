@@ -18,7 +18,11 @@ from platebook.streaming.batches import read_arrivals
 from platebook.streaming.editions import EDITION_VOLUMES, follow_latest_editions
 from platebook.streaming.focus_share import FOCUS_SHARE, keep_focus_share
 from platebook.streaming.transactions import append_cleaned, keep_daily_counts, read_cleaned
-from platebook.streaming.unknown_members import UNKNOWN_MEMBERS, watch_unknown_members
+from platebook.streaming.unknown_members import (
+    UNKNOWN_MEMBERS,
+    read_unknown_members,
+    watch_unknown_members,
+)
 from tests.small_market import SMALL_MARKET
 from tests.support import arrow_table, car, feed, rows
 
@@ -86,7 +90,7 @@ def test_daily_counts_survive_a_crash(spark, inbox, store, monkeypatch, owner, m
     crash_once(monkeypatch, owner, method, inbox, job)
     inbox.run(job)
     expected = count_cleaned(feed(spark, SMALL_MARKET), DAILY_GRAIN)
-    assert rows(store.read(DAILY_COUNTS).drop("year")) == rows(expected)
+    assert rows(store.read(DAILY_COUNTS).drop("month")) == rows(expected)
 
 
 def test_a_running_stream_discards_only_what_it_has_superseded(spark, inbox, store, monkeypatch):
@@ -98,11 +102,25 @@ def test_a_running_stream_discards_only_what_it_has_superseded(spark, inbox, sto
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows(store.read(DAILY_COUNTS), "year", "registration_count") == [(2019, 1), (2020, 4)]
+    counts = rows(store.read(DAILY_COUNTS), "month", "registration_count")
+    assert counts == [(201901, 1), (202001, 4)]
     assert store.current().number == 4
     assert len((store.root / DAILY_COUNTS).children()) == 2
 
 
+def test_a_late_row_neither_reads_nor_rewrites_other_months(inbox, store, tmp_path):
+    job = partial(keep_daily_counts, store=store)
+    inbox.deliver([car("2020-01-01"), car("2020-02-01")])
+    inbox.run(job)
+    february = store.current().partitions(DAILY_COUNTS)[202002].uri
+    for file in tmp_path.glob("store/*/*/month=202002/part-*"):
+        file.write_bytes(b"made unreadable for this test")
+    inbox.deliver([car("2020-01-01", 2026)])
+    inbox.run(job)
+    assert store.current().partitions(DAILY_COUNTS)[202002].uri == february
+    assert rows(store.current().read(DAILY_COUNTS, [202001]), "registration_count") == [(2,)]
+
+
 def test_a_late_row_moves_the_year_to_date_of_later_months(inbox, store, monkeypatch):
     job = partial(keep_focus_share, store=store)
     march = [car("2020-03-01"), car("2020-03-09", maker="OKKARO")]
@@ -124,12 +142,24 @@ def test_unknown_members_are_merged_over_spellings_and_batches(small_market, inb
         [car("2020-01-01", 2022, colour=" TEAL"), car("pending", 2022, colour="teal")],
     )
     inbox.run(partial(watch_unknown_members, star=small_market.star, store=store))
-    assert rows(store.read(UNKNOWN_MEMBERS)) == [
+    assert rows(read_unknown_members(store)) == [
         ("colour", "", "Teal", 2, date(2020, 1, 1), date(2022, 5, 5)),
         ("model", "Okkaro", "Quillo", 1, date(2022, 5, 5), date(2022, 5, 5)),
     ]
 
 
+def test_a_batch_of_unknown_members_leaves_the_older_tiers_alone(small_market, inbox, store):
+    job = partial(watch_unknown_members, star=small_market.star, store=store)
+    teal = [car("2022-05-05", colour="teal")]
+    inbox.deliver([car("2022-05-05")], teal, teal)
+    inbox.run(job)
+    older = store.current().partitions(UNKNOWN_MEMBERS)[1].uri
+    inbox.deliver(teal)
+    inbox.run(job)
+    assert store.current().partitions(UNKNOWN_MEMBERS)[1].uri == older
+    assert rows(read_unknown_members(store), "label", "registrations") == [("Teal", 3)]
+
+
 def test_only_the_newest_edition_counts_whenever_it_arrives(spark, store, tmp_path):
     def issued(month, text="2025-01-01", **labels):
         return (2025, date(2026, month, 1), *car(text, 2025, **labels)[1:])
