@@ -3,15 +3,16 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from platebook.errors import RejectedHeaderError, UnreadableFileError
-from platebook.functions.csv_text import has_bad_quotes, is_blank, split_fields
+from platebook.functions.csv_text import has_bad_quotes, split_fields
 from platebook.operators.conform import Header
 from platebook.runtime.location import Location
 from platebook.schema import SOURCE_COLUMNS
+from platebook.sources.csv_records import read_records
 from platebook.sources.yearly import with_source_block
 
 # Spellings of a missing value, besides the empty field.
@@ -26,60 +27,56 @@ def header_names(line: str | None) -> list[str]:
     return [re.sub(r'\A\s*"(.*)"\s*\Z', r"\1", name) for name in line.split(",")] if line else []
 
 
-def read_csv(file: Location, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+def read_csv(
+    file: Location, extra_columns: Sequence[str] = (), null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """The source columns of a CSV file, or of a folder of parts with equal headers, as text.
 
-    Values stay untrimmed, missing trailing fields are null and surplus ones are dropped.
+    Values stay untrimmed, missing trailing fields are null and surplus ones are dropped. A line
+    break inside quotes belongs to the value.
     """
     first_lines = (part.first_line() for part in (file.entries() if file.is_folder() else [file]))
     header_line = next(filter(None, first_lines), "")
     lines = with_source_block(file.spark.read.text(file.uri))
-    parts = _inspect_parts(lines, header_line)
-    _require_undamaged(parts)
+    found = _inspect(lines, header_line)
+    if not found.parts:
+        raise UnreadableFileError("the file is empty")
+    if found.garbled:
+        raise UnreadableFileError(f"{found.garbled} lines are not UTF-8")
+    by_hand = found.open_quotes or found.needs_exact_split
+    records = read_records(file) if by_hand else None
     names = header_names(header_line)
     header = Header.of(names)
     header.require_usable(file)
-    if not all(part.has_header for part in parts):
-        one_of_each = sorted({part.has_header: part.part for part in parts}.values())
+    if found.without_header:
+        one_of_each = sorted(filter(None, (found.with_header, found.without_header)))
         raise RejectedHeaderError(f"parts of {file} differ in their headers: {one_of_each}")
 
-    if any(part.needs_exact_split for part in parts):
-        split = _split_exactly(lines, header_line, len(names))
-    else:
+    if records is None:
         schema = StructType([StructField(name, StringType()) for name in names])
         split = with_source_block(file.spark.read.csv(file.uri, schema, header=True, escape='"'))
+    else:
+        split = records.select(split_fields(F.col("record")).alias("fields"), "source_block")
+        split = split.select(*(F.get("fields", at) for at in range(len(names))), "source_block")
     fields = split.toDF(*header.names, "source_block")
-    wanted = [name for name in header.names if name in SOURCE_COLUMNS]
+    wanted = [name for name in header.names if name in (*SOURCE_COLUMNS, *extra_columns)]
     return fields.select(*wanted, "source_block").replace(["", *null_tokens], None)
 
 
-def _inspect_parts(lines: DataFrame, header_line: str) -> list[Row]:
+def _inspect(lines: DataFrame, header_line: str) -> Row:
+    """What the lines show, each by itself, as one row for all parts."""
     line = F.col("value")
-    findings = lines.groupBy("source_block.part").agg(
-        F.count_if((line != header_line) & has_bad_quotes(line)).alias("torn"),
+    parts = lines.groupBy("source_block.part").agg(
+        F.bool_or((line != header_line) & has_bad_quotes(line)).alias("open_quotes"),
         F.count_if(~F.is_valid_utf8(line)).alias("garbled"),
         F.bool_or(line.rlike(_ALTERED_BY_SPARK)).alias("needs_exact_split"),
         F.bool_or(line == header_line).alias("has_header"),
     )
-    return findings.collect()
-
-
-def _require_undamaged(parts: list[Row]) -> None:
-    """Spark would parse a torn line into plausible nonsense, so one condemns the whole file."""
-    if not parts:
-        raise UnreadableFileError("the file is empty")
-    torn, garbled = sum(part.torn for part in parts), sum(part.garbled for part in parts)
-    if torn or garbled:
-        raise UnreadableFileError(f"{torn} lines are badly quoted and {garbled} are not UTF-8")
-
-
-def _split_exactly(lines: DataFrame, header_line: str, width: int) -> DataFrame:
-    """The slower way to the fields, for a file with lines that Spark's reader would alter."""
-    line = F.col("value")
-    copy = F.row_number().over(Window.partitionBy("source_block").orderBy(line))
-    like_header = lines.where(line == header_line).withColumn("copy", copy)
-    repeats = like_header.where("copy > 1 OR source_block.start > 0").drop("copy")
-    body = lines.where((line != header_line) & ~is_blank(line)).union(repeats)
-    return body.withColumn("fields", split_fields(line)).select(
-        *(F.get("fields", place) for place in range(width)), "source_block"
-    )
+    return parts.selectExpr(
+        "count(*) AS parts",
+        "bool_or(open_quotes) AS open_quotes",
+        "sum(garbled) AS garbled",
+        "bool_or(needs_exact_split) AS needs_exact_split",
+        "min(part) FILTER (WHERE has_header) AS with_header",
+        "min(part) FILTER (WHERE NOT has_header) AS without_header",
+    ).first()

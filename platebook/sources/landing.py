@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platebook.errors import RejectedHeaderError, UnreadableFileError
 from platebook.operators.conform import conform, rewrite_dates
@@ -28,30 +29,30 @@ def read_parquet(file: Location) -> DataFrame:
     return with_source_block(file.spark.read.parquet(file.uri, mergeSchema=True))
 
 
-_READERS = {"parquet": read_parquet, "csv": read_csv}
-
-
 class LandingFolder(YearlySource):
     """Yearly files, each read with its own schema and bound by column name.
 
     A header that lacks a required column stops the job, since it usually means that the
     publisher changed the layout; with `skip_rejected` such a file is passed over instead.
-    `date_formats` lists Spark datetime patterns to accept besides `yyyy-MM-dd`.
+    `date_formats` lists Spark datetime patterns to accept besides `yyyy-MM-dd`. Of other columns
+    than the seven, only `extra_columns` are kept, as text; they are null where a file lacks them.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: object,
-        formats: Sequence[str] = tuple(_READERS),
+        formats: Sequence[str] = ("parquet", "csv"),
         skip_rejected: bool = False,
         date_formats: Sequence[str] = (),
+        extra_columns: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
         self.formats = formats
         self.skip_rejected = skip_rejected
         self.date_formats = date_formats
+        self.extra_columns = extra_columns
 
     def years(self) -> list[int]:
         """The years for which a file has been delivered."""
@@ -68,9 +69,21 @@ class LandingFolder(YearlySource):
         if file.is_folder() and not any(file.entries()):
             raise UnreadableFileError("the folder holds no parts")
         try:
-            conformed = conform(_READERS[file_format](file), origin=file)
+            is_csv = file_format == "csv"
+            rows = read_csv(file, self.extra_columns) if is_csv else read_parquet(file)
+            conformed = conform(rows, origin=file)
         except RejectedHeaderError as rejection:
             if self.skip_rejected:
                 raise UnreadableFileError(str(rejection)) from rejection
             raise
-        return rewrite_dates(conformed, self.date_formats).select(*SOURCE_COLUMNS, "source_block")
+        extras = (
+            (F.col(name) if name in conformed.columns else F.lit(None)).cast("string").alias(name)
+            for name in self.extra_columns
+        )
+        dated = rewrite_dates(conformed, self.date_formats)
+        return dated.select(*SOURCE_COLUMNS, *extras, "source_block")
+
+    def verify(self, rows: DataFrame, file_format: str) -> None:
+        """Decode a Parquet file once. A CSV file has been inspected whole when it was opened."""
+        if file_format == "parquet":
+            rows.write.format("noop").mode("append").save()

@@ -22,9 +22,21 @@ from platebook.settings import YearRange
 
 log = logging.getLogger(__name__)
 
-# Spark's error conditions that blame the file. Any other failure, such as a lost executor or a
-# full disk, must stop the job instead of silently costing a year.
-_DAMAGE_CONDITIONS = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE")
+# Spark reports damage under these conditions, but also a file that it could not reach. So a file is
+# blamed only if the first cause arose in a decoder. Any other failure, such as a storage outage or
+# a lost executor, must stop the job instead of silently costing a year.
+_READ_CONDITIONS = ("CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE")
+_DECODERS = (
+    "com.github.luben.zstd.",
+    "io.airlift.compress.",
+    "java.util.zip.",
+    "org.apache.hadoop.io.compress.",
+    "org.apache.parquet.",
+    "org.apache.spark.sql.execution.datasources.parquet.",
+    "org.xerial.snappy.",
+    "shaded.parquet.",
+)
+_JAVA_BASICS = ("java.lang.", "java.nio.Buffer", "java.nio.HeapByteBuffer", "java.util.", "jdk.")
 
 
 @dataclass
@@ -98,6 +110,9 @@ class YearlySource(ABC):
         Besides the seven source columns it has `source_block`, which orders its input splits.
         """
 
+    def verify(self, rows: DataFrame, file_format: str) -> None:
+        """Fail if the `rows` of a file that `open` has accepted cannot be decoded after all."""
+
     def read(self, years: Iterable[int]) -> Delivery:
         """Open the best readable file of every year."""
         return Delivery(self.spark, list(run_for_each(self.spark, self.take, years).values()))
@@ -111,8 +126,8 @@ class YearlySource(ABC):
     ) -> YearOutcome:
         """Try the year's files in turn until one is readable; files are never mixed.
 
-        Spark reads lazily, so damage deep inside a file shows only when it is used. If `keep` is
-        given, it stores the rows while another format can still be tried.
+        Spark reads lazily, so damage deep inside a file shows only when it is used. Hence its rows
+        are verified, or stored by `keep`, while another format can still be tried.
         """
         problems = []
         for file_format in self.formats:
@@ -122,6 +137,7 @@ class YearlySource(ABC):
                     if rows is None:
                         problems.append(f"no {file_format} file")
                     elif keep is None:
+                        self.verify(rows, file_format)
                         return YearOutcome(year, "read", file_format, rows, problems)
                     else:
                         kept = keep(rows, file_format)
@@ -168,8 +184,21 @@ def _blaming_the_file() -> Iterator[None]:
     try:
         yield
     except (Py4JJavaError, PySparkException) as failure:
-        message = str(failure)
-        for condition in _DAMAGE_CONDITIONS:
-            if condition in message:
-                raise UnreadableFileError(condition) from failure
+        conditions = [condition for condition in _READ_CONDITIONS if condition in str(failure)]
+        if conditions and _arose_in_decoder(failure):
+            raise UnreadableFileError(conditions[0]) from failure
         raise
+
+
+def _arose_in_decoder(failure: Py4JJavaError | PySparkException) -> bool:
+    cause = getattr(failure, "java_exception", None) or getattr(failure, "_origin", None)
+    if cause is None:
+        return False
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    # A decoder is also where memory runs out, and where a dropped connection is noticed.
+    if cause.getClass().getName().endswith(("Error", "EOFException")):
+        return False
+    places = (frame.getClassName() for frame in cause.getStackTrace())
+    telling = (p for p in places if p.startswith(_DECODERS) or not p.startswith(_JAVA_BASICS))
+    return next(telling, "").startswith(_DECODERS)

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from platebook.errors import NoDataError, RejectedHeaderError
 from platebook.operators.conform import Header
 from platebook.plans.build import build_star
+from platebook.plans.load import LoadOptions, run_load
 from platebook.quality.source_checks import header_verdicts
 from platebook.schema import SOURCE_COLUMNS
 from platebook.settings import Grain
 from platebook.sources.csv_files import header_names
 from platebook.sources.landing import LandingFolder
 from platebook.sources.staging import Staging
+from platebook.sources.warehouse import Warehouse
 from tests.awkward_data import HEADERS
 from tests.support import counted, frame, rows
 
@@ -128,6 +130,35 @@ def test_random_sound_lines_are_split_as_by_a_strict_reader(folder, landing, con
     assert counted(read, "date_reg", "maker", "model", "state") == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_quoted_line_breaks_are_read_across_input_splits(
+    folder, landing, session_settings, line_end
+):
+    session_settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    chance = random.Random(6)
+
+    def field():
+        return "".join(chance.choices(["a", " ", ",", '"', "\n", "\r\n"], k=chance.randint(0, 6)))
+
+    records = [[str(number), field(), field(), field()] for number in range(400)]
+    records[200][2] = "a value of several splits\n\n" * 150
+    with open(folder / "cars_2019.csv", "w", newline="") as file:
+        file.write(f'date,maker,model,state{line_end}stray,17" wheels,,{line_end}{line_end}')
+        csv.writer(file, lineterminator=line_end).writerows(records)
+    delivery = landing.read([2019])
+    records.append(["stray", '17" wheels', "", ""])
+    expected = Counter(tuple(value or None for value in record) for record in records)
+    assert counted(delivery.rows(), "date_reg", "maker", "model", "state") == expected
+    assert rows(delivery.report(), "row_count") == [(401,)]
+
+
+@pytest.mark.parametrize("rest", ["never closed\nx,y,z,w\n", 'closed\nin the" middle,z,w\n'])
+def test_an_unsound_quote_over_several_lines_is_damage(folder, landing, rest):
+    (folder / "cars_2019.csv").write_text(f'date,maker,model,state\nx,"a\nb",z,w\nx,"{rest}')
+    (outcome,) = landing.read([2019]).outcomes
+    assert outcome.rows is None and "badly quoted" in outcome.problems[-1]
+
+
 def test_one_bad_part_spoils_a_folder(folder, landing):
     for file_format in ("parquet", "csv"):
         parts = folder / f"cars_2019.{file_format}"
@@ -184,11 +215,33 @@ def test_files_of_a_killed_run_do_not_count_as_staged(folder, landing, staging,
     assert taken(staging.stage(landing, [2020])) == [(2020, "csv", "staged", "whole")]
 
 
-def test_damage_behind_a_sound_footer_falls_back_while_staging(folder, landing, staging):
+def test_damage_behind_a_sound_footer_falls_back(folder, landing, staging):
     file = deliver(folder, 2019, "parquet", "from parquet")
     file.write_bytes(b"PAR1" + b"\xff" * 40 + file.read_bytes()[44:])
     deliver(folder, 2019, "csv", "from csv")
     assert taken(staging.stage(landing, [2019])) == [(2019, "csv", "staged", "from csv")]
+    delivery = landing.read([2019])
+    assert taken(delivery) == [(2019, "csv", "read", "from csv")]
+    assert rows(delivery.report(), "problems") == [("parquet file unusable: FAILED_READ_FILE",)]
+
+
+def test_an_intact_file_that_is_out_of_reach_stops_the_load(
+    spark, folder, landing, tmp_path, monkeypatch
+):
+    deliver(folder, 2019, "parquet", "a")
+    file = deliver(folder, 2020, "parquet", "a")
+    warehouse, write_year = Warehouse(spark, tmp_path / "warehouse"), Staging.write_year
+    run_load(landing, warehouse)
+
+    def write_during_an_outage(staging, draft, year, cars):
+        if year == 2020:
+            file.rename(tmp_path / "out of reach")
+        write_year(staging, draft, year, cars)
+
+    monkeypatch.setattr(Staging, "write_year", write_during_an_outage)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_load(landing, warehouse, LoadOptions(staging=Staging(spark, tmp_path / "staging")))
+    assert warehouse.years() == [2019, 2020]
 
 
 def test_a_failure_that_is_not_the_file_stops_the_job(folder, landing):
@@ -216,3 +269,14 @@ def test_transactions_keep_their_order_across_input_splits(
     fact = build_star(delivery.rows(), grain=Grain.TRANSACTION).star.fact
     expected = (int(day.replace("-", "")) for day in in_files[2019] + in_files[2020])
     assert rows(fact, "registration_key", "date_key") == list(enumerate(expected, 1))
+
+
+def test_parts_and_multi_line_records_are_numbered_in_their_natural_order(folder, landing):
+    (folder / "cars_2019.csv").mkdir()
+    for part in (1, 2, 10):
+        records = (f'2019-{part:02}-{day:02},"two\nlines",b,c\n' for day in range(1, 12))
+        text = "date,maker,model,state\n" + "".join(records)
+        (folder / f"cars_2019.csv/part-{part}.csv").write_text(text)
+    fact = build_star(landing.read([2019]).rows(), grain=Grain.TRANSACTION).star.fact
+    days = [day for _, day in rows(fact, "registration_key", "date_key")]
+    assert len(days) == 33 and days == sorted(days)
