@@ -1,26 +1,29 @@
 """The six standard analyses, each defined once in Spark SQL.
 
 The same text is run directly on a `Star` and published as a view. A view joins only the
-dimensions it needs, so it loses only the fact rows that are unmatched in those.
+dimensions it needs, so it loses only the fact rows that are unmatched in those. A fact that is
+stored by year joins the calendar on the year too, so that a date filter skips the other years.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platebook.functions.ratios import percent_sql
 from platebook.functions.sql_text import string_literal
-from platebook.operators.star import Star
-from platebook.schema import PRIMARY_KEYS
+from platebook.operators.skew import shares_sql
+from platebook.operators.star import Star, join_columns
+from platebook.schema import CALENDAR, FACT, MODEL, PRIMARY_KEYS
 from platebook.settings import FOCUS_MAKER
 
 _REGISTRATIONS = """
-SELECT registration_key, full_date, days.year, quarter_name, month_name, month_year,
+SELECT registration_key, full_date, year, quarter_name, month_name, month_year,
        month_year_sort, maker, model, state, colour, fuel, registration_count
-FROM {fact_registration}
-JOIN {dim_date} AS days USING (date_key)
+FROM {fact_with_models}
+JOIN {dim_date} USING ({day})
 JOIN {dim_state} USING (state_key)
 JOIN {dim_colour} USING (colour_key)
 JOIN {dim_fuel} USING (fuel_key)
-JOIN {dim_model} USING (model_key)
 """
 
 # The model dimension grows with every mistyped name. Summing per model key before joining it
@@ -28,43 +31,48 @@ JOIN {dim_model} USING (model_key)
 # same reason the monthly totals are joined back: a window would put a month's makers in one task.
 _MAKER_MONTHLY = f"""
 WITH by_model AS (
-  SELECT days.year, month_number, month_year, month_year_sort, model_key,
+  SELECT year, month_number, month_year, month_year_sort, model_key,
          sum(registration_count) AS volume
-  FROM {{fact_registration}} JOIN {{dim_date}} AS days USING (date_key)
+  FROM {{fact_registration}} JOIN {{dim_date}} USING ({{day}})
   GROUP BY ALL
 ), by_maker AS (
   SELECT year, month_number, month_year, month_year_sort, maker, sum(volume) AS registrations
   FROM by_model JOIN {{dim_model}} USING (model_key)
   GROUP BY ALL
 ), by_month AS (
-  SELECT month_year_sort AS month, sum(registrations) AS market FROM by_maker GROUP BY ALL
+  SELECT year, month_year_sort, sum(registrations) AS market FROM by_maker GROUP BY ALL
 )
 SELECT /*+ BROADCAST(by_month) */
-       by_maker.*, {percent_sql("registrations", "market")} AS market_share_pct
-FROM by_maker JOIN by_month ON month = month_year_sort
+       year, month_number, month_year, month_year_sort, maker, registrations,
+       {percent_sql("registrations", "market")} AS market_share_pct
+FROM by_maker JOIN by_month USING (year, month_year_sort)
 """
 
+# Most models share a few small volumes, so only the distinct volumes of a year are ranked.
 _FOCUS_MODEL_YOY = f"""
 WITH by_model AS (
-  SELECT days.year, model_key, sum(registration_count) AS registrations
-  FROM {{fact_registration}} JOIN {{dim_date}} AS days USING (date_key)
+  SELECT year, model, sum(registration_count) AS registrations
+  FROM {{fact_with_models}} JOIN {{dim_date}} USING ({{day}})
+  WHERE maker = {{focus_maker}}
   GROUP BY ALL
 ), with_prior AS (
-  SELECT year, model, registrations,
-         lag(registrations) OVER (PARTITION BY model_key ORDER BY year) AS prior_year
-  FROM by_model JOIN {{dim_model}} USING (model_key)
-  WHERE maker = {{focus_maker}}
+  SELECT *, lag(registrations) OVER (PARTITION BY model ORDER BY year) AS prior_year FROM by_model
+), ranks AS (
+  SELECT year, registrations,
+         int(sum(count(*)) OVER (PARTITION BY year ORDER BY registrations DESC) - count(*) + 1)
+           AS rank_in_year
+  FROM by_model
+  GROUP BY year, registrations
 )
-SELECT *,
-       {percent_sql("registrations - prior_year", "prior_year")} AS yoy_growth_pct,
-       rank() OVER (PARTITION BY year ORDER BY registrations DESC) AS rank_in_year
-FROM with_prior
+SELECT year, model, registrations, prior_year,
+       {percent_sql("registrations - prior_year", "prior_year")} AS yoy_growth_pct, rank_in_year
+FROM with_prior JOIN ranks USING (year, registrations)
 """
 
 _STATE_PENETRATION = f"""
 WITH by_model AS (
-  SELECT days.year, state_key, model_key, sum(registration_count) AS volume
-  FROM {{fact_registration}} JOIN {{dim_date}} AS days USING (date_key)
+  SELECT year, state_key, model_key, sum(registration_count) AS volume
+  FROM {{fact_registration}} JOIN {{dim_date}} USING ({{day}})
   GROUP BY ALL
 ), by_state AS (
   SELECT year, state, sum(volume) AS total_registrations,
@@ -78,9 +86,9 @@ FROM by_state
 
 _FUEL_MIX = f"""
 WITH by_fuel AS (
-  SELECT days.year, fuel, sum(registration_count) AS registrations
+  SELECT year, fuel, sum(registration_count) AS registrations
   FROM {{fact_registration}}
-  JOIN {{dim_date}} AS days USING (date_key)
+  JOIN {{dim_date}} USING ({{day}})
   JOIN {{dim_fuel}} USING (fuel_key)
   GROUP BY ALL
 ), with_market AS (
@@ -122,28 +130,53 @@ VIEWS = {
 
 def run_view(star: Star, view: str, focus_maker: str = FOCUS_MAKER) -> DataFrame:
     """The rows of one of `VIEWS` over `star`, without publishing anything."""
-    text = VIEWS[view]
-    tables = {table: star[table] for table in PRIMARY_KEYS if f"{{{table}}}" in text}
+    placeholders = {name: f"{{{name}}}" for name in (*PRIMARY_KEYS, "focus_maker")}
+    (text,) = _texts(star, [view], placeholders)
+    tables = {table: star[table] for table in PRIMARY_KEYS if placeholders[table] in text}
     return star.fact.sparkSession.sql(text, focus_maker=focus_maker, **tables)
 
 
-def create_views(spark: SparkSession, database: str, focus_maker: str = FOCUS_MAKER) -> None:
-    """Create or replace `VIEWS` beside the warehouse tables that are registered in `database`.
+def define_views(
+    spark: SparkSession, tables: Mapping[str, str], focus_maker: str, database: str | None = None
+) -> None:
+    """Create or replace `VIEWS` over the six `tables`, in `database` or else in the session.
 
-    The views store their text only, so they follow the tables through later loads.
+    The views store their text only. Each is switched in one statement.
     """
-    _create(spark, "VIEW", f"{database}.", focus_maker)
-
+    star = Star(lambda table: spark.table(tables[table]))
+    texts = _texts(star, VIEWS, {**tables, "focus_maker": string_literal(focus_maker)})
+    for view, text in zip(VIEWS, texts):
+        target = f"VIEW {database}.{view}" if database else f"TEMPORARY VIEW {view}"
+        spark.sql(f"CREATE OR REPLACE {target} AS {text}")
 
-def create_session_views(star: Star, focus_maker: str = FOCUS_MAKER) -> None:
-    """Make the six tables of `star`, and `VIEWS` over them, known by name in this session."""
-    for table in PRIMARY_KEYS:
-        star[table].createOrReplaceTempView(table)
-    _create(star.fact.sparkSession, "TEMPORARY VIEW", "", focus_maker)
 
+def create_session_views(
+    spark: SparkSession, paths: Mapping[str, str], focus_maker: str = FOCUS_MAKER
+) -> None:
+    """Make the six Parquet tables at `paths`, and `VIEWS` over them, known in this session.
 
-def _create(spark: SparkSession, kind: str, prefix: str, focus_maker: str) -> None:
-    tables = {table: f"{prefix}{table}" for table in PRIMARY_KEYS}
-    for view, text in VIEWS.items():
-        query = text.format(focus_maker=string_literal(focus_maker), **tables)
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view} AS {query}")
+    The paths are listed anew for every query, so the views see added and replaced files at once.
+    """
+    for table, path in paths.items():
+        quoted = path.replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS SELECT * FROM parquet.`{quoted}`")
+    define_views(spark, {table: table for table in paths}, focus_maker)
+
+
+def _texts(star: Star, views: Iterable[str], names: Mapping[str, str]) -> list[str]:
+    """The statements with `names` for tables and focus maker, and joins that suit `star`."""
+    templates = [VIEWS[view] for view in views]
+    parts = {"day": ", ".join(join_columns(star.fact, CALENDAR))}
+    if any("{fact_with_models}" in template for template in templates):
+        parts["fact_with_models"] = _fact_with_models(star, names[FACT], names[MODEL.table])
+    return [template.format(**names, **parts) for template in templates]
+
+
+def _fact_with_models(star: Star, fact: str, models: str) -> str:
+    """The join; if the models do not fit a broadcast, best-selling ones are split over tasks."""
+    shares = None if star.few_models else shares_sql(star.fact, [MODEL.key])
+    if shares is None:
+        return f"{fact} JOIN {models} USING (model_key)"
+    dealt = f"SELECT *, pmod(hash(*), {shares}) AS share FROM {fact}"
+    repeated = f"SELECT *, explode(sequence(0, {shares} - 1)) AS share FROM {models}"
+    return f"({dealt}) JOIN ({repeated}) USING (model_key, share)"

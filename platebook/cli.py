@@ -1,4 +1,4 @@
-"""The jobs as commands: load, merge, check, report, export and stream."""
+"""The jobs as commands: load, merge, check, repair, report, export, import and stream."""
 
 import logging
 from argparse import Action, ArgumentParser, Namespace
@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platebook.analytics.views import create_views, run_view
+from platebook.analytics.views import run_view
 from platebook.errors import PlatebookError, QualityGateError
-from platebook.plans.export import export_star
+from platebook.plans.export import export_star, import_star
 from platebook.plans.load import LoadOptions, run_load
 from platebook.plans.merge import merge_years
+from platebook.plans.repair import QUARANTINE, repair_fact
 from platebook.plans.report_refresh import refresh_datasets
 from platebook.quality.kpi_check import reconcile_kpis
 from platebook.quality.warehouse_checks import orphaned_keys, primary_key_report
@@ -18,6 +19,7 @@ from platebook.runtime.scratch import materialise
 from platebook.runtime.session import build_session
 from platebook.schema import EDITION_SCHEMA, FEED_SCHEMA
 from platebook.settings import DEFAULT_YEARS, FOCUS_MAKER, FOCUS_MODEL, Grain, YearRange
+from platebook.sources.catalog import create_views
 from platebook.sources.database import configured_database
 from platebook.sources.landing import LandingFolder
 from platebook.sources.releases import ReleaseFolder
@@ -68,7 +70,10 @@ def _merge(spark: SparkSession, given: Namespace) -> None:
 
 
 def _check(spark: SparkSession, given: Namespace) -> None:
-    """Check the warehouse for sign-off; fail on repeated keys, orphans or differing KPIs."""
+    """Check the warehouse for sign-off; fail on repeated keys, orphans or differing KPIs.
+
+    The first findings are printed, and all of them are stored in --output if it is given.
+    """
     star = Warehouse(spark, given.warehouse).star()
     _show("Summary", run_view(star, "vw_dq_checks"))
     checks = {
@@ -79,11 +84,22 @@ def _check(spark: SparkSession, given: Namespace) -> None:
     findings = {title: materialise(rows, "findings") for title, rows in checks.items()}
     failed = [title for title, rows in findings.items() if not rows.isEmpty()]
     for title in failed:
-        _show(title, findings[title])
+        _show(f"{title}: {findings[title].count()}", findings[title])
+    if given.output:
+        with ReleaseFolder(spark, given.output).publish() as draft:
+            for title, rows in findings.items():
+                draft.write(title.lower().replace(" ", "_"), rows)
     if failed:
         raise QualityGateError(f"the warehouse is not sound: {failed}")
 
 
+def _repair(spark: SparkSession, given: Namespace) -> None:
+    """Quarantine repeated and orphaned fact rows, and renumber the others."""
+    warehouse = Warehouse(spark, given.warehouse, given.database)
+    repair_fact(warehouse)
+    _show("Rows in quarantine", warehouse.releases.read(QUARANTINE).groupBy("reason").count())
+
+
 def _report(spark: SparkSession, given: Namespace) -> None:
     """Refresh the datasets behind the report pages."""
     star, store = Warehouse(spark, given.warehouse).star(), ReleaseFolder(spark, given.output)
@@ -96,6 +112,11 @@ def _export(spark: SparkSession, given: Namespace) -> None:
     _show("Tables in the database", export_star(star, configured_database(spark)))
 
 
+def _import(spark: SparkSession, given: Namespace) -> None:
+    """Replace the warehouse by the tables in the database that spark.platebook.jdbc.url names."""
+    import_star(configured_database(spark), Warehouse(spark, given.warehouse, given.database))
+
+
 def _stream(spark: SparkSession, given: Namespace) -> None:
     """Keep a table current while Parquet files arrive."""
     schema = EDITION_SCHEMA if given.job == "editions" else FEED_SCHEMA
@@ -183,9 +204,11 @@ def _parser() -> ArgumentParser:
     reading = "--database --staging --refresh-year --date-format --dry-run"
     add("load", _load, "--landing --warehouse", f"--years --grain --maker {reading}")
     add("merge", _merge, "--landing --warehouse --years", reading)
-    add("check", _check, "--warehouse", "--maker")
+    add("check", _check, "--warehouse", "--maker --output")
+    add("repair", _repair, "--warehouse", "--database")
     add("report", _report, "--warehouse --output", "--maker --model")
     add("export", _export, "--warehouse")
+    add("import", _import, "--warehouse", "--database")
     stream = add("stream", _stream, "--inbox --output", "--every --years --maker --warehouse")
     stream.add_argument("job", choices=STREAMS)
     return parser

@@ -19,3 +19,7 @@ class NoDataError(PlatebookError):
 
 class QualityGateError(PlatebookError):
     """A check that guards a write has failed."""
+
+
+class ConnectionFailedError(PlatebookError):
+    """A relational database cannot be reached with the given settings."""

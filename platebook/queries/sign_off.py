@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platebook.plans.repair import QUARANTINE, repair_fact
 from platebook.quality.kpi_check import reconcile_kpis
 from platebook.quality.warehouse_checks import orphaned_keys, primary_key_report, silent_stretches
 from platebook.queries.sql_parts import (
+    FACT_COLUMNS_SQL,
+    FACT_KEYS_SQL,
     FOCUS_VOLUME_SQL,
     VOLUME_SQL,
     WHOLE_STAR_SQL,
@@ -12,8 +15,10 @@ from platebook.queries.sql_parts import (
     prior_period_sql,
     stored_sql,
 )
-from platebook.schema import DIMENSIONS, PRIMARY_KEYS
+from platebook.runtime.scratch import scratch_folder
+from platebook.schema import DIMENSIONS, FACT_COLUMNS, PRIMARY_KEYS
 from platebook.sources.tables import STORED_NAMES, read_star
+from platebook.sources.warehouse import Warehouse
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +100,25 @@ WITH silent AS (
 SELECT state, min(full_date) AS first_day, max(full_date) AS last_day, count(*)::INT AS days
 FROM silent GROUP BY state, run HAVING count(*) >= 3
 """
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Repair a copy of the warehouse; return its kept and its quarantined fact rows."""
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    warehouse.replace(read_star(spark, data_dir))
+    repair_fact(warehouse)
+    kept = warehouse.star().fact.selectExpr("'kept' AS outcome", *FACT_COLUMNS)
+    return kept.union(warehouse.releases.read(QUARANTINE))
+
+
+_MATCHED_SQL = " ".join(f"SEMI JOIN wh_{each.name} USING ({each.key})" for each in DIMENSIONS)
+
+REPAIR_WAREHOUSE_SQL = f"""
+WITH once AS (SELECT DISTINCT {FACT_COLUMNS_SQL} FROM wh_fact),
+     matched AS (FROM once {_MATCHED_SQL})
+SELECT 'kept' AS outcome, row_number() OVER (ORDER BY {FACT_KEYS_SQL}) AS registration_key,
+       {FACT_KEYS_SQL}, {VOLUME_SQL} AS registration_count
+FROM matched GROUP BY {FACT_KEYS_SQL}
+UNION ALL SELECT 'repeated', * FROM (SELECT {FACT_COLUMNS_SQL} FROM wh_fact EXCEPT ALL FROM once)
+UNION ALL SELECT 'orphan', * FROM (FROM once EXCEPT FROM matched)
+"""

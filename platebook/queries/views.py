@@ -10,7 +10,7 @@ from platebook.queries.sql_parts import (
     percent_sql,
     stored_sql,
 )
-from platebook.sources.tables import read_star
+from platebook.sources.tables import STORED_NAMES, read_star
 
 
 def registrations_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,8 @@ _VIEW_SUMMARY = " UNION ALL ".join(
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six analyses as views of this session, and sum up each through its name."""
-    create_session_views(read_star(spark, data_dir))
+    paths = {table: f"{data_dir}/{name}.parquet" for table, name in STORED_NAMES.items()}
+    create_session_views(spark, paths)
     return spark.sql(_VIEW_SUMMARY)
 
 

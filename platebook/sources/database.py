@@ -1,29 +1,34 @@
 """A relational database reached over JDBC, for reporting tools that cannot read Parquet."""
 
 import logging
+import re
 from collections.abc import Mapping
 from contextlib import closing
 
 from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from platebook.errors import PlatebookError, QualityGateError
+from platebook.errors import ConnectionFailedError, PlatebookError, QualityGateError
 from platebook.runtime.session import runs_locally
 
 log = logging.getLogger(__name__)
 
 BATCH_ROWS = 5_000
+CONNECTIONS = 8
 WRITE_ATTEMPTS = 3
 
 _SETTINGS = "spark.platebook.jdbc"
+# A password inside a URL, as a parameter or before the host.
+_URL_PASSWORD = re.compile(r"(?i)((?:password|pwd)=)[^&;\s]*|(//[^/:@\s]*:)\S*(?=@)")
 
 
 class Database:
-    """A JDBC `url` with connection `properties`, such as user and password.
+    """A JDBC `url` with connection `properties`, such as user, password and driver.
 
-    `connections` limits how many tasks insert at the same time. The database's JDBC jar has to be
-    on Spark's class path.
+    `connections` limits how many tasks insert or read at the same time. The database's JDBC jar has
+    to be on Spark's class path.
     """
 
     def __init__(
@@ -31,13 +36,32 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ) -> None:
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
 
+    def require_connection(self) -> None:
+        """Connect once; raise with the address, the user and the cause, but never the password."""
+        try:
+            self._connect().close()
+        except (Py4JJavaError, PySparkException) as failure:
+            cause = str(getattr(failure, "java_exception", failure)).splitlines()[0]
+            user = self.properties.get("user", "the default user")
+            message = f"cannot connect to {self.url} as {user}: {cause}"
+            if password := self.properties.get("password"):
+                message = message.replace(password, "***")
+            raise ConnectionFailedError(_URL_PASSWORD.sub(r"\1\2***", message)) from None
+
+    def read_table(self, table: str, key: str) -> DataFrame:
+        """All rows of `table`, read over several connections by ranges of the numeric `key`."""
+        bounds = f"MIN({self.quote(key)}) AS least_key, MAX({self.quote(key)}) AS greatest_key"
+        least, greatest = self.query(f"SELECT {bounds} FROM {table}").collect()[0]
+        ranges = (key, int(least or 0), int(greatest or 0), self.connections)
+        return self.spark.read.jdbc(self.url, table, *ranges, properties=self.properties)
+
     def replace_table(self, table: str, frame: DataFrame) -> None:
         """Replace `table` by the rows of `frame`, inserted in batches by the executors.
 
@@ -60,11 +84,7 @@ class Database:
 
     def attempt(self, *statements: str) -> str | None:
         """Run the statements in turn; return the database's reason if it refuses one."""
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection = self._connect()
         with closing(connection), closing(connection.createStatement()) as cursor:
             try:
                 for statement in statements:
@@ -93,20 +113,34 @@ class Database:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
 
+    def _connect(self):
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            if name == "driver":
+                jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(value)
+            else:
+                properties.setProperty(name, value)
+        return jvm.java.sql.DriverManager.getConnection(self.url, properties)
+
 
 def configured_database(spark: SparkSession) -> Database:
     """The database that the session's settings name.
 
-    They are `spark.platebook.jdbc.url`, `.user` and `.password`. A local session without a URL
-    gets an embedded in-memory Derby database, which executors on other machines could not reach.
+    They are `spark.platebook.jdbc.url`, `.user`, `.password`, `.driver` (the JDBC class) and
+    `.connections`. A local session without a URL gets an embedded in-memory Derby database, which
+    executors on other machines could not reach.
     """
     url = spark.conf.get(f"{_SETTINGS}.url", None)
     if url is None:
         if not runs_locally(spark):
             raise PlatebookError(f"set {_SETTINGS}.url to a database that all executors can reach")
         url = embedded_url(spark, "platebook")
-    login = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("user", "password")}
-    return Database(spark, url, {name: value for name, value in login.items() if value is not None})
+    names = ("user", "password", "driver")
+    given = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in names}
+    properties = {name: value for name, value in given.items() if value is not None}
+    connections = int(spark.conf.get(f"{_SETTINGS}.connections", str(CONNECTIONS)))
+    return Database(spark, url, properties, connections)
 
 
 def embedded_url(spark: SparkSession, name: str) -> str:

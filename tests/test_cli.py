@@ -39,11 +39,16 @@ def test_a_reversed_year_range_is_a_usage_error(capsys):
     assert "2026-2019 is not a range" in capsys.readouterr().err
 
 
-def test_check_fails_on_repeated_keys(spark, small_market, tmp_path, capsys):
+def test_check_fails_on_repeated_keys_until_a_repair(spark, small_market, tmp_path, capsys):
     fact = small_market.star.fact
-    Warehouse(spark, tmp_path).replace(small_market.star.with_table(FACT, fact.union(fact)))
-    assert main(["check", "--warehouse", str(tmp_path)]) == 1
+    folder, findings = str(tmp_path / "warehouse"), str(tmp_path / "findings")
+    Warehouse(spark, folder).replace(small_market.star.with_table(FACT, fact.union(fact)))
+    assert main(["check", "--warehouse", folder, "--output", findings]) == 1
     assert "Violated primary keys" in capsys.readouterr().out
+    violated = ReleaseFolder(spark, findings).read("violated_primary_keys")
+    assert rows(violated, "table_name", "repeated_keys") == [(FACT, 11)]
+    assert main(["repair", "--warehouse", folder]) == 0
+    assert main(["check", "--warehouse", folder]) == 0
 
 
 def test_stream_catches_up_and_stops(spark, tmp_path):

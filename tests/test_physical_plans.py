@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on large data."""
 
+import re
+
 import pytest
 
 from platebook.queries import cleaning, estimates, market, measures, modelling, sign_off, views
@@ -44,11 +46,21 @@ def test_the_fact_is_scanned_once_and_never_cross_joined(spark, sample_dir, quer
 @pytest.mark.parametrize(
     "query", [measures.filtered_share_measures, measures.filtered_time_measures]
 )
-def test_saved_selections_meet_the_fact_in_a_broadcast_join(spark, sample_dir, query):
+def test_saved_selections_are_answered_from_summaries(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
-    assert plan.count("wh_fact.parquet") == 1
-    assert "BroadcastHashJoin [model_key" in plan
-    assert not any(name in plan for name in ("registration_key", *SLOW_OPERATORS))
+    assert not any(name in plan for name in ("wh_fact", "model_key", *SLOW_OPERATORS))
+
+
+def test_model_growth_keeps_the_focus_maker_before_it_sums(spark, sample_dir):
+    plan = final_plan(views.model_yoy(spark, sample_dir))
+    assert "EqualTo(maker,Tavrino)" in plan and "keys=[year" in plan
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*model_key", plan)
+
+
+def test_the_flat_view_splits_a_best_selling_model(spark, data_root, as_if_large, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "20"})
+    plan = final_plan(views.registrations_flat(spark, str(data_root / "sf0.01")))
+    assert re.search(r"hashpartitioning\(model_key#\w+, share#", plan)
 
 
 def test_a_sample_and_its_totals_come_from_the_same_scan(spark, sample_dir):

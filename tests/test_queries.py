@@ -7,18 +7,29 @@ from importlib import import_module
 import pytest
 
 import platebook.queries
+from platebook.operators import skew
 from tests.awkward_data import write_empty_tables
 from tests.support import assert_matches_sql
 
 # Queries that go another way once a table no longer fits a broadcast.
 SIZE_DEPENDENT = {
     "all_maker_model_yoy",
+    "daily_time_measures",
     "filtered_share_measures",
     "growth_contributions",
     "lookup_keys",
     "measure_focus",
     "measure_model_share",
+    "measure_yoy",
+    "measure_ytd",
+    "merge_years_into_warehouse",
+    "model_yoy",
+    "reconcile_counts",
+    "refresh_report",
+    "registrations_flat",
+    "repair_warehouse",
     "report_model_mix",
+    "rolling_year_share",
     "share_shift_findings",
     "upsert_dim_model",
 }
@@ -43,7 +54,9 @@ def test_query_matches_its_sql(spark, data_dir, query, statement):
 @pytest.mark.parametrize(
     ("query", "statement"), [case for case in stated_queries() if case.id in SIZE_DEPENDENT]
 )
-def test_query_needs_no_broadcast(spark, awkward_dir, as_if_large, query, statement):
+def test_query_needs_no_broadcast(spark, awkward_dir, as_if_large, monkeypatch, query, statement):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 4)
+    monkeypatch.setattr(skew, "SAMPLED_ROWS_PER_TASK", 2)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
 
 

@@ -1,15 +1,22 @@
 """Releases, the scratch folder, the stored warehouse and its export."""
 
+import shutil
+from contextlib import suppress
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.readwriter import DataFrameWriter
 
-from platebook.analytics.views import VIEWS, create_views, run_view
-from platebook.errors import NoDataError
+from platebook.analytics.views import VIEWS, run_view
+from platebook.errors import ConnectionFailedError, NoDataError, QualityGateError
 from platebook.plans.build import build_star
-from platebook.plans.export import export_star
+from platebook.plans.export import export_star, import_star
+from platebook.plans.repair import QUARANTINE, repair_fact
+from platebook.queries.views import publish_views
 from platebook.runtime.scratch import scratch_folder
 from platebook.schema import FACT, MODEL, PRIMARY_KEYS
+from platebook.sources.catalog import create_views
 from platebook.sources.database import Database, embedded_url
 from platebook.sources.releases import ReleaseFolder
 from platebook.sources.tables import read_star
@@ -86,11 +93,65 @@ def test_stored_fact_is_whole_sorted_and_split_by_year(spark, awkward_dir, tmp_p
 
 
 def test_a_year_filter_opens_no_other_year(spark, small_market, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
+    warehouse = Warehouse(spark, tmp_path, database="pruning_test")
     warehouse.replace(small_market.star)
+    create_views(spark, "pruning_test")
     for file in tmp_path.glob(f"{FACT}/*/year=2019/part-*"):
         file.write_bytes(b"made unreadable for this test")
     assert rows(warehouse.star().volume(["year"], {"month_year": "Feb 2021"})) == [(2021, 4)]
+    for view in ("vw_registrations", "vw_maker_monthly", "vw_state_penetration", "vw_fuel_mix"):
+        expected = run_view(small_market.star, view).where("year = 2021")
+        assert rows(spark.table(f"pruning_test.{view}").where("year = 2021")) == rows(expected)
+
+
+def test_session_views_see_an_appended_file(spark, awkward_dir, tmp_path):
+    folder = shutil.copytree(awkward_dir, tmp_path / "a", ignore=shutil.ignore_patterns("wh_fact*"))
+    (folder / "wh_fact.parquet").mkdir()
+    shutil.copy(f"{awkward_dir}/wh_fact.parquet", folder / "wh_fact.parquet/first.parquet")
+    publish_views(spark, str(folder))
+    before = spark.table("vw_registrations").count()
+    shutil.copy(f"{awkward_dir}/wh_fact.parquet", folder / "wh_fact.parquet/second.parquet")
+    assert spark.table("vw_registrations").count() == 2 * before > 0
+
+
+def test_readers_never_meet_two_releases_at_any_step_of_a_reload(
+    spark, small_market, tmp_path, monkeypatch
+):
+    warehouse, run = Warehouse(spark, tmp_path, database="switch_test"), spark.sql
+    warehouse.replace(small_market.star)
+    create_views(spark, "switch_test")
+    renumbered = build_star(feed(spark, [car("2020-06-01", maker=name) for name in "ABC"])).star
+    seen = set()
+
+    def read_and_run(statement):
+        if statement.startswith(("CREATE OR REPLACE VIEW", "DROP")):
+            joined = "fact_registration JOIN switch_test.dim_model USING (model_key)"
+            for source in ("vw_registrations", joined):
+                with suppress(AnalysisException):
+                    found = run(f"SELECT maker, registration_count FROM switch_test.{source}")
+                    seen.add(tuple(rows(found)))
+        return run(statement)
+
+    monkeypatch.setattr(spark, "sql", read_and_run)
+    warehouse.replace(renumbered)
+    releases = (small_market.star, renumbered)
+    assert seen == {tuple(rows(star.labelled(["maker"]))) for star in releases}
+
+
+def test_a_stopped_repair_changes_nothing_and_a_second_one_neither(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.replace(read_star(spark, awkward_dir))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "write_fact", lambda *_, **__: 1 / 0)
+        repair_fact(warehouse)
+    assert QUARANTINE not in warehouse.releases.current()
+    states = []
+    for _ in range(2):
+        repair_fact(warehouse)
+        states.append([rows(warehouse.releases.read(table)) for table in (FACT, QUARANTINE)])
+    assert states[0] == states[1] and all(states[0])
 
 
 def test_published_views_follow_later_loads(spark, small_market, tmp_path):
@@ -138,3 +199,34 @@ def test_export_rewrites_a_table_that_a_retried_task_doubled(spark, monkeypatch)
     database = Database(spark, embedded_url(spark, "retry_test"))
     database.replace_table("numbers", spark.range(3))
     assert rows(database.query("SELECT * FROM numbers")) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("url", "driver", "cause"),
+    [
+        ("jdbc:derby:memory:absent", {}, "not found"),
+        ("jdbc:nosuch://loader:in-url@host/cars?password=in-url", {}, "No suitable driver"),
+        ("jdbc:derby:memory:absent", {"driver": "org.example.Absent"}, "org.example.Absent"),
+    ],
+)
+def test_a_failed_connection_is_explained_without_the_password(
+    spark, small_market, url, driver, cause
+):
+    embedded_url(spark, "unused")
+    # The passwords are made up for this test.
+    database = Database(spark, url, {"user": "loader", "password": "p@ss:/#1", **driver})
+    with pytest.raises(ConnectionFailedError, match=f"jdbc:.* as loader: .*{cause}") as failure:
+        export_star(small_market.star, database)
+    assert not any(text in str(failure.value) for text in ("p@ss", "in-url", "\n"))
+
+
+def test_an_import_that_loses_rows_replaces_nothing(spark, small_market, tmp_path, monkeypatch):
+    database = Database(spark, embedded_url(spark, "import_test"), connections=3)
+    export_star(small_market.star, database)
+    warehouse, read = Warehouse(spark, tmp_path), database.read_table
+    import_star(database, warehouse)
+    monkeypatch.setattr(database, "read_table", lambda *table: read(*table).limit(700))
+    with pytest.raises(QualityGateError, match="dim_date"):
+        import_star(database, warehouse)
+    for table in PRIMARY_KEYS:
+        assert rows(warehouse.star()[table]) == rows(small_market.star[table])
