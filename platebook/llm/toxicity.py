@@ -115,8 +115,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("double")).dropna()
-    averaged = known.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
-    chosen = averaged.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    # Thinning first keeps every partition from sending its own `max_examples` to one task.
+    lot = F.pmod(F.xxhash64("doc_id"), 1 << 48) / (1 << 48)
+    thinned = known.where(lot * known.count() < 2 * max_examples)
+    averaged = thinned.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    chosen = averaged.orderBy(lot, "doc_id").limit(max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(
         F.min("doc_id").cast("long").alias("doc_id"), F.avg("toxic").alias("toxic")
