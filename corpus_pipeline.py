@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
-the last return the columns of `documents`. This file belongs to `platebook.llm`.
+the last return the columns of `documents`, and any others that they are given.
+
+Null and empty texts leave at the first stage, and repeated rows at the second. A null id, language
+or source is carried along, and no documents give no pieces. Each stage also accepts such rows by
+itself, with the result that its operator states. This file belongs to `platebook.llm`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
