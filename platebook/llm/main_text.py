@@ -5,6 +5,11 @@ distinct pages share. A block that such runs cover is boilerplate. The part of t
 most unique text is the article; there a repeated block stays unless nearly every page has it, since
 articles also quote and reprint each other.
 
+A large host needs many suffix arrays. A run that is frequent on the host is frequent in at least
+one of them, so the runs that they find are then counted on all of its pages. The result is the same
+as from a single array. See Savasere et al., "An Efficient Algorithm for Mining Association Rules in
+Large Databases" (VLDB 1995).
+
 A check of the markup follows for what repetition cannot show: reader comments are unique, adverts
 rotate, and a host may have a single page.
 """
@@ -13,30 +18,33 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platebook.llm.arrays import places_in, sliding, window_hashes
 from platebook.llm.html_blocks import Block, page_blocks
-from platebook.llm.suffix_array import streams_sharing
+from platebook.llm.suffix_array import runs_by_streams
 from platebook.llm.tasks import Columns, annotate, map_batches
 from platebook.llm.words import Words
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 # So many of the largest hosts are dealt over several tasks. Any other has less than one in this
-# many pages, and its groups follow each other in one task.
-_SPLIT_HOSTS = 100_000
+# many pages, and its batches follow each other in one task.
+_SPLIT_HOSTS = 10_000
 # Stands between blocks in a token stream. No UTF-8 text holds this byte.
 _BORDER = b" \xff "
 _MARKS = len(Block._fields) - 1
+_ABOUT_HOST = ("host", "host_pages", "parts")
+_RUN_COUNTS = "host BIGINT, host_pages BIGINT, parts BIGINT, run BIGINT, pages BIGINT"
 _EXTRACTED = (
     "page_id BIGINT, url STRING, text STRING, "
-    "n_blocks INT, n_repeated_blocks INT, n_marked_blocks INT"
+    "n_blocks INT, n_repeated_blocks INT, n_marked_blocks INT, copies INT"
 )
 
 
@@ -45,12 +53,10 @@ class BoilerplateRules:
     """When a block is boilerplate, and how much one suffix array holds.
 
     A block is boilerplate if runs of `run_tokens` tokens cover `covered_share` of its words, and
-    these runs are on `page_share` of the pages and on two at least. Within the article, they must
-    be on `article_page_share` of the pages and on `article_pages` at least.
+    these runs are on `page_share` of the host's pages and on two at least. Within the article, they
+    must be on `article_page_share` of the pages and on `article_pages` at least.
 
-    A host with twice `group_pages` pages or twice `group_bytes` of text is dealt by hash into
-    groups of about that size, each with its own suffix array. Every page is in one, and its shares
-    are those among its group.
+    `batch_pages` and `batch_bytes` bound a task's memory and do not change the result.
     """
 
     run_tokens: int = 6
@@ -58,8 +64,8 @@ class BoilerplateRules:
     page_share: float = 0.01
     article_page_share: float = 0.9
     article_pages: int = 5
-    group_pages: int = 400
-    group_bytes: int = 4 << 20
+    batch_pages: int = 400
+    batch_bytes: int = 4 << 20
 
 
 def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRules()) -> DataFrame:
@@ -70,22 +76,53 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     markup. `n_chars` counts the code points of the text.
 
     Null or empty html gives an empty text. Pages without a host in their url are taken as one host.
-    Every row is returned, but pages with the same blocks count once, so copies keep their article.
+    Repeated rows are all returned, but repeat no run. A block that is no more frequent than its
+    page's rarest one is never boilerplate, so copies of a page keep their article.
     """
+    dealt = _dealt_by_host(pages, rules)
+    found = map_batches(dealt, partial(_find_runs, rules), _RUN_COUNTS)
+    with_candidates = _with_runs(dealt, found, rules.page_share / 2)
+    counted = map_batches(with_candidates, partial(_count_runs, rules), _RUN_COUNTS)
+    with_boilerplate = _with_runs(dealt, counted, rules.page_share)
+    texts = map_batches(with_boilerplate, partial(_extract, rules), _EXTRACTED)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    every_row = texts.withColumn("copies", F.explode(F.array_repeat("copies", "copies")))
+    return every_row.select(*texts.columns[:3], n_chars, *texts.columns[3:-1])
+
+
+def _dealt_by_host(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """Parsed pages, each at a `place` in a `part` of its host; all passes share this shuffle."""
     host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    sizes = hosted.groupBy("host").agg(F.expr(f"count(*) DIV {rules.group_pages} AS parts"))
-    split = sizes.where("parts > 1").orderBy(F.desc("parts"), "host").limit(_SPLIT_HOSTS)
+    sizes = hosted.groupBy("host").count().where(F.col("count") >= 2 * rules.batch_pages)
+    largest = sizes.orderBy(F.desc("count"), "host").limit(_SPLIT_HOSTS)
+    partitions = pages.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    parts = F.expr(f"least(coalesce(count DIV {rules.batch_pages}, 1), {partitions})")
 
     schema = "blocks BINARY, marks BINARY, size BIGINT"
-    parsed = annotate(hosted, _parse, schema, F.make_valid_utf8("html")).drop("html")
-    lots = parsed.withColumn("lot", F.xxhash64("page_id", "url", "blocks"))
-    group = F.xxhash64("host", F.pmod("lot", "parts"))
-    grouped = lots.join(F.broadcast(split), "host", "left").withColumn("group", group)
-    in_order = grouped.repartition("group").sortWithinPartitions("group", "lot")
-    texts = map_batches(in_order, partial(_extract, rules), _EXTRACTED)
-    n_chars = F.length("text").cast("long").alias("n_chars")
-    return texts.select(*texts.columns[:3], n_chars, *texts.columns[3:])
+    in_part = Window.partitionBy("host", "part").orderBy("lot")
+    whole_part = in_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        annotate(hosted, _parse, schema, F.make_valid_utf8("html"))
+        .join(F.broadcast(largest), "host", "left")
+        .withColumns({"lot": F.xxhash64("page_id", "url", "blocks"), "parts": parts})
+        .withColumn("part", F.coalesce(F.pmod("lot", "parts"), F.lit(0)))
+        .withColumn("place", F.row_number().over(in_part))
+        .withColumn("host_pages", F.coalesce("count", F.count("*").over(whole_part)))
+        .drop("html", "count")
+    )
+
+
+def _with_runs(dealt: DataFrame, counts: DataFrame, share: float) -> DataFrame:
+    """Hand the first page of each part the `runs` that are on `share` of its host's pages."""
+    totals = counts.groupBy(*_ABOUT_HOST, "run").agg(F.sum("pages").alias("pages"))
+    frequent = totals.where(F.col("pages") >= F.greatest(share * F.col("host_pages"), F.lit(2)))
+    by_host = frequent.groupBy("host", "parts").agg(F.collect_list(F.array("run", "pages")))
+    by_part = by_host.toDF("of_host", "parts", "runs").selectExpr(
+        "of_host", "explode(sequence(0, parts - 1)) AS of_part", "flatten(runs) AS runs"
+    )
+    joined = dealt.join(by_part, F.expr("host = of_host AND part = of_part AND place = 1"), "left")
+    return joined.drop("of_host", "of_part").sortWithinPartitions("host", "part", "place")
 
 
 def _parse(pages: list[bytes]) -> Columns:
@@ -99,48 +136,95 @@ def _parse(pages: list[bytes]) -> Columns:
     }
 
 
-def _extract(rules: BoilerplateRules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, members in groupby(rows, itemgetter("group")):
-        for group in _bounded(members, rules):
-            texts = [decompress(row["blocks"]) for row in group]
-            holders = _pages_holding(list(dict.fromkeys(texts)), rules)
-            results = []
-            for row, text in zip(group, texts):
-                marks = np.frombuffer(row["marks"], np.int32).reshape(-1, _MARKS).tolist()
-                blocks = [Block(line, *own) for line, own in zip(text.decode().split("\n"), marks)]
-                found = _main_text(blocks, holders[text], len(holders), rules)
-                results.append((row["page_id"], row["url"], *found))
-            names = ("page_id", "url", "text", "n_blocks", "n_repeated_blocks", "n_marked_blocks")
-            yield dict(zip(names, zip(*results)))
-
-
-def _bounded(pages: Iterable[dict], rules: BoilerplateRules) -> Iterator[list[dict]]:
-    """The pages in full groups, the last of which also takes what is left over."""
+class _Batch:
+    """Some rows of one host, with the token streams of the distinct pages among them."""
+
+    def __init__(self, rows: list[dict], runs: np.ndarray, rules: BoilerplateRules) -> None:
+        self.rows, self.rules = rows, rules
+        self.runs, self.run_pages = runs[::2], runs[1::2]
+        decompress = zstandard.ZstdDecompressor().decompress
+        self.texts = {row["lot"]: decompress(row["blocks"]) for row in rows}
+        self.words = Words([_BORDER + text.replace(b"\n", _BORDER) for text in self.texts.values()])
+        self.tokens = self.words.hashes()
+        self.windows = window_hashes(self.tokens, rules.run_tokens).view(np.int64)
+
+    def run_counts(self, runs: np.ndarray, pages: np.ndarray) -> Columns:
+        """The `_RUN_COUNTS` columns."""
+        about_host = {name: np.full(len(runs), self.rows[0][name]) for name in _ABOUT_HOST}
+        return about_host | {"run": runs, "pages": pages}
+
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the host's runs start in the streams, and which run it is."""
+        found = places_in(self.runs, self.windows)
+        starts = np.flatnonzero((found >= 0) & self.words.whole_windows(self.rules.run_tokens))
+        return starts, found[starts]
+
+    def block_frequencies(self) -> dict[int, list[int]]:
+        """For each block of each page, on how many of the host's pages its covering runs are."""
+        words, length, (starts, runs) = self.words, self.rules.run_tokens, self.occurrences()
+        by_run_end = np.ones(len(words) + length - 1, np.int64)
+        by_run_end[starts + length - 1] = self.run_pages[runs]
+        by_token = sliding(np.maximum, by_run_end, length)
+
+        is_word = words.data[words.starts] != _BORDER[1]
+        block_of, scale = np.cumsum(~is_word)[is_word], by_token.max() + 1
+        ascending = np.sort(block_of * scale + by_token[is_word]) % scale
+        _, firsts, sizes = np.unique(block_of, return_index=True, return_counts=True)
+        by_block = ascending[firsts + sizes - np.ceil(sizes * self.rules.covered_share).astype(int)]
+        bounds = np.searchsorted(words.text_of[is_word][firsts], np.arange(1, len(self.texts)))
+        return {lot: own.tolist() for lot, own in zip(self.texts, np.split(by_block, bounds))}
+
+
+def _batches(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> Iterator[_Batch]:
+    rows = (row for some in records for row in some.to_pylist())
+    for _, part in groupby(rows, itemgetter("host", "part")):
+        first = next(part)
+        runs = np.array(first.get("runs") or [], np.int64)
+        for some in _bounded(chain([first], part), rules):
+            yield _Batch(some, runs, rules)
+
+
+def _bounded(rows: Iterable[dict], rules: BoilerplateRules) -> Iterator[list[dict]]:
+    """Distinct rows with their `copies`, in full batches; the last also takes what is left over."""
     full, filling, size = [], [], 0
-    for page in pages:
-        filling.append(page)
-        size += page["size"]
-        if len(filling) >= rules.group_pages or size >= rules.group_bytes and len(filling) > 1:
+    for _, repeats in groupby(rows, itemgetter("lot")):
+        filling.append(next(repeats) | {"copies": 1 + sum(1 for _ in repeats)})
+        size += filling[-1]["size"]
+        if len(filling) >= rules.batch_pages or size >= rules.batch_bytes:
             if full:
                 yield full
             full, filling, size = filling, [], 0
     yield full + filling
 
 
-def _pages_holding(texts: list[bytes], rules: BoilerplateRules) -> dict[bytes, list[int]]:
-    """For each block of these distinct pages, on how many of them the runs are that cover it."""
-    words = Words([_BORDER + text.replace(b"\n", _BORDER) for text in texts])
-    sharing = streams_sharing(words.hashes(), words.text_of, rules.run_tokens)
-    is_border = words.data[words.starts] == _BORDER[1]
-    block_of = np.cumsum(is_border)[~is_border]
-    scale = len(texts) + 1
-    ascending = np.sort(block_of * scale + sharing[~is_border]) % scale
-    _, firsts, sizes = np.unique(block_of, return_index=True, return_counts=True)
-    holders = ascending[firsts + sizes - np.ceil(sizes * rules.covered_share).astype(int)].tolist()
-    bounds = np.searchsorted(words.text_of[~is_border][firsts], np.arange(scale))
-    return {text: holders[first:end] for text, (first, end) in zip(texts, pairwise(bounds))}
+def _find_runs(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The runs of each suffix array. Those left out make up less than half of `page_share`."""
+    for batch in _batches(rules, records):
+        whole_host = sum(row["copies"] for row in batch.rows) == batch.rows[0]["host_pages"]
+        least = 2 if whole_host or len(batch.rows) * rules.page_share > 2 else 1
+        starts, pages = runs_by_streams(batch.tokens, batch.words.text_of, rules.run_tokens, least)
+        yield batch.run_counts(batch.windows[starts], pages)
+
+
+def _count_runs(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in _batches(rules, records):
+        starts, runs = batch.occurrences()
+        on_pages = runs.astype(int) * len(batch.rows) + batch.words.text_of[starts]
+        runs, pages = np.unique_counts(np.unique_counts(on_pages).values // len(batch.rows))
+        yield batch.run_counts(batch.runs[runs], pages)
+
+
+def _extract(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    names = ("page_id", "url", "copies", "text", "n_blocks", "n_repeated_blocks", "n_marked_blocks")
+    for batch in _batches(rules, records):
+        frequencies, results = batch.block_frequencies(), []
+        for row in batch.rows:
+            lines = batch.texts[row["lot"]].decode().split("\n")
+            marks = np.frombuffer(row["marks"], np.int32).reshape(-1, _MARKS).tolist()
+            blocks = [Block(line, *own) for line, own in zip(lines, marks)]
+            found = _main_text(blocks, frequencies[row["lot"]], row["host_pages"], rules)
+            results.append((row["page_id"], row["url"], row["copies"], *found))
+        yield dict(zip(names, zip(*results)))
 
 
 def _main_text(

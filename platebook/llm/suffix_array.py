@@ -2,8 +2,6 @@
 
 import numpy as np
 
-from platebook.llm.arrays import sliding
-
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order.
@@ -25,10 +23,12 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def streams_sharing(tokens: np.ndarray, stream_of: np.ndarray, length: int) -> np.ndarray:
-    """Per token, the most streams that hold one and the same run of `length` tokens around it.
+def runs_by_streams(
+    tokens: np.ndarray, stream_of: np.ndarray, length: int, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of `length` tokens that `least` or more streams hold: a start, and their number.
 
-    `tokens` are the streams one after the other. A token in no shared run has the count 1.
+    `tokens` are the streams one after the other. A longer repeat shows as overlapping runs.
     """
     size = len(tokens)
     order = suffix_array(tokens)
@@ -41,12 +41,10 @@ def streams_sharing(tokens: np.ndarray, stream_of: np.ndarray, length: int) -> n
         like_next = like_next[ahead[order[like_next]] == ahead[order[like_next + 1]]]
     opens = np.ones(len(order) + 1, bool)
     opens[like_next + 1] = False
-    repeated = ~(opens[:-1] & opens[1:])
-    starts, intervals = order[repeated], np.cumsum(opens[:-1][repeated])
+    wanted = ~(opens[:-1] & opens[1:]) | (least < 2)
+    starts, opens = order[wanted], opens[:-1][wanted]
 
     streams = stream_of.max(initial=0) + 1
-    once_per_stream = np.unique_counts(intervals * streams + stream_of[starts]).values
+    once_per_stream = np.unique_counts((np.cumsum(opens) - 1) * streams + stream_of[starts]).values
     holders = np.bincount(once_per_stream // streams)
-    counts = np.ones(size + length - 1, np.int64)
-    counts[starts + length - 1] = holders[intervals]
-    return sliding(np.maximum, counts, length)
+    return starts[opens][holders >= least], holders[holders >= least]

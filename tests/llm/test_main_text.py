@@ -1,5 +1,6 @@
 """Suffix arrays against sorting, and extraction from made-up sites with known articles."""
 
+from collections import Counter
 from html import escape
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from platebook.llm.html_blocks import page_blocks
 from platebook.llm.main_text import BoilerplateRules, extract_main_text
-from platebook.llm.suffix_array import streams_sharing, suffix_array
+from platebook.llm.suffix_array import runs_by_streams, suffix_array
 from tests.llm.support import prose, with_clashes
 from tests.support import frame, rows
 
@@ -31,17 +32,14 @@ def test_suffixes_are_sorted(tokens):
     assert suffix_array(np.array(tokens, int)).tolist() == expected
 
 
-@given(st.lists(st.text("ab", max_size=12), min_size=1, max_size=6))
-def test_shared_runs_count_each_stream_once(streams):
-    expected = []
-    for stream in streams:
-        for at in range(len(stream)):
-            runs = (stream[start : start + 3] for start in range(max(at - 2, 0), at + 1))
-            holders = (sum(run in other for other in streams) for run in runs if len(run) == 3)
-            expected.append(max(holders, default=1))
-    tokens = np.frombuffer("".join(streams).encode(), np.uint8)
+@given(st.lists(st.text("ab", max_size=12), min_size=1, max_size=6), st.integers(1, 3))
+def test_runs_count_each_stream_once(streams, least):
+    holders = Counter(run for own in streams for run in {own[at : at + 3] for at in range(12)})
+    expected = [(run, n) for run, n in sorted(holders.items()) if len(run) == 3 and n >= least]
+    joined = "".join(streams)
     stream_of = np.repeat(np.arange(len(streams)), list(map(len, streams)))
-    assert streams_sharing(tokens, stream_of, 3).tolist() == expected
+    found = runs_by_streams(np.frombuffer(joined.encode(), np.uint8), stream_of, 3, least)
+    assert [(joined[start : start + 3], n) for start, n in zip(*found)] == expected
 
 
 @pytest.mark.parametrize(
@@ -60,7 +58,7 @@ def test_blocks_of_untidy_markup(html, blocks):
     assert [block.text for block in page_blocks(html)] == blocks
 
 
-@pytest.mark.parametrize("rules", [BoilerplateRules(), BoilerplateRules(group_pages=15)])
+@pytest.mark.parametrize("rules", [BoilerplateRules(), BoilerplateRules(batch_pages=1)])
 def test_repetition_alone_removes_boilerplate_that_markup_does_not_name(spark, rules):
     pages, articles = [], []
     for host, size in (("hot", 90), ("small", 4), ("flat", 3)):
@@ -79,6 +77,14 @@ def test_repetition_alone_removes_boilerplate_that_markup_does_not_name(spark, r
     assert extracted(spark, pages + pages[:2], rules) == articles + articles[:2]
 
 
+def test_shares_are_exact_over_a_host_that_is_dealt_out(spark):
+    frequent, rare = prose("frequent", 10), prose("rare", 10)
+    parts = [[prose(at, 30), *[frequent] * (at < 20), *[rare] * (at > 80)] for at in range(100)]
+    pages = [("//hot.example/", paragraphs(own)) for own in parts]
+    expected = ["\n\n".join(text for text in own if text != frequent) for own in parts]
+    assert extracted(spark, pages, BoilerplateRules(page_share=0.2, batch_pages=11)) == expected
+
+
 def test_markup_settles_what_repetition_cannot(spark):
     story, other = prose("story", 50), prose("other", 50)
 
