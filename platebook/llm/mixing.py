@@ -86,8 +86,8 @@ def schedule_sources(
       has `block_documents` documents, but a source's last one may have fewer.
     - That block's `release`, `deadline` and `slot`, where release <= slot < deadline.
     - `position`, which orders the documents of the mix.
-    - `selected`: whether the slot comes before the first one whose source has run dry. The mix
-      ends there, since the weights cannot be met any further without repeating documents.
+    - `selected`: whether the slot is before the earliest deadline of any source's last block. The
+      mix ends there, since the weights cannot be met any further without repeating documents.
 
     Null is a source like any other, and repeated rows are separate documents. The weight of a
     source without documents is ignored. Documents of weight 0 have no slot and are not selected.
@@ -102,16 +102,18 @@ def schedule_sources(
         firsts[stream], sizes[stream], active[stream] = first, size, given[stream]
     active = [weight // (gcd(*active) or 1) for weight in active]
     period = max(sum(active), 1)
+    supply = zip((-(-size // block_documents) for size in sizes), active)
+    end = min((-(-blocks * period // weight) for blocks, weight in supply if weight), default=0)
 
-    listed = F.arrays_zip(*(F.expr(_array(values, "L")) for values in (active, firsts, sizes)))
+    listed = F.arrays_zip(*(F.expr(_array(values, "L")) for values in (active, firsts)))
     streams = _one_row(spark).select(F.posexplode(listed)).select("pos", "col.*")
-    streams = streams.toDF("stream", "weight", "first", "size").where("weight > 0")
-    slots = _period_slots(spark, active, period)
-
-    missing = streams.withColumn("block", F.expr(f"(size - 1) DIV {block_documents} + 1"))
-    end = _with_slots(missing, slots, period).agg(F.min("slot")).first()[0] or 0
+    streams = streams.toDF("stream", "weight", "first").where("weight > 0")
     ranked = numbered.join(F.broadcast(streams), "stream", "left")
     blocks = ranked.withColumn("block", F.expr(f"(number - first) DIV {block_documents}"))
+    turns = blocks.withColumn("turn", F.col("block") % F.col("weight"))
+    slots = F.broadcast(_period_slots(spark, active, period))
+    slot = F.expr(f"block DIV weight * {period} + offset")
+    placed = turns.join(slots, ["stream", "turn"], "left").withColumn("slot", slot)
     added = {
         "target_share": f"coalesce(weight / {period}, 0)",
         "block": "block",
@@ -124,7 +126,7 @@ def schedule_sources(
     row = F.col("row")
     for name, expression in added.items():
         row = row.withField(name, F.expr(expression))
-    return _with_slots(blocks, slots, period).select(row.alias("row")).select("row.*")
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(
@@ -156,12 +158,6 @@ def _period_slots(spark: SparkSession, weights: list[int], period: int) -> DataF
     return slots.selectExpr(f"code DIV {period} AS stream", f"code % {period} AS turn", "offset")
 
 
-def _with_slots(blocks: DataFrame, slots: DataFrame, period: int) -> DataFrame:
-    turns = blocks.withColumn("turn", F.col("block") % F.col("weight"))
-    placed = turns.join(F.broadcast(slots), ["stream", "turn"], "left")
-    return placed.withColumn("slot", F.expr(f"block DIV weight * {period} + offset"))
-
-
 def _one_row(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, numPartitions=1)
 

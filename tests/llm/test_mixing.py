@@ -38,7 +38,7 @@ def test_slots_follow_deadlines_and_stay_within_one_block(spark, as_if_large, we
     blocks = Counter((row.slot, row.source, row.block) for row in result if row.selected)
     expected, served = {}, Counter()
     for slot, name, block in earliest_deadline_first(shares):
-        if 3 * block >= sizes[name]:
+        if any(slot * shares[each] >= ceil(sizes[each] / 3) for each in shares):
             break
         expected[slot, name, block] = min(3, sizes[name] - 3 * block)
         served[name] += 1
@@ -52,7 +52,7 @@ def test_the_mix_is_ordered_native_and_independent_of_partitioning(spark):
     weights = Weights({"a": 2, "b": 1, "absent": 50, "unwanted": 0}, others=1)
     mixed = mix_sources(documents, weights, block_documents=1)
     order = [row.source.replace("y", "x") for row in mixed.collect()]
-    assert "".join(order) == "abax" * 3 + "a"
+    assert "".join(order) == "abax" * 3
     assert mixed.columns == documents.columns
     assert not any(name in final_plan(mixed) for name in ("Python", "Arrow", "RDD", "Cartesian"))
     assert mix_sources(documents.repartition(5), weights, 1).collect() == mixed.collect()
