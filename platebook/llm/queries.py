@@ -53,11 +53,7 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    return packing_manifest(read_corpus_table(spark, data_dir))
-
-
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """`packed_pieces` for any documents."""
+    documents = read_corpus_table(spark, data_dir)
     packed = pack_documents(documents, PACKING_TOKENIZER, END_OF_DOCUMENT)
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
