@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.frames import fits_broadcast
+from platebook.operators.summaries import sum_by
 from platebook.runtime.scratch import materialise
 
 Ordering = Sequence[Column | str]
@@ -26,7 +27,19 @@ def number_rows(frame: DataFrame, order_by: Ordering, name: str, after: int = 0)
     """
     if fits_broadcast(frame):
         return _number_in_one_task(frame, order_by, name, after)
-    ordered = frame.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return _number_slices(frame.repartitionByRange(*order_by), order_by, name, after)
+
+
+def number_sums(counts: DataFrame, keys: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """`number_rows` of `registration_count` summed per `keys`, with one shuffle for both.
+
+    Nothing is summed before that shuffle, so `counts` must have no hot group of `keys` left.
+    """
+    return _number_slices(sum_by(counts.repartitionByRange(*keys), keys), keys, name, after)
+
+
+def _number_slices(ranged: DataFrame, order_by: Ordering, name: str, after: int) -> DataFrame:
+    ordered = ranged.sortWithinPartitions(*order_by)
     placed = ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{_PLACE} AS _place")
     sliced = materialise(placed, name)
     sizes = dict(sliced.groupBy("_slice").count().collect())

@@ -9,13 +9,13 @@ from platebook.operators.cleaning import summarise_files, with_kept_day
 from platebook.operators.dimensions import build_calendar, build_dimensions
 from platebook.operators.fact import with_date_key
 from platebook.operators.frames import stack
-from platebook.operators.numbering import first_rows, number_as_read, number_rows, with_read_order
+from platebook.operators.numbering import first_rows, number_as_read, number_sums, with_read_order
 from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
 from platebook.operators.summaries import sum_by
 from platebook.quality.gates import require_resolved, require_sound_fact
 from platebook.runtime.concurrency import run_together
-from platebook.runtime.scratch import materialise
+from platebook.runtime.scratch import discard, materialise
 from platebook.schema import (
     CALENDAR,
     DAILY_GRAIN,
@@ -36,8 +36,10 @@ class ScannedSource:
     """What a first look at the source has found.
 
     `files` is the summary of `summarise_files`, and `total` its number of cleaned registrations.
+    `counts` is the stored table behind `spellings`, which can go once the fact is stored.
     """
 
+    counts: DataFrame
     spellings: Spellings
     files: DataFrame
     total: int
@@ -113,7 +115,7 @@ def scan_source(
         return files, sum(file.cleaned_rows for file in files.collect())
 
     found, (files, total) = run_together(raw.sparkSession, lambda: Spellings(dated), summary)
-    return ScannedSource(found, files, total)
+    return ScannedSource(counts, found, files, total)
 
 
 def build_star(
@@ -134,14 +136,15 @@ def build_star(
     keyed = source.spellings.keyed(dimensions)
     require_resolved(keyed)
 
+    rows = with_date_key(keyed.keyed_rows())
     if grain is Grain.TRANSACTION:
-        fact = with_date_key(keyed.keyed_rows()).select(*FACT_COLUMNS)
+        fact = rows.select(*FACT_COLUMNS)
+    elif numbered:
+        fact = number_sums(rows, FACT_KEYS, "registration_key")
     else:
-        counts = with_date_key(keyed.rolled_up()).select(*FACT_KEYS, "registration_count")
-        if numbered:
-            fact = number_rows(counts, FACT_KEYS, "registration_key")
-        else:
-            fact = materialise(counts, "fact")
+        fact = materialise(sum_by(rows, FACT_KEYS), "fact")
+    if grain is Grain.ROLLED_UP:
+        discard(source.counts)
     require_sound_fact(fact, source.total)
 
     by_year = fact.withColumn("year", F.expr(f"int({CALENDAR.key} DIV 10000)"))

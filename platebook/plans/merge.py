@@ -9,14 +9,14 @@ from platebook.errors import NoDataError
 from platebook.operators.cleaning import keep_dated
 from platebook.operators.dimensions import extend_calendar, extend_dimensions
 from platebook.operators.fact import UNDATED_YEAR
-from platebook.operators.numbering import number_rows
+from platebook.operators.numbering import number_sums
 from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
 from platebook.plans.build import scan_source
 from platebook.plans.load import LoadOptions, read_source
 from platebook.quality.gates import require_resolved, require_sound_fact, require_unique
 from platebook.runtime.concurrency import run_together
-from platebook.runtime.scratch import materialise
+from platebook.runtime.scratch import discard, materialise
 from platebook.schema import CALENDAR, FACT, FACT_KEYS, Dimension
 from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 from platebook.sources.releases import ReleaseFolder
@@ -62,9 +62,9 @@ def merge_years(
     require_resolved(keyed)
 
     days = calendar.selectExpr("full_date AS date_reg", CALENDAR.key, "year")
-    dated = keyed.rolled_up().join(F.broadcast(days), "date_reg")
-    rows = dated.select(*FACT_KEYS, "registration_count", "year")
-    fact = number_rows(rows, FACT_KEYS, "registration_key", after=greatest_key)
+    dated = keyed.keyed_rows().join(F.broadcast(days), "date_reg")
+    fact = number_sums(dated, [*FACT_KEYS, "year"], "registration_key", after=greatest_key)
+    discard(new.counts)
     require_sound_fact(fact, new.total)
     added = Star.of(fact, {CALENDAR: calendar} | dimensions)
     if not options.dry_run:

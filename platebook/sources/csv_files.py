@@ -43,6 +43,8 @@ def read_csv(
         raise UnreadableFileError("the file is empty")
     if found.garbled:
         raise UnreadableFileError(f"{found.garbled} lines are not UTF-8")
+    if found.never_closed:
+        raise UnreadableFileError(f"{found.never_closed} lines are badly quoted")
     by_hand = found.open_quotes or found.needs_exact_split
     records = read_records(file) if by_hand else None
     names = header_names(header_line)
@@ -67,14 +69,16 @@ def _inspect(lines: DataFrame, header_line: str) -> Row:
     """What the lines show, each by itself, as one row for all parts."""
     line = F.col("value")
     parts = lines.groupBy("source_block.part").agg(
-        F.bool_or((line != header_line) & has_bad_quotes(line)).alias("open_quotes"),
+        F.count_if((line != header_line) & has_bad_quotes(line)).alias("open_quotes"),
+        F.bool_or(line.contains('"') & ~has_bad_quotes(F.concat(F.lit('"'), line))).alias("closes"),
         F.count_if(~F.is_valid_utf8(line)).alias("garbled"),
         F.bool_or(line.rlike(_ALTERED_BY_SPARK)).alias("needs_exact_split"),
         F.bool_or(line == header_line).alias("has_header"),
     )
     return parts.selectExpr(
         "count(*) AS parts",
-        "bool_or(open_quotes) AS open_quotes",
+        "sum(open_quotes) AS open_quotes",
+        "sum(open_quotes) FILTER (WHERE NOT closes) AS never_closed",
         "sum(garbled) AS garbled",
         "bool_or(needs_exact_split) AS needs_exact_split",
         "min(part) FILTER (WHERE has_header) AS with_header",
