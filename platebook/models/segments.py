@@ -17,6 +17,9 @@ from platebook.settings import SALES_CHANNELS
 
 SEGMENTS = 5
 
+# Every state is a coordinate of every profile and centre.
+MAX_STATES = 1_000
+
 # Centres that move less than this are settled. No other centre is then nearer to a model than
 # its own by more than twice as much.
 SETTLED = 1e-4
@@ -55,7 +58,10 @@ def regional_segments(
 
 def _profiles(star: Star) -> DataFrame:
     """One row per model with its `registrations` and an array of its fraction in every state."""
-    states = F.lit(sorted(state for (state,) in star[STATE.table].select("state").collect()))
+    labels = [state for (state,) in star[STATE.table].select("state").take(MAX_STATES + 1)]
+    if len(labels) > MAX_STATES:
+        raise ValueError(f"more than {MAX_STATES} states; merge their spellings first")
+    states = F.lit(sorted(labels))
     by_state = F.map_from_entries(F.collect_list(F.struct("state", "registrations")))
     by_model = (
         star.volume(["maker", "model", "state"])
