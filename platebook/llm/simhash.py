@@ -60,8 +60,9 @@ def drop_near_duplicates(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")
     )
     rooted = _rooted(documents, identity, shingle_words, max_distance, RUN_LENGTH)
-    chosen = rooted.groupBy("root").agg(F.min("id").alias("id"))
-    rows = documents.select(identity.alias("id"), F.struct("*").alias("row"))
+    # As a string, the key has one type on both sides, so the window and the join share a shuffle.
+    chosen = rooted.groupBy("root").agg(F.min("id").cast("string").alias("id"))
+    rows = documents.select(identity.cast("string").alias("id"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string")))
     once = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
     return once.join(chosen, "id", "left_semi").select("row.*")
