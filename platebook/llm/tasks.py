@@ -112,7 +112,10 @@ def _batch_function(work: Callable, schema: str) -> Callable:
     columns = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch(result, columns) for result in work(batches))
+        for result in work(batches):
+            yield _batch(result, columns)
+        # A worker outlives its task, and Arrow would keep its freed buffers for as long.
+        pa.default_memory_pool().release_unused()
 
     return run
 
