@@ -49,6 +49,14 @@ class CoverTree:
         self.is_point = self.end - self.first == 1
         self.vectors, self.norms = vectors[self.order], norms[self.order]
 
+    def __getstate__(self) -> dict:
+        """Vectors travel in single precision if that loses nothing, as with most embeddings."""
+        single = self.vectors.astype(np.float32)
+        return vars(self) | ({"vectors": single} if (single == self.vectors).all() else {})
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state, vectors=state["vectors"].astype(float))
+
     def children(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nodes' children, and for each the index of its parent in `nodes`."""
         counts = self.child_count[nodes]

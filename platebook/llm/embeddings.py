@@ -3,8 +3,9 @@
 Each label has one tree. Spark builds its upper levels, splitting every node around a few of its
 points and by halving radii, until the nodes are cells that a task can hold. Joins then walk down
 these levels in pairs of nodes, dropping those too far apart and accepting those wholly within the
-threshold. Each pair of cells that is left goes to a task, which continues in the cells' own trees.
-Links are counted and merged where they are found, so no list of all pairs ever exists.
+threshold. Neighbouring cells form tiles, and the pairs of cells that are left between two tiles go
+to one task, which continues in the cells' own trees. A cell thus travels once per tile that it
+meets. Links are counted and merged where they are found, so no list of all pairs ever exists.
 
 How much is pruned depends on the data. Vectors spread evenly over many dimensions leave most pairs
 of a label's cells to compare, as with any exact method.
@@ -22,13 +23,16 @@ from pyspark.sql import functions as F
 from platebook.llm.arrays import borders, range_sums, unite
 from platebook.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from platebook.llm.linking import child_pairs, node_names, with_component_ids, with_roots
-from platebook.llm.tasks import Columns, map_batches, map_groups, store
+from platebook.llm.tasks import Columns, map_groups, spread, store
 from platebook.operators.frames import stack
+from platebook.operators.numbering import number_rows
 from platebook.operators.skew import join_spread
 from platebook.runtime.scratch import discard
 
 MIN_COSINE = 0.98
 CELL_POINTS = 2048
+# The vectors of a tile take at most so much, unless one cell does. A task holds two tiles.
+TILE_BYTES = 32 << 20
 
 _MAX_CENTRES = 16
 _USABLE = (
@@ -43,7 +47,10 @@ _RESCALED = (
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, cell_points: int = CELL_POINTS
+    embeddings: DataFrame,
+    min_cosine: float = MIN_COSINE,
+    cell_points: int = CELL_POINTS,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """Per row of `vec_id`, `label` and `embedding`, its links and its group.
 
@@ -54,14 +61,15 @@ def near_duplicate_vectors(
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows are all returned
     and link with each other. A row with a null id takes part, but is not kept and names no group.
-    `cell_points` bounds the work of a task and does not change the result.
+    `cell_points` and `tile_bytes` bound the work of a task and do not change the result.
     """
     vector = F.col("embedding").cast("array<double>").alias("vector")
     content = F.when(F.expr(_USABLE), F.md5(F.to_json(F.struct("label", "vector"))))
     rows = embeddings.select("vec_id", "label", vector).withColumn("content", content)
     points, levels = _build_levels(_distinct_points(rows), min_cosine, cell_points)
     close_cells, whole = _traverse_levels(levels, min_cosine)
-    found = _search_cells(points, close_cells, min_cosine).unionByName(_link_whole(points, whole))
+    meetings = _meetings(close_cells, _tiles(levels[-1], tile_bytes))
+    found = _search_cells(points, meetings, min_cosine).unionByName(_link_whole(points, whole))
     found = store(found, "vector-links")
 
     reached = found.groupBy("point").agg(F.sum("reached").alias("reached"))
@@ -176,12 +184,30 @@ def _link_whole(points: DataFrame, whole: DataFrame) -> DataFrame:
     return members.selectExpr("point", "reached", "member AS partner").unionByName(between)
 
 
-def _search_cells(points: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _tiles(cells: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each cell's `tile`. A node's name is its path, so sorting keeps relatives together."""
+    largest = cells.agg(F.expr("max(8 * points * size(centre))")).first()[0] or 1
+    numbered = number_rows(cells.select("node"), ["node"], "number", after=-1)
+    return numbered.selectExpr("node", f"number DIV {max(tile_bytes // largest, 1)} AS tile")
+
+
+def _meetings(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Per `meeting` of two tiles, each cell that it needs and the `partners` to search it with."""
+    placed = pairs.join(tiles.toDF("left", "one"), "left")
+    placed = placed.join(tiles.toDF("right", "other"), "right")
+    sides = placed.selectExpr(
+        "shiftleft(least(one, other), 32) | greatest(one, other) AS meeting",
+        "stack(2, left, right, right, NULL) AS (node, partner)",
+    )
+    return sides.groupBy("meeting", "node").agg(F.collect_list("partner").alias("partners"))
+
+
+def _search_cells(points: DataFrame, meetings: DataFrame, min_cosine: float) -> DataFrame:
     members = points.select("node", "point", "copies", "vector")
     cells = map_groups(members, "node", _grow_tree, "node STRING, cell BINARY")
-    work = pairs.join(cells.toDF("left", "one"), "left").join(cells.toDF("right", "other"), "right")
+    work = spread(meetings.join(cells, "node"), "meeting")
     schema = "point BIGINT, reached BIGINT, partner BIGINT"
-    return map_batches(work, partial(_search, min_cosine), schema)
+    return map_groups(work, "meeting", partial(_search, min_cosine), schema)
 
 
 def _grow_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -192,34 +218,54 @@ def _grow_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _search(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Search the pairs of cells of one meeting, and give one row per point that has a link."""
+    cells, partners = {}, {}
     for batch in batches:
-        for left, right, *cells in zip(*batch.select(["left", "right", "one", "other"]).columns):
-            distinct = cells[:1] if left == right else cells
-            yield _search_pair([pickle.loads(cell.as_py()) for cell in distinct], min_cosine)
-
-
-def _search_pair(cells: list[tuple], min_cosine: float) -> Columns:
-    """Search two cells against each other, or one against itself."""
-    trees, points, copies = zip(*cells)
-    points, copies_before = np.concatenate(points), borders(np.concatenate(copies))
-    one, other, size = trees[0], trees[-1], len(points)
-    shift = size - len(other.order)
-    reached, roots = np.zeros(size, np.int64), np.arange(size)
-    for ours, theirs in linked_nodes(one, other, min_cosine):
-        if len(ours) == 0:
-            continue
-        sides = [
-            (one.first[ours], one.end[ours]),
-            (other.first[theirs] + shift, other.end[theirs] + shift),
-        ]
-        unite(roots, sides[0][0], sides[1][0])
-        for (first, end), (their_first, their_end) in zip(sides[: len(cells)], sides[::-1]):
-            their_copies = copies_before[their_end] - copies_before[their_first]
-            reached += range_sums(size, first, end, their_copies)
-            inner = np.flatnonzero(range_sums(size, first + 1, end))
-            unite(roots, inner - 1, inner)
-    linked = np.flatnonzero(reached)
-    return {"point": points[linked], "reached": reached[linked], "partner": points[roots[linked]]}
+        for node, others, cell in zip(*batch.select(["node", "partners", "cell"]).columns):
+            cells[node.as_py()], partners[node.as_py()] = pickle.loads(cell.as_py()), others.as_py()
+    trees, points, copies = zip(*cells.values())
+    placed = dict(zip(cells, zip(trees, borders([len(own) for own in points]))))
+    points, tally = np.concatenate(points), _LinkTally(np.concatenate(copies))
+    for node, others in partners.items():
+        for other in others:
+            tally.search(*placed[node], *placed[other], min_cosine)
+    linked = np.flatnonzero(tally.reached)
+    yield {
+        "point": points[linked],
+        "reached": tally.reached[linked],
+        "partner": points[tally.roots[linked]],
+    }
+
+
+class _LinkTally:
+    """For the points of several trees, the rows that each has `reached` and its group's root."""
+
+    def __init__(self, copies: np.ndarray) -> None:
+        self._copies_before = borders(copies)
+        self.reached, self.roots = np.zeros(len(copies), np.int64), np.arange(len(copies))
+
+    def search(
+        self, one: CoverTree, start: int, other: CoverTree, other_start: int, min_cosine: float
+    ) -> None:
+        """Add the links between two trees, or within one, whose points begin at these places."""
+        for ours, theirs in linked_nodes(one, other, min_cosine):
+            if len(ours) == 0:
+                continue
+            our_spans = (one.first[ours] + start, one.end[ours] + start)
+            their_spans = (other.first[theirs] + other_start, other.end[theirs] + other_start)
+            unite(self.roots, our_spans[0], their_spans[0])
+            self._reach(*our_spans, *their_spans)
+            if one is not other:
+                self._reach(*their_spans, *our_spans)
+
+    def _reach(
+        self, first: np.ndarray, end: np.ndarray, their_first: np.ndarray, their_end: np.ndarray
+    ) -> None:
+        low, high = first.min(), end.max()
+        their_copies = self._copies_before[their_end] - self._copies_before[their_first]
+        self.reached[low:high] += range_sums(high - low, first - low, end - low, their_copies)
+        inner = low + np.flatnonzero(range_sums(high - low, first - low + 1, end - low))
+        unite(self.roots, inner - 1, inner)
 
 
 def _dot(one: str, other: str) -> str:

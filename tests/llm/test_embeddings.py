@@ -1,5 +1,6 @@
 """Cover trees and their dual traversal against all pairwise cosines."""
 
+import pickle
 from math import inf, nan
 
 import numpy as np
@@ -49,15 +50,27 @@ def test_radii_cover_their_nodes_and_halve():
         assert tree.radius[children].max() <= 2 ** np.ceil(np.log2(tree.radius[node])) / 2
 
 
-@pytest.mark.parametrize(("dimensions", "cell_points"), [(3, 30), (16, 2_048)])
-def test_links_and_groups_equal_brute_force(spark, dimensions, cell_points):
+def test_a_tree_travels_without_loss_and_smaller_in_single_precision():
+    vectors = clustered(2, 64)
+    double, single = CoverTree(vectors), CoverTree(vectors.astype(np.float32).astype(float))
+    for tree in (double, single):
+        arrived = pickle.loads(pickle.dumps(tree)).vectors
+        assert arrived.dtype == float and (arrived == tree.vectors).all()
+    assert len(pickle.dumps(single)) < 0.6 * len(pickle.dumps(double))
+
+
+@pytest.mark.parametrize(
+    ("dimensions", "bounds"),
+    [(3, {"cell_points": 30}), (16, {}), (16, {"cell_points": 60, "tile_bytes": 25_000})],
+)
+def test_links_and_groups_equal_brute_force(spark, dimensions, bounds):
     vectors = clustered(7, dimensions)
     ids = np.arange(len(vectors))
     labels = (ids % 5 == 0).astype(int)
     linked = (cosines(vectors, vectors) >= 0.98) & (labels[:, None] == labels)
     groups = least_reachable(ids, np.argwhere(linked))
     table = frame(spark, zip(ids, labels, vectors), SCHEMA)
-    assert rows(near_duplicate_vectors(table, cell_points=cell_points)) == [
+    assert rows(near_duplicate_vectors(table, **bounds)) == [
         (row, linked[row].sum() - 1, groups[row], groups[row] == row) for row in ids
     ]
 
