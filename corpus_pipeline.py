@@ -11,6 +11,7 @@ itself, with the result that its operator states. This file belongs to `plateboo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platebook.llm.band_fitting import fit_bands
 from platebook.llm.mixing import levelled_weights, mix_sources
 from platebook.llm.packing import pack_documents
 from platebook.llm.passages import remove_repeated_passages
@@ -22,8 +23,8 @@ from platebook.runtime.scratch import discard
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible."""
-    return keep_good_documents(docs)
+    """Drop documents that are too short, incompressible, or repetitive for this corpus."""
+    return keep_good_documents(docs, fit_bands(docs))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

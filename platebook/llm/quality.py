@@ -54,6 +54,10 @@ class QualityRules:
     chunk_bytes: int = 1024
     max_bad_chunk_share: float = 0.3
 
+    def compressor(self) -> ZstdCompressor:
+        """The compressor whose ratios the bands describe."""
+        return ZstdCompressor(self.compression_level, write_content_size=False)
+
     def limits(self, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The band for texts of this size, interpolated on a logarithmic scale."""
         sizes, lowest, highest = zip(*self.bands)
@@ -85,6 +89,12 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
     return judge_quality(wrapped, rules).where("kept").select("row.*")
 
 
+def whole_ratios(rules: QualityRules, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each text, and the ratio of its compressed size to that."""
+    compress, sizes = rules.compressor().compress, np.array([len(text) for text in texts])
+    return sizes, np.array([len(compress(text)) for text in texts]) / np.maximum(sizes, 1)
+
+
 def _measure(rules: QualityRules, texts: list[bytes]) -> Columns:
     words = Words(texts)
     repeated = _repeated_words(words, rules.repeat_window)
@@ -118,12 +128,10 @@ def _repeated_words(words: Words, width: int) -> np.ndarray:
 
 
 def _compression(rules: QualityRules, texts: list[bytes]) -> dict[str, np.ndarray]:
-    compress = ZstdCompressor(rules.compression_level, write_content_size=False).compress
-    sizes = np.array([len(text) for text in texts])
-    ratios = np.array([len(compress(text)) for text in texts]) / np.maximum(sizes, 1)
+    sizes, ratios = whole_ratios(rules, texts)
     lowest, highest = rules.limits(sizes)
 
-    size = rules.chunk_bytes
+    compress, size = rules.compressor().compress, rules.chunk_bytes
     least, most = (float(limit) * size for limit in rules.limits(size))
     chunks, below, above = np.zeros((3, len(texts)), np.int64)
     for row in np.flatnonzero(sizes >= size):

@@ -7,6 +7,7 @@ files are taken from the folder that TOKENIZER_DIR names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platebook.llm.band_fitting import fit_bands
 from platebook.llm.embeddings import near_duplicate_vectors
 from platebook.llm.language_model import fit_language_model, score_documents
 from platebook.llm.main_text import extract_main_text
@@ -42,7 +43,8 @@ def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition counts and compression band, and whether it is kept."""
-    return judge_quality(_texts(spark, data_dir)).drop("text")
+    texts = _texts(spark, data_dir)
+    return judge_quality(texts, fit_bands(texts)).drop("text")
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
