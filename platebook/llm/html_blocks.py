@@ -44,8 +44,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
-# A class such as "has-sidebar" describes the layout around the article.
+# Classes such as "has-sidebar" and "tag-social" describe an article's surroundings or its topic.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with)[-_]\S*")
+_TOPIC_CLASS = re.compile(r"\b(?:category|tag)-[\w-]*", re.IGNORECASE)
+# Some sites put the whole page into one form, which shows in an article that opens within it.
+_FORM_OR_ARTICLE = re.compile(r"</?form\b|(<article\b)|\Z", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -90,7 +93,7 @@ def page_blocks(html: str) -> list[Block]:
             page.close(tag)
         elif tag in RAW_TEXT:
             done = _RAW_ENDS[tag].search(html, done).end()
-        else:
+        elif tag != "form" or not _FORM_OR_ARTICLE.search(html, done)[1]:
             page.open(tag, attributes)
     page.add_text(html[done:])
     page.end_block()
@@ -142,6 +145,8 @@ class _Page:
                 break
 
     def _child(self, parent: _Element, tag: str, attributes: str) -> _Element:
+        if tag == "article":
+            attributes = _TOPIC_CLASS.sub("", attributes)
         name, is_main, marked, hidden = _hints(attributes)
         hidden = hidden or parent.is_hidden or tag in INVISIBLE
         if tag not in _BLOCKS:

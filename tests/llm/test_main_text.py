@@ -113,3 +113,17 @@ def test_odd_pages(spark):
         (4, "//a", long, len(long)),
     ]
     assert rows(extract_main_text(table.limit(0))) == []
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<form id="all"><nav>Home</nav><article><p>Story</p></article><footer>End</footer></form>',
+        "<form><p>Search</p></form><article><p>Story</p><form><p>Reply</p></form></article>",
+        '<article class="post category-social tag-ads"><p>Story</p></article>',
+        '<article><p>Story</p></article><article class="comment tag-news"><p>Hi</p></article>',
+        '<div class="category-menu">Sport</div><article><p>Story</p></article>',
+    ],
+)
+def test_a_page_wide_form_or_a_topic_does_not_make_the_article_furniture(html):
+    assert [block.text for block in page_blocks(html) if not block.is_furniture] == ["Story"]
