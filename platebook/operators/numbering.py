@@ -60,6 +60,12 @@ def with_position(few: DataFrame, order_by: Ordering) -> DataFrame:
     return numbered.withColumn("position", F.col("position").cast("int"))
 
 
+def natural_order(text: Column | str) -> Column:
+    """A sort key that compares the numbers in `text` by value: `part-2` is before `part-10`."""
+    padded = F.regexp_replace(text, r"\d+", f"{'0' * 20}$0")
+    return F.regexp_replace(padded, r"0*(\d{20,})", "$1")
+
+
 def with_read_order(scan: DataFrame, name: str) -> DataFrame:
     """Add a column `name` that rises with the position of each row within its input split."""
     return scan.withColumn(name, F.monotonically_increasing_id())
@@ -72,8 +78,7 @@ def number_as_read(frame: DataFrame, blocks: Sequence[str], place: str, name: st
     compared by value. `place` is the column of `with_read_order`. One split's rows may lie anywhere
     among those of others.
     """
-    padded = F.regexp_replace(F.struct(*blocks).cast("string"), r"\d+", f"{'0' * 20}$0")
-    natural = F.regexp_replace(padded, r"0*(\d{20,})", "$1")
+    natural = natural_order(F.struct(*blocks).cast("string"))
     splits = materialise(frame.select(*blocks).distinct().withColumn("_name", natural), "splits")
     ranked = number_rows(splits, ["_name", *blocks], "_split").drop("_name")
     return number_rows(frame.join(ranked, list(blocks)), ["_split", place], name).drop("_split")
