@@ -85,7 +85,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under a masked language model trained on all of them."""
     texts = _texts(spark, data_dir)
-    return score_documents(texts, fit_language_model(texts)).drop("text")
+    return score_documents(texts, fit_language_model(texts))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
