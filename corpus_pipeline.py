@@ -18,6 +18,7 @@ from platebook.llm.passages import remove_repeated_passages
 from platebook.llm.quality import keep_good_documents
 from platebook.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_corpus_table
 from platebook.llm.simhash import drop_near_duplicates
+from platebook.llm.stored_order import with_stored_position
 from platebook.llm.tasks import store
 from platebook.runtime.scratch import discard
 
@@ -43,8 +44,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum and its place."""
-    packed = pack_documents(docs, PACKING_TOKENIZER, END_OF_DOCUMENT)
+    """One row per piece of a document: its token ids, their checksum and its place.
+
+    Sequence ids follow the order in which `docs` is stored, which is that of the mix.
+    """
+    mixed = with_stored_position(docs)
+    packed = pack_documents(mixed, PACKING_TOKENIZER, END_OF_DOCUMENT, position="position")
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 

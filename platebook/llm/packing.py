@@ -3,14 +3,14 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.llm.arrays import ranges
@@ -23,6 +23,8 @@ CAPACITY = 1024
 INSTANCE_PIECES = 12_000
 
 _TEXT_AT_ONCE = 4 << 20
+# The low bits of a sequence id, which count within its instance.
+_ID_BITS = 36
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _PACKED = f"{_PIECES}, sequence_id BIGINT, offset BIGINT, fixed BOOLEAN"
 
@@ -37,9 +39,7 @@ def cut_into_pieces(
     32-bit numbers. A null or empty text is one piece of `end_id` alone. Every row is cut by
     itself, also if its id is null or repeated.
     """
-    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_file)
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return map_batches(texts, partial(_cut, tokenizer, end_id, capacity), _PIECES)
+    return _pieces(documents, F.lit(None), tokenizer_file, end_id, capacity).drop("position")
 
 
 def pack_documents(
@@ -48,16 +48,25 @@ def pack_documents(
     end_id: int,
     capacity: int = CAPACITY,
     instance_pieces: int = INSTANCE_PIECES,
+    position: str | None = None,
 ) -> DataFrame:
     """The rows of `cut_into_pieces`, each with its `sequence_id` and its `offset` there.
 
     Pieces are dealt by hash into instances of bounded size, which all see the corpus's mix of
     lengths. In each, dominant sequences are `fixed` first, and the rest is packed by best fit.
     Sequence ids are unique but not consecutive, and do not depend on how the input is partitioned.
+
+    To keep an order, name a column `position` that numbers the documents from 0, as that of a mix
+    does. An instance is then a stretch of consecutive documents, and sequence ids rise with the
+    position of a sequence's first piece. Documents whose position is null are dealt by hash.
     """
-    pieces = cut_into_pieces(documents, tokenizer_file, end_id, capacity)
-    instances = max(-(-documents.count() // instance_pieces), 1)
-    dealt = pieces.withColumn("instance", F.pmod(F.xxhash64("doc_id", "piece", "ids"), instances))
+    given = F.col(position) if position else F.lit(None)
+    pieces = _pieces(documents, given, tokenizer_file, end_id, capacity)
+    total = max(documents.count(), 1)
+    instances = -(-total // instance_pieces)
+    stretch = F.expr(f"position DIV {-(-total // instances)}")
+    by_hash = F.pmod(F.xxhash64("doc_id", "piece", "ids"), instances)
+    dealt = pieces.withColumn("instance", F.coalesce(stretch, by_hash))
     in_order = dealt.repartition("instance").sortWithinPartitions("instance", *pieces.columns)
     return map_groups(in_order, "instance", partial(_pack, capacity, 2 * instance_pieces), _PACKED)
 
@@ -73,6 +82,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(
+    documents: DataFrame, position: Column, tokenizer_file: str | Path, end_id: int, capacity: int
+) -> DataFrame:
+    cut = partial(_cut, share_tokenizer(documents.sparkSession, tokenizer_file), end_id, capacity)
+    texts = documents.select(
+        position.cast("long").alias("position"),
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8("text").alias("text"),
+    )
+    return map_batches(texts, cut, f"position BIGINT, {_PIECES}")
+
+
 def _cut(
     tokenizer: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
@@ -87,6 +108,7 @@ def _cut(
             end = sizes[text_of] - (counts[text_of] - 1 - piece) * capacity
             length = np.minimum(end, capacity)
             yield {
+                "position": batch["position"][rows].take(text_of),
                 "doc_id": batch["doc_id"][rows].take(text_of),
                 "piece": piece,
                 "start": end - length,
@@ -97,35 +119,40 @@ def _cut(
 
 def _pack(capacity: int, most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Pass full pieces on as they come, and pack the short ones, `most` at a time."""
-    waiting = sequence_ids = None
-    for batch in batches:
-        if waiting is None:
-            waiting = batch.schema.empty_table()
-            sequence_ids = count(batch["instance"][0].as_py() << 36)
+    waiting = None
+    for batch in _numbered(batches):
         is_full = pc.equal(batch["length"], capacity)
-        full = batch.filter(is_full)
+        full, short = batch.filter(is_full), pa.table(batch.filter(pc.invert(is_full)))
         yield dict(zip(full.schema.names, full.columns)) | {
-            "sequence_id": list(islice(sequence_ids, len(full))),
             "offset": np.zeros(len(full), np.int64),
             "fixed": np.ones(len(full), bool),
         }
-        waiting = pa.concat_tables([waiting, pa.table(batch.filter(pc.invert(is_full)))])
+        waiting = pa.concat_tables([waiting, short]) if waiting else short
         while len(waiting) >= most:
-            yield _pack_instance(waiting[:most], capacity, sequence_ids)
+            yield _pack_instance(waiting[:most], capacity)
             waiting = waiting[most:]
     if waiting:
-        yield _pack_instance(waiting, capacity, sequence_ids)
+        yield _pack_instance(waiting, capacity)
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each piece the `sequence_id` that a sequence has if it begins with that piece."""
+    done = 0
+    for batch in batches:
+        first = (batch["instance"][0].as_py() << _ID_BITS) + done
+        yield batch.append_column("sequence_id", pa.array(first + np.arange(len(batch))))
+        done += len(batch)
 
 
-def _pack_instance(pieces: pa.Table, capacity: int, sequence_ids: Iterator[int]) -> Columns:
-    lengths = pieces["length"].to_numpy().tolist()
+def _pack_instance(pieces: pa.Table, capacity: int) -> Columns:
+    lengths, sequence_ids = (pieces[name].to_pylist() for name in ("length", "sequence_id"))
     by_length = defaultdict(list)
     for row, length in enumerate(lengths):
         by_length[length].append(row)
     fixed, rest = reduce_instance(lengths, capacity)
     placed = []
     for number, sizes in enumerate(fixed + best_fit(rest, capacity)):
-        sequence_id, offset = next(sequence_ids), 0
+        sequence_id, offset = sequence_ids[by_length[sizes[0]][-1]], 0
         for size in sizes:
             placed.append((by_length[size].pop(), sequence_id, offset, number < len(fixed)))
             offset += size

@@ -91,3 +91,17 @@ def test_identical_rows_beyond_one_instance_and_no_rows(spark):
     packed = rows(pack_documents(documents, PACKING_TOKENIZER, 2, 8, 4), "sequence_id", "offset")
     assert len(set(packed)) == 50 and len(dict(packed)) == 25
     assert rows(pack_documents(documents.limit(0), PACKING_TOKENIZER, 2)) == []
+
+
+def test_sequences_follow_the_given_positions(spark):
+    documents = corpus(spark, [prose(seed, seed % 53) for seed in range(600)])
+    turns = documents.selectExpr("*", "IF(doc_id = 0, NULL, doc_id * 7 % 600) AS turn")
+    packed = pack_documents(turns, PACKING_TOKENIZER, 2, 64, instance_pieces=200, position="turn")
+    pieces = rows(packed, "sequence_id", "offset", "doc_id", "piece", "length")
+    assert {doc_id for _, _, doc_id, _, _ in pieces} == set(range(600))
+    assert len({piece[0] for piece in pieces}) <= 1.02 * sum(piece[-1] for piece in pieces) / 64
+
+    placed = [(offset, doc_id * 7 % 600, piece) for _, offset, doc_id, piece, _ in pieces if doc_id]
+    leading = [piece for piece in placed if piece[0] == 0]
+    stretches = [turn // 200 for _, turn, _ in placed]
+    assert leading == sorted(leading) and stretches == sorted(stretches)

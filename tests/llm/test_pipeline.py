@@ -53,5 +53,15 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert all(text == documents[doc_id][0] for doc_id, text in texts.items())
 
 
+def test_sequences_come_in_the_order_of_the_mix(spark, as_if_large, tmp_path):
+    # Every text takes over half a sequence, so that each begins one.
+    documents = [(f"{at}" + " a" * 600, "abc"[at // 40]) for at in range(120)]
+    docs = spark.read.parquet(write_documents(tmp_path, documents))
+    corpus_pipeline.source_mixing(spark, docs, "").write.parquet(str(tmp_path / "mix"))
+    packed = corpus_pipeline.best_fit_packing(spark, spark.read.parquet(str(tmp_path / "mix")), "")
+    order = [documents[doc_id][1] for _, doc_id in rows(packed, "sequence_id", "doc_id")]
+    assert "".join(order) == "aaaabbbbcccc" * 10
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_documents(tmp_path, []))) == []
