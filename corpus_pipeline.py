@@ -8,6 +8,9 @@ or source is carried along, and no documents give no pieces. Each stage also acc
 itself, with the result that its operator states. This file belongs to `platebook.llm`.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +21,12 @@ from platebook.llm.passages import remove_repeated_passages
 from platebook.llm.quality import keep_good_documents
 from platebook.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_corpus_table
 from platebook.llm.simhash import drop_near_duplicates
+from platebook.llm.stages import publish_stages
 from platebook.llm.stored_order import with_stored_position
 from platebook.llm.tasks import store
 from platebook.runtime.scratch import discard
+from platebook.runtime.session import build_session
+from platebook.sources.releases import ReleaseFolder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +76,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*spent)
         spent = [docs]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the result of every stage in a folder. A stopped run is resumed by repeating it."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the results")
+    parser.add_argument("--local-cores", type=int, help="run on this machine")
+    parser.add_argument("--redo", choices=dict(STAGES), help="run again from this stage on")
+    given = parser.parse_args(arguments)
+    output = ReleaseFolder(build_session(given.local_cores), given.output)
+    redo = [given.redo] if given.redo else []
+    for name, rows in publish_stages(STAGES, given.data_dir, output, redo).items():
+        print(f"{name}: {rows} rows in {output.current().folders(name)[0]}")
+
+
+if __name__ == "__main__":
+    main()
