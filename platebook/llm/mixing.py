@@ -7,43 +7,26 @@ after any number t of slots each source is less than one block away from t * w.
 "Proportionate Progress: A Notion of Fairness in Resource Allocation" (1996).
 
 With whole-numbered weights the schedule repeats after as many slots as their sum. One period is
-worked out, and a block's slot follows from its number. All of this runs as built-in expressions.
+worked out, and a block's slot follows from its number. Tasks run built-in expressions only.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platebook.llm.deadline_slots import period_slots
+from platebook.llm.tasks import FREE_SHUFFLES, store
 from platebook.operators.numbering import number_rows
+from platebook.runtime.session import sql_settings
 
 BLOCK_DOCUMENTS = 4
-# The greatest sum of weights. It bounds the period, and so every table that is broadcast here.
+# The greatest sum of `Weights`, which are broadcast. A table of weights has no such bound.
 MAX_PERIOD = 10_000
 
-# One period by earliest deadline first. `served` counts each stream's blocks so far, and ties go
-# to the stream that is listed first.
-_PERIOD = """
-aggregate(
-    sequence(0, period - 1),
-    named_struct('served', array_repeat(0, size(weights)), 'slots', CAST(array() AS ARRAY<INT>)),
-    (state, slot) -> transform(
-        array(array_min(transform(weights, (weight, stream) -> IF(
-            weight > 0 AND state.served[stream] * period DIV weight <= slot,
-            struct(((state.served[stream] + 1) * period + weight - 1) DIV weight AS due, stream),
-            NULL
-        ))).stream),
-        chosen -> named_struct(
-            'served', transform(state.served, (blocks, stream) -> blocks + INT(stream = chosen)),
-            'slots', array_append(state.slots, chosen * period + state.served[chosen])
-        )
-    )[0],
-    state -> state.slots
-)
-"""
-
 
 @dataclass(frozen=True)
 class Weights:
@@ -60,25 +43,24 @@ class Weights:
             raise ValueError(f"weights may add up to {MAX_PERIOD} at most")
 
 
-def levelled_weights(documents: DataFrame, resolution: int = 1000) -> Weights:
-    """Weights that follow the sources' sizes, but count none as larger than the average source.
+def levelled_weights(documents: DataFrame, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
+    """Each `source` with a `weight`: its number of blocks, but no more than the average source's.
 
-    This keeps small sources nearly whole and stops a large one from dominating. The weights add
-    up to `resolution` at most. Sources too small for a weight of their own are pooled as `others`.
+    This stops a large source from dominating. One period of the schedule holds just these blocks,
+    so every source up to the average size is mixed whole, however small it is.
     """
-    total = documents.count()
-    counts = documents.groupBy(F.col("source").cast("string")).count()
-    sizes = dict(counts.where(F.col("count") * resolution >= total).collect())
-    pooled = total - sum(sizes.values())
-    average = -(-total // max(len(sizes) + bool(pooled), 1))
-    levelled = {source: min(sizes[source], average) for source in sorted(sizes, key=repr)}
-    mixed = max(sum(levelled.values()) + pooled, 1)
-    shares = {source: size * resolution // mixed for source, size in levelled.items()}
-    return Weights(shares, pooled * resolution // mixed)
+    sizes = store(documents.groupBy(F.col("source").cast("string")).count(), "source-sizes")
+    total, sources = sizes.agg(F.sum("count"), F.count("*")).first()
+    average = -(-total // sources) if sources else 0
+    blocks = f"(least(count, {average}) - 1) DIV {block_documents} + 1"
+    return sizes.selectExpr("source", f"{blocks} AS weight")
 
 
 def schedule_sources(
-    documents: DataFrame, weights: Weights, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    documents: DataFrame,
+    weights: Weights | DataFrame,
+    block_documents: int = BLOCK_DOCUMENTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Add each document's place in the mix.
 
@@ -92,28 +74,21 @@ def schedule_sources(
     Null is a source like any other, and repeated rows are separate documents. The weight of a
     source without documents is ignored. Documents of weight 0 have no slot and are not selected.
     The order within a source depends on the rows' contents and `seed` alone.
+
+    A table of weights has one row per `source`, with a whole `weight`. Other sources weigh 0.
     """
     spark = documents.sparkSession
-    numbered = number_rows(_in_streams(documents, weights, seed), ["stream", "lot"], "number")
-    extent = numbered.groupBy("stream").agg(F.min("number"), F.count("*")).collect()
-    given = [*weights.sources.values(), weights.others]
-    firsts, sizes, active = ([0] * len(given) for _ in range(3))
-    for stream, first, size in extent:
-        firsts[stream], sizes[stream], active[stream] = first, size, given[stream]
-    active = [weight // (gcd(*active) or 1) for weight in active]
-    period = max(sum(active), 1)
-    supply = zip((-(-size // block_documents) for size in sizes), active)
-    end = min((-(-blocks * period // weight) for blocks, weight in supply if weight), default=0)
-
-    listed = F.arrays_zip(*(F.expr(_array(values, "L")) for values in (active, firsts)))
-    streams = _one_row(spark).select(F.posexplode(listed)).select("pos", "col.*")
-    streams = streams.toDF("stream", "weight", "first").where("weight > 0")
-    ranked = numbered.join(F.broadcast(streams), "stream", "left")
+    rows, given = _in_streams(documents, weights)
+    shuffled = rows.withColumn("lot", F.xxhash64(F.lit(seed), F.col("row").cast("string")))
+    with sql_settings(spark, FREE_SHUFFLES):
+        numbered = number_rows(shuffled, ["stream", "lot"], "number")
+    streams, slots, period, end = _timetable(numbered, given, block_documents)
+
+    ranked = numbered.join(streams, "stream", "left")
     blocks = ranked.withColumn("block", F.expr(f"(number - first) DIV {block_documents}"))
-    turns = blocks.withColumn("turn", F.col("block") % F.col("weight"))
-    slots = F.broadcast(_period_slots(spark, active, period))
+    turns = blocks.withColumn("turn", F.expr("block % weight * members + member"))
     slot = F.expr(f"block DIV weight * {period} + offset")
-    placed = turns.join(slots, ["stream", "turn"], "left").withColumn("slot", slot)
+    placed = turns.join(slots, ["tier", "turn"], "left").withColumn("slot", slot)
     added = {
         "target_share": f"coalesce(weight / {period}, 0)",
         "block": "block",
@@ -130,7 +105,10 @@ def schedule_sources(
 
 
 def mix_sources(
-    documents: DataFrame, weights: Weights, block_documents: int = BLOCK_DOCUMENTS, seed: int = 0
+    documents: DataFrame,
+    weights: Weights | DataFrame,
+    block_documents: int = BLOCK_DOCUMENTS,
+    seed: int = 0,
 ) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and in the order of the mix."""
     wrapped = documents.select("source", F.struct("*").alias("document"))
@@ -138,29 +116,56 @@ def mix_sources(
     return scheduled.where("selected").orderBy("position").select("document.*")
 
 
-def _in_streams(documents: DataFrame, weights: Weights, seed: int) -> DataFrame:
-    """Each `row` with the number of its source, and a `lot` that shuffles the source."""
-    names = F.lit(list(weights.sources)).cast("array<string>")
-    named = _one_row(documents.sparkSession).select(F.posexplode(names).alias("stream", "name"))
-    rows = documents.select(F.struct("*").alias("row"))
-    same = F.col("name").eqNullSafe(F.col("row.source").cast("string"))
-    return rows.join(F.broadcast(named), same, "left").select(
-        "row",
-        F.coalesce("stream", F.lit(len(weights.sources))).alias("stream"),
-        F.xxhash64(F.lit(seed), F.col("row").cast("string")).alias("lot"),
-    )
-
-
-def _period_slots(spark: SparkSession, weights: list[int], period: int) -> DataFrame:
-    """For each `stream` and each of its `turn`s within a period, the `offset` of that slot."""
-    given = _one_row(spark).selectExpr(f"{_array(weights)} AS weights", f"{period} AS period")
-    slots = given.select(F.posexplode(F.expr(_PERIOD)).alias("offset", "code"))
-    return slots.selectExpr(f"code DIV {period} AS stream", f"code % {period} AS turn", "offset")
-
+def _in_streams(documents: DataFrame, weights: Weights | DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `row` with its `stream`, and each `stream` with its `weight`."""
+    spark, rows = documents.sparkSession, documents.select(F.struct("*").alias("row"))
+    if isinstance(weights, DataFrame):
+        given = weights.select(_stream("source"), F.col("weight").cast("long"))
+        return rows.select("row", _stream("row.source")), given
 
-def _one_row(spark: SparkSession) -> DataFrame:
-    return spark.range(0, 1, numPartitions=1)
+    def listed(values: list, kind: str, name: str) -> DataFrame:
+        entries = F.posexplode(F.lit(values).cast(f"array<{kind}>")).alias("stream", name)
+        return spark.range(0, 1, numPartitions=1).select(entries)
 
-
-def _array(numbers: list[int], suffix: str = "") -> str:
-    return f"array({', '.join(f'{number}{suffix}' for number in numbers)})"
+    named = F.broadcast(listed(list(weights.sources), "string", "name"))
+    same = F.col("name").eqNullSafe(F.col("row.source").cast("string"))
+    stream = F.coalesce("stream", F.lit(len(weights.sources))).alias("stream")
+    given = listed([*weights.sources.values(), weights.others], "bigint", "weight")
+    return rows.join(named, same, "left").select("row", stream), given
+
+
+def _stream(source: str) -> Column:
+    """A key that is never null, and that tells a null source from an empty one."""
+    return F.expr(f"coalesce('=' || string({source}), '')").alias("stream")
+
+
+def _timetable(
+    numbered: DataFrame, weights: DataFrame, block_documents: int
+) -> tuple[DataFrame, DataFrame, int, int]:
+    """The streams that take part, the slots of one period, its length, and the end of the mix."""
+    extent = numbered.groupBy("stream").agg(F.min("number"), F.count("*"))
+    active = extent.toDF("stream", "first", "size").join(weights.where("weight > 0"), "stream")
+    ranked = number_rows(store(active, "extents"), ["weight", "first"], "rank")
+    summary = F.min("first"), F.min("rank"), F.min("size"), F.count("*")
+    found = sorted(ranked.groupBy("weight").agg(*summary).collect(), key=lambda tier: tier[1])
+    # Without any stream, one tier that has no documents ends the mix at once.
+    given, _, ranks, sizes, members = map(list, zip(*found or [(1, 0, 0, 0, 1)]))
+
+    unit = gcd(*given)
+    reduced = [weight // unit for weight in given]
+    period = sum(weight * streams for weight, streams in zip(reduced, members))
+    supply = zip((-(-size // block_documents) for size in sizes), reduced)
+    end = min(-(-blocks * period // weight) for blocks, weight in supply)
+
+    spark = numbered.sparkSession
+    tiers = {"tier": range(len(given)), "weight": given, "members": members, "first_rank": ranks}
+    streams = ranked.join(F.broadcast(spark.createDataFrame(pa.table(tiers))), "weight").selectExpr(
+        "stream",
+        "first",
+        "tier",
+        "members",
+        "rank - first_rank AS member",
+        f"weight DIV {unit} AS weight",
+    )
+    slots = period_slots(spark, reduced, members)
+    return store(streams, "streams"), store(slots, "slots"), period, end

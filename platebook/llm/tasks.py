@@ -24,6 +24,8 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 # Text that a task works on at once. Its arrays then take some tens of megabytes.
 SLICE_BYTES = 2 << 20
+# With this setting, a query's shuffle files are freed as soon as it ends.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _shipped_to: set[str] = set()
 _lock = Lock()
@@ -81,8 +83,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[slic
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """`materialise`, after which the shuffle files behind the table are freed at once."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with sql_settings(frame.sparkSession, cleanup):
+    with sql_settings(frame.sparkSession, FREE_SHUFFLES):
         return materialise(frame, purpose)
 
 

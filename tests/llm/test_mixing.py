@@ -2,11 +2,12 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import count
+from itertools import count, islice
 from math import ceil, floor
 
 import pytest
 
+from platebook.llm.deadline_slots import period_slots
 from platebook.llm.mixing import Weights, levelled_weights, mix_sources, schedule_sources
 from tests.llm.support import with_clashes
 from tests.support import counted, final_plan, frame, rows
@@ -58,10 +59,40 @@ def test_the_mix_is_ordered_native_and_independent_of_partitioning(spark):
     assert mix_sources(documents.repartition(5), weights, 1).collect() == mixed.collect()
 
 
-def test_levelling_caps_a_hot_source_and_pools_tiny_ones(spark):
-    sizes = {"hot": 700, "a": 100, None: 100} | {f"tiny {n}": 2 for n in range(50)}
-    expected = Weights({"a": 20, "hot": 50, None: 20}, others=20)
-    assert levelled_weights(sources(spark, sizes), resolution=110) == expected
+@pytest.mark.parametrize(
+    "tiers", [{301: 1, 97: 2, 13: 5, 2: 3, 1: 9}, {1: 20, 3: 1, 7: 7, 50: 2, 51: 1, 149: 3}]
+)
+def test_spans_join_up_to_the_slot_by_slot_schedule(spark, tiers):
+    weights, members = list(tiers), list(tiers.values())
+    period = sum(weight * streams for weight, streams in tiers.items())
+    streams = [(tier, member) for tier, size in enumerate(members) for member in range(size)]
+    loop = earliest_deadline_first({each: Fraction(weights[each[0]], period) for each in streams})
+    expected = [
+        (slot, tier, block * members[tier] + member)
+        for slot, (tier, member), block in islice(loop, period)
+    ]
+    assert rows(period_slots(spark, weights, members), "offset", "tier", "turn") == expected
+
+
+def test_levelling_caps_a_hot_source_and_keeps_all_others_whole(spark):
+    sizes = {"hot": 30_000, "a": 5_000, "b": 4_940, "small": 57, "": 1, None: 2}
+    documents = sources(spark, sizes)
+    mixed = mix_sources(documents, levelled_weights(documents))
+    # The average source has 6,667 documents, which fill 1,667 blocks.
+    assert dict(mixed.groupBy("source").count().collect()) == sizes | {"hot": 6_668}
+
+
+def test_every_source_of_a_long_tail_has_its_own_share_and_deadlines(spark, as_if_large):
+    sizes = {"hot": 4_000} | {f"tiny {n}": 8 for n in range(1_000)}
+    documents = sources(spark, sizes)
+    mixed = schedule_sources(documents, levelled_weights(documents)).where("selected").collect()
+    assert Counter(row.source for row in mixed) == sizes | {"hot": 12}
+    assert sorted(row.position for row in mixed) == list(range(8_012))
+    for row in mixed:
+        share = Fraction(3 if row.source == "hot" else 2, 2_003)
+        assert row.target_share == float(share)
+        assert floor(row.block / share) == row.release <= row.slot
+        assert row.slot < row.deadline == ceil((row.block + 1) / share)
 
 
 def test_repeated_rows_zero_weights_and_no_rows(spark):
