@@ -53,8 +53,9 @@ class BoilerplateRules:
     """When a block is boilerplate, and how much one suffix array holds.
 
     A block is boilerplate if runs of `run_tokens` tokens cover `covered_share` of its words, and
-    these runs are on `page_share` of the host's pages and on two at least. Within the article, they
-    must be on `article_page_share` of the pages and on `article_pages` at least.
+    these runs are on `page_share` of the host's pages or on `enough_pages`, and on two at least.
+    Within the article, they must be on `article_page_share` of the pages and on `article_pages` at
+    least.
 
     `batch_pages` and `batch_bytes` bound a task's memory and do not change the result.
     """
@@ -66,6 +67,11 @@ class BoilerplateRules:
     article_pages: int = 5
     batch_pages: int = 400
     batch_bytes: int = 4 << 20
+    enough_pages: int = 100
+
+    def least_pages(self, host_pages: int) -> float:
+        """On how many of a host's pages a run outside the article is boilerplate."""
+        return min(self.page_share * host_pages, self.enough_pages)
 
 
 def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRules()) -> DataFrame:
@@ -81,9 +87,9 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     """
     dealt = _dealt_by_host(pages, rules)
     found = map_batches(dealt, partial(_find_runs, rules), _RUN_COUNTS)
-    with_candidates = _with_runs(dealt, found, rules.page_share / 2)
+    with_candidates = _with_runs(dealt, found, rules, 0.5)
     counted = map_batches(with_candidates, partial(_count_runs, rules), _RUN_COUNTS)
-    with_boilerplate = _with_runs(dealt, counted, rules.page_share)
+    with_boilerplate = _with_runs(dealt, counted, rules, 1)
     texts = map_batches(with_boilerplate, partial(_extract, rules), _EXTRACTED)
     n_chars = F.length("text").cast("long").alias("n_chars")
     every_row = texts.withColumn("copies", F.explode(F.array_repeat("copies", "copies")))
@@ -113,10 +119,13 @@ def _dealt_by_host(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
     )
 
 
-def _with_runs(dealt: DataFrame, counts: DataFrame, share: float) -> DataFrame:
-    """Hand the first page of each part the `runs` that are on `share` of its host's pages."""
+def _with_runs(
+    dealt: DataFrame, counts: DataFrame, rules: BoilerplateRules, share: float
+) -> DataFrame:
+    """Hand the first page of each part the `runs` on `share` of its host's `least_pages`."""
+    least = F.least(rules.page_share * F.col("host_pages"), F.lit(rules.enough_pages))
     totals = counts.groupBy(*_ABOUT_HOST, "run").agg(F.sum("pages").alias("pages"))
-    frequent = totals.where(F.col("pages") >= F.greatest(share * F.col("host_pages"), F.lit(2)))
+    frequent = totals.where(F.col("pages") >= F.greatest(share * least, F.lit(2)))
     by_host = frequent.groupBy("host", "parts").agg(F.collect_list(F.array("run", "pages")))
     by_part = by_host.toDF("of_host", "parts", "runs").selectExpr(
         "of_host", "explode(sequence(0, parts - 1)) AS of_part", "flatten(runs) AS runs"
@@ -198,10 +207,12 @@ def _bounded(rows: Iterable[dict], rules: BoilerplateRules) -> Iterator[list[dic
 
 
 def _find_runs(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The runs of each suffix array. Those left out make up less than half of `page_share`."""
+    """The runs of each suffix array. Those left out make up less than half of `least_pages`."""
     for batch in _batches(rules, records):
-        whole_host = sum(row["copies"] for row in batch.rows) == batch.rows[0]["host_pages"]
-        least = 2 if whole_host or len(batch.rows) * rules.page_share > 2 else 1
+        host_pages = batch.rows[0]["host_pages"]
+        whole_host = sum(row["copies"] for row in batch.rows) == host_pages
+        share = rules.least_pages(host_pages) / host_pages
+        least = 2 if whole_host or len(batch.rows) * share > 2 else 1
         starts, pages = runs_by_streams(batch.tokens, batch.words.text_of, rules.run_tokens, least)
         yield batch.run_counts(batch.windows[starts], pages)
 
@@ -246,7 +257,7 @@ def _main_text(
         if in_article:
             limit = max(rules.article_pages, rules.article_page_share * pages)
         else:
-            limit = rules.page_share * pages
+            limit = rules.least_pages(pages)
         if count >= limit and count > reprints:
             repeated += 1
         elif in_article or not (is_marked or block.is_links):

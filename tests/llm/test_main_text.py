@@ -85,6 +85,16 @@ def test_shares_are_exact_over_a_host_that_is_dealt_out(spark):
     assert extracted(spark, pages, BoilerplateRules(page_share=0.2, batch_pages=11)) == expected
 
 
+def test_a_notice_of_one_section_is_removed_from_a_large_host(spark):
+    notice, rare = prose("notice", 10), prose("rare", 10)
+    parts = [[prose(at, 12), *[notice] * (at < 100)] for at in range(24_000)]
+    for own in parts[-99:]:
+        own.append(rare)
+    pages = [("//hot.example/", paragraphs(own)) for own in parts]
+    expected = ["\n\n".join(text for text in own if text != notice) for own in parts]
+    assert extracted(spark, pages) == expected
+
+
 def test_markup_settles_what_repetition_cannot(spark):
     story, other = prose("story", 50), prose("other", 50)
 
