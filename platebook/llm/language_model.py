@@ -4,9 +4,14 @@ Each word in turn is hidden and predicted from both sides, and a document's scor
 those log-probabilities. See Salazar et al., "Masked Language Model Scoring" (ACL 2020).
 
 The softmax is factored, which makes a pass over a whole corpus affordable: the network predicts a
-word's class, and corpus counts give the word within its class. The most frequent words are classes
-by themselves; all others are classed by their shape. Training covers every distinct text once. In
-each round, tasks train copies of the network on their own shards, and Spark averages the copies.
+word's class and then its group in that class, and corpus counts give the word within its group. The
+most frequent words are classes by themselves; all others are classed by their shape and grouped by
+their hash. As context, every word adds two embeddings that its hash selects, so it needs no place
+in a vocabulary to be told from others. See Svenstrup et al., "Hash Embeddings for Efficient Word
+Representations" (NIPS 2017).
+
+Training covers every distinct text once. In each round, tasks train copies of the network on their
+own shards, and Spark averages the copies.
 
 Every word of the corpus keeps its own count. Those of a vocabulary of frequent words travel with
 the network, and all others stay in a table that scoring joins. That join has no hot key, since a
@@ -40,6 +45,10 @@ CLAUSE_ENDS = b",;:"
 _PADDING = SHAPES
 _FIRST_WORD = SHAPES + 1
 _NUMBER = np.dtype("<u2")
+# Above its shape, a word's key has the bits of its group, then those of its two hashed rows.
+_GROUPS = 16
+_HASHED_ROWS = 1024
+_TOKEN = np.dtype([("number", _NUMBER), ("code", "<u4")])
 _PARAMETER_SLICES = 16
 # Logarithms are summed as whole multiples of this, so that their order cannot change a score.
 _LOG_UNIT = 2.0**-24
@@ -65,18 +74,23 @@ class LanguageModel:
         """All but the `counts`. The vocabulary and the network fix its size."""
         return self.counts.sparkSession.sparkContext.broadcast(replace(self, counts=None))
 
-    def numbers(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each word, given by its key."""
-        places = places_in(self.words, keys)
-        return np.where(places < 0, keys & SHAPES - 1, places + _FIRST_WORD).astype(_NUMBER)
-
-    def cases(self, numbers: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The network's rows, places and classes for the words of consecutive texts."""
-        radius = self.network.radius
-        places = np.arange(len(numbers)) + (text_of + 1) * radius
-        rows = np.full(places.max(initial=0) + radius + 1, _PADDING, _NUMBER)
-        rows[places] = self.input_rows[numbers]
-        return rows, places, self.classes[numbers]
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The `number` of each word, given by its key, and a `code` from its hash."""
+        places, tokens = places_in(self.words, keys), np.empty(len(keys), _TOKEN)
+        tokens["number"] = np.where(places < 0, keys & SHAPES - 1, places + _FIRST_WORD)
+        tokens["code"] = keys // SHAPES & _GROUPS * _HASHED_ROWS**2 - 1
+        return tokens
+
+    def cases(self, tokens: np.ndarray, text_of: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The network's rows, places and targets for the words of consecutive texts."""
+        network, numbers = self.network, tokens["number"]
+        places = np.arange(len(tokens)) + (text_of + 1) * network.radius
+        rows = np.full((places.max(initial=0) + network.radius + 1, 3), _PADDING, np.uint32)
+        hashed, groups = np.divmod(tokens["code"], _GROUPS)
+        rows[places, 0] = self.input_rows[numbers]
+        rows[places, 1] = network.inputs - 2 * _HASHED_ROWS + hashed // _HASHED_ROWS
+        rows[places, 2] = network.inputs - _HASHED_ROWS + hashed % _HASHED_ROWS
+        return rows, places, self.classes[numbers] + groups * network.classes
 
 
 def fit_language_model(
@@ -140,12 +154,13 @@ def _counted_model(
     partial_counts = map_batches(documents.select("text"), _count_words, "word BIGINT, n BIGINT")
     counts = store(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     frequent = _most_frequent(counts, vocabulary_size)
-    by_shape = counts.groupBy(F.pmod("word", SHAPES)).agg(F.sum("n")).collect()
+    by_group = counts.groupBy(F.pmod("word", _GROUPS * SHAPES)).agg(F.sum("n")).collect()
 
     words, occurrences = frequent["word"].to_numpy(), frequent["n"].to_numpy()
-    tokens = np.zeros(SHAPES)
-    for shape, total in by_shape:
-        tokens[shape] = total
+    grouped = np.zeros((_GROUPS, SHAPES))
+    for lowest_bits, total in by_group:
+        grouped.flat[lowest_bits] = total
+    tokens = grouped.sum(axis=0)
     # The rest of a shape's tokens, and one for a word that is unseen. A shape's number stands for
     # one of these tokens; scoring multiplies that share by the word's count.
     rare_tokens = tokens - np.bincount(words % SHAPES, occurrences, SHAPES) + 1
@@ -155,18 +170,33 @@ def _counted_model(
     together = np.concatenate([rare_tokens, [0], occurrences])
     class_sizes = np.bincount(classes, together, network.classes)
     each = np.concatenate([np.ones(_FIRST_WORD), occurrences])
+    group_shares = _group_shares(grouped, words, occurrences, network.classes)
+    widened = replace(network, inputs=network.inputs + 2 * _HASHED_ROWS, group_shares=group_shares)
     model = LanguageModel(
         words,
         np.where(numbers < network.inputs, numbers, shapes).astype(_NUMBER),
         classes.astype(_NUMBER),
         np.log(each / class_sizes[classes]),
-        network,
-        network.initial(np.maximum(class_sizes / class_sizes.sum(), 1e-12), seed),
+        widened,
+        widened.initial(np.maximum(class_sizes / class_sizes.sum(), 1e-12), seed, 2 * _HASHED_ROWS),
         counts,
     )
     return model, int(tokens.sum())
 
 
+def _group_shares(
+    grouped: np.ndarray, words: np.ndarray, occurrences: np.ndarray, classes: int
+) -> np.ndarray:
+    """Each group's share of each class, from the tokens by group and shape."""
+    sizes = np.zeros((_GROUPS, classes))
+    sizes[:, :SHAPES] = grouped + 1 / _GROUPS
+    for own_class, word, count in zip(range(SHAPES, classes), words, occurrences):
+        group, shape = divmod(word % (_GROUPS * SHAPES), SHAPES)
+        sizes[group, shape] -= count
+        sizes[group, own_class] = count
+    return (sizes / np.maximum(sizes.sum(axis=0), 1)).astype(np.float32)
+
+
 def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
     """Finding the least count first keeps each partition from sending `size` words to one task."""
     levels = counts.groupBy("n").count().orderBy(F.desc("n")).take(size)
@@ -177,8 +207,8 @@ def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
 
 def _train_round(texts: DataFrame, model: LanguageModel, shards: int, rate: float) -> LanguageModel:
     shared = model.shared()
-    encoded = annotate(texts, partial(_encode, shared), "numbers BINARY").select("numbers")
-    lots = encoded.distinct().withColumn("shard", F.pmod(F.xxhash64("numbers"), shards))
+    encoded = annotate(texts, partial(_encode, shared), "tokens BINARY").select("tokens")
+    lots = encoded.distinct().withColumn("shard", F.pmod(F.xxhash64("tokens"), shards))
     dealt = lots.repartition(shards, "shard")
     schema = "slice INT, words BIGINT, sums BINARY"
     copies = map_groups(dealt, "shard", partial(_train, shared, rate), schema)
@@ -209,23 +239,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _encode(shared: Broadcast, texts: list[bytes]) -> Columns:
     words = Words(texts)
-    numbers = shared.value.numbers(_keys(words))
-    return {"numbers": [numbers[first:end].tobytes() for first, end in pairwise(words.bounds)]}
+    tokens = shared.value.tokens(_keys(words))
+    return {"tokens": [tokens[first:end].tobytes() for first, end in pairwise(words.bounds)]}
 
 
 def _train(shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One shard's copy of the parameters times its number of words, in slices."""
     model, shard = shared.value, pa.Table.from_batches(batches)
-    texts = sorted(shard["numbers"].to_pylist())
-    numbers = np.frombuffer(b"".join(texts), _NUMBER)
-    if len(numbers):
-        lengths = [len(text) // _NUMBER.itemsize for text in texts]
-        cases = model.cases(numbers, np.repeat(np.arange(len(texts)), lengths))
+    texts = sorted(shard["tokens"].to_pylist())
+    tokens = np.frombuffer(b"".join(texts), _TOKEN)
+    if len(tokens):
+        lengths = [len(text) // _TOKEN.itemsize for text in texts]
+        cases = model.cases(tokens, np.repeat(np.arange(len(texts)), lengths))
         trained = model.network.trained(model.parameters, *cases, rate, shard["shard"][0].as_py())
-        sums = trained.astype(float) * len(numbers)
+        sums = trained.astype(float) * len(tokens)
         yield {
             "slice": np.arange(_PARAMETER_SLICES),
-            "words": np.full(_PARAMETER_SLICES, len(numbers)),
+            "words": np.full(_PARAMETER_SLICES, len(tokens)),
             "sums": [part.tobytes() for part in np.array_split(sums, _PARAMETER_SLICES)],
         }
 
@@ -241,8 +271,8 @@ def _score(shared: Broadcast, texts: list[bytes]) -> Columns:
     """Each text's `rare_words`, outside the vocabulary, and its log-likelihood if all were new."""
     model, words = shared.value, Words(texts)
     keys = _keys(words)
-    numbers = model.numbers(keys)
-    cases = model.cases(numbers, words.text_of)
+    tokens = model.tokens(keys)
+    numbers, cases = tokens["number"], model.cases(tokens, words.text_of)
     of_class = model.network.log_probabilities(model.parameters, *cases)
     rare = np.flatnonzero(numbers < SHAPES)
     return {

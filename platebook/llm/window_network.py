@@ -1,13 +1,17 @@
 """A small network that predicts the class of a hidden word from the words on both sides of it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 from math import prod
+from operator import iadd
 
 import numpy as np
 
 _BATCH = 2048
 # Adam's decay rates for the mean and the square of the gradient.
 _DECAYS = (0.9, 0.99)
+# Keeps the weight of a class's only group from rounding to zero.
+_LEAST_SHIFT = -60
 
 
 @dataclass(frozen=True)
@@ -15,7 +19,11 @@ class WindowNetwork:
     """Embeddings of `radius` words a side, one rectified hidden layer, and a softmax.
 
     The parameters are one flat vector. A text is given as the embedding `rows` of its words, with
-    `radius` padding rows at both ends, and `places` are the indexes of the words to predict.
+    `radius` padding rows at both ends, and `places` are the indexes of the words to predict. A word
+    may have several rows, whose embeddings are summed.
+
+    `group_shares[g, c]` is the share of group g in class c. A second softmax shifts these shares by
+    the context. The target of a word is c + g * `classes`.
     """
 
     inputs: int = 2048
@@ -23,26 +31,34 @@ class WindowNetwork:
     radius: int = 2
     embedding: int = 12
     hidden: int = 32
+    group_shares: np.ndarray | None = field(default=None, compare=False)
 
-    def initial(self, class_shares: np.ndarray, seed: int) -> np.ndarray:
-        """Parameters that predict every class by its share, whatever the context."""
+    def initial(self, class_shares: np.ndarray, seed: int, blank_rows: int = 0) -> np.ndarray:
+        """Parameters that predict by shares alone. The last `blank_rows` embeddings are zero."""
         parameters = np.zeros(sum(map(prod, self._shapes)), np.float32)
-        embeddings, to_hidden, _, _, class_bias = self._layers(parameters)
+        embeddings, to_hidden, _, _, class_bias, _ = self._layers(parameters)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
+        embeddings[self.inputs - blank_rows :] = 0
         to_hidden[:] = random.normal(0, len(to_hidden) ** -0.5, to_hidden.shape)
         class_bias[:, 0] = np.log(class_shares)
         return parameters
 
     def log_probabilities(
-        self, parameters: np.ndarray, rows: np.ndarray, places: np.ndarray, classes: np.ndarray
+        self, parameters: np.ndarray, rows: np.ndarray, places: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
-        """For each place, the log-probability of its class given its neighbours alone."""
+        """For each place, the log-probability of its class given its neighbours alone.
+
+        To that comes the logarithm of the factor by which they change the share of its group.
+        """
         layers, result = self._layers(parameters), np.zeros(len(places))
         for first in range(0, len(places), _BATCH):
             some = slice(first, first + _BATCH)
-            *_, odds = self._forward(layers, self._contexts(rows, places[some]))
-            chosen = odds[classes[some], np.arange(odds.shape[1])]
+            _, hidden, odds = self._forward(layers, self._contexts(rows, places[some]))
+            groups, classes = np.divmod(targets[some], self.classes)
+            shifts, weights = self._shifted(layers, hidden, classes)
+            cases = np.arange(len(classes))
+            chosen = odds[classes, cases] + (shifts[groups, cases] - np.log(weights.sum(axis=0)))
             result[some] = chosen - np.log(np.exp(odds, out=odds).sum(axis=0))
         return result
 
@@ -51,7 +67,7 @@ class WindowNetwork:
         parameters: np.ndarray,
         rows: np.ndarray,
         places: np.ndarray,
-        classes: np.ndarray,
+        targets: np.ndarray,
         rate: float,
         seed: int,
     ) -> np.ndarray:
@@ -60,7 +76,7 @@ class WindowNetwork:
         order = np.random.default_rng(seed).permutation(len(places))
         for step, first in enumerate(range(0, len(order), _BATCH), start=1):
             some = order[first : first + _BATCH]
-            gradient = self.gradient(parameters, rows, places[some], classes[some])
+            gradient = self.gradient(parameters, rows, places[some], targets[some])
             mean += (1 - _DECAYS[0]) * (gradient - mean)
             square += (1 - _DECAYS[1]) * (gradient * gradient - square)
             unbiased = (1 - _DECAYS[1] ** step) ** 0.5 / (1 - _DECAYS[0] ** step)
@@ -68,25 +84,33 @@ class WindowNetwork:
         return parameters
 
     def gradient(
-        self, parameters: np.ndarray, rows: np.ndarray, places: np.ndarray, classes: np.ndarray
+        self, parameters: np.ndarray, rows: np.ndarray, places: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
         layers, contexts = self._layers(parameters), self._contexts(rows, places)
-        _, to_hidden, _, to_classes, _ = layers
+        _, to_hidden, _, to_classes, _, to_groups = layers
+        groups, classes = np.divmod(targets, self.classes)
         windows, hidden, odds = self._forward(layers, contexts)
         at_classes = np.exp(odds, out=odds)
         at_classes *= 1 / (len(places) * at_classes.sum(axis=0))
         at_classes[classes, np.arange(len(places))] -= 1 / len(places)
-        at_hidden = (to_classes @ at_classes) * (hidden > 0)
+        _, at_groups = self._shifted(layers, hidden, classes)
+        at_groups *= 1 / (len(places) * at_groups.sum(axis=0))
+        at_groups[groups, np.arange(len(places))] -= 1 / len(places)
+        at_hidden = (to_classes @ at_classes + to_groups @ at_groups) * (hidden > 0)
         at_windows = (to_hidden @ at_hidden).reshape(2 * self.radius, self.embedding, -1)
-        used, by_dimension = contexts.T.ravel(), at_windows.swapaxes(0, 1)
-        at_embeddings = [np.bincount(used, part.ravel(), self.inputs) for part in by_dimension]
+        used = contexts.swapaxes(1, 2).reshape(len(contexts), -1)
+        by_dimension = (part.astype(float).ravel() for part in at_windows.swapaxes(0, 1))
+        at_embeddings = [
+            sum(np.bincount(own, part, self.inputs) for own in used) for part in by_dimension
+        ]
         parts = (
             np.column_stack(at_embeddings),
             (at_hidden @ windows).T,
             at_hidden.sum(axis=1),
             hidden @ at_classes.T,
             at_classes.sum(axis=1),
+            hidden @ at_groups.T,
         )
         return np.concatenate([part.ravel() for part in parts], dtype=parameters.dtype)
 
@@ -98,6 +122,7 @@ class WindowNetwork:
             (self.hidden, 1),
             (self.hidden, self.classes),
             (self.classes, 1),
+            (self.hidden, 1 if self.group_shares is None else len(self.group_shares)),
         ]
 
     def _layers(self, parameters: np.ndarray) -> list[np.ndarray]:
@@ -106,12 +131,23 @@ class WindowNetwork:
 
     def _contexts(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
         around = [*range(-self.radius, 0), *range(1, self.radius + 1)]
-        return np.stack([rows[places + step] for step in around], axis=1, dtype=np.intp)
+        near = rows.reshape(len(rows), -1).take(places[:, None] + around, axis=0)
+        return np.ascontiguousarray(np.moveaxis(near, 2, 0), np.intp)
+
+    def _shifted(
+        self, layers: list[np.ndarray], hidden: np.ndarray, classes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """As columns, what the context adds to the log-odds of each group, and its new weight."""
+        shifts = layers[-1].T @ hidden
+        shifts -= shifts.max(axis=0)
+        shares = 1 if self.group_shares is None else self.group_shares.take(classes, axis=1)
+        return shifts, np.exp(np.maximum(shifts, _LEAST_SHIFT, out=shifts)) * shares
 
     def _forward(self, layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
         """The windows as rows; the hidden values and the shifted log-odds as columns."""
-        embeddings, to_hidden, hidden_bias, to_classes, class_bias = layers
-        windows = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+        embeddings, to_hidden, hidden_bias, to_classes, class_bias, _ = layers
+        summed = reduce(iadd, (embeddings.take(own, axis=0) for own in contexts))
+        windows = summed.reshape(len(summed), -1)
         hidden = np.maximum(to_hidden.T @ windows.T + hidden_bias, 0)
         odds = to_classes.T @ hidden
         odds += class_bias

@@ -93,6 +93,17 @@ def test_words_outside_the_vocabulary_keep_their_own_counts(spark, as_if_large):
     assert [score for _, score in scored] == pytest.approx(expected, rel=1e-5)
 
 
+def test_words_outside_the_vocabulary_predict_each_other(spark):
+    pairs = [("salt", "pepper"), ("bread", "butter"), ("thunder", "lightning"), ("cup", "saucer")]
+    chance = random.Random(2)
+    texts = [" and so ".join(map(" ".join, chance.choices(pairs, k=200))) for _ in range(300)]
+    fitted = fit_language_model(corpus(spark, texts), vocabulary_size=2, rounds=1)
+    asked = [f"and so {one} {other} and so" for one, _ in pairs for _, other in pairs]
+    scored = rows(score_documents(corpus(spark, asked), fitted), "doc_id", "log_likelihood")
+    scores = np.array(scored)[:, 1].reshape(4, 4)
+    assert scores.diagonal().min() > scores[~np.eye(4, dtype=bool)].max() + 1
+
+
 def test_an_empty_corpus_gives_a_usable_model(spark):
     blank = fit_language_model(corpus(spark, []))
     assert rows(score_documents(corpus(spark, []), blank)) == []
