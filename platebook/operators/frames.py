@@ -11,6 +11,8 @@ from pyspark.sql.types import NumericType, StructType
 # Files this many times smaller than the limit are taken to fit without being opened.
 _SURELY_SMALL = 128
 _FIELD_BYTES = 8
+# So many narrow rows take a task a few hundred megabytes to group and sort.
+TASK_ROWS = 1_000_000
 
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -40,6 +42,20 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _measured[frame] <= limit
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions use all cores and hold at most about `TASK_ROWS` rows each."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(-(-rows // (TASK_ROWS * cores)), 1)
+
+
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the tables that the frame reads, as far as the planner knows it."""
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def _unpacked_bytes(small: DataFrame) -> int:
     fields = small.schema.fields
     texts = [small[at] for at, f in enumerate(fields) if not isinstance(f.dataType, NumericType)]

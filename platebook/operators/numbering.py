@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platebook.operators.frames import fits_broadcast
+from platebook.operators.frames import fits_broadcast, tasks_for
 from platebook.operators.summaries import sum_by
 from platebook.runtime.scratch import materialise
 
@@ -30,12 +30,17 @@ def number_rows(frame: DataFrame, order_by: Ordering, name: str, after: int = 0)
     return _number_slices(frame.repartitionByRange(*order_by), order_by, name, after)
 
 
-def number_sums(counts: DataFrame, keys: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_sums(
+    counts: DataFrame, keys: Sequence[str], name: str, after: int = 0, rows: int | None = None
+) -> DataFrame:
     """`number_rows` of `registration_count` summed per `keys`, with one shuffle for both.
 
-    Nothing is summed before that shuffle, so `counts` must have no hot group of `keys` left.
+    Nothing is summed before that shuffle, so `counts` must have no hot group of `keys` left. The
+    number of slices follows its `rows`, which are counted unless given.
     """
-    return _number_slices(sum_by(counts.repartitionByRange(*keys), keys), keys, name, after)
+    slices = tasks_for(counts.sparkSession, counts.count() if rows is None else rows)
+    ranged = counts.repartitionByRange(slices, *keys)
+    return _number_slices(sum_by(ranged, keys), keys, name, after)
 
 
 def _number_slices(ranged: DataFrame, order_by: Ordering, name: str, after: int) -> DataFrame:

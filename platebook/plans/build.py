@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platebook.operators.cleaning import summarise_files, with_kept_day
 from platebook.operators.dimensions import build_calendar, build_dimensions
 from platebook.operators.fact import with_date_key
-from platebook.operators.frames import stack
+from platebook.operators.frames import scanned_bytes, stack, tasks_for
 from platebook.operators.numbering import first_rows, number_as_read, number_sums, with_read_order
 from platebook.operators.spellings import Spellings
 from platebook.operators.star import Star
@@ -16,6 +16,7 @@ from platebook.operators.summaries import sum_by
 from platebook.quality.gates import require_resolved, require_sound_fact
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import discard, materialise
+from platebook.runtime.session import sql_settings
 from platebook.schema import (
     CALENDAR,
     DAILY_GRAIN,
@@ -29,6 +30,8 @@ from platebook.settings import DEFAULT_YEARS, Grain, YearRange
 
 # Transactions are numbered by their files' years, and then by their places in the files.
 _SOURCE_BLOCKS = ("file_year", "source_block")
+# A registration takes about six bytes in Parquet, and thirty times that while it is grouped.
+SPLIT_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,8 @@ def scan_source(
         dated = counts.where("date_reg IS NOT NULL")
         dated = number_as_read(dated, _SOURCE_BLOCKS, "place", "registration_key")
     else:
-        counts = materialise(sum_by(days, ["file_year", *DAILY_GRAIN]), "source-counts")
+        with sql_settings(raw.sparkSession, _bounded_tasks(raw)):
+            counts = materialise(sum_by(days, ["file_year", *DAILY_GRAIN]), "source-counts")
         dated = counts.where("date_reg IS NOT NULL")
 
     def summary() -> tuple[DataFrame, int]:
@@ -140,9 +144,10 @@ def build_star(
     if grain is Grain.TRANSACTION:
         fact = rows.select(*FACT_COLUMNS)
     elif numbered:
-        fact = number_sums(rows, FACT_KEYS, "registration_key")
+        fact = number_sums(rows, FACT_KEYS, "registration_key", rows=source.counts.count())
     else:
-        fact = materialise(sum_by(rows, FACT_KEYS), "fact")
+        dealt = rows.repartition(tasks_for(raw.sparkSession, source.counts.count()), *FACT_KEYS)
+        fact = materialise(sum_by(dealt, FACT_KEYS), "fact")
     if grain is Grain.ROLLED_UP:
         discard(source.counts)
     require_sound_fact(fact, source.total)
@@ -152,6 +157,19 @@ def build_star(
     return CheckedStar(source, Star.of(by_year, {CALENDAR: calendar} | dimensions))
 
 
+def _bounded_tasks(raw: DataFrame) -> dict[str, str]:
+    """Settings under which a larger source is counted by more tasks, not by larger ones."""
+    splits = scanned_bytes(raw) // SPLIT_BYTES
+    if splits <= raw.sparkSession.sparkContext.defaultParallelism:
+        return {}
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * SPLIT_BYTES),
+        "spark.sql.shuffle.partitions": str(max(splits, partitions)),
+    }
+
+
 def _with_source_position(days: DataFrame) -> DataFrame:
     if "source_block" not in days.columns:
         days = days.withColumn("source_block", F.spark_partition_id())

@@ -63,7 +63,8 @@ def merge_years(
 
     days = calendar.selectExpr("full_date AS date_reg", CALENDAR.key, "year")
     dated = keyed.keyed_rows().join(F.broadcast(days), "date_reg")
-    fact = number_sums(dated, [*FACT_KEYS, "year"], "registration_key", after=greatest_key)
+    keys = [*FACT_KEYS, "year"]
+    fact = number_sums(dated, keys, "registration_key", greatest_key, rows=new.counts.count())
     discard(new.counts)
     require_sound_fact(fact, new.total)
     added = Star.of(fact, {CALENDAR: calendar} | dimensions)

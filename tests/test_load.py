@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from platebook.errors import NoDataError, QualityGateError, RejectedHeaderError
+from platebook.operators import frames
 from platebook.operators.cleaning import count_cleaned
 from platebook.plans import build
 from platebook.plans.daily_counts import DAILY_COUNTS, apply_editions, store_counts
@@ -245,3 +246,20 @@ def test_restaging_checks_columns_and_takes_only_the_newest_edition(spark, tmp_p
     for _ in range(2):
         staged = restage_editions(editions, staging, [2019, 2020]).rows()
         assert rows(staged, "date_reg") == [("2019-01-01",), ("2020-05-01",), ("2020-05-01",)]
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_a_larger_fact_is_rolled_up_by_more_tasks(spark, monkeypatch, tmp_path, numbered):
+    monkeypatch.setattr(frames, "TASK_ROWS", 50)
+    monkeypatch.setattr(build, "SPLIT_BYTES", 500)
+    cars = [car(f"2020-01-{day}", model=f"M{n}") for day in range(10, 30) for n in range(40)]
+    feed(spark, cars * 2).write.parquet(str(tmp_path / "feed"))
+    raw = spark.read.parquet(str(tmp_path / "feed"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    fact = build.build_star(raw, numbered=numbered).star.fact
+    assert rows(fact.groupBy("registration_count").count()) == [(2, len(cars))]
+    assert max(rows(fact.groupBy(F.input_file_name()).count(), "count")) <= (100,)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    if numbered:
+        in_order = rows(fact, *FACT_KEYS, "registration_key")
+        assert [row[-1] for row in in_order] == list(range(1, len(cars) + 1))
