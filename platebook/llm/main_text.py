@@ -10,6 +10,10 @@ one of them, so the runs that they find are then counted on all of its pages. Th
 as from a single array. See Savasere et al., "An Efficient Algorithm for Mining Association Rules in
 Large Databases" (VLDB 1995).
 
+On a very large host, a frequent run may be on just one page of each array, as nearly all unique
+text is. Such lone runs are only tallied, by the cell of their hash, and the runs of the cells that
+fill up are counted with the others.
+
 A check of the markup follows for what repetition cannot show: reader comments are unique, adverts
 rotate, and a host may have a single page.
 """
@@ -18,7 +22,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,10 +31,10 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.llm.arrays import places_in, sliding, window_hashes
+from platebook.llm.arrays import places_in, sliding, stretches, window_hashes
 from platebook.llm.html_blocks import Block, page_blocks
 from platebook.llm.suffix_array import runs_by_streams
-from platebook.llm.tasks import Columns, annotate, map_batches
+from platebook.llm.tasks import Columns, annotate, map_batches, spread
 from platebook.llm.words import Words
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
@@ -42,6 +46,11 @@ _BORDER = b" \xff "
 _MARKS = len(Block._fields) - 1
 _ABOUT_HOST = ("host", "host_pages", "parts")
 _RUN_COUNTS = "host BIGINT, host_pages BIGINT, parts BIGINT, run BIGINT, pages BIGINT"
+# A cell's number stands in for its runs. A row with `cells` lists some from `run` on.
+_FOUND = f"{_RUN_COUNTS}, cells BINARY"
+_CELLS_AT_ONCE = 1 << 18
+# Over half of a frequent run's pages are reported, so either it or its cell gets this share.
+_CANDIDATE_SHARE = 0.25
 _EXTRACTED = (
     "page_id BIGINT, url STRING, text STRING, "
     "n_blocks INT, n_repeated_blocks INT, n_marked_blocks INT, copies INT"
@@ -73,6 +82,10 @@ class BoilerplateRules:
         """On how many of a host's pages a run outside the article is boilerplate."""
         return min(self.page_share * host_pages, self.enough_pages)
 
+    def candidate_pages(self, host_pages: int) -> float:
+        """From how many reported pages a run or a cell is counted on all of them."""
+        return max(_CANDIDATE_SHARE * self.least_pages(host_pages), 2)
+
 
 def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRules()) -> DataFrame:
     """Per row of `page_id`, `url` and `html`, the first two and the page's main `text`.
@@ -86,8 +99,10 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     page's rarest one is never boilerplate, so copies of a page keep their article.
     """
     dealt = _dealt_by_host(pages, rules)
-    found = map_batches(dealt, partial(_find_runs, rules), _RUN_COUNTS)
-    with_candidates = _with_runs(dealt, found, rules, 0.5)
+    found = spread(map_batches(dealt, partial(_find_runs, rules), _FOUND), "host", "run")
+    in_order = found.sortWithinPartitions("host", "run")
+    tallied = map_batches(in_order, partial(_tally_cells, rules), _RUN_COUNTS)
+    with_candidates = _with_runs(dealt, tallied, rules, _CANDIDATE_SHARE)
     counted = map_batches(with_candidates, partial(_count_runs, rules), _RUN_COUNTS)
     with_boilerplate = _with_runs(dealt, counted, rules, 1)
     texts = map_batches(with_boilerplate, partial(_extract, rules), _EXTRACTED)
@@ -100,7 +115,8 @@ def _dealt_by_host(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
     """Parsed pages, each at a `place` in a `part` of its host; all passes share this shuffle."""
     host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    sizes = hosted.groupBy("host").count().where(F.col("count") >= 2 * rules.batch_pages)
+    totals = F.count("*").alias("count"), F.sum(F.octet_length("html")).alias("host_bytes")
+    sizes = hosted.groupBy("host").agg(*totals).where(F.col("count") >= 2 * rules.batch_pages)
     largest = sizes.orderBy(F.desc("count"), "host").limit(_SPLIT_HOSTS)
     partitions = pages.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parts = F.expr(f"least(coalesce(count DIV {rules.batch_pages}, 1), {partitions})")
@@ -115,6 +131,7 @@ def _dealt_by_host(pages: DataFrame, rules: BoilerplateRules) -> DataFrame:
         .withColumn("part", F.coalesce(F.pmod("lot", "parts"), F.lit(0)))
         .withColumn("place", F.row_number().over(in_part))
         .withColumn("host_pages", F.coalesce("count", F.count("*").over(whole_part)))
+        .withColumn("host_bytes", F.coalesce("host_bytes", F.sum("size").over(whole_part)))
         .drop("html", "count")
     )
 
@@ -162,6 +179,12 @@ class _Batch:
         about_host = {name: np.full(len(runs), self.rows[0][name]) for name in _ABOUT_HOST}
         return about_host | {"run": runs, "pages": pages}
 
+    def cells(self, runs: np.ndarray) -> np.ndarray:
+        """The cell of each run. A host has so many that unique text fills hardly any."""
+        host = self.rows[0]
+        full = self.rules.candidate_pages(host["host_pages"])
+        return runs % int(host["host_bytes"] * max(1 / full, 64 / full**3) + 1)
+
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """Where the host's runs start in the streams, and which run it is."""
         found = places_in(self.runs, self.windows)
@@ -214,11 +237,48 @@ def _find_runs(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> It
         share = rules.least_pages(host_pages) / host_pages
         least = 2 if whole_host or len(batch.rows) * share > 2 else 1
         starts, pages = runs_by_streams(batch.tokens, batch.words.text_of, rules.run_tokens, least)
-        yield batch.run_counts(batch.windows[starts], pages)
+        runs, lone = batch.windows[starts], pages == 1
+        yield batch.run_counts(runs[~lone], pages[~lone]) | {"cells": [None] * (~lone).sum()}
+        if lone.any():
+            firsts, blocks = _packed_cells(batch.cells(runs[lone]))
+            yield batch.run_counts(firsts, np.zeros_like(firsts)) | {"cells": blocks}
+
+
+def _packed_cells(cells: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Where each range of cells begins, and the compressed steps from one cell to the next."""
+    ranges, within = np.divmod(np.sort(cells), _CELLS_AT_ONCE)
+    bounds, compress = stretches(ranges), zstandard.ZstdCompressor(1).compress
+    steps = (np.diff(within[first:end], prepend=0).astype("<u4") for first, end in pairwise(bounds))
+    blocks = [compress(own.view(np.uint8).reshape(-1, 4).T.tobytes()) for own in steps]
+    return ranges[bounds[:-1]] * _CELLS_AT_ONCE, blocks
+
+
+def _tally_cells(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Pass the runs on, and replace the blocks of each range of cells by the full ones."""
+
+    def full_cells(about: dict, tally: np.ndarray) -> Columns:
+        full = np.flatnonzero(tally >= rules.candidate_pages(about["host_pages"]))
+        about_host = {name: np.full(len(full), about[name]) for name in _ABOUT_HOST}
+        return about_host | {"run": about["run"] + full, "pages": tally[full]}
+
+    about = tally = None
+    for some in records:
+        yield dict(zip(some.schema.names, some.filter(some["cells"].is_null()).columns))
+        for row in some.filter(some["cells"].is_valid()).to_pylist():
+            by_byte = np.frombuffer(zstandard.decompress(row.pop("cells")), np.uint8).reshape(4, -1)
+            if row != about:
+                if about:
+                    yield full_cells(about, tally)
+                about, tally = row, np.zeros(_CELLS_AT_ONCE, np.int64)
+            np.add.at(tally, by_byte.T.copy().view("<u4").cumsum(dtype=np.int64), 1)
+    if about:
+        yield full_cells(about, tally)
 
 
 def _count_runs(rules: BoilerplateRules, records: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in _batches(rules, records):
+        in_full_cell = places_in(batch.runs, batch.cells(batch.windows)) >= 0
+        batch.runs = np.union1d(batch.runs, batch.windows[in_full_cell])
         starts, runs = batch.occurrences()
         on_pages = runs.astype(int) * len(batch.rows) + batch.words.text_of[starts]
         runs, pages = np.unique_counts(np.unique_counts(on_pages).values // len(batch.rows))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from platebook.llm import main_text
 from platebook.llm.html_blocks import page_blocks
 from platebook.llm.main_text import BoilerplateRules, extract_main_text
 from platebook.llm.suffix_array import runs_by_streams, suffix_array
@@ -95,6 +96,22 @@ def test_a_notice_of_one_section_is_removed_from_a_large_host(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_a_run_on_one_page_of_each_array_is_counted_without_a_row_for_all(spark, monkeypatch):
+    steps, map_batches = [], main_text.map_batches
+
+    def recorded(*arguments):
+        steps.append(map_batches(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(main_text, "map_batches", recorded)
+    notice, rare = prose("notice", 10), prose("rare", 10)
+    parts = [[prose(at, 300), *[notice] * (at < 20), *[rare] * (at > 80)] for at in range(100)]
+    pages = [("//hot.example/", paragraphs(own)) for own in parts]
+    expected = ["\n\n".join(text for text in own if text != notice) for own in parts]
+    assert extracted(spark, pages, BoilerplateRules(page_share=0.2, batch_pages=1)) == expected
+    assert steps[0].count() <= 10 * len(pages)
+
+
 def test_markup_settles_what_repetition_cannot(spark):
     story, other = prose("story", 50), prose("other", 50)
 
