@@ -263,3 +263,21 @@ def test_a_larger_fact_is_rolled_up_by_more_tasks(spark, monkeypatch, tmp_path,
     if numbered:
         in_order = rows(fact, *FACT_KEYS, "registration_key")
         assert [row[-1] for row in in_order] == list(range(1, len(cars) + 1))
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+def test_a_larger_fact_is_stored_by_more_tasks(
+    spark, small_market, monkeypatch, tmp_path, clustered
+):
+    monkeypatch.setattr(frames, "TASK_ROWS", 100)
+    monkeypatch.setattr("platebook.sources.warehouse.SORTED_SPLIT_BYTES", 2_000, raising=False)
+    keys = ["id AS registration_key", "20190115L AS date_key", "id AS model_key", "1L AS state_key"]
+    fact = spark.range(2_400, numPartitions=24).selectExpr(*keys, "2019 AS year")
+    (fact if clustered else fact.drop("year")).write.parquet(str(tmp_path / "fact"))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    warehouse, stored = Warehouse(spark, tmp_path / "star"), str(tmp_path / "fact")
+    warehouse.replace(small_market.star.with_table("fact_registration", spark.read.parquet(stored)))
+    written = warehouse.star().fact
+    assert rows(written, "registration_key") == rows(fact, "registration_key")
+    assert max(rows(written.groupBy(F.input_file_name()).count(), "count")) <= (200,)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
