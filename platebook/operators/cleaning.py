@@ -38,20 +38,26 @@ def clean(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:
     return normalise_labels(keep_dated(raw, years))
 
 
-def count_by_labels(dated: DataFrame, by: Sequence[str]) -> DataFrame:
+def count_by_labels(dated: DataFrame, by: Sequence[str], partial: bool = False) -> DataFrame:
     """`registration_count` per group of `by`, with the labels among those columns normalised.
 
     This equals cleaning every row and counting afterwards. Counting the raw spellings first
     lets the text work run once per distinct spelling, and shrinks a hot group inside each scan
     task before anything is shuffled.
+
+    With `partial`, a group keeps a row for each way in which it was spelled. That saves a shuffle
+    where the counts are summed with others anyway.
     """
     spellings = dated.groupBy(*by).agg(F.count("*").alias("registration_count"))
-    return sum_by(normalise_labels(spellings), by)
+    cleaned = normalise_labels(spellings)
+    return cleaned if partial else sum_by(cleaned, by)
 
 
-def count_cleaned(raw: DataFrame, by: Sequence[str], years: YearRange = DEFAULT_YEARS) -> DataFrame:
-    """`registration_count` of the cleaned registrations per group of `by`."""
-    return count_by_labels(keep_dated(raw, years), by)
+def count_cleaned(
+    raw: DataFrame, by: Sequence[str], years: YearRange = DEFAULT_YEARS, partial: bool = False
+) -> DataFrame:
+    """`count_by_labels` of the registrations that are dated in `years`."""
+    return count_by_labels(keep_dated(raw, years), by, partial)
 
 
 def with_kept_day(raw: DataFrame, years: YearRange = DEFAULT_YEARS) -> DataFrame:

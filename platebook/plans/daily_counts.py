@@ -1,8 +1,10 @@
 """A stored table of registrations per day, maker, model, state, colour and fuel."""
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.dates import month_key
@@ -11,39 +13,44 @@ from platebook.operators.summaries import sum_by
 from platebook.quality.gates import require_reconciled
 from platebook.runtime.concurrency import run_together
 from platebook.runtime.scratch import materialise
-from platebook.schema import DAILY_GRAIN
+from platebook.schema import DAILY_GRAIN, FACT_LABELS
 from platebook.settings import DEFAULT_YEARS, YearRange
 from platebook.sources.releases import Draft, ReleaseFolder
 
 DAILY_COUNTS = "daily_counts"
 
 # What each yearly file adds to the counts. Late rows make several files count towards one day,
-# so a file can be exchanged without reading the others only if its own share is known.
+# so a file can be exchanged without reading the others only if its own share is known. A
+# combination has a row for each way in which the file spells it, so readers have to sum.
 FILE_COUNTS = "file_counts"
 
+# So many rows with their five labels take a task about a hundred megabytes to sum and sort.
+LABELLED_TASK_ROWS = 100_000
 
-def add_counts(draft: Draft, changes: DataFrame, touched_months: Collection[int]) -> None:
+
+def add_counts(draft: Draft, changes: DataFrame, touched_months: Mapping[int, int]) -> None:
     """Add signed `registration_count`s to the stored table; rows that reach 0 leave it.
 
-    The table has a folder per `month`, and only `touched_months`, which must hold all the changes,
-    are read and rewritten.
+    The table has a folder per `month`, and only `touched_months` are read and rewritten. They are
+    the `months_of` the changes, or of the rows that these were counted from.
     """
-    rows = changes.select(*DAILY_GRAIN, "registration_count")
+    rows, sizes = changes.select(*DAILY_GRAIN, "registration_count"), Counter(touched_months)
     if DAILY_COUNTS in draft:
-        rows = rows.unionByName(draft.read(DAILY_COUNTS, touched_months).drop("month"))
-    _write_months(draft, rows, set(draft.partitions(DAILY_COUNTS)) - set(touched_months))
+        stored = draft.read(DAILY_COUNTS, touched_months).drop("month")
+        rows, sizes = rows.unionByName(stored), sizes + months_of(stored)
+    _write_months(draft, rows, sizes, set(draft.partitions(DAILY_COUNTS)) - set(touched_months))
 
 
-def months_of(dated: DataFrame) -> list[int]:
-    """The months of `date_reg`, as the stored table names them."""
-    return [month for (month,) in dated.select(month_key("date_reg")).distinct().collect()]
+def months_of(dated: DataFrame) -> Counter[int]:
+    """The months of `date_reg`, as the stored table names them, with their numbers of rows."""
+    return Counter(dict(dated.groupBy(month_key("date_reg")).count().collect()))
 
 
 def store_counts(raw: DataFrame, store: ReleaseFolder, years: YearRange = DEFAULT_YEARS) -> None:
     """Count all files in `raw` from scratch, replacing whatever `store` held."""
     with store.publish(cleaned_rows={}) as draft:
-        _replace_files(draft, raw, years, keep_files=())
-        _write_months(draft, draft.read(FILE_COUNTS), keep_months=())
+        months = _replace_files(draft, raw, years, keep_files=())
+        _write_months(draft, draft.read(FILE_COUNTS), months, keep_months=())
         _reconcile(draft)
 
 
@@ -70,24 +77,65 @@ def apply_editions(
     return _describe(changes, before)
 
 
-def _write_months(draft: Draft, counts: DataFrame, keep_months: Collection[int]) -> None:
-    summed = sum_by(counts, DAILY_GRAIN).where("registration_count != 0")
-    # Rebalancing gives a month few files, and still splits a large one over many tasks.
-    by_month = summed.withColumn("month", month_key("date_reg")).hint("rebalance", "month")
-    draft.write_partitions(DAILY_COUNTS, by_month, "month", keep_months)
+def _write_months(
+    draft: Draft, counts: DataFrame, sizes: Counter[int], keep_months: Collection[int]
+) -> None:
+    """Sum `counts` and store them by month, with one shuffle for both.
+
+    Nothing is summed before that shuffle, so `counts` must have no hot combination left.
+    """
+    dealt = _deal_months(counts.withColumn("month", month_key("date_reg")), sizes)
+    summed = sum_by(dealt, ["task", "month", *DAILY_GRAIN]).where("registration_count != 0")
+    by_month = summed.select(*DAILY_GRAIN, "registration_count", "month")
+    _write_sorted(draft, DAILY_COUNTS, by_month, "month", keep_months)
+
+
+def _deal_months(counts: DataFrame, sizes: Counter[int]) -> DataFrame:
+    """`counts` partitioned by a new column `task`, given the most rows that each `month` has.
+
+    The months are laid end to end and cut into equal tasks. So a month gets few files, and a large
+    one is split by its labels, which also cuts through a hot day or model.
+    """
+
+    def of_month(values: Mapping[int, int]) -> Column:
+        entries = ", ".join(f"{month}, {value}L" for month, value in values.items())
+        return F.expr(f"CAST(map({entries}) AS MAP<INT, BIGINT>)[month]")
+
+    months = sorted(sizes)
+    starts = dict(zip(months, accumulate((sizes[month] for month in months), initial=0)))
+    place = of_month(starts) + F.pmod(F.xxhash64(*FACT_LABELS), of_month(sizes))
+    placed = counts.withColumn("task", (place / LABELLED_TASK_ROWS).cast("int"))
+    return placed.repartitionById(sizes.total() // LABELLED_TASK_ROWS + 1, "task")
+
+
+def _write_sorted(
+    draft: Draft, table: str, counts: DataFrame, column: str, keep: Collection[int]
+) -> None:
+    """With equal labels side by side, counts take half the space in files and later shuffles."""
+    draft.write_partitions(table, counts.sortWithinPartitions(column, *FACT_LABELS), column, keep)
 
 
 def _replace_files(
     draft: Draft, raw: DataFrame, years: YearRange, keep_files: Collection[int]
-) -> None:
-    """Store the counts of the files in `raw`, and note their independently counted rows."""
-    counts = count_cleaned(raw, (*DAILY_GRAIN, "file_year"), years)
-    _, files = run_together(
+) -> Counter[int]:
+    """Store the counts of the files in `raw`, and note their independently counted rows.
+
+    Returns those rows per month.
+    """
+    counts = count_cleaned(raw, (*DAILY_GRAIN, "file_year"), years, partial=True)
+    file_months = with_kept_day(raw, years).groupBy("file_year", month_key("date_reg"))
+    _, cleaned = run_together(
         raw.sparkSession,
-        lambda: draft.write_partitions(FILE_COUNTS, counts, "file_year", keep_files),
-        with_kept_day(raw, years).groupBy("file_year").agg(F.count("date_reg")).collect,
+        lambda: _write_sorted(draft, FILE_COUNTS, counts, "file_year", keep_files),
+        file_months.agg(F.count("date_reg")).collect,
     )
-    draft.notes["cleaned_rows"] |= {str(file_year): rows for file_year, rows in files}
+    files, months = Counter(), Counter()
+    for file_year, month, rows in cleaned:
+        files[str(file_year)] += rows
+        if month is not None:
+            months[month] += rows
+    draft.notes["cleaned_rows"] |= dict(files)
+    return months
 
 
 def _reconcile(draft: Draft) -> None:

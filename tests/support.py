@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from platebook.operators.dimensions import build_calendar
 from platebook.operators.star import Star
 from platebook.schema import CALENDAR, FACT_COLUMNS, FEED_SCHEMA, LABEL_DIMENSIONS
+from platebook.sources.releases import Draft
 
 ORDINARY_CAR = {
     "type": "Saloon",
@@ -89,6 +90,18 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the `final_plan` of every partitioned table that is stored from now on."""
+    plans, write = [], Draft.write_partitions
+
+    def record(draft, table, result, *layout):
+        plans.append(final_plan(result))
+        write(draft, table, result, *layout)
+
+    monkeypatch.setattr(Draft, "write_partitions", record)
+    return plans
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """A DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
