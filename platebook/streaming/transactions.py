stream_daily_counts: merge spellings while adding a batch to the table

Symptom: Keeping the daily counts current shuffled 1,113 MB for 0.03 GB of input.
Evidence: Every batch was shuffled a second time only to merge spellings (75, 75 and 66 MB), although the sum with the stored months groups by the same columns right afterwards.
Fix: A batch hands its counts per spelling straight to that sum. Repeated rows are still counted inside each scan task, and labels are still cleaned after counting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1769 -> 1651 s, shuffle 9.95 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.22 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 7754 -> 7094 s, shuffle 42.72 -> 24.63 GB, spill 7.99 -> 5.64 GB, read 7.41 -> 6.95 GB, longest task 64 -> 46 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1398 -> 1774 s, shuffle 11.21 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.25 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 436 MB.

@@ -42,6 +42,8 @@ def keep_daily_counts(
 
     def update(batch: DataFrame, draft: Draft) -> None:
         dated = keep_dated(batch, years)
-        add_counts(draft, count_by_labels(dated, DAILY_GRAIN), months_of(dated))
+        # Spellings are merged in the shuffle that adds them to the stored counts.
+        counts = count_by_labels(dated, DAILY_GRAIN, partial=True)
+        add_counts(draft, counts, months_of(dated))
 
     return publish_each_batch(arrivals.select(*DAILY_GRAIN).writeStream, store, update, every)

@@ -24,7 +24,7 @@ from platebook.streaming.unknown_members import (
     watch_unknown_members,
 )
 from tests.small_market import SMALL_MARKET
-from tests.support import arrow_table, car, feed, rows
+from tests.support import arrow_table, car, feed, rows, written_plans
 
 
 class Inbox:
@@ -93,6 +93,25 @@ def test_daily_counts_survive_a_crash(spark, inbox, store, monkeypatch, owner, m
     assert rows(store.read(DAILY_COUNTS).drop("month")) == rows(expected)
 
 
+def test_a_batch_is_shuffled_once_to_count_and_once_to_store(inbox, store, monkeypatch):
+    plans = written_plans(monkeypatch)
+    inbox.deliver(SMALL_MARKET, SMALL_MARKET)
+    inbox.run(partial(keep_daily_counts, store=store))
+    assert [plan.count("ShuffleQueryStage") for plan in plans] == [2, 2]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_daily_counts_merge_spellings_nulls_and_repeats_in_every_batch(inbox, store):
+    job = partial(keep_daily_counts, store=store)
+    colours = [None, None, "unknown", "", " ", "sky_blue", "Sky-Blue"]
+    batch = [car(None, 2020), *(car("2020-01-01", colour=colour) for colour in colours)]
+    for times in (1, 2):
+        inbox.deliver(batch, [])
+        inbox.run(job)
+        stored = rows(store.read(DAILY_COUNTS), "colour", "registration_count")
+        assert stored == [("", 2 * times), ("Sky Blue", 2 * times), ("Unknown", 3 * times)]
+
+
 def test_a_running_stream_discards_only_what_it_has_superseded(spark, inbox, store, monkeypatch):
     monkeypatch.setattr(batches, "RELEASES_KEPT", 1)
     inbox.deliver([car("2019-01-01"), car("2020-01-01")], *[[car("2020-01-01")]] * 3)
